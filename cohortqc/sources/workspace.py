@@ -1,0 +1,63 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    folder = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="cohortqc-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that no other job uses."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, once, for several later readers."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write the rows as a table and read them back: the way to cut lineage inside a loop.
+
+    A checkpoint inherits the size estimate of its plan, and estimates multiply at every join
+    until planning itself stalls. A table starts again from its real size.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def small_table(spark: SparkSession, schema: str, columns: Sequence[Sequence]) -> DataFrame:
+    """A model's few parameters as a table whose size Spark knows exactly."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(list(columns), schema=to_arrow_schema(fields)), fields)
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions at once, so that small ones do not idle the cluster."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in pending]
