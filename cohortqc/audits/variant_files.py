@@ -3,14 +3,26 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortqc.columns import FILE, SITE
+from cohortqc.columns import FILE, FILE_CHROMOSOME, SITE
 from cohortqc.functions.calls import is_no_call
 from cohortqc.functions.text import as_digits
 from cohortqc.operators.fingerprints import FINGERPRINT, fingerprint, with_equal_files
 from cohortqc.operators.joins import attach, for_each_file, only_of
 from cohortqc.operators.records import is_header, records, with_fields
 from cohortqc.operators.running import line_bucket, with_row_number
-from cohortqc.sources.workspace import checkpointed
+from cohortqc.sources.workspace import checkpointed, together
+
+INTEGRITY_FINDINGS = [
+    "n_headers",
+    "n_short",
+    "n_records",
+    "late_headers",
+    "extra_fields",
+    "bad_positions",
+    "repeated_sites",
+    "out_of_order",
+    "ends_short",
+]
 
 
 def integrity_audit(lines: DataFrame) -> DataFrame:
@@ -30,33 +42,34 @@ def integrity_audit(lines: DataFrame) -> DataFrame:
         F.count_if(kind.isin("blank", "cut")).alias("n_short"),
         F.count_if(kind == "record").alias("n_records"),
         F.count_if("has_extra_fields").alias("extra_fields"),
-        F.count("pos").alias("n_located"),
-        F.max("line_no").eqNullSafe(F.max(F.when(kind == "cut", line_no))).alias("ends_short"),
+        F.count_if((kind == "record") & F.col("pos").isNull()).alias("bad_positions"),
+        F.min(F.when(kind == "record", line_no)).alias("first_record"),
+        F.max(line_no).eqNullSafe(F.max(F.when(kind == "cut", line_no))).alias("ends_short"),
     )
-    first_records = (
-        outline.filter(kind == "record").groupBy(*FILE).agg(F.min(line_no).alias("first_record"))
+    located = outline.filter(F.col("pos").isNotNull())
+    tallies, steps = together(
+        lines.sparkSession, lambda: checkpointed(tallies), lambda: checkpointed(_steps(located))
     )
     late = (
-        attach(outline.filter(kind == "header"), first_records, FILE)
+        attach(outline.filter(kind == "header"), tallies, FILE)
         .groupBy(*FILE)
         .agg(F.count_if(line_no > F.col("first_record")).alias("late_headers"))
     )
-    located = outline.filter(F.col("pos").isNotNull())
-    distinct = located.groupBy(*FILE).agg(F.count_distinct(*SITE).alias("n_sites"))
-    for counts in (late, distinct, _descents(located)):
-        tallies = for_each_file(tallies, counts)
-    return tallies.select(
-        *FILE,
-        "n_headers",
-        "n_short",
-        "n_records",
-        "late_headers",
-        "extra_fields",
-        (F.col("n_records") - F.col("n_located")).alias("bad_positions"),
-        (F.col("n_located") - F.col("n_sites")).alias("repeated_sites"),
-        "out_of_order",
-        "ends_short",
+    # Where a chromosome is sorted its repeats are neighbours. Only the others need a count.
+    recounted = (
+        only_of(located, steps.filter(F.col("n_back") > 0), FILE_CHROMOSOME)
+        .groupBy(*FILE_CHROMOSOME)
+        .agg((F.count("*") - F.count_distinct("pos")).alias("n_repeats"))
+    )
+    order = (
+        steps.join(recounted, FILE_CHROMOSOME, "left")
+        .groupBy(*FILE)
+        .agg(
+            F.sum(F.coalesce("n_repeats", "n_level")).alias("repeated_sites"),
+            F.sum("n_back").alias("out_of_order"),
+        )
     )
+    return for_each_file(for_each_file(tallies, late), order).select(*FILE, *INTEGRITY_FINDINGS)
 
 
 def identical_files(lines: DataFrame) -> DataFrame:
@@ -112,21 +125,24 @@ def format_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def _descents(located: DataFrame) -> DataFrame:
-    """Per file, the steps back along a chromosome: inside buckets of lines, then between them."""
-    strand = [*FILE, "chrom"]
-    previous_pos = F.lag("pos").over(Window.partitionBy(*strand, "bucket").orderBy("line_no"))
-    previous_end = F.lag("last_pos").over(Window.partitionBy(*strand).orderBy("bucket"))
+def _steps(located: DataFrame) -> DataFrame:
+    """Per file and chromosome, how often a position goes back or stays level from line to line.
+
+    The steps inside each bucket of lines are counted first, then those between buckets.
+    """
+    in_bucket = Window.partitionBy(*FILE_CHROMOSOME, "bucket").orderBy("line_no")
+    buckets = Window.partitionBy(*FILE_CHROMOSOME).orderBy("bucket")
+    counts = {"n_back": F.count_if(F.col("step") < 0), "n_level": F.count_if(F.col("step") == 0)}
     return (
         located.withColumn("bucket", line_bucket())
-        .withColumn("steps_back", F.col("pos") < previous_pos)
-        .groupBy(*strand, "bucket")
+        .withColumn("step", F.col("pos") - F.lag("pos").over(in_bucket))
+        .groupBy(*FILE_CHROMOSOME, "bucket")
         .agg(
-            F.count_if("steps_back").alias("inside"),
             F.min_by("pos", "line_no").alias("first_pos"),
             F.max_by("pos", "line_no").alias("last_pos"),
+            *(count.alias(name) for name, count in counts.items()),
         )
-        .withColumn("steps_back", F.col("first_pos") < previous_end)
-        .groupBy(*FILE)
-        .agg((F.sum("inside") + F.count_if("steps_back")).alias("out_of_order"))
+        .withColumn("step", F.col("first_pos") - F.lag("last_pos").over(buckets))
+        .groupBy(*FILE_CHROMOSOME)
+        .agg(*((F.sum(name) + count).alias(name) for name, count in counts.items()))
     )

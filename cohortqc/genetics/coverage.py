@@ -7,7 +7,7 @@ in position order, in buckets, so its cost follows the number of records alone.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortqc.columns import FILE, SITE
+from cohortqc.columns import FILE, FILE_CHROMOSOME, SITE
 from cohortqc.functions.calls import (
     ANY_HET,
     HOM_ALT,
@@ -21,8 +21,6 @@ from cohortqc.operators.records import decode, located
 from cohortqc.operators.running import position_bucket, with_running
 from cohortqc.sources.workspace import checkpointed
 
-FILE_CHROMOSOME = [*FILE, "chrom"]
-
 
 def with_reach(starts: DataFrame) -> DataFrame:
     """Make a file's intervals, from ``pos`` to ``end``, disjoint. A row needs no ``end``.

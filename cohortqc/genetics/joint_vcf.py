@@ -1,8 +1,8 @@
 """Merge each cohort's per-person files into one position-sorted multi-sample variant file.
 
-The result has a cell for every site and person, but it stays sparse until the last step. Sites and
-people are numbered, a reference block becomes a range of site numbers, and the cells are filled in
-tiles of bounded size.
+A joint file has a cell for every site and person, but only the files themselves are that dense.
+Sites and people are numbered, a reference block becomes a range of site numbers, and each tile of
+bounded size is filled in and compressed within one task.
 """
 
 import numpy as np
@@ -18,13 +18,13 @@ from cohortqc.operators.joins import attach, attach_measured
 from cohortqc.operators.records import decode, located
 from cohortqc.operators.running import position_bucket, with_row_number, with_running
 from cohortqc.operators.tasks import spread_by
-from cohortqc.sources.sinks import write_gzip_documents
+from cohortqc.sources.text_files import encoded, pieces_of, write_text_files
 from cohortqc.sources.workspace import checkpointed
 
 JOINT_FOLDER = "joint_vcf"
 # A larger cohort is written as several pages: files with the same sites and different people.
 PEOPLE_PER_PAGE = 10_000
-SITES_PER_TILE = 1_024
+SITES_PER_TILE = 512
 PAGE = ["cohort", "page"]
 
 # The ALT entries that stand for "any other allele" or for none.
@@ -35,18 +35,49 @@ META_LINES = (
     '##FORMAT=<ID=GT,Number=1,Type=String,Description="Genotype">',
 )
 FIXED_HEADINGS = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT"
+FIXED_FIELDS = "{chrom}\t{pos}\t.\t{ref}\t{alt}\t.\t.\tNS={n_called}\tGT"
 UNKNOWN, FROM_BLOCK = "./.", "0/0"
 
 _RECORD = ["cohort", *SITE, "ref"]
 _RENDERED = (
-    "cohort string, page bigint, site_no bigint, chrom string, pos bigint, ref string, alt string, "
-    "n_people bigint, n_called bigint, n_from_blocks bigint, genotypes string"
+    "cohort string, joint_file string, site_no bigint, chrom string, pos bigint, ref string, "
+    "alt string, n_people bigint, n_called bigint, n_from_blocks bigint, own_calls string, "
+    "content binary"
 )
 
 
-def person_columns(owners: DataFrame, people_per_page: int = PEOPLE_PER_PAGE) -> DataFrame:
-    """Give each claimed file its ``page``, its ``place`` there in sheet order, and its heading."""
-    numbered = with_row_number(owners, "no", ["cohort"], ["row_no"], F.shiftright("row_no", 16))
+def write_joint_files(
+    owners: DataFrame,
+    lines: DataFrame,
+    output_dir: str,
+    people_per_page: int = PEOPLE_PER_PAGE,
+    sites_per_tile: int = SITES_PER_TILE,
+) -> DataFrame:
+    """Write ``joint_vcf/<cohort>.vcf.gz``, with a column per claimed file in sheet order.
+
+    There is a record for each position and REF at which anybody in the cohort has an ALT allele.
+    A person's genotype is that of their last record there, renumbered to the merged alleles.
+    Without one it is ``0/0`` inside one of their reference blocks, and ``./.`` elsewhere.
+
+    Returns a row per written record. ``own_calls`` gives the genotypes that come from records, as
+    tab-separated ``id=genotype``, and ``n_from_blocks`` counts those that come from blocks.
+    """
+    people = checkpointed(_person_columns(owners, people_per_page))
+    pages = _pages(people)
+    cells = _cells(people, pages.drop("headers"), lines, sites_per_tile)
+    records = checkpointed(spread_by(cells, [*PAGE, "tile"]).applyInArrow(_render_tile, _RENDERED))
+    headers = pages.select("joint_file", F.lit(-1).cast("long"), "headers")
+    bodies = records.select("joint_file", "site_no", "content").dropna()
+    pieces = pieces_of(headers.toDF("name", "line_no", "line")).union(bodies)
+    write_text_files(pieces, f"{output_dir}/{JOINT_FOLDER}")
+    return records.drop("content")
+
+
+def _person_columns(owners: DataFrame, people_per_page: int) -> DataFrame:
+    """Give each claimed file its ``page``, its ``place`` there, and its column's heading."""
+    numbered = with_row_number(
+        checkpointed(owners), "no", ["cohort"], ["row_no"], F.shiftright("row_no", 16)
+    )
     return numbered.select(
         *FILE,
         F.floor((F.col("no") - 1) / people_per_page).alias("page"),
@@ -55,76 +86,45 @@ def person_columns(owners: DataFrame, people_per_page: int = PEOPLE_PER_PAGE) ->
     )
 
 
-def joint_records(
-    people: DataFrame, lines: DataFrame, sites_per_tile: int = SITES_PER_TILE
-) -> DataFrame:
-    """One row per page and joint record, with everybody's tab-separated ``genotypes``.
+def _pages(people: DataFrame) -> DataFrame:
+    """Each file to be written, with its name, its number of people and its header lines."""
+    headings = F.sort_array(F.collect_list(F.struct("place", "heading")))["heading"]
+    last_header = F.concat_ws("\t", F.lit(FIXED_HEADINGS), headings)
+    page_mark = F.when(F.col("page") > 0, F.concat(F.lit("page"), F.col("page") + 1))
+    return people.groupBy(*PAGE).agg(
+        F.concat_ws(".", "cohort", page_mark, F.lit("vcf.gz")).alias("joint_file"),
+        F.count("*").alias("n_people"),
+        F.concat_ws("\n", F.lit(list(META_LINES)), last_header).alias("headers"),
+    )
 
-    There is a record for each position and REF at which anybody in the cohort has an ALT allele.
-    A person's genotype is that of their last record there, renumbered to the merged alleles.
-    Without one it is ``0/0`` inside one of their reference blocks, and ``./.`` elsewhere.
-    """
-    alts = F.split(F.translate("alt", "acgtn", "ACGTN"), ",")
+
+def _cells(people: DataFrame, pages: DataFrame, lines: DataFrame, sites_per_tile: int) -> DataFrame:
+    """All that each tile needs, stacked: its records, its people's own calls, and their blocks."""
+    bases = {name: F.translate(name, "acgtn", "ACGTN") for name in ("ref", "alt")}
     calls = checkpointed(
-        located(decode(attach_measured(lines, people.drop("heading"), FILE))).select(
-            *PAGE,
-            "place",
-            "line_no",
-            *SITE,
-            "block_end",
-            F.translate("ref", "acgtn", "ACGTN").alias("ref"),
-            alts.alias("alts"),
-            "gt",
-        )
+        located(decode(attach_measured(lines, people, FILE)))
+        .withColumns({"ref": bases["ref"], "alts": F.split(bases["alt"], ",")})
+        .select(*PAGE, "place", "heading", "line_no", *SITE, "block_end", "ref", "alts", "gt")
     )
     is_variant = F.col("block_end").isNull() & (F.size(_real_alleles()) > 0)
-    variants = (
-        calls.filter(is_variant)
-        .groupBy(*_RECORD, "page", "place")
-        .agg(F.max_by(F.struct("alts", "gt"), "line_no").alias("last"))
-        .select(*_RECORD, "page", "place", "last.*")
-    )
+    variants = calls.filter(is_variant)
     blocks = calls.filter(~is_variant & F.col("gt").isin(*HOM_REF)).select(
         *PAGE, "place", *SITE, F.coalesce("block_end", "pos").alias("end")
     )
     sites, borders = _numbered(variants, blocks)
-
-    own_calls = attach(variants, sites, _RECORD).select(
-        *PAGE, "place", "site_no", _renumbered_genotype().alias("gt")
+    distinct_calls = variants.groupBy(*_RECORD, "page", "place", "heading", "alts", "gt").agg(
+        F.max("line_no").alias("line_no")
     )
-    pages = people.groupBy(*PAGE).agg(F.count("*").alias("n_people"))
-    rows = attach(sites, pages, ["cohort"]).withColumn("alt", F.array_join("merged", ","))
-    cells = (
-        rows.drop("merged")
+    own_calls = attach(distinct_calls, sites, _RECORD).select(
+        *PAGE, "place", "heading", "line_no", "site_no", _renumbered_genotype().alias("gt")
+    )
+    records = attach(sites, pages, ["cohort"]).withColumn("alt", F.array_join("merged", ","))
+    return (
+        records.drop("merged")
         .unionByName(own_calls, allowMissingColumns=True)
         .withColumn("tile", F.floor(F.col("site_no") / sites_per_tile))
         .unionByName(_block_ranges(blocks, borders, sites_per_tile), allowMissingColumns=True)
     )
-    return spread_by(cells, [*PAGE, "tile"]).applyInArrow(_render_tile, _RENDERED)
-
-
-def joint_lines(people: DataFrame, records: DataFrame) -> DataFrame:
-    """The ``line_no`` and ``line`` of every page's file: its headers, then its records."""
-    names = F.sort_array(F.collect_list(F.struct("place", "heading")))["heading"]
-    headings = F.concat_ws("\t", F.lit(FIXED_HEADINGS), names)
-    headers = (
-        people.groupBy(*PAGE)
-        .agg(F.array(*map(F.lit, META_LINES), headings).alias("headers"))
-        .select(*PAGE, F.posexplode("headers").alias("line_no", "line"))
-    )
-    blank, info = F.lit("."), F.concat(F.lit("NS="), "n_called")
-    fields = [*SITE, blank, "ref", "alt", blank, blank, info, F.lit("GT"), "genotypes"]
-    line_no = F.col("site_no") + len(META_LINES) + 1
-    return headers.union(records.select(*PAGE, line_no, F.concat_ws("\t", *fields)))
-
-
-def write_joint_files(owners: DataFrame, lines: DataFrame, output_dir: str) -> DataFrame:
-    """Write every cohort's gzipped multi-sample file, and return its records."""
-    people = checkpointed(person_columns(owners))
-    records = checkpointed(joint_records(people, lines))
-    text = joint_lines(people, records)
-    write_gzip_documents(text, f"{output_dir}/{JOINT_FOLDER}", PAGE, 8 * SITES_PER_TILE)
-    return records
 
 
 def _real_alleles() -> Column:
@@ -181,35 +181,55 @@ def _renumbered_genotype() -> Column:
         return F.coalesce(F.when(index == 0, 0).otherwise(place).cast("string"), F.lit("."))
 
     alleles = F.transform(F.split(F.translate("gt", "|", "/"), "/"), renumbered)
+    keeps_numbers = matches_whole("gt", "[01.][|/][01.]") & (F.get("alts", 0) == F.get("merged", 0))
     return (
-        F.when(matches_whole("gt", r"(?:[0-9]+|\.)(?:\|(?:[0-9]+|\.))*"), F.array_join(alleles, "|"))
-        .when(matches_whole("gt", r"[0-9./|]+"), F.array_join(alleles, "/"))
+        F.when(keeps_numbers, F.col("gt"))
+        .when(matches_whole("gt", "[0-9.|]+"), F.array_join(alleles, "|"))
+        .when(matches_whole("gt", "[0-9.|/]+"), F.array_join(alleles, "/"))
         .otherwise(UNKNOWN)
     )
 
 
 def _render_tile(cells: pa.Table) -> pa.Table:
-    """Turn one tile's records, block ranges and own calls into a text row per record."""
-    rows = cells.filter(cells["n_people"].is_valid()).sort_by("site_no")
+    """One tile's records. The first carries the ``content`` of them all, as a piece of the file."""
+    records = cells.filter(cells["n_people"].is_valid()).sort_by("site_no")
     blocks = cells.filter(cells["stop"].is_valid())
-    calls = cells.filter(cells["gt"].is_valid())
-    first_no, n_people = rows["site_no"][0].as_py(), rows["n_people"][0].as_py()
-
-    def at(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return table["site_no"].to_numpy() - first_no, table["place"].to_numpy()
-
-    stops = np.zeros((len(rows), n_people), np.int32)
-    stops[at(blocks)] = np.minimum(blocks["stop"].to_numpy() - first_no, len(rows))
-    codes = (np.maximum.accumulate(stops) > np.arange(len(rows))[:, None]).astype(np.int32)
+    calls = cells.filter(cells["gt"].is_valid()).sort_by([("line_no", "descending")])
+    first_no, shape = records["site_no"][0].as_py(), (len(records), records["n_people"][0].as_py())
+
+    def cell_of(rows: pa.Table) -> np.ndarray:
+        return (rows["site_no"].to_numpy() - first_no) * shape[1] + rows["place"].to_numpy()
+
+    codes = np.zeros(shape, np.int32)
+    codes.flat[cell_of(blocks)] = np.minimum(blocks["stop"].to_numpy() - first_no, len(records))
+    covered_until = np.zeros(shape[1], np.int32)
+    for number, row in enumerate(codes):
+        row[:] = np.maximum(covered_until, row, out=covered_until) > number
+    own_cells, latest = np.unique(cell_of(calls), return_index=True)
+    calls = calls.take(latest)
     own = calls["gt"].combine_chunks().dictionary_encode()
-    codes[at(calls)] = own.indices.to_numpy() + 2
-    texts = [UNKNOWN, FROM_BLOCK, *own.dictionary.to_pylist()]
-    is_called = np.array([bool(text.strip("./|")) for text in texts])
-    row_starts = np.arange(0, codes.size + 1, n_people, dtype=np.int32)
-    genotypes = pa.ListArray.from_arrays(row_starts, pa.array(texts).take(codes.ravel()))
-    return (
-        rows.select([*PAGE, "site_no", *SITE, "ref", "alt", "n_people"])
-        .append_column("n_called", pa.array(is_called[codes].sum(axis=1)))
-        .append_column("n_from_blocks", pa.array((codes == 1).sum(axis=1)))
-        .append_column("genotypes", pc.binary_join(genotypes, "\t"))
+    codes.flat[own_cells] = own.indices.to_numpy() + 2
+    genotypes = [UNKNOWN, FROM_BLOCK, *own.dictionary.to_pylist()]
+
+    n_from_blocks = np.count_nonzero(codes == 1, axis=1)
+    is_called = np.array(pc.match_substring_regex(calls["gt"], "[0-9]"), bool)
+    n_called = n_from_blocks + np.bincount(own_cells[is_called] // shape[1], minlength=shape[0])
+    borders = own_cells.searchsorted(np.arange(shape[0] + 1) * shape[1]).astype(np.int32)
+    named = pc.binary_join_element_wise(calls["heading"], calls["gt"], "=").combine_chunks()
+    records = (
+        records.select(["cohort", "joint_file", "site_no", *SITE, "ref", "alt", "n_people"])
+        .append_column("n_called", pa.array(n_called))
+        .append_column("n_from_blocks", pa.array(n_from_blocks))
+        .append_column("own_calls", pc.binary_join(pa.ListArray.from_arrays(borders, named), "\t"))
     )
+    content = encoded(records["joint_file"][0].as_py(), _record_lines(records, codes, genotypes))
+    return records.append_column("content", pa.array([content] + [None] * (shape[0] - 1)))
+
+
+def _record_lines(records: pa.Table, codes: np.ndarray, genotypes: list[str]) -> bytes:
+    padded = np.array([f"\t{genotype}".encode() for genotype in genotypes])
+    text = bytearray()
+    for record, row in zip(records.select([*SITE, "ref", "alt", "n_called"]).to_pylist(), codes):
+        text += FIXED_FIELDS.format(**record).encode()
+        text += padded.take(row).tobytes().translate(None, b"\0") + b"\n"
+    return text

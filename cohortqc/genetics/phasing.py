@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortqc.columns import FILE, SITE
+from cohortqc.columns import FILE, FILE_CHROMOSOME, SITE
 from cohortqc.functions.calls import (
     ANY_HET,
     HOM_ALT,
@@ -22,7 +22,6 @@ from cohortqc.functions.calls import (
     UNPHASED_HET,
     CallFilter,
 )
-from cohortqc.genetics.coverage import FILE_CHROMOSOME
 from cohortqc.operators.funnel import het_counts
 from cohortqc.operators.joins import attach, attach_measured, for_each_file, only_of
 from cohortqc.operators.records import calls_with, files_of
@@ -59,13 +58,8 @@ def phase_calls(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -> DataFra
             (_is_unphased() & rule.is_supported()).eqNullSafe(True).alias("is_supported"),
         )
     )
-    genotypes = checkpointed(
-        attach_measured(calls, _scaffold(calls), SITE)
-        .groupBy(*FILE, *SITE, "site_no")
-        .agg(F.max_by("gt", "line_no").alias("gt"))
-    )
-    phased = attach(calls.filter(_is_unphased()), _chained(_linked(genotypes)), FILE + SITE, "left")
-    return phased.select(
+    chained = _chained(_linked(calls, _scaffold(calls)))
+    return attach(calls.filter(_is_unphased()), chained, [*FILE, *SITE], "left").select(
         *FILE,
         "line_no",
         *SITE,
@@ -110,43 +104,53 @@ def _scaffold(calls: DataFrame) -> DataFrame:
     return checkpointed(numbered.select(*SITE, "site_no"))
 
 
-def _linked(genotypes: DataFrame) -> DataFrame:
+def _linked(calls: DataFrame, scaffold: DataFrame) -> DataFrame:
     """The heterozygous sites near an unphased one, with ``p_opposite`` averaged over windows."""
-    gt, place = F.col("gt"), F.col("place")
+    windows = checkpointed(_window_masks(attach_measured(calls, scaffold, SITE)))
+    het, hom, first, place = F.col("het"), F.col("hom"), F.col("first"), F.col("place")
+    haplotypes = (
+        windows.filter(F.col("unphased") == 0)
+        .select(*_WINDOW, F.explode(F.array(hom + first, hom + het - first)).alias("haplotype"))
+        .groupBy(*_WINDOW, "haplotype")
+        .count()
+    )
+    targets, pattern = windows.filter(F.col("unphased") > 0), [*_WINDOW, "het", "hom"]
+    evidence = targets.select(*pattern).distinct().unionByName(haplotypes, True).fillna(0)
+    links = spread_by(evidence, _WINDOW).applyInPandas(_weigh_splits, _LINKS)
+    sites = (
+        attach(targets, links, pattern)
+        .select(*targets.columns, F.posexplode("p_opposite").alias("place", "chance"))
+        .filter(F.bit_get(het, place) == 1)
+        .groupBy(
+            *FILE_CHROMOSOME,
+            (F.col("window") * WINDOW_STEP + place + 1).alias("site_no"),
+            (F.bit_get("unphased", place) == 1).alias("is_unphased"),
+            (F.bit_get(first, place) == 1).alias("alt_first"),
+        )
+        .agg(F.avg(F.nanvl("chance", F.lit(None))).alias("p_opposite"))
+    )
+    return attach(sites, scaffold, ["chrom", "site_no"])
+
+
+def _window_masks(calls: DataFrame) -> DataFrame:
+    """Per file and window, a bit for each site that is ``het``, ``hom``, ``unphased`` or 1|0."""
     last_window = F.floor((F.col("site_no") - 1) / WINDOW_STEP)
     first_window = F.greatest(last_window - WINDOW_SITES // WINDOW_STEP + 1, F.lit(0))
+    bit = F.expr(f"shiftleft(1L, int(site_no - 1 - window * {WINDOW_STEP}))")
 
     def mask(*spellings: str) -> Column:
-        return F.sum(F.when(gt.isin(*spellings), F.pow(2, place)).otherwise(0)).cast("long")
+        return F.bit_or(F.when(F.col("gt").isin(*spellings), bit).otherwise(0))
 
-    windows = checkpointed(
-        genotypes.withColumn("window", F.explode(F.sequence(first_window, last_window)))
-        .withColumn("place", (F.col("site_no") - 1 - F.col("window") * WINDOW_STEP).cast("int"))
+    return (
+        calls.withColumn("window", F.explode(F.sequence(first_window, last_window)))
         .groupBy(*FILE, *_WINDOW)
         .agg(
             mask(*ANY_HET).alias("het"),
-            mask(*HOM_ALT).alias("hom"),
+            mask(*HOM_ALT).bitwiseAND(F.bitwise_not(mask(*ANY_HET))).alias("hom"),
+            mask(*UNPHASED_HET).alias("unphased"),
             mask("1|0").alias("first"),
-            F.bool_or(_is_unphased()).alias("is_open"),
-            F.collect_list(F.when(gt.isin(*ANY_HET), F.struct(place, "pos", gt))).alias("hets"),
         )
     )
-    het, hom, first = F.col("het"), F.col("hom"), F.col("first")
-    haplotypes = (
-        windows.filter(~F.col("is_open"))
-        .select(*_WINDOW, F.explode(F.array(hom + first, hom + het - first)).alias("haplotype"))
-        .groupBy(*_WINDOW, "haplotype")
-        .count()
-    )
-    unphased, pattern = windows.filter("is_open"), [*_WINDOW, "het", "hom"]
-    evidence = unphased.select(*pattern).distinct().unionByName(haplotypes, True).fillna(0)
-    links = spread_by(evidence, _WINDOW).applyInPandas(_weigh_splits, _LINKS)
-    return (
-        attach(unphased, links, pattern, "left")
-        .select(*FILE, "chrom", "p_opposite", F.inline("hets"))
-        .groupBy(*FILE, *SITE, "gt")
-        .agg(F.avg(F.nanvl(F.get("p_opposite", place), F.lit(None))).alias("p_opposite"))
-    )
 
 
 def _weigh_splits(window: pd.DataFrame) -> pd.DataFrame:
@@ -171,13 +175,13 @@ def _weigh_splits(window: pd.DataFrame) -> pd.DataFrame:
 
 def _chained(sites: DataFrame) -> DataFrame:
     """Follow the links from the last phased or unlinked site to each unphased one."""
-    chance, pos = F.when(_is_unphased(), F.col("p_opposite")), F.col("pos")
+    chance, pos = F.when(F.col("is_unphased"), F.col("p_opposite")), F.col("pos")
     confidence = F.greatest(chance, 1 - chance)
     links = checkpointed(
         sites.withColumns(
             {
                 "confidence": confidence,
-                "flips": F.coalesce(chance > 0.5, F.col("gt") == "1|0").cast("int"),
+                "flips": F.coalesce(chance > 0.5, "alt_first").cast("int"),
                 "starts_chain": F.when(chance.isNull(), pos),
                 "starts_set": F.when(chance.isNull() | (confidence < MIN_CONFIDENCE), pos),
             }

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortqc.columns import COUNTERS, HEADINGS
-from cohortqc.functions.arrays import evaluated_once, last_value
+from cohortqc.functions.arrays import evaluated_once
 from cohortqc.functions.text import as_integer, null_if_missing
 
 RUN = ("run_id",)
@@ -14,7 +14,7 @@ ENTRY_MARK = "[OK]"
 
 # A key is a whole word in any script; a value runs up to the next white space of any kind.
 _WORD = r"[\p{L}\p{N}_]"
-_PAIR = rf"(?<!{_WORD})({_WORD}++)=([^\t-\r\x1c-\x1f\x85\p{{Z}}]++)"
+_PAIR = rf"(?<!{_WORD}){_WORD}++=[^\t-\r\x1c-\x1f\x85\p{{Z}}]++"
 
 
 def log_lines(funnel: DataFrame) -> DataFrame:
@@ -30,21 +30,22 @@ def log_entries(log: DataFrame) -> DataFrame:
 
     A repeated key keeps its last value. Counters that are absent or not integers are null.
     """
-    keys, values = (F.regexp_extract_all("line", F.lit(_PAIR), group) for group in (1, 2))
+    pairs = F.array_join(F.regexp_extract_all("line", F.lit(_PAIR), 0), " ")
 
-    def value_of(key: str):
-        return last_value("_keys", "_values", key)
+    def value_of(key: str) -> Column:
+        """Empty if the key is absent. Every pair follows a space, and no value holds one."""
+        return F.substring_index(F.substring_index("_pairs", f" {key}=", -1), " ", 1)
 
     return (
         log.filter(F.col("line").startswith(ENTRY_MARK))
-        .select("*", evaluated_once(F.reverse(keys)).alias("_keys"))
-        .filter(F.array_contains("_keys", "in"))
-        .select("*", evaluated_once(values).alias("_values"))
+        .withColumn("_pairs", evaluated_once(F.concat(F.lit(" "), pairs)))
+        .filter(F.col("_pairs").contains(" in="))
+        .withColumns({name: value_of(HEADINGS[name]) for name in COUNTERS})
         .select(
-            *(name for name in log.columns if name != "line"),
+            *log.drop("line").columns,
             value_of("in").alias("gz_file"),
             null_if_missing(value_of("out")).alias("filtered_gz_file"),
-            *(as_integer(value_of(HEADINGS[name])).alias(name) for name in COUNTERS),
+            *(as_integer(name).alias(name) for name in COUNTERS),
         )
     )
 

@@ -5,11 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 
 
-def spread_by(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group by the keys over all shuffle partitions.
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by the keys over all shuffle partitions.
 
     Adaptive execution merges partitions that hold few bytes. That would serialise groups that are
     small going in but costly to process, so the partition count is stated outright.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).groupBy(*keys)
+    return rows.repartition(partitions, *keys)
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """``groupBy`` on a ``spread`` of the same keys."""
+    return spread(rows, keys).groupBy(*keys)

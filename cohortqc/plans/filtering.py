@@ -5,12 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortqc.columns import FILE
 from cohortqc.functions.calls import STANDARD_FILTER, CallFilter
 from cohortqc.functions.names import filtered_name
 from cohortqc.operators.funnel import count_outcomes, with_outcome
 from cohortqc.operators.joins import for_each_file
-from cohortqc.operators.records import files_of
 from cohortqc.sources.saved import read_work_list
 from cohortqc.sources.sinks import write_filtered_files, write_log
 from cohortqc.sources.study import read_variant_lines
@@ -25,8 +23,7 @@ class Filtered(NamedTuple):
 
     def write(self, output_dir: str) -> None:
         """Write the filtered files, and only then the log that declares them done."""
-        emptied = self.funnel.join(files_of(self.kept), FILE, "left_anti")
-        write_filtered_files(self.kept, emptied, output_dir)
+        write_filtered_files(self.kept, self.funnel, output_dir)
         write_log(self.funnel, output_dir)
 
 

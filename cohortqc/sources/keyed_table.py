@@ -29,15 +29,19 @@ class KeyedTable:
         """The number of the last finished upsert, or -1 if there has been none."""
         return _last_version(self._live_folders())
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace ``rows``, which hold each key at most once. Versions must rise."""
+    def upsert(self, rows: DataFrame, version: int) -> bool:
+        """Insert or replace ``rows``, which hold each key at most once.
+
+        Returns False, without computing the rows, if the table has reached that version already.
+        """
         live = self._live_folders()
         if version <= _last_version(live):
-            return
+            return False
         rows = rows.withColumn("version", F.lit(version).cast("long"))
         if len(live) >= self.snapshot_every:
             rows, live = self._latest(self._scan(live).unionByName(rows)), []
         write_table(rows, f"{self.path}/{version:012d}-{'changes' if live else 'snapshot'}")
+        return True
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -50,6 +54,11 @@ class KeyedTable:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
         return self._scan(live) if len(live) == 1 else self._latest(self._scan(live))
 
+    def written_by(self, version: int) -> DataFrame:
+        """The rows of the latest upsert, or of an earlier one since the last snapshot."""
+        folders = [name for name in self._live_folders() if _last_version([name]) == version]
+        return self._scan(folders).filter(F.col("version") == version).drop("version")
+
     def _live_folders(self) -> list[str]:
         """The finished versions from the last snapshot on, oldest first."""
         live = []

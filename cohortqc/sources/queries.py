@@ -14,7 +14,7 @@ from cohortqc.operators.records import files_of
 from cohortqc.sources import saved, sinks
 from cohortqc.sources.storage import literal_path
 from cohortqc.sources.tables import read_lines, read_study
-from cohortqc.sources.workspace import checkpointed, new_folder
+from cohortqc.sources.workspace import new_folder
 
 
 def filtered_gvcf_sink(
@@ -24,9 +24,8 @@ def filtered_gvcf_sink(
     folder = output_dir or new_folder(spark, "filtered")
     lines = read_lines(spark, data_dir)
     named = {"filtered_gz_file": filtered_name("file_name")}
-    kept = checkpointed(kept_lines(lines))
-    emptied = files_of(lines).subtract(files_of(kept))
-    sinks.write_filtered_files(kept.withColumns(named), emptied.withColumns(named), folder)
+    kept, files = kept_lines(lines).withColumns(named), files_of(lines).withColumns(named)
+    sinks.write_filtered_files(kept, files, folder)
     return saved.read_filtered_files(spark, f"{folder}/{FILTERED_FOLDER}")
 
 

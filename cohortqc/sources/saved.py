@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortqc.columns import COUNTERS, COUNTS_COLUMNS, FILE, HEADINGS, PUBLISHED_COLUMNS
-from cohortqc.functions.names import counts_dataset
+from cohortqc.functions.names import counts_dataset, is_gzip_file
 from cohortqc.operators.counts import with_lineage
 from cohortqc.operators.summary import coerce_numeric
 from cohortqc.sources.files import (
@@ -20,8 +20,9 @@ from cohortqc.sources.files import (
     read_tsv_records,
     with_sizes,
 )
-from cohortqc.sources.sinks import FILTERED_FILE, NULL_IN_COUNTS, TSV_OPTIONS
+from cohortqc.sources.sinks import NULL_IN_COUNTS, TSV_OPTIONS
 from cohortqc.sources.storage import literal_path, require
+from cohortqc.sources.study import list_files_by_folder, read_variant_lines
 from cohortqc.sources.workspace import checkpointed
 
 _COLUMN_OF_HEADING = {heading: name for name, heading in HEADINGS.items()}
@@ -63,10 +64,10 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(place.alias("line_no"), F.make_valid_utf8("value").alias("line"))
 
 
-def read_filtered_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of filtered files as this library writes them, by cohort and file."""
-    reader = spark.read.schema("line string, cohort string, filtered_gz_file string")
-    return reader.text(literal_path(path)).select(*FILTERED_FILE, "line")
+def read_filtered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of all filtered files, by cohort and ``filtered_gz_file``."""
+    files = list_files_by_folder(spark, folder, F.lit(True)).filter(is_gzip_file())
+    return read_variant_lines(files).withColumnRenamed("file_name", "filtered_gz_file")
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Write the study's outputs below an output folder.
 
-Every output is a Spark dataset: a folder of parts, written in parallel and committed as a whole.
-Writing one again replaces it, and leaves everything else in the output folder alone.
+Every output is a folder that is written in parallel. Variant files lie in it under their own
+names; all else is in Spark's numbered parts. Writing an output again replaces it, and leaves the
+rest of the output folder alone.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from cohortqc.functions.names import COUNTS_SUFFIX, FILTERED_FOLDER
 from cohortqc.operators.counts import listed_for_work
 from cohortqc.operators.logs import log_lines
 from cohortqc.sources.storage import exists, literal_path, partition_path
+from cohortqc.sources.text_files import pieces_of, write_text_files
 
 # The names of the outputs within an output folder.
 MANIFEST = "file_check.tsv"
@@ -24,7 +26,6 @@ COHORT_COUNTS = "cohort_counts"
 COHORT_TABLES = "cohorts"
 REPORT = "report"
 
-FILTERED_FILE = ["cohort", "filtered_gz_file"]
 NULL_IN_COUNTS = "NA"
 TSV_OPTIONS = {
     "sep": "\t",
@@ -70,27 +71,11 @@ def write_log(funnel: DataFrame, output_dir: str) -> None:
     _replacing(log_lines(funnel)).text(f"{output_dir}/{LOG}")
 
 
-def write_gzip_documents(
-    lines: DataFrame, path: str, document: Sequence[str], unsplit_lines: int = 2**16
-) -> None:
-    """Write each document's ``line``s in ``line_no`` order, to a folder of its own.
-
-    A document within ``unsplit_lines`` is one gzip part. A longer one may be compressed by several
-    tasks; its parts joined end to end in name order are again one valid gzip file.
-    """
-    stretch = F.floor(F.col("line_no") / unsplit_lines)
-    ordered = lines.repartitionByRange(*document, stretch).sortWithinPartitions(*document, "line_no")
-    _replacing(ordered.select(*document, "line"), document).text(path, compression="gzip")
-
-
-def write_filtered_files(kept: DataFrame, emptied: DataFrame, output_dir: str) -> None:
-    """One gzip output per filtered file, including the ``emptied`` ones that keep no line."""
-    path = f"{output_dir}/{FILTERED_FOLDER}"
-    write_gzip_documents(kept, path, FILTERED_FILE)
-    # The CSV writer skips a row that is one null, so this leaves a gzip file with no lines.
-    nothing = emptied.select(*FILTERED_FILE, F.lit(None).cast("string").alias("line"))
-    writer = nothing.write.mode("append").partitionBy(*FILTERED_FILE).option("extension", "txt")
-    writer.csv(path, compression="gzip")
+def write_filtered_files(kept: DataFrame, files: DataFrame, output_dir: str) -> None:
+    """One gzip file of ``kept`` lines for each of ``files``, by cohort and ``filtered_gz_file``."""
+    name = F.concat_ws("/", "cohort", "filtered_gz_file").alias("name")
+    pieces = pieces_of(kept.select(name, "line_no", "line"))
+    write_text_files(pieces, f"{output_dir}/{FILTERED_FOLDER}", files.select(name))
 
 
 def write_all_counts(counts: DataFrame, output_dir: str, by: Sequence[str] = ()) -> None:

@@ -28,14 +28,19 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
-def require(spark: SparkSession, path: str, what: str) -> str:
-    """The path in full, so that executors find it too: absolute if local, else with its scheme."""
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path as executors can find it too: absolute if local, else with its scheme."""
     file_system, located = _resolve(spark, path)
-    if not file_system.exists(located):
-        raise FileNotFoundError(f"{what} not found: {path}")
     return file_system.makeQualified(located).toString().removeprefix("file:")
 
 
+def require(spark: SparkSession, path: str, what: str) -> str:
+    """The ``full_path`` of something that must exist."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{what} not found: {path}")
+    return full_path(spark, path)
+
+
 def literal_path(path: str) -> str:
     """The path as Spark's readers must be given it, since they take paths as glob patterns."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

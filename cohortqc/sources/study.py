@@ -6,7 +6,7 @@ The tree is ``<root>/Cohort_*/``, each folder holding ``metadata.tsv`` and gzip
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortqc.columns import FILE, SHEET_COLUMNS
@@ -50,9 +50,13 @@ def study_in_folder(spark: SparkSession, root: str) -> Study:
 
 
 def list_cohort_files(spark: SparkSession, root: str) -> DataFrame:
-    """A snapshot of the files directly inside the cohort folders, empty files included."""
+    return list_files_by_folder(spark, root, in_cohort_folder())
+
+
+def list_files_by_folder(spark: SparkSession, root: str, is_wanted: Column) -> DataFrame:
+    """A snapshot of the files directly inside the wanted ``cohort`` folders, empty ones too."""
     folders = list_folder(spark, root, "Input folder").withColumnRenamed("name", "cohort")
-    entries = list_inside(folders.filter(F.col("is_folder") & in_cohort_folder()), ["cohort"])
+    entries = list_inside(folders.filter(F.col("is_folder") & is_wanted), ["cohort"])
     files = entries.filter(~F.col("is_folder")).withColumnRenamed("name", "file_name")
     return checkpointed(files.select(*FILE, "path", "size_bytes"))
 

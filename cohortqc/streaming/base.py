@@ -15,7 +15,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortqc.sources.keyed_table import KeyedTable
 from cohortqc.sources.tables import SCHEMAS
-from cohortqc.sources.workspace import checkpointed
 
 
 def read_arrivals(
@@ -61,15 +60,20 @@ class StreamJob(ABC):
     def _table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output_dir}/{name}", keys)
 
-    def _on_updates(
-        self, aggregate: DataFrame, name: str, apply: Callable[[DataFrame, int], None]
+    def _keep_current(
+        self, table: KeyedTable, aggregate: DataFrame, then: Callable[[int], None] | None = None
     ) -> StreamingQuery:
-        def handle(updates: DataFrame, batch: int) -> None:
-            # The state store saves a batch only if it is computed in full, so that must happen
-            # even when the sink already has it.
-            apply(checkpointed(updates), batch)
+        """Upsert each batch's changes to the aggregate, then pass on the batch's number."""
 
-        return self._launch(aggregate.writeStream.outputMode("update").foreachBatch(handle), name)
+        def store(updates: DataFrame, batch: int) -> None:
+            if not table.upsert(updates, batch):
+                # The state store saves a batch only when it is computed, even a replayed one.
+                updates.write.format("noop").mode("append").save()
+            if then:
+                then(batch)
+
+        writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
+        return self._launch(writer, table.path.rpartition("/")[2])
 
     def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

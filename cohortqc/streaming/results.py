@@ -15,7 +15,7 @@ class LiveLogCounts(StreamJob):
     """Keeps each file's last log entry, by line number rather than by arrival."""
 
     def start(self, log: DataFrame) -> list[StreamingQuery]:
-        return [self._on_updates(latest_entries(log_entries(log)), "counts", self._counts.upsert)]
+        return [self._keep_current(self._counts, latest_entries(log_entries(log)))]
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -36,7 +36,7 @@ class LiveCohortSummary(StreamJob):
             .groupBy(*self._summary.keys)
             .agg(*describe("value"))
         )
-        return [self._on_updates(figures, "summary", self._summary.upsert)]
+        return [self._keep_current(self._summary, figures)]
 
     def result(self) -> DataFrame:
         return self._summary.read()

@@ -35,20 +35,22 @@ class LiveDeliverySessions(StreamJob):
                 F.count_if(is_late).alias("n_late"),
             )
         )
-        return [self._on_updates(days, "days", self._apply)]
+        return [self._keep_current(self._days, days, then=self._update_sessions)]
 
     def result(self) -> DataFrame:
         return self._sessions.read().select("cohort", F.inline("sessions"))
 
-    def _apply(self, updated_days: DataFrame, batch: int) -> None:
-        days = self._table("days", ["cohort", "day"])
-        days.upsert(updated_days, batch)
-        touched = updated_days.select("cohort").distinct()
-        sessions = sessions_of(days.read().join(touched, "cohort", "left_semi"))
+    def _update_sessions(self, batch: int) -> None:
+        touched = self._days.written_by(batch).select("cohort").distinct()
+        sessions = sessions_of(self._days.read().join(touched, "cohort", "left_semi"))
         session = F.struct(*sessions.drop("cohort").columns)
         per_cohort = sessions.groupBy("cohort").agg(F.collect_list(session).alias("sessions"))
         self._sessions.upsert(per_cohort, batch)
 
+    @property
+    def _days(self) -> KeyedTable:
+        return self._table("days", ["cohort", "day"])
+
     @property
     def _sessions(self) -> KeyedTable:
         """One row holds all of a cohort's sessions, so a merged session simply disappears."""

@@ -16,6 +16,7 @@ from cohortqc.operators.records import passing_calls
 from cohortqc.sources.keyed_table import KeyedTable
 from cohortqc.sources.sinks import read_if_present
 from cohortqc.sources.tables import SCHEMAS
+from cohortqc.sources.workspace import checkpointed, together
 from cohortqc.streaming.base import StreamJob
 
 
@@ -30,7 +31,7 @@ class LiveFilter(StreamJob):
         funnel = filter_funnel(lines, self.rule).drop("after_gq")
         return [
             self._launch(kept.option("path", f"{self.output_dir}/kept_lines"), "kept_lines"),
-            self._on_updates(funnel, "funnel", self._funnel.upsert),
+            self._keep_current(self._funnel, funnel),
         ]
 
     def result(self) -> DataFrame:
@@ -75,24 +76,34 @@ class LiveCohortTable(StreamJob):
                 F.count_if(~F.col("is_notice")).alias("het_count"),
             )
         )
-        return [self._on_updates(per_file, "files", self._apply)]
+        return [self._keep_current(self._files, per_file, then=self._update_people)]
 
     def result(self) -> DataFrame:
         return self._people.read()
 
-    def _apply(self, updated_files: DataFrame, batch: int) -> None:
+    def _update_people(self, batch: int) -> None:
         """Match again within the cohorts that the batch touches, and upsert who changed."""
-        files = self._table("files", FILE)
-        files.upsert(updated_files, batch)
-        touched = updated_files.filter("is_listed").select("cohort").distinct()
-        listed = attach(files.read().filter("is_listed"), touched, ["cohort"], "left_semi")
-        people = attach(self._people.read(), touched, ["cohort"], "left_semi")
+        touched = self._files.written_by(batch).filter("is_listed").select("cohort").distinct()
+
+        def in_touched_cohorts(table: KeyedTable) -> DataFrame:
+            return checkpointed(attach(table.read(), touched, ["cohort"], "left_semi"))
+
+        files, people = together(
+            self.spark,
+            lambda: in_touched_cohorts(self._files),
+            lambda: in_touched_cohorts(self._people),
+        )
+        listed = files.filter("is_listed")
         status = F.struct("note", "file_name", "het_count")
         rows = people.select(*SHEET_ROW, "sample_id", status.alias("old_status"))
         matched = with_file_values(match_samples(rows, listed), listed.drop("is_listed"))
         changed = matched.filter(status != F.col("old_status")).select(people.columns)
         self._people.upsert(changed, batch + 1)
 
+    @property
+    def _files(self) -> KeyedTable:
+        return self._table("files", FILE)
+
     @property
     def _people(self) -> KeyedTable:
         return self._table("people", SHEET_ROW)
