@@ -78,18 +78,15 @@ def frequent_het_sites(
     lines: DataFrame, min_share: float = 0.0015, rule: CallFilter = STANDARD_FILTER
 ) -> DataFrame:
     """The sites estimated to have at least ``min_share`` of all passing calls."""
-    partial = (
-        located(passing_calls(lines, rule))
-        .select(
-            (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"),
-            F.concat_ws("\t", *SITE).alias("site"),
-        )
-        .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("n"),
-            F.expr(f"approx_top_k_accumulate(site, {SITES_TRACKED})").alias("sketch"),
-        )
+    calls = located(passing_calls(lines, rule)).select(
+        (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"),
+        F.concat_ws("\t", *SITE).alias("site"),
     )
+    sketch = F.expr(f"approx_top_k_accumulate(site, {SITES_TRACKED})").alias("sketch")
+    summary = F.count("*").alias("n"), sketch
+    grouped = calls.groupBy("merge_group").agg(*summary).drop("merge_group")
+    # Combining fails without a sketch to combine, so an empty one always takes part.
+    partial = grouped.union(calls.limit(0).agg(*summary))
     merged = f"approx_top_k_combine(sketch, {SITES_TRACKED})"
     top = partial.agg(
         F.sum("n").alias("n_total"),

@@ -1,7 +1,7 @@
 WITH sums AS (
-    SELECT cohort, count(*) AS n_files, sum(n_records)::BIGINT AS n_records,
-        sum(after_gt_het)::BIGINT AS after_gt_het, sum(after_dp)::BIGINT AS after_dp,
-        sum(after_gq)::BIGINT AS after_gq, count(*) FILTER (het_count = 0) AS zero_files
+    SELECT cohort, count(*) AS n_files,
+        coalesce(sum(COLUMNS(['n_records', 'after_gt_het', 'after_dp', 'after_gq'])), 0)::BIGINT,
+        count(*) FILTER (het_count = 0) AS zero_files
     FROM filter_funnel GROUP BY ROLLUP (cohort)
 )
 SELECT * EXCLUDE (zero_files), after_gt_het / nullif(n_records, 0) AS gt_rate,

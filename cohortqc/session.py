@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Variant text compresses well and is costly to decode, so modest inputs are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # Lines arrive grouped by cohort, so a table split by cohort can be written without a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

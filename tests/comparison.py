@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cohortqc.equivalent_sql import with_definitions
 from cohortqc.sources.tables import SCHEMAS
 
 
@@ -21,6 +22,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The sorted rows of a statement that may read the library's named statements."""
+    return rows_of(run_sql(with_definitions(statement), data_dir))
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that depends only on their values."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
