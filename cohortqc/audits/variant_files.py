@@ -10,7 +10,7 @@ from cohortqc.operators.fingerprints import FINGERPRINT, fingerprint, with_equal
 from cohortqc.operators.joins import attach, for_each_file, only_of
 from cohortqc.operators.records import is_header, records, with_fields
 from cohortqc.operators.running import line_bucket, with_row_number
-from cohortqc.sources.workspace import checkpointed, together
+from cohortqc.workspace import checkpointed, together
 
 INTEGRITY_FINDINGS = [
     "n_headers",

@@ -68,7 +68,11 @@ def alleles_differ() -> Column:
         F.substring_index(F.replace("gt", F.lit("|"), F.lit("/")), "/", side).try_cast("long")
         for side in (1, -1)
     )
-    return F.when(matches_whole("gt", f"{INTEGER}[|/]{INTEGER}"), first != second)
+    return (
+        F.when(F.col("gt").isin(*ANY_HET), True)
+        .when(F.col("gt").isin(*HOM_ALT, *HOM_REF), False)
+        .when(matches_whole("gt", f"{INTEGER}[|/]{INTEGER}"), first != second)
+    )
 
 
 def allele_reads(allele: int) -> Column:

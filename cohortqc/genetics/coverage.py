@@ -19,7 +19,7 @@ from cohortqc.functions.calls import (
 )
 from cohortqc.operators.records import decode, located
 from cohortqc.operators.running import position_bucket, with_running
-from cohortqc.sources.workspace import checkpointed
+from cohortqc.workspace import checkpointed
 
 
 def with_reach(starts: DataFrame) -> DataFrame:

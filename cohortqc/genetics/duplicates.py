@@ -21,7 +21,7 @@ from cohortqc.operators.graphs import both_ways
 from cohortqc.operators.joins import attach, only_of
 from cohortqc.operators.pairs import pairs_sharing
 from cohortqc.operators.records import calls_with, located
-from cohortqc.sources.workspace import checkpointed
+from cohortqc.workspace import checkpointed
 
 BINS = 2048
 BANDS = 100

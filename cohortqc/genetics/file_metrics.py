@@ -18,7 +18,7 @@ from cohortqc.functions.calls import (
 from cohortqc.functions.text import as_integer
 from cohortqc.operators.joins import attach
 from cohortqc.operators.records import decode
-from cohortqc.sources.workspace import checkpointed
+from cohortqc.workspace import checkpointed
 
 SUBSTITUTIONS = [">".join(pair) for pair in permutations("ACGT", 2)]
 TRANSITIONS = ["A>G", "C>T", "G>A", "T>C"]

@@ -19,7 +19,7 @@ from cohortqc.operators.records import decode, located
 from cohortqc.operators.running import position_bucket, with_row_number, with_running
 from cohortqc.operators.tasks import spread_by
 from cohortqc.sources.text_files import encoded, pieces_of, write_text_files
-from cohortqc.sources.workspace import checkpointed
+from cohortqc.workspace import checkpointed
 
 JOINT_FOLDER = "joint_vcf"
 # A larger cohort is written as several pages: files with the same sites and different people.
@@ -158,9 +158,10 @@ def _numbered(variants: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFr
 
 def _block_ranges(blocks: DataFrame, borders: DataFrame, sites_per_tile: int) -> DataFrame:
     """Each block as the records from ``site_no`` up to ``stop``, once for each tile they touch."""
-    after = borders.select("cohort", "chrom", F.col("pos") - 1, "site_no")
-    ranges = attach(blocks, borders, ["cohort", *SITE])
-    ranges = attach(ranges, after.toDF("cohort", "chrom", "end", "stop"), ["cohort", "chrom", "end"])
+    stops = borders.select(
+        "cohort", "chrom", (F.col("pos") - 1).alias("end"), F.col("site_no").alias("stop")
+    )
+    ranges = attach(attach(blocks, borders, ["cohort", *SITE]), stops, ["cohort", "chrom", "end"])
     first, last = F.col("site_no"), F.col("stop") - 1
     tiles = F.sequence(F.floor(first / sites_per_tile), F.floor(last / sites_per_tile))
     return (

@@ -27,7 +27,7 @@ from cohortqc.operators.joins import attach, attach_measured, for_each_file, onl
 from cohortqc.operators.records import calls_with, files_of
 from cohortqc.operators.running import position_bucket, with_row_number, with_running
 from cohortqc.operators.tasks import spread_by
-from cohortqc.sources.workspace import checkpointed
+from cohortqc.workspace import checkpointed
 
 WINDOW_SITES = 12
 WINDOW_STEP = 4

@@ -14,7 +14,7 @@ from cohortqc.genetics import (
     thresholds,
 )
 from cohortqc.sources.tables import read_lines, read_owners
-from cohortqc.sources.workspace import new_folder
+from cohortqc.workspace import new_folder
 
 
 def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from cohortqc.genetics.sites import MAX_RARE_HOLDERS
 from cohortqc.operators.graphs import both_ways, component_roots, greedily_dropped
 from cohortqc.operators.joins import attach, for_each_file
 from cohortqc.operators.records import files_of, held_sites
-from cohortqc.sources.workspace import checkpointed
+from cohortqc.workspace import checkpointed
 
 MIN_SHARED_SITES = 5
 

@@ -13,7 +13,7 @@ from cohortqc.functions.text import as_number, is_missing
 from cohortqc.operators.joins import attach, attach_measured, for_each_file
 from cohortqc.operators.records import decode, files_of, held_sites, located, passing_calls
 from cohortqc.operators.running import with_row_number
-from cohortqc.sources.workspace import checkpointed
+from cohortqc.workspace import checkpointed
 
 MAX_RARE_HOLDERS = 10
 COMMON_ONE_IN = 20

@@ -1,6 +1,7 @@
 """Estimates over all calls from mergeable sketches: one scan, and no shuffle of calls."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from cohortqc.operators.running import with_range_bucket, with_running
 PERCENTS = (5, 25, 50, 75, 95)
 # Ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
-# A theta sketch of 2**14 entries is exact up to that count, and has a standard error of 0.8% beyond.
+# A theta sketch of 2**14 entries is exact up to that count; beyond it, its error is about 0.8%.
 LOG_SKETCH_ENTRIES = 14
 # A frequent-items sketch of this size miscounts by less than 0.0002 of all calls.
 SITES_TRACKED = 20_000
@@ -58,12 +59,13 @@ def distinct_het_sites(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) ->
             F.theta_sketch_agg("site", LOG_SKETCH_ENTRIES).alias("sketch"),
         )
     )
+    union = partial(F.theta_union_agg, lgNomEntries=LOG_SKETCH_ENTRIES)
     accumulated = with_running(
         with_range_bucket(cohorts, "cohort"),
         keys=[],
         order=["cohort"],
         bucket=F.col("range_bucket"),
-        before={"earlier": (lambda sketch: F.theta_union_agg(sketch, LOG_SKETCH_ENTRIES), "sketch")},
+        before={"earlier": (union, "sketch")},
     )
     so_far = F.coalesce(F.theta_union("earlier", "sketch", LOG_SKETCH_ENTRIES), "sketch")
     return accumulated.select(
@@ -86,9 +88,9 @@ def frequent_het_sites(
     summary = F.count("*").alias("n"), sketch
     grouped = calls.groupBy("merge_group").agg(*summary).drop("merge_group")
     # Combining fails without a sketch to combine, so an empty one always takes part.
-    partial = grouped.union(calls.limit(0).agg(*summary))
+    parts = grouped.union(calls.limit(0).agg(*summary))
     merged = f"approx_top_k_combine(sketch, {SITES_TRACKED})"
-    top = partial.agg(
+    top = parts.agg(
         F.sum("n").alias("n_total"),
         F.expr(f"approx_top_k_estimate({merged}, {int(2 / min_share)})").alias("top"),
     )

@@ -83,7 +83,7 @@ def threshold_sweep(
 
 
 def uncounted_heterozygotes(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -> DataFrame:
-    """Per file, the well-supported heterozygotes that are counted, unphased, or of other alleles."""
+    """Per file, its well-supported heterozygotes: counted, unphased, or of other alleles."""
     supported = F.when(rule.is_supported(), F.col("gt"))
     genotypes = decode(lines).groupBy(*FILE, supported.alias("gt")).count()
     gt = F.col("gt")

@@ -7,7 +7,7 @@ from cohortqc.columns import FILE, SITE
 from cohortqc.functions.text import null_if_missing
 from cohortqc.models.genotype_matrix import GenotypeMatrix
 from cohortqc.operators.joins import attach_measured, for_each_file
-from cohortqc.sources.workspace import checkpointed
+from cohortqc.workspace import checkpointed
 
 # An ancestry is a label if one in fifty stated values is it, so there are at most fifty labels.
 LABEL_ONE_IN = 50
@@ -38,10 +38,11 @@ def predict_ancestry(owners: DataFrame, matrix: GenotypeMatrix) -> DataFrame:
         .agg(*(F.count_if(stated == label).alias(name) for label, name in columns.items()))
     )
     norms = carriers.agg(*(F.sum(F.pow(name, 2)) for name in columns.values())).first()
+    sums = (F.sum(name).alias(name) for name in columns.values())
     overlaps = (
         attach_measured(matrix.ones, carriers, SITE, "left")
         .groupBy(*FILE)
-        .agg(F.count("*").alias("n_carried"), *(F.sum(name).alias(name) for name in columns.values()))
+        .agg(F.count("*").alias("n_carried"), *sums)
     )
     candidates = (
         _candidate(label, sizes[label], norm or 0.0, F.col(name))

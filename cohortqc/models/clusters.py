@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortqc.columns import FILE, SITE
 from cohortqc.models.genotype_matrix import MAX_WIDTH, GenotypeMatrix
 from cohortqc.operators.joins import attach, attach_measured, for_each_file
-from cohortqc.sources.workspace import checkpointed, together
+from cohortqc.workspace import checkpointed, together
 
 
 def genotype_clusters(

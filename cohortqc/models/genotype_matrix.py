@@ -18,7 +18,7 @@ from cohortqc.columns import FILE, SITE
 from cohortqc.genetics.sites import COMMON_ONE_IN
 from cohortqc.operators.joins import only_of
 from cohortqc.operators.records import decode, files_of, located
-from cohortqc.sources.workspace import checkpointed, small_table, together
+from cohortqc.workspace import checkpointed, small_table, together
 
 MAX_WIDTH = 1024
 
@@ -71,7 +71,10 @@ class DenseRows:
 
 
 def genotype_matrix(lines: DataFrame) -> GenotypeMatrix:
-    """A file carries a site if a variant record there has allele 1; common is one file in twenty."""
+    """The matrix over the sites that at least one file in twenty carries.
+
+    A file carries a site if the GT of one of its variant records there contains a 1.
+    """
     carrying = located(decode(lines).filter(F.col("gt").contains("1")))
     carried, files = together(
         lines.sparkSession,

@@ -15,7 +15,7 @@ from cohortqc.functions.arrays import evaluated_once
 from cohortqc.functions.calls import STANDARD_FILTER, CallFilter, allele_reads
 from cohortqc.functions.moments import clamp
 from cohortqc.operators.records import calls_with
-from cohortqc.sources.workspace import checkpointed
+from cohortqc.workspace import checkpointed
 
 N_FOLDS = 64
 # Reads have at most twelve digits, so this makes fewer than 1,800 bins.

@@ -1,17 +1,18 @@
 """Principal components of the common variants: the population structure behind the counts."""
 
+import operator
 from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortqc.columns import FILE, SITE
 from cohortqc.models.genotype_matrix import MAX_WIDTH, DenseRows, GenotypeMatrix
 from cohortqc.operators.joins import attach, for_each_file
-from cohortqc.sources.workspace import stored
+from cohortqc.workspace import stored
 
 # Iterating on more axes than are wanted makes the wanted ones converge sooner.
 SPARE_AXES = 8
@@ -119,9 +120,6 @@ def _orthonormaliser(scatter: np.ndarray) -> np.ndarray:
 
 def _combined(rows: DataFrame, keys: Sequence[str], weights: np.ndarray) -> DataFrame:
     """Multiply the rows' component columns by a small matrix."""
-
-    def mixture(column: np.ndarray) -> Column:
-        return sum(F.col(name) * weight for name, weight in zip(_names(len(column)), column.tolist()))
-
-    mixtures = zip(map(mixture, weights.T), _names(weights.shape[1]))
-    return rows.select(*keys, *(value.alias(name) for value, name in mixtures))
+    inputs = [F.col(name) for name in _names(len(weights))]
+    mixtures = (sum(map(operator.mul, inputs, column)) for column in weights.T.tolist())
+    return rows.select(*keys, *mixtures).toDF(*keys, *_names(weights.shape[1]))

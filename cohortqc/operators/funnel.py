@@ -12,7 +12,7 @@ from cohortqc.functions.arrays import evaluated_once
 from cohortqc.functions.calls import STANDARD_FILTER, CallFilter, line_mentions
 from cohortqc.operators.records import decode, is_header, passing_calls
 from cohortqc.operators.running import line_bucket, with_row_number
-from cohortqc.sources.workspace import checkpointed
+from cohortqc.workspace import checkpointed
 
 # The line outcomes that each counter of the funnel takes in.
 _COUNTED_OUTCOMES = {

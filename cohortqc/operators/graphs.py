@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortqc.operators.joins import attach
-from cohortqc.sources.workspace import stored
+from cohortqc.workspace import stored
 
 
 def both_ways(edges: DataFrame) -> DataFrame:

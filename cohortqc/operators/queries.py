@@ -1,7 +1,6 @@
 """The single operators behind the five steps, each run on a folder of study tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortqc.columns import COUNTERS, FILE, MANIFEST_COLUMNS, PERSON
 from cohortqc.functions.calls import STANDARD_FILTER, is_no_call

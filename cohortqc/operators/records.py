@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortqc.columns import FILE, SITE
 from cohortqc.functions.arrays import evaluated_once, last_value
 from cohortqc.functions.calls import STANDARD_FILTER, CallFilter, line_mentions
-from cohortqc.functions.text import INTEGER, as_integer
+from cohortqc.functions.text import INTEGER, as_integer, matches_whole
 
 # The tab-separated fields of a record, in order. Further sample fields are ignored.
 FIELDS = ("chrom", "pos", "id", "ref", "alt", "qual", "filter", "info", "format_keys", "sample")
@@ -32,13 +32,13 @@ def with_fields(lines: DataFrame) -> DataFrame:
     n_fields = F.coalesce(F.array_size("_pieces"), F.lit(0))
     is_record = n_fields >= len(FIELDS)
     fields = {name: F.when(is_record, F.get("_pieces", at)) for at, name in enumerate(FIELDS)}
-    pos, info = as_integer(fields["pos"]), fields["info"]
+    has_site, info = matches_whole(fields["pos"], INTEGER), fields["info"]
     end = F.when(info.contains("END="), F.regexp_extract(info, _BLOCK_END, 1).try_cast("long"))
     derived = {
-        "pos": pos,
-        "block_end": F.when(pos.isNotNull(), end),
+        "pos": as_integer(fields["pos"]),
+        "block_end": F.when(info.contains("END=") & has_site, end),
         "is_record": is_record,
-        "is_variant": end.isNull() & pos.isNotNull(),
+        "is_variant": is_record & end.isNull() & has_site,
         "has_extra_fields": n_fields > len(FIELDS),
     }
     split = lines.select("*", evaluated_once(pieces).alias("_pieces"))

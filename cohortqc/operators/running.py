@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortqc.functions.text import column
-from cohortqc.sources.workspace import checkpointed
+from cohortqc.workspace import checkpointed
 
 # An aggregate function that can be applied to its own partial results, such as sum or max,
 # and the value that it is to aggregate.
@@ -29,9 +29,9 @@ def position_bucket() -> Column:
 
 
 def value_bucket(value: Column | str) -> Column:
-    """Buckets of any finite doubles, each about 6% wide, so a group has few however it spreads."""
+    """Buckets of any finite doubles, each 0.4% wide: some hundreds per power of ten."""
     value = column(value)
-    magnitude = F.coalesce(F.floor(F.log(F.abs(value)) * 16) + 2**14, F.lit(0))
+    magnitude = F.coalesce(F.floor(F.log(F.abs(value)) * 256) + 2**18, F.lit(0))
     return F.when(value < 0, -magnitude).otherwise(magnitude)
 
 

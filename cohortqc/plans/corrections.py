@@ -11,7 +11,7 @@ from cohortqc.operators import sheets
 from cohortqc.operators.named_cells import Documents
 from cohortqc.operators.sheets import UPLOAD
 from cohortqc.sources.keyed_table import KeyedTable
-from cohortqc.sources.workspace import together
+from cohortqc.workspace import together
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from cohortqc.operators.joins import for_each_file
 from cohortqc.sources.saved import read_work_list
 from cohortqc.sources.sinks import write_filtered_files, write_log
 from cohortqc.sources.study import read_variant_lines
-from cohortqc.sources.workspace import checkpointed, stored
+from cohortqc.workspace import checkpointed, stored
 
 
 class Filtered(NamedTuple):

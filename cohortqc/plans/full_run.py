@@ -12,7 +12,7 @@ from cohortqc.plans.verify import match_study
 from cohortqc.sources import sinks
 from cohortqc.sources.saved import read_counts
 from cohortqc.sources.study import Study, study_in_folder
-from cohortqc.sources.workspace import checkpointed, together
+from cohortqc.workspace import checkpointed, together
 
 
 def run_study(study: Study, output_dir: str, rule: CallFilter = STANDARD_FILTER) -> DataFrame:

@@ -8,7 +8,7 @@ from cohortqc.operators.counts import merge_counts
 from cohortqc.operators.logs import RUN
 from cohortqc.sources.saved import read_log, read_manifest
 from cohortqc.sources.sinks import write_all_counts, write_cohort_counts
-from cohortqc.sources.workspace import checkpointed, together
+from cohortqc.workspace import checkpointed, together
 
 
 def merge(

@@ -12,7 +12,7 @@ from cohortqc.sources.sinks import (
     write_empty_cohort_table,
     write_table,
 )
-from cohortqc.sources.workspace import checkpointed, together
+from cohortqc.workspace import checkpointed, together
 
 REFUSED = "refused_counts_files"
 

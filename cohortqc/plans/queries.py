@@ -28,7 +28,7 @@ from cohortqc.sources.tables import (
     read_study,
     read_table,
 )
-from cohortqc.sources.workspace import checkpointed, new_folder
+from cohortqc.workspace import checkpointed, new_folder
 
 
 def cohort_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from cohortqc.operators.joins import attach, for_each_file, only_of
 from cohortqc.operators.matching import match_note, match_samples, with_file_values
 from cohortqc.sources.keyed_table import KeyedTable
 from cohortqc.sources.sinks import read_if_present, read_written, write_cohort_tables, write_table
-from cohortqc.sources.workspace import checkpointed, together
+from cohortqc.workspace import checkpointed, together
 
 _FILES_SCHEMA = "cohort string, file_name string, het_count bigint"
 _CHANGES_SCHEMA = (
@@ -72,7 +72,8 @@ class CohortRefresh:
 
     def _apply(self, delivered: DataFrame, batch_start: Column) -> None:
         batch = self.people.latest_version() + 1
-        changes = changed_people(self.people.read(), delivered).withColumn("batch_start", batch_start)
+        changed = changed_people(self.people.read(), delivered)
+        changes = changed.withColumn("batch_start", batch_start)
         changes_path = f"{self.output_dir}/changes/batch={batch}"
         together(
             self.spark,

@@ -10,7 +10,7 @@ from cohortqc.operators import summary
 from cohortqc.operators.summary import COHORT_MEASURE
 from cohortqc.sources.saved import read_cohort_folder
 from cohortqc.sources.sinks import REPORT, read_written, write_table
-from cohortqc.sources.workspace import checkpointed, together
+from cohortqc.workspace import checkpointed, together
 
 
 def report(

@@ -14,7 +14,7 @@ from cohortqc.operators.joins import only_of
 from cohortqc.operators.records import files_of, is_header
 from cohortqc.sources.sinks import read_if_present, write_table
 from cohortqc.sources.tables import SCHEMAS
-from cohortqc.sources.workspace import checkpointed
+from cohortqc.workspace import checkpointed
 
 _LEDGER_SCHEMA = "cohort string, file_name string, batch string, attempt int"
 

@@ -8,7 +8,7 @@ from cohortqc.operators.joins import for_each_file
 from cohortqc.operators.matching import claimed_files, match_samples, sample_manifest
 from cohortqc.sources.sinks import write_manifest, write_work_list
 from cohortqc.sources.study import Study, study_in_folder
-from cohortqc.sources.workspace import checkpointed, together
+from cohortqc.workspace import checkpointed, together
 
 
 def match_study(study: Study) -> tuple[DataFrame, DataFrame]:

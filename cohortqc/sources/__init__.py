@@ -1 +1 @@
-"""Readers, writers and the shared working folder. Nothing else in the library touches storage."""
+"""Readers and writers of tables, folder trees and exchanged files."""

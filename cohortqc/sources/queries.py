@@ -14,7 +14,7 @@ from cohortqc.operators.records import files_of
 from cohortqc.sources import saved, sinks
 from cohortqc.sources.storage import literal_path
 from cohortqc.sources.tables import read_lines, read_study
-from cohortqc.sources.workspace import new_folder
+from cohortqc.workspace import new_folder
 
 
 def filtered_gvcf_sink(

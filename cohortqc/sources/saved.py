@@ -3,6 +3,7 @@
 Each may be a plain file or a folder of parts as this library writes them.
 """
 
+import sys
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ from cohortqc.sources.files import (
 from cohortqc.sources.sinks import NULL_IN_COUNTS, TSV_OPTIONS
 from cohortqc.sources.storage import literal_path, require
 from cohortqc.sources.study import list_files_by_folder, read_variant_lines
-from cohortqc.sources.workspace import checkpointed
+from cohortqc.workspace import checkpointed
 
 _COLUMN_OF_HEADING = {heading: name for name, heading in HEADINGS.items()}
 _COHORT_TABLE_SCHEMA = (
@@ -81,7 +82,10 @@ def read_counts_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a folder's per-cohort counts files. Finding none is an error."""
     is_counts = counts_dataset("file_name").isNotNull()
     parts = _dataset_parts(spark, folder, "per-cohort counts files", is_counts, F.lit(True))
-    return checkpointed(read_tsv_records(parts, ["file_name", "path"]))
+    records = read_tsv_records(parts, ["file_name", "path"])
+    # A blank last line changes nothing, except that an empty file has a heading to be refused for.
+    endings = parts.select("file_name", "path", F.lit(sys.maxsize), F.array())
+    return checkpointed(records.union(endings))
 
 
 def read_cohort_tables(spark: SparkSession, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from cohortqc.operators.joins import only_of
 from cohortqc.operators.named_cells import raise_if_refused, read_by_name
 from cohortqc.sources.files import list_folder, list_inside, read_gzip_lines, read_tsv_records
 from cohortqc.sources.tables import read_study
-from cohortqc.sources.workspace import checkpointed
+from cohortqc.workspace import checkpointed
 
 
 @dataclass(frozen=True)

@@ -36,9 +36,8 @@ def encoded(name: str, text: bytes) -> bytes:
 
 def pieces_of(lines: DataFrame) -> DataFrame:
     """Turn rows of ``name``, ``line_no`` and ``line`` into ``PIECES``."""
-    ended = lines.select(
-        "name", line_bucket().alias("stretch"), "line_no", F.concat("line", F.lit("\n")).alias("line")
-    )
+    line = F.concat("line", F.lit("\n"))
+    ended = lines.select("name", line_bucket().alias("stretch"), "line_no", line.alias("line"))
     ordered = spread(ended, ["name", "stretch"]).sortWithinPartitions(
         F.xxhash64("name"), "name", "line_no"
     )

@@ -14,7 +14,7 @@ from cohortqc.functions.moments import clamp
 from cohortqc.operators.joins import attach
 from cohortqc.operators.summary import counted_people
 from cohortqc.operators.tasks import spread_by
-from cohortqc.sources.workspace import checkpointed
+from cohortqc.workspace import checkpointed
 
 _CHUNK = ["cohort", "chunk"]
 _RESAMPLED = "cohort string, chunk bigint, n bigint, min double, max double, sums array<double>"
@@ -71,7 +71,10 @@ def _intervals(resampled: DataFrame, n_resamples: int) -> DataFrame:
         lambda total, chunk: F.zip_with(total, chunk, lambda one, other: one + other),
     )
     cohorts = resampled.groupBy("cohort").agg(
-        F.sum("n").alias("n"), F.min("min").alias("min"), F.max("max").alias("max"), sums.alias("sums")
+        F.sum("n").alias("n"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        sums.alias("sums"),
     )
     ordered = F.sort_array(F.slice("sums", 2, n_resamples))
     tail = n_resamples // 40

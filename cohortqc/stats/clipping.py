@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortqc.operators.joins import attach
 from cohortqc.operators.summary import counted_people
-from cohortqc.sources.workspace import checkpointed, stored
+from cohortqc.workspace import checkpointed, stored
 
 MAX_DEVIATIONS = 3
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortqc.functions.text import is_missing
 from cohortqc.operators.joins import attach
 from cohortqc.operators.summary import counted_people
-from cohortqc.sources.workspace import checkpointed, small_table, stored
+from cohortqc.workspace import checkpointed, small_table, stored
 
 MAX_DIRECT_ANCESTRIES = 256
 RELATIVE_RESIDUAL = 1e-11
@@ -44,7 +44,7 @@ def _with_cohort_mean(cells: DataFrame, value: Column) -> DataFrame:
 
 
 def _ancestry_totals(cells: DataFrame, value: Column) -> DataFrame:
-    """Per ancestry, its ``size`` and the ``total`` of its people's values less their cohorts' means."""
+    """Each ancestry's ``size``, and the ``total`` of its values less their cohorts' means."""
     total = F.sum(F.col("n") * (value - F.col("cohort_mean")))
     centred = _with_cohort_mean(cells, value)
     return centred.groupBy("ancestry").agg(F.sum("n").alias("size"), total.alias("total"))

@@ -15,7 +15,7 @@ from cohortqc.functions.moments import varies
 from cohortqc.operators.joins import attach
 from cohortqc.operators.summary import COHORT_SERIES, scatter_series
 from cohortqc.operators.tasks import spread_by
-from cohortqc.sources.workspace import checkpointed, stored
+from cohortqc.workspace import checkpointed, stored
 
 _FIT = "cohort string, x_measure string, intercept double, slope double, least_error double"
 _GOLDEN = (5**0.5 - 1) / 2

@@ -16,8 +16,8 @@ from cohortqc.operators.records import passing_calls
 from cohortqc.sources.keyed_table import KeyedTable
 from cohortqc.sources.sinks import read_if_present
 from cohortqc.sources.tables import SCHEMAS
-from cohortqc.sources.workspace import checkpointed, together
 from cohortqc.streaming.base import StreamJob
+from cohortqc.workspace import checkpointed, together
 
 
 @dataclass(frozen=True)

@@ -101,7 +101,7 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
 
 
 def write_tree(root: Path, files: Mapping[str, Sequence[str] | bytes]) -> str:
-    """Write files by relative path. Lines are gzipped if the name says so; bytes stay as they are."""
+    """Write files by relative path. Lines are gzipped if the name says so; bytes never are."""
     for name, content in files.items():
         if not isinstance(content, bytes):
             content = "".join(f"{line}\n" for line in content).encode()

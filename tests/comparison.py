@@ -39,7 +39,8 @@ def assert_rows(actual: DataFrame | pa.Table, expected, tolerance: float = 1e-9)
     wanted = rows_of(expected) if is_table else sorted(map(tuple, expected), key=_sort_key)
     found = rows_of(actual)
     for row, other in zip(found, wanted):
-        same = row == other or all(_close(*pair, tolerance) for pair in zip(row, other, strict=True))
+        pairs = zip(row, other, strict=True)
+        same = row == other or all(_close(*pair, tolerance) for pair in pairs)
         assert same, f"found {row}, expected {other}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 

@@ -9,13 +9,16 @@ from datetime import UTC, datetime, timedelta
 from tests.builders import CASE_RECORDS, HEADERS, block, call, record
 
 COHORTS = ["Cohort_2", "Cohort_10", "Cohort_a b+%41[1]{x}:é=", "Cohort_", "cohort_trial", "007"]
-IDS = ["S1", "S10", "S2", "001", "1", "NA", "_x", ".y", "a b", "p+q%20", "[z]*?", "k:1", "𝔘é", '"q"']
+IDS = ["S1", "S10", "S2", "001", "1", "NA", "_x", ".y", "a b"]
+IDS += ["p+q%20", "[z]*?", "k:1", "𝔘é", '"q"']
 CELLS = [None, "", "NA", "nan", "#N/A N/A", " NA", "41", "41.0", " 41 ", "+7", "1e2", ".5", "5."]
-CELLS += ["-0", "-9", "41d", "0x10", "1e999", "Infinity", "４１", "41 ", "130", "250", "999"]
-ANCESTRIES = [None, "", "NA", "Coastal", "Coastal", "Steppe", "Steppe ", '"Hill"', "#1", "a\\b", "海"]
+CELLS += ["-0", "-9", "41d", "0x10", "1e999", "Infinity", "４１", "41\u2028", "130", "250", "999"]
+ANCESTRIES = [None, "", "NA", "Coastal", "Coastal", "Steppe", "Steppe "]
+ANCESTRIES += ['"Hill"', "#1", "a\\b", "海"]
 GENOTYPES = ["0|1", "1|0", "0/1", "1/0", "1|1", "1/1", "0/0", "0|0", "0|2", "2/2", "01|1", "00|1"]
 GENOTYPES += [".", "./.", ".|.", "./1", "1", "", "0|1|1", "0|1 ", "1/1234567890123"]
-AMOUNTS = ["0", "20", "21", "29", "30", "025", "104", ".", "", "+25", "25.0", "٢٥", "25\x85", "9" * 400]
+AMOUNTS = ["0", "20", "21", "29", "30", "025", "104"]
+AMOUNTS += [".", "", "+25", "25.0", "٢٥", "25\x85", "9" * 400]
 POSITIONS = [0, 1, 249_999, 250_000, 2**22 - 1, 2**22, 2**22 + 1, 2**24, 10**12 - 1, "007"]
 POSITIONS += ["", "x", "-5", "1" * 13]
 INFOS = ["."] * 6 + ["END=3", "A;END=x;END=4194304;END=9", "XEND=9", "END=", "END=999999999999"]
@@ -54,10 +57,11 @@ def _deliveries(chance: random.Random) -> tuple[list, list]:
     for cohort in [*COHORTS, "Cohort_no_sheet"]:
         ids = chance.sample(IDS, 12) + chance.choices([*IDS, "", "S2.gvcf.gz"], k=4)
         if cohort in COHORTS:
-            samples += [(cohort, 40_000 * n, id_, *_attributes(chance)) for n, id_ in enumerate(ids)]
+            for number, id_ in enumerate(ids):
+                samples.append((cohort, 40_000 * number, id_, *_attributes(chance)))
         names = [f"{id_}.gvcf.gz" for id_ in chance.sample(IDS, 12)]
         for name in [*names, "001_L2.gz", ".gz", "S2.GZ", "nobody.gz", "metadata.tsv"]:
-            modified = START + timedelta(hours=24 * chance.randrange(20), microseconds=len(name) % 2)
+            modified = START + timedelta(days=chance.randrange(20), microseconds=len(name) % 2)
             delay = timedelta(hours=chance.choice([0, 48, 49, 2000, 5000]))
             files.append((cohort, name, chance.randrange(10**10), modified, modified + delay))
     samples.append(("Cohort_of_one", 1, "", "30", "Coastal", "100"))
@@ -101,13 +105,17 @@ def _variant_lines(chance: random.Random, files: list[tuple]) -> list[tuple]:
     return [*rows, ("Cohort_without_records", "h.gz", 1, "#")]
 
 
+def _quoted(text: str) -> str:
+    return '"' + text.replace('"', '""') + '"'
+
+
 def _tsv(chance: random.Random, names: list[str], cell) -> list[str]:
     names = chance.sample(names, len(names) - (chance.random() < 0.25))
     names += chance.choice([[], ["age"], names[:1]])
     lines = ["\t".join(chance.choice([name, name, f'"{name}"']) for name in names), "", "\t"]
     for _ in range(12):
         cells = [cell(name) or "" for name in names] + ["surplus"]
-        cells = [chance.choice([text] * 5 + ['"' + text.replace('"', '""') + '"']) for text in cells]
+        cells = [chance.choice([text] * 5 + [_quoted(text)]) for text in cells]
         lines.append("\t".join(cells[: len(names) + chance.choice([0, 0, 0, 0, -1, 1])]))
     return lines
 
@@ -133,8 +141,9 @@ def _saved_runs(chance: random.Random) -> tuple[list, list]:
     paths += ["/d/", "/d/NA", "NA", "", None, "d/é"]
     marks = ["[OK] "] * 8 + ["[OK]", " [OK] ", "[ok] ", "[ERROR] "]
     names = ["in=a.gz", "in=a.gz", "in=b.gz", "in=my file.gz", "in=NA", "in=é", "in=", "login=b.gz"]
-    names += ["éin=b.gz", "x=in=b.gz", "(in=c.gz.gz", "in=x in=b.gz", "²in=a.gz"]
-    pairs = ["out=o.gz", "out=NA", "N_Records=9", "After_DP=7.0", "After_GQ=" + "1" * 13, "k=", "=v"]
+    names += ["éin=b.gz", "x=in=b.gz", "(in=c.gz.gz", "in=x\u00a0in=b.gz", "²in=a.gz"]
+    pairs = ["out=o.gz", "out=NA", "N_Records=9", "After_DP=7.0", "After_GQ=" + "1" * 13]
+    pairs += ["k=", "=v"]
     manifests, logs = [], []
     for run in range(8):
         manifests += 2 * [
@@ -152,7 +161,7 @@ def _saved_runs(chance: random.Random) -> tuple[list, list]:
         ]
         lines = [
             chance.choice(marks)
-            + chance.choice([" ", " ", "\t", " ", "\x1f"]).join(
+            + chance.choice([" ", " ", "\t", "\u2003", "\x1f"]).join(
                 [chance.choice(names), *chance.sample(pairs, 3)]
                 + [f"Het_Count={chance.randrange(4)}" for _ in range(chance.randrange(3))]
             )

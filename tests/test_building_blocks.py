@@ -19,7 +19,8 @@ from tests.comparison import assert_rows
 
 def test_running_aggregates_equal_plain_windows(spark):
     chance = random.Random(1)
-    values = [(chance.choice(["a", "a", "b", None]), n, chance.choice([None, 1, n])) for n in range(300)]
+    keys = ["a", "a", "b", None]
+    values = [(chance.choice(keys), n, chance.choice([None, 1, n])) for n in range(300)]
     rows = frame(spark, values, "key string, no bigint, value bigint")
     whole = Window.partitionBy("key")
     earlier = whole.orderBy("no").rowsBetween(Window.unboundedPreceding, -1)
@@ -31,13 +32,13 @@ def test_running_aggregates_equal_plain_windows(spark):
         before={"sum": (F.sum, "value"), "max": (F.max, "value")},
         overall={"total": (F.sum, "value")},
     )
-    total = F.sum("value")
-    expected = rows.select("*", total.over(earlier), F.max("value").over(earlier), total.over(whole))
+    total, highest = F.sum("value"), F.max("value")
+    expected = rows.select("*", total.over(earlier), highest.over(earlier), total.over(whole))
     assert_rows(found, expected)
 
 
 def test_text_is_numbered_by_code_point_across_ranges(spark, many_partitions):
-    names = [f"Cohort_{n}" for n in range(200)] + ["", "é", "𝔘", "￿"]
+    names = [f"Cohort_{n}" for n in range(200)] + ["", "é", "𝔘", "\uffff"]
     numbered = with_row_number(frame(spark, zip(names), "name string"), "no", [], ["name"])
     assert_rows(numbered, [(name, no) for no, name in enumerate(sorted(names), 1)])
 

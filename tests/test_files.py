@@ -13,7 +13,7 @@ from cohortqc.sources import files, saved
 from cohortqc.sources.keyed_table import KeyedTable
 from cohortqc.sources.study import list_cohort_files, read_variant_lines, study_in_folder
 from cohortqc.sources.text_files import new_file, pieces_of, write_text_files
-from cohortqc.sources.workspace import new_folder
+from cohortqc.workspace import new_folder
 from tests.builders import frame, gzip_lines, write_tree
 from tests.comparison import assert_rows
 
@@ -25,13 +25,13 @@ def read_tree(spark, root):
 def test_gzip_lines_survive_odd_bytes_and_line_ends(spark, tmp_path):
     tree = {
         "Cohort_A/_ends.gz": gzip.compress(b"a\r\nb\rc\n\nlast"),
-        "Cohort_A/.bytes.gz": gzip.compress(b"caf\xe9\n") + gzip.compress(" é\n".encode()),
+        "Cohort_A/.bytes.gz": gzip.compress(b"caf\xe9\n") + gzip.compress("\u2028é\n".encode()),
         "Cohort_A/empty.gz": [],
         "Cohort_A/zero bytes.gz": b"",
         "Cohort_A/deeper/ignored.gz": ["x"],
     }
     expected = [("_ends.gz", no, line) for no, line in enumerate(["a", "b", "c", "", "last"], 1)]
-    expected += [(".bytes.gz", 1, "caf�"), (".bytes.gz", 2, " é")]
+    expected += [(".bytes.gz", 1, "caf\ufffd"), (".bytes.gz", 2, "\u2028é")]
     assert_rows(read_tree(spark, write_tree(tmp_path, tree)), expected)
 
 
@@ -51,7 +51,7 @@ def test_a_corrupt_gzip_file_is_an_error_that_names_it(spark, tmp_path, content)
 
 def test_sheets_are_read_by_their_own_headings(spark, tmp_path):
     tree = {
-        "Cohort_A/metadata.tsv": ["﻿SampleID\tNotes\tAge", '001\t"tab\there,\nand on"\t41', ""],
+        "Cohort_A/metadata.tsv": ["\ufeffSampleID\tNotes\tAge", '001\t"tab\there\nand"\t41', ""],
         "Cohort_B/metadata.tsv": ["IQ\tSampleID\tAncestry\r", "99\t x \r"],
         "Cohort_C/metadata.tsv": [],
     }

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, starmap
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,8 +60,9 @@ def test_duplicates_of_every_size_are_found_at_the_threshold(spark):
 
 def test_depth_quantiles_are_within_a_point_of_their_rank(spark, data_dir):
     values = defaultdict(list)
-    statement = """SELECT cohort, if(length(dp) <= 12, depth, NULL), if(length(gq) <= 12, quality, NULL),
-        nullif(try_cast(f[6] AS DOUBLE), 'nan') FROM decoded_records WHERE is_variant"""
+    statement = """SELECT cohort, if(length(dp) <= 12, depth, NULL),
+            if(length(gq) <= 12, quality, NULL), nullif(try_cast(f[6] AS DOUBLE), 'nan')
+        FROM decoded_records WHERE is_variant"""
     for cohort, *figures in sql_rows(statement, data_dir):
         for metric, figure in zip(["DP", "GQ", "QUAL"], figures):
             if figure is not None:
@@ -119,15 +120,24 @@ def test_association_is_null_only_where_both_groups_are_constant(spark, other_iq
     assert_rows(sites.select("pos", F.isnull("t_value")), [(1, True), (2, other_iq == "100.1")])
 
 
+def owners_of(spark, file_names):
+    rows = [("Cohort_A", name, no, name.upper()) for no, name in enumerate(file_names)]
+    return frame(spark, rows, OWNERS)
+
+
 def test_joint_file_merges_alleles_and_fills_from_blocks(spark, tmp_path):
     files = {
         "b": [call(5, "0|1", alt="t,<NON_REF>"), call(9, "0|1"), call(9, "1|1"), block(1, 20)],
-        "a": [call(5, "1/2", alt="G,C"), call(3, "1", chrom="chr10"), block(6, 8), block(9, 9, "./.")],
+        "a": [
+            call(5, "1/2", alt="G,C"),
+            call(3, "1", chrom="chr10"),
+            block(6, 8),
+            block(9, 9, "./."),
+        ],
         "c": [block(5, 9), call(7, "0|2", chrom="chr2", alt="G,<*>"), call(2, "x", chrom="chrX")],
         "unclaimed": [call(4, "0|1")],
     }
-    owners = [("Cohort_A", name, no, name.upper()) for no, name in enumerate("bacd")]
-    records = write_joint_files(frame(spark, owners, OWNERS), lines_frame(spark, files), str(tmp_path))
+    records = write_joint_files(owners_of(spark, "bacd"), lines_frame(spark, files), str(tmp_path))
     lines = gzip_lines(tmp_path / "joint_vcf/Cohort_A.vcf.gz")
     assert lines[0] == "##fileformat=VCFv4.2"
     assert [line.replace("\t", " ") for line in lines[3:]] == [
@@ -146,11 +156,13 @@ def test_joint_pages_and_tiles_fit_together(spark, tmp_path):
     chance = random.Random(8)
     people = [f"P{number}" for number in range(7)]
     spots = [number * 10**6 for number in range(60)]
-    calls = {p: {pos: chance.choice(["0|1", "1/1"]) for pos in chance.sample(spots, 6)} for p in people}
-    blocks = {p: [chance.choices(spots, k=2) for _ in range(3)] for p in people}
-    files = {p: [call(*c) for c in calls[p].items()] + [block(*b) for b in blocks[p]] for p in people}
-    owners = frame(spark, [("Cohort_A", p, no, p) for no, p in enumerate(people)], OWNERS)
-    write_joint_files(owners, lines_frame(spark, files), str(tmp_path), 4, sites_per_tile=5)
+    calls, blocks, files = {}, {}, {}
+    for person in people:
+        calls[person] = {pos: chance.choice(["0|1", "1/1"]) for pos in chance.sample(spots, 6)}
+        blocks[person] = [chance.choices(spots, k=2) for _ in range(3)]
+        files[person] = [*starmap(call, calls[person].items()), *starmap(block, blocks[person])]
+    owners, lines = owners_of(spark, people), lines_frame(spark, files)
+    write_joint_files(owners, lines, str(tmp_path), people_per_page=4, sites_per_tile=5)
 
     def genotype(person, pos):
         is_covered = any(start <= pos <= end for start, end in blocks[person])
@@ -158,7 +170,8 @@ def test_joint_pages_and_tiles_fit_together(spark, tmp_path):
 
     sites = sorted({pos for own in calls.values() for pos in own})
     for name, page in {"Cohort_A.vcf.gz": people[:4], "Cohort_A.page2.vcf.gz": people[4:]}.items():
-        heading, *rows = (line.split("\t") for line in gzip_lines(tmp_path / "joint_vcf" / name)[3:])
+        written = gzip_lines(tmp_path / "joint_vcf" / name)
+        heading, *rows = (line.split("\t") for line in written[3:])
         assert heading[9:] == page and [int(row[1]) for row in rows] == sites
         assert [row[9:] for row in rows] == [[genotype(p, pos) for p in page] for pos in sites]
 
@@ -212,4 +225,5 @@ def test_phasing_lets_every_supported_heterozygote_count(spark, data_dir):
     counts = queries.het_counts_after_phasing(spark, data_dir)
     statement = """SELECT cohort, file_name, n_counted, n_counted + n_unphased
         FROM uncounted_heterozygotes"""
-    assert_rows(counts.select(*FILE, "het_count", "phased_het_count"), sql_rows(statement, data_dir))
+    expected = sql_rows(statement, data_dir)
+    assert_rows(counts.select(*FILE, "het_count", "phased_het_count"), expected)

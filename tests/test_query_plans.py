@@ -59,7 +59,11 @@ def test_variant_text_is_scanned_and_split_once(spark, odd_dir, final_plan, quer
 
 @pytest.mark.parametrize(
     ("query", "n_scans"),
-    [(operators.cohort_summary, 1), (operators.cohort_box_stats, 1), (stats.het_standing_in_cohort, 2)],
+    [
+        (operators.cohort_summary, 1),
+        (operators.cohort_box_stats, 1),
+        (stats.het_standing_in_cohort, 2),
+    ],
 )
 def test_exact_quantiles_reuse_their_shuffle(spark, odd_dir, final_plan, query, n_scans):
     plan = final_plan(query(spark, odd_dir))

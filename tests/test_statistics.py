@@ -47,7 +47,8 @@ def test_boxes_of_hand_worked_cohorts(spark):
         ("one number", 1, 42, 42, 42, 42, 42, 0),
     ]
     assert_rows(summary.box_stats(measured, figures).drop("measure"), expected)
-    assert_rows(summary.outliers(people, figures).select("value", "side"), [(9, "high"), (10, "high")])
+    outliers = summary.outliers(people, figures)
+    assert_rows(outliers.select("value", "side"), [(9, "high"), (10, "high")])
     assert figures.filter("n = 1").first()["std"] is None
 
 
@@ -93,10 +94,10 @@ def test_clipping_is_exact_however_coarse_the_bins(spark, n_bins):
 
 def assert_near_least_error(people, relative, absolute):
     """Some best line passes through two of the points, so trying all those slopes finds it."""
-    lines = robust_het_trends(people, relative, absolute).toPandas().set_index(summary.COHORT_SERIES)
+    lines = robust_het_trends(people, relative, absolute).toPandas()
     points = summary.scatter_series(people).toPandas().groupby(summary.COHORT_SERIES)
     assert len(lines) == (points["x"].nunique() > 1).sum() > 0
-    for key, line in lines.iterrows():
+    for key, line in lines.set_index(summary.COHORT_SERIES).iterrows():
         x, y = points.get_group(key)[["x", "het_count"]].to_numpy().T
         slopes = {(b - d) / (a - c) for (a, b), (c, d) in combinations(zip(x, y), 2) if a != c}
         offsets = y - np.outer(list(slopes), x)
@@ -149,7 +150,11 @@ def test_regression_equals_least_squares(spark, data_dir):
     special = [
         {"cohort": cohort, "age": 0.1 * n, "iq": iq, "het_count": count}
         for n in range(12)
-        for cohort, iq, count in [("line", 0.3 * n, n), ("flat", n * n, 7), ("plane", n * n, 900 * n)]
+        for cohort, iq, count in [
+            ("on one line", 0.3 * n, n),
+            ("constant", n * n, 7),
+            ("exact", n * n, 900 * n),
+        ]
     ]
     people = read_people(spark, data_dir).union(people_frame(spark, special))
     rows = people.toPandas().query("0 <= age <= 250 and 0 <= iq <= 250 and het_count.notna()")

@@ -81,8 +81,8 @@ def output(spark, tree, tmp_path_factory):
 
 
 def counts_in(spark, folder):
-    counts = read_counts(spark, str(folder))
-    return counts.select("cohort", "sample_id", "n_records", "after_gt_het", "after_dp", "het_count")
+    counters = ["n_records", "after_gt_het", "after_dp", "het_count"]
+    return read_counts(spark, str(folder)).select("cohort", "sample_id", *counters)
 
 
 def test_counts_are_written_together_and_per_cohort(spark, output):
@@ -197,12 +197,13 @@ def test_publishing_replaces_accepted_datasets_and_reports_refused_ones(spark, t
 
     out = str(tmp_path / "out")
     publish_folder(spark, folder("first", A=counts(1), B=counts(2), C=counts(3), D=counts(4)), out)
-    second = folder("second", A=counts("5.0"), C=counts(), D=["SampleID\tCohort\tAncestry\tAge"])
+    incomplete = ["SampleID\tCohort\tAncestry\tAge"]
+    second = folder("second", A=counts("5.0"), C=counts(), D=incomplete, E=[])
     with pytest.raises(ValueError, match="Cohort_D_progressive_counts.tsv lacks IQ, Het_Count"):
         publish_folder(spark, second, out)
     published = pq.read_table(f"{out}/cohorts").select(["dataset", "SampleID", "Het_Count"])
     assert_rows(published, [("Cohort_A", "007", 5), ("Cohort_B", "007", 2), ("Cohort_D", "007", 4)])
-    assert pq.read_table(f"{out}/refused_counts_files").num_rows == 1
+    assert pq.read_table(f"{out}/refused_counts_files").num_rows == 2
 
 
 def test_ingest_loads_unclaimed_and_empty_files_and_can_be_repeated(spark, tmp_path):
@@ -210,7 +211,8 @@ def test_ingest_loads_unclaimed_and_empty_files_and_can_be_repeated(spark, tmp_p
     root, out = write_tree(tmp_path / "in", tree), tmp_path / "out"
     for _ in range(2):
         lines = ingest_folder(spark, root, str(out))
-    assert_rows(lines, [("Cohort_1", "a+b [%20].gz", *line) for line in enumerate(["#", "", "#"], 1)])
+    file = ("Cohort_1", "a+b [%20].gz")
+    assert_rows(lines, [(*file, 1, "#"), (*file, 2, ""), (*file, 3, "#")])
     loaded = pq.read_table(out / "loaded_files.parquet").select(["file_name", "line_count"])
     assert_rows(loaded, [("a+b [%20].gz", 3), ("e.gz", 0)])
     assert (out / "gvcf_lines.parquet/cohort=Cohort_1").is_dir()

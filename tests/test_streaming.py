@@ -59,6 +59,7 @@ def test_live_filter_counts_and_appends_each_line_once(spark, odd_dir, tmp_path)
 
 
 def test_live_cohort_table_takes_lines_and_notices_in_any_order(spark, odd_dir, tmp_path):
-    job, samples = LiveCohortTable(spark, str(tmp_path / "out")), read_table(spark, odd_dir, "samples")
+    job = LiveCohortTable(spark, str(tmp_path / "out"))
+    samples = read_table(spark, odd_dir, "samples")
     people = feed(job, odd_dir, tmp_path, ["input_files", "gvcf_lines"], [samples])
     assert_matches_sql(people, equivalent_sql("live_cohort_table"), odd_dir)
