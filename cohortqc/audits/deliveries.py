@@ -10,7 +10,7 @@ from cohortqc.columns import FILE, MISSING, MULTIPLE_MATCH, NORMAL, PERSON, SHEE
 from cohortqc.functions.names import in_cohort_folder, is_gzip_file
 from cohortqc.functions.text import as_number, is_missing, null_if_missing
 from cohortqc.operators.joins import attach
-from cohortqc.operators.matching import match_samples, matching_pairs
+from cohortqc.operators.matching import candidate_ids, match_samples
 from cohortqc.operators.records import FIELDS
 
 
@@ -19,11 +19,15 @@ def sample_file_match(samples: DataFrame, files: DataFrame) -> DataFrame:
 
     ``whole_id`` is false where the id is only the beginning of somebody else's.
     """
-    pairs = matching_pairs(samples, files.select(*FILE))
-    per_id = pairs.groupBy(*PERSON).agg(F.count("*").alias("id_matches"))
+    candidates = candidate_ids(samples, files.select(*FILE))
+    per_id = (
+        candidates.groupBy(*PERSON)
+        .agg(F.count("*").alias("id_matches"))
+        .join(samples.select(*PERSON).distinct(), PERSON)
+    )
     after_id = F.substring("file_name", F.length("sample_id") + 1, 1)
     # A file matches at most one id per character of its name, so this window is small.
-    return attach(pairs, per_id, PERSON).select(
+    return attach(candidates, per_id, PERSON).select(
         *PERSON,
         "file_name",
         "id_matches",

@@ -1,13 +1,14 @@
 """Work along the chromosomes: covered lengths, homozygous stretches and reference blocks.
 
 Blocks are never expanded to positions or joined to the sites inside them. Each analysis is a sweep
-in position order, in buckets, so its cost follows the number of records alone.
+in position order, cut into stretches, so its cost follows the number of records alone.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortqc.columns import FILE, FILE_CHROMOSOME, SITE
+from cohortqc.functions.arrays import evaluated_once
 from cohortqc.functions.calls import (
     ANY_HET,
     HOM_ALT,
@@ -21,17 +22,9 @@ from cohortqc.operators.records import decode, located
 from cohortqc.operators.running import position_bucket, with_running
 from cohortqc.workspace import checkpointed
 
-
-def with_reach(starts: DataFrame) -> DataFrame:
-    """Make a file's intervals, from ``pos`` to ``end``, disjoint. A row needs no ``end``.
-
-    ``reach`` is the last position that intervals from earlier positions cover, or the one before
-    ``pos``. What the row adds is thus the stretch after ``reach``, up to ``end``.
-    """
-    swept = with_running(
-        starts, FILE_CHROMOSOME, ["pos"], position_bucket(), {"reach": (F.max, "end")}
-    )
-    return swept.withColumn("reach", F.greatest("reach", F.col("pos") - 1))
+# Blocks are cut at every multiple of this length, up to far beyond the end of any chromosome.
+SEGMENT_BITS = 23
+LAST_SEGMENT = 511
 
 
 def het_rate_per_callable_base(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -> DataFrame:
@@ -40,8 +33,9 @@ def het_rate_per_callable_base(lines: DataFrame, rule: CallFilter = STANDARD_FIL
     depth = F.coalesce(F.when(is_block, F.col("min_dp")), "dp")
     is_good = ~is_no_call() & rule.depth_passes(depth) & rule.quality_passes()
     starts = (
-        located(decode(lines))
-        .withColumn("is_good", is_good)
+        _cut_into_segments(located(decode(lines)))
+        .withColumn("is_good", evaluated_once(is_good))
+        .filter(is_block | F.col("is_good"))
         .groupBy(*FILE, *SITE)
         .agg(
             F.max(F.when(F.col("is_good"), F.coalesce("block_end", "pos"))).alias("end"),
@@ -50,7 +44,7 @@ def het_rate_per_callable_base(lines: DataFrame, rule: CallFilter = STANDARD_FIL
         )
     )
     per_file = (
-        with_reach(checkpointed(starts))
+        _with_reach(starts)
         .groupBy(*FILE)
         .agg(
             F.sum(F.greatest(F.col("end") - F.col("reach"), F.lit(0))).alias("callable_bases"),
@@ -98,7 +92,7 @@ def site_genotype_counts(lines: DataFrame) -> DataFrame:
     classes = ["n_hom_ref", "n_het", "n_hom_alt", "n_other"]
     call = F.when(gt.isin(*HOM_REF), 0).when(gt.isin(*ANY_HET), 1).when(gt.isin(*HOM_ALT), 2)
     starts = (
-        located(decode(lines))
+        _cut_into_segments(located(decode(lines)))
         .filter(~is_block | gt.isin(*HOM_REF))
         .groupBy(*FILE, *SITE)
         .agg(
@@ -107,7 +101,7 @@ def site_genotype_counts(lines: DataFrame) -> DataFrame:
         )
     )
     positions = (
-        _coverage_events(with_reach(checkpointed(starts)))
+        _coverage_events(_with_reach(starts))
         .groupBy(*SITE)
         .agg(
             F.sum("step").alias("step"),
@@ -134,6 +128,39 @@ def site_genotype_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _segment(position: Column | str) -> Column:
+    return F.least(F.shiftright(position, SEGMENT_BITS), F.lit(LAST_SEGMENT))
+
+
+def _cut_into_segments(calls: DataFrame) -> DataFrame:
+    """Cut the few blocks that cross a segment's border, so that segments can be swept apart."""
+    end, segment = F.col("block_end"), F.col("segment")
+    last_segment = _segment(F.greatest("pos", end))
+    border = F.shiftleft(segment + 1, SEGMENT_BITS) - 1
+    return (
+        calls.withColumn("block_end", evaluated_once(end))
+        .withColumn("segment", F.explode(F.sequence(_segment("pos"), last_segment)))
+        .withColumns(
+            {
+                "pos": F.greatest("pos", F.shiftleft(segment, SEGMENT_BITS)),
+                "block_end": F.when(segment < last_segment, border).otherwise(end),
+            }
+        )
+    )
+
+
+def _with_reach(starts: DataFrame) -> DataFrame:
+    """Make a file's intervals, from ``pos`` to ``end``, disjoint. A row needs no ``end``.
+
+    ``reach`` is the last position that intervals from earlier positions cover, or the one before
+    ``pos``. What the row adds is thus the stretch after ``reach``, up to ``end``. There is one row
+    per position, so a segment's length bounds the window.
+    """
+    segment = Window.partitionBy(*FILE_CHROMOSOME, _segment("pos")).orderBy("pos")
+    furthest = F.max("end").over(segment.rowsBetween(Window.unboundedPreceding, -1))
+    return starts.withColumn("reach", F.greatest(furthest, F.col("pos") - 1))
+
+
 def _coverage_events(starts: DataFrame) -> DataFrame:
     """Up to three rows for each: its own call, and the two ends of the coverage that it adds."""
     pos, end, reach = F.col("pos"), F.col("end"), F.col("reach")

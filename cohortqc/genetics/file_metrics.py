@@ -70,7 +70,7 @@ def het_by_chromosome(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -> D
         .groupBy("cohort", "chrom")
         .agg(F.sum("het_count").alias("cohort_total"))
     )
-    expected = attach(files, attach(chromosomes, cohorts, ["cohort"]), ["cohort"])
+    expected = attach(files, chromosomes.join(cohorts, "cohort"), ["cohort"])
     het_count = F.coalesce("het_count", F.lit(0))
     return expected.join(counts, [*FILE, "chrom"], "left").select(
         *FILE,

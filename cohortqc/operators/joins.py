@@ -16,9 +16,10 @@ def attach(
 ) -> DataFrame:
     """Give each row the columns that ``lookup`` has for its key. Null is a key like any other.
 
-    The null-safe condition also gives the join shuffles of its own, which no aggregate before
-    or after it depends on. Only then may adaptive execution split a hot key over many tasks. A
-    lookup that turns out small is broadcast instead, on its measured size.
+    Adaptive execution splits a hot key over many tasks only if nothing else depends on the join's
+    shuffles. The null-safe condition sees to that: an aggregate on the same key, before or after,
+    cannot share them. A second ``attach`` on the same key would, so join the two lookups first.
+    A lookup that turns out small is broadcast instead, on its measured size.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

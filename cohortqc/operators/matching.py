@@ -26,11 +26,6 @@ def candidate_ids(samples: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def matching_pairs(samples: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per file and distinct ``sample_id`` that it matches."""
-    return attach(candidate_ids(samples, files), samples.select(*PERSON).distinct(), PERSON)
-
-
 def match_note(n_matches: Column) -> Column:
     return F.when(n_matches == 0, MISSING).when(n_matches == 1, NORMAL).otherwise(MULTIPLE_MATCH)
 

@@ -56,7 +56,8 @@ def with_running(
     """Add aggregates over each row's strictly earlier rows (``before``) or whole group.
 
     ``bucket`` must never fall as ``order`` rises. An aggregate over no rows is null. ``rows`` is
-    read twice, so it should be an aggregate, whose shuffle Spark reuses, or a checkpoint.
+    read twice, so it should be an aggregate, whose shuffle Spark reuses, or a checkpoint. Without
+    ``keys`` Spark warns of an unpartitioned window, but that one holds just a row per bucket.
     """
     overall = overall or {}
     rows = rows.withColumn("_bucket", bucket)

@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from cohortqc.operators.joins import attach
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,3 +21,15 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """``groupBy`` on a ``spread`` of the same keys."""
     return spread(rows, keys).groupBy(*keys)
+
+
+def with_part(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
+    """Add ``part``: 0 throughout an ordinary group, and a salt in one beyond ``rows_per_part``.
+
+    ``rows`` is read twice. The input partition enters the salt so that equal rows are parted too.
+    """
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_part).alias("_n_parts"))
+    salted = rows.withColumn("_salt", F.xxhash64(*rows.columns, F.spark_partition_id()))
+    return attach(salted, sizes, keys).select(
+        *rows.columns, F.pmod("_salt", "_n_parts").alias("part")
+    )

@@ -10,6 +10,7 @@ SETTINGS = {
     # Joins on hot keys rely on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Variant text compresses well and is costly to decode, so modest inputs are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # Lines arrive grouped by cohort, so a table split by cohort can be written without a sort.

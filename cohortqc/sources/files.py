@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortqc.functions.names import parent_name
+from cohortqc.operators.running import with_running
 from cohortqc.sources.storage import require
 
 TASK_BYTES = 32 * 2**20
+OPENING_COST_BYTES = 1024
 CHUNK_BYTES = 4 * 2**20
 BATCH_ROWS = 10_000
 # Inflating is about ten times as fast as decoding, so more readers of one gzip would gain nothing.
@@ -57,13 +60,12 @@ def list_folder(spark: SparkSession, folder: str, what: str = "Folder") -> DataF
 
 def list_inside(folders: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``list_folder`` for the ``path`` of every row, in parallel, beside the ``keep`` columns."""
-    return _entries(folders.repartition(_cores(folders)), keep)
+    return _entries(_dealt(folders), keep)
 
 
 def with_sizes(files: DataFrame) -> DataFrame:
     """Add the ``size_bytes`` of each ``path``. A path that is not a file is an error."""
-    spread = files.repartition(_cores(files))
-    return _per_path(spread, files.columns, "size_bytes bigint", _size)
+    return _per_path(_dealt(files), files.columns, "size_bytes bigint", _size)
 
 
 def read_gzip_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -74,7 +76,7 @@ def read_gzip_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     inflated by several tasks, each passing on only its share of the lines.
     """
     chunks = _per_path(
-        _shared_out(files, MAX_READERS_PER_GZIP),
+        _packed(files, MAX_READERS_PER_GZIP),
         keep,
         "lines_before bigint, lines array<string>",
         _gzip_chunks,
@@ -87,7 +89,7 @@ def read_gzip_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 def read_tsv_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The ``line_no`` and ``cells`` of TSV files. Quoted cells may hold tabs and line breaks."""
     schema = "line_no bigint, cells array<string>"
-    return _per_path(_shared_out(files, 1), keep, schema, _tsv_records)
+    return _per_path(_dealt(files), keep, schema, _tsv_records)
 
 
 def read_parquet_as_text(
@@ -116,13 +118,12 @@ def read_parquet_as_text(
                 }
 
     schema = ", ".join(f"{name} string" for name in columns)
-    return _per_path(_shared_out(files, _cores(files)), keep, schema, read)
+    return _per_path(_packed(files, _cores(files)), keep, schema, read)
 
 
 def parquet_column_names(files: DataFrame) -> DataFrame:
     """The distinct ``column_name``s in the footers of Parquet files."""
-    spread = files.repartition(_cores(files))
-    return _per_path(spread, [], "column_name string", _column_names).distinct()
+    return _per_path(_dealt(files), [], "column_name string", _column_names).distinct()
 
 
 def _cores(rows: DataFrame) -> int:
@@ -134,18 +135,28 @@ def _entries(folders: DataFrame, keep: Sequence[str]) -> DataFrame:
     return _per_path(folders, keep, schema, _folder_entries)
 
 
-def _shared_out(files: DataFrame, max_readers: int) -> DataFrame:
-    """Deal files out to tasks. One beyond a core's fair share gets several numbered readers."""
-    n_files, total_bytes = files.agg(F.count("*"), F.sum("size_bytes")).first()
-    fair_share = max((total_bytes or 0) / _cores(files), 1)
-    n_readers = F.least(F.floor(F.col("size_bytes") / fair_share) + 1, F.lit(max_readers))
-    wanted_tasks = max(_cores(files), math.ceil((total_bytes or 0) / TASK_BYTES))
-    n_tasks = max(1, min(wanted_tasks, n_files * max_readers))
-    return (
-        files.withColumn("n_readers", n_readers.cast("int"))
-        .withColumn("reader", F.explode(F.sequence(F.lit(0), F.col("n_readers") - 1)))
-        .repartitionById(n_tasks, F.pmod(F.hash("path"), F.lit(n_tasks)) + F.col("reader"))
+def _dealt(rows: DataFrame) -> DataFrame:
+    """An equal number of rows for every core: enough where each row is a small job."""
+    return rows.repartition(_cores(rows))
+
+
+def _packed(files: DataFrame, max_readers: int) -> DataFrame:
+    """Pack files into tasks of equal bytes, keeping a folder's files together.
+
+    A file beyond a core's fair share gets several rows, one for each numbered ``reader``.
+    """
+    cost = F.col("size_bytes") + OPENING_COST_BYTES
+    n_files, total_cost = files.agg(F.count("*"), F.coalesce(F.sum(cost), F.lit(1))).first()
+    n_tasks = max(_cores(files), min(math.ceil(total_cost / TASK_BYTES), 2 * n_files))
+    n_readers = F.least(F.ceil(cost * _cores(files) / total_cost), F.lit(max_readers))
+    shares = files.withColumn("n_readers", n_readers).withColumn(
+        "reader", F.explode(F.sequence(F.lit(0), F.col("n_readers") - 1))
     )
+    bucket = F.struct(F.hash(parent_name("path")) % 512, F.hash("path") % 32)
+    before = {"cost_before": (F.sum, cost / F.col("n_readers"))}
+    placed = with_running(shares, [], ["path", "reader"], bucket, before).fillna(0, ["cost_before"])
+    middle = F.col("cost_before") + cost / F.col("n_readers") / 2
+    return placed.repartitionById(n_tasks, (middle / total_cost * n_tasks).cast("int"))
 
 
 def _per_path(

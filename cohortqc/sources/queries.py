@@ -14,7 +14,7 @@ from cohortqc.operators.records import files_of
 from cohortqc.sources import saved, sinks
 from cohortqc.sources.storage import literal_path
 from cohortqc.sources.tables import read_lines, read_study
-from cohortqc.workspace import new_folder
+from cohortqc.workspace import checkpointed, new_folder
 
 
 def filtered_gvcf_sink(
@@ -56,7 +56,7 @@ def cohort_counts_sink(
 ) -> DataFrame:
     """Write the progressive counts as one TSV per cohort."""
     folder = output_dir or new_folder(spark, "counts")
-    sinks.write_cohort_counts(queries.progressive_counts(spark, data_dir), folder)
+    sinks.write_cohort_counts(checkpointed(queries.progressive_counts(spark, data_dir)), folder)
     return saved.read_counts(spark, f"{folder}/{sinks.COHORT_COUNTS}").select(*COUNTS_COLUMNS)
 
 
@@ -65,5 +65,6 @@ def cohort_parquet_sink(
 ) -> DataFrame:
     """Write the six published columns as one Parquet table per cohort."""
     folder = output_dir or new_folder(spark, "cohort-table")
-    sinks.write_cohort_tables(counts.cohort_table(*read_study(spark, data_dir)), folder)
+    people = checkpointed(counts.cohort_table(*read_study(spark, data_dir)))
+    sinks.write_cohort_tables(people, folder)
     return saved.read_cohort_tables(spark, f"{folder}/{sinks.COHORT_TABLES}")

@@ -14,6 +14,7 @@ from cohortqc.columns import COUNTS_COLUMNS, HEADINGS, MANIFEST_COLUMNS, PUBLISH
 from cohortqc.functions.names import COUNTS_SUFFIX, FILTERED_FOLDER
 from cohortqc.operators.counts import listed_for_work
 from cohortqc.operators.logs import log_lines
+from cohortqc.operators.tasks import spread, with_part
 from cohortqc.sources.storage import exists, literal_path, partition_path
 from cohortqc.sources.text_files import pieces_of, write_text_files
 
@@ -26,6 +27,7 @@ COHORT_COUNTS = "cohort_counts"
 COHORT_TABLES = "cohorts"
 REPORT = "report"
 
+ROWS_PER_PART = 500_000
 NULL_IN_COUNTS = "NA"
 TSV_OPTIONS = {
     "sep": "\t",
@@ -68,7 +70,7 @@ def write_paths(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
 
 
 def write_log(funnel: DataFrame, output_dir: str) -> None:
-    _replacing(log_lines(funnel)).text(f"{output_dir}/{LOG}")
+    _replacing(_gathered(log_lines(funnel), by=())).text(f"{output_dir}/{LOG}")
 
 
 def write_filtered_files(kept: DataFrame, files: DataFrame, output_dir: str) -> None:
@@ -117,8 +119,10 @@ def _headed(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
 
 
 def _gathered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Few files per folder, while a very large folder is still written by many tasks."""
-    return rows.hint("rebalance", *by) if by else rows
+    """One part per folder, unless the folder is so large that many tasks should write it."""
+    if not by:
+        return rows.hint("rebalance")
+    return spread(with_part(rows, by, ROWS_PER_PART), [*by, "part"]).drop("part")
 
 
 def _replacing(rows: DataFrame, by: Sequence[str] = (), keep_others: bool = False):

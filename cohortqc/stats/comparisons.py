@@ -54,11 +54,11 @@ def het_standing(people: DataFrame) -> DataFrame:
     """Each person's percentile and robust z-score among the counts of their cohort."""
     people = counted_people(people)
     counts = distribution(people, ["cohort"])
-    centred = attach(counts, _medians(counts, "median"), ["cohort"])
+    medians = _medians(counts, "median")
     offset = F.col("value") - F.col("median")
-    offsets = centred.select("cohort", F.abs(offset).alias("value"), "ties")
+    offsets = attach(counts, medians, ["cohort"]).withColumn("value", F.abs(offset))
     spreads = _medians(distribution(offsets, ["cohort"], weight="ties"), "spread")
-    standing = attach(centred, spreads, ["cohort"]).select(
+    standing = attach(counts, medians.join(spreads, "cohort"), ["cohort"]).select(
         "cohort",
         "value",
         ((F.col("below") + F.col("ties") / 2) / F.col("n")).alias("percentile"),
