@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortqc.columns import PUBLISHED_COLUMNS
 from cohortqc.operators import summary
 from cohortqc.operators.summary import COHORT_MEASURE
 from cohortqc.sources.saved import read_cohort_folder
@@ -13,10 +12,11 @@ from cohortqc.sources.sinks import REPORT, read_written, write_table
 from cohortqc.workspace import checkpointed, together
 
 
-def report(
-    people: DataFrame, output_dir: str, n_columns: int = len(PUBLISHED_COLUMNS)
-) -> DataFrame:
-    """Write the overview, summary, box, outlier and scatter tables, and return the summary."""
+def report(people: DataFrame, output_dir: str, overview: DataFrame | None = None) -> DataFrame:
+    """Write the overview, summary, box, outlier and scatter tables, and return the summary.
+
+    ``overview`` replaces the usual one, for people whose files had other than the usual columns.
+    """
     spark = people.sparkSession
     measured, order = together(
         spark,
@@ -29,7 +29,7 @@ def report(
     )
     tables = {
         "summary": ordered,
-        "overview": summary.dataset_overview(people, n_columns),
+        "overview": summary.dataset_overview(people) if overview is None else overview,
         "box_stats": summary.box_stats(measured, figures),
         "outliers": summary.outliers(people, figures),
         "scatter": summary.scatter_series(people),
@@ -45,9 +45,11 @@ def report_folder(spark: SparkSession, tables_dir: str, output_dir: str) -> Data
 
     A folder without such files, or without a cohort column in any of them, is an error.
     """
-    people, column_names = read_cohort_folder(spark, tables_dir)
-    is_cohort = F.col("column_name") == "cohort"
-    n_columns, has_cohort = column_names.agg(F.count("*"), F.bool_or(is_cohort)).first()
+    stacked, column_names = read_cohort_folder(spark, tables_dir)
+    found = (F.bool_or(F.col("column_name") == name) for name in ("cohort", "sample_id"))
+    n_columns, has_cohort, has_ids = column_names.agg(F.count("*"), *found).first()
     if not has_cohort:
         raise ValueError(f"No Cohort column in the Parquet files of {tables_dir}")
-    return report(checkpointed(people), output_dir, n_columns)
+    people = checkpointed(stacked)
+    overview = summary.dataset_overview(people, n_columns)
+    return report(people, output_dir, overview if has_ids else overview.drop("n_samples"))

@@ -6,7 +6,7 @@ Each may be a plain file or a folder of parts as this library writes them.
 import sys
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from cohortqc.columns import COUNTERS, COUNTS_COLUMNS, FILE, HEADINGS, PUBLISHED_COLUMNS
@@ -108,7 +108,7 @@ def read_cohort_folder(spark: SparkSession, folder: str) -> CohortFolder:
     return CohortFolder(coerce_numeric(rows.withColumnRenamed("file_name", "source_file")), names)
 
 
-def _tsv_reader(spark: SparkSession):
+def _tsv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**TSV_OPTIONS, multiLine=True)
 
 

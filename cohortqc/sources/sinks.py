@@ -7,7 +7,7 @@ rest of the output folder alone.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cohortqc.columns import COUNTS_COLUMNS, HEADINGS, MANIFEST_COLUMNS, PUBLISHED_COLUMNS
@@ -39,7 +39,7 @@ TSV_OPTIONS = {
 
 
 def write_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Write Parquet as the rows lie, without a shuffle. For tables of the size of the input."""
+    """Write Parquet as the rows lie, without a shuffle."""
     _replacing(rows, by).parquet(path)
 
 
@@ -125,9 +125,16 @@ def _gathered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return spread(with_part(rows, by, ROWS_PER_PART), [*by, "part"]).drop("part")
 
 
-def _replacing(rows: DataFrame, by: Sequence[str] = (), keep_others: bool = False):
-    scope = "dynamic" if keep_others else "static"
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*by)
+def _replacing(
+    rows: DataFrame, by: Sequence[str] = (), keep_others: bool = False
+) -> DataFrameWriter:
+    """A writer that does not depend on the cluster's defaults for overwriting and for marks."""
+    return (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        .partitionBy(*by)
+    )
 
 
 def _write_tsv(rows: DataFrame, path: str, by: Sequence[str], null: str) -> None:

@@ -11,6 +11,7 @@ from cohortqc.plans.full_run import run_folder
 from cohortqc.plans.ingest import ingest_folder, store_calls
 from cohortqc.plans.publish import publish_folder
 from cohortqc.plans.queries import merge_run_counts, sample_sheet_scan, work_list
+from cohortqc.plans.report import report_folder
 from cohortqc.sources.saved import read_counts
 from cohortqc.sources.tables import read_table
 from tests.builders import (
@@ -131,6 +132,20 @@ def test_the_report_has_all_its_tables(output):
     assert sizes == {"overview": 1, "summary": 5, "box_stats": 5, "outliers": 1, "scatter": 12}
 
 
+def test_the_report_describes_the_columns_that_the_files_have(spark, tmp_path):
+    pq.write_table(pa.table({"Cohort": ["A", None], "Age": [1, 2]}), tmp_path / "a.parquet")
+    figures = report_folder(spark, str(tmp_path), str(tmp_path))
+    assert_rows(figures.select("cohort", "cohort_order", "mean"), [("A", 1, 1), (None, None, 2)])
+    overview = pq.read_table(tmp_path / "report/overview").to_pylist()
+    assert overview == [{"n_rows": 2, "n_columns": 2, "n_cohorts": 2}]
+
+
+def test_a_study_without_any_matching_file_still_lists_its_people(spark, tmp_path):
+    root = write_tree(tmp_path / "in", {"Cohort_A/metadata.tsv": ["SampleID\tAge", "001\t "]})
+    counts = run_folder(spark, root, str(tmp_path / "out"))
+    assert_rows(counts, [("001", " ", None, None, "Cohort_A", *[None] * 7)])
+
+
 def test_the_single_steps_add_up_to_the_full_run(spark, output, tmp_path):
     # The log cannot tell equal base names apart, so this tree gives one of them another ending.
     renamed = {name.replace("B/001.gvcf", "B/001.vcf"): content for name, content in TREE.items()}

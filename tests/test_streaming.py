@@ -1,5 +1,6 @@
 """Streams end at the batch result, whatever the arrival order, the stops and the replays."""
 
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from cohortqc.streaming.base import read_arrivals
 from cohortqc.streaming.results import LiveCohortSummary, LiveLogCounts
 from cohortqc.streaming.sessions import LiveDeliverySessions
 from cohortqc.streaming.variants import LiveCohortTable, LiveFilter
+from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -63,3 +65,23 @@ def test_live_cohort_table_takes_lines_and_notices_in_any_order(spark, odd_dir,
     samples = read_table(spark, odd_dir, "samples")
     people = feed(job, odd_dir, tmp_path, ["input_files", "gvcf_lines"], [samples])
     assert_matches_sql(people, equivalent_sql("live_cohort_table"), odd_dir)
+
+
+def test_a_running_job_lets_a_late_file_join_two_sessions(spark, tmp_path):
+    def deliver(*days):
+        times = [datetime(2025, 1, day, tzinfo=UTC) for day in days]
+        notices = [("Cohort_A", f"{time.day}.gz", 10, time, time) for time in times]
+        frame(spark, notices, "input_files").write.mode("append").parquet(f"{tmp_path}/inbox")
+
+    job = LiveDeliverySessions(spark, f"{tmp_path}/out", interval="100 milliseconds")
+    deliver(1, 3)
+    arrivals = read_arrivals(spark, f"{tmp_path}/inbox", "input_files", files_per_batch=9)
+    (query,) = job.start(arrivals)
+    try:
+        query.processAllAvailable()
+        assert_rows(job.result().select("n_files"), [(1,), (1,)])
+        deliver(2)
+        query.processAllAvailable()
+        assert_rows(job.result().select("n_files", "total_bytes"), [(3, 30)])
+    finally:
+        query.stop()
