@@ -14,7 +14,7 @@ from cohortqc.workspace import checkpointed, together
 
 
 def genotype_clusters(
-    matrix: GenotypeMatrix, n_clusters: int = 5, n_starts: int = 4, max_width: int = MAX_WIDTH
+    matrix: GenotypeMatrix, n_clusters: int = 5, n_starts: int = 10, max_width: int = MAX_WIDTH
 ) -> DataFrame:
     """Each file's k-means ``cluster``, from the best of several starts, and its distance there."""
     if matrix.n_files == 0:
