@@ -44,7 +44,7 @@ def duplicate_people(lines: DataFrame, min_similarity: float = 0.8) -> DataFrame
     similar = _measured(candidates, sites, files).filter(F.col("similarity") >= min_similarity)
 
     members = files.select("first", "member")
-    similar = attach(similar, members.toDF("low", "one"), ["low"]).hint("rebalance")
+    similar = attach(members.toDF("low", "one"), similar, ["low"]).hint("rebalance")
     similar = attach(similar, members.toDF("high", "other"), ["high"]).select(
         F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"), "similarity"
     )
@@ -91,7 +91,7 @@ def _measured(candidates: DataFrame, sites: DataFrame, files: DataFrame) -> Data
     involved = both_ways(candidates).select("node.*").distinct()
     held = only_of(sites, involved).select(F.struct(*FILE), "site")
     shared = (
-        attach(candidates, held.toDF("low", "site"), ["low"])
+        attach(held.toDF("low", "site"), candidates, ["low"])
         .join(held.toDF("high", "site"), ["high", "site"])
         .groupBy("low", "high")
         .agg(F.count("*").alias("n_shared"))

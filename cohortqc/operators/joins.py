@@ -19,8 +19,10 @@ def attach(
     Adaptive execution splits a hot key over many tasks only if nothing else depends on the join's
     shuffles. The null-safe condition sees to that: an aggregate on the same key, before or after,
     cannot share them. A second ``attach`` on the same key would, so join the two lookups first.
-    A lookup that turns out small is broadcast instead, on its measured size.
+    A lookup that turns out small is broadcast instead. The rows never are.
     """
+    if how == "inner":
+        return _attach_where_found(rows, lookup, keys)
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
@@ -55,3 +57,14 @@ def for_each_file(files: DataFrame, counts: DataFrame) -> DataFrame:
     """One row per file with its row of ``counts``; counters are 0 for a file that has none."""
     counters = [name for name, kind in counts.dtypes if kind == "bigint"]
     return files.join(counts, FILE, "left").fillna(0, counters)
+
+
+def _attach_where_found(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join, written as a left join whose unmatched rows a generator drops.
+
+    Of a true inner join Spark may broadcast either side, on a size estimate that knows nothing of
+    compression or of exploded rows. A plain filter would be rewritten to just such a join.
+    """
+    marked = lookup.withColumn("_found", F.lit(True))
+    values = F.when(F.col("_found"), F.array(F.struct(*marked.drop(*keys).columns)))
+    return attach(rows, marked, keys, "left").select(*rows.columns, F.inline(values)).drop("_found")

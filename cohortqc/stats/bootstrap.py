@@ -5,6 +5,8 @@ first the draws are shared among chunks of those counts, then each chunk draws i
 chunks are resampled in separate tasks, and every resample still has exactly the cohort's size.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,10 +47,10 @@ def bootstrap_het_means(
         rows = rows.filter(rows["value"].is_valid()).sort_by("value")
         values, ties = rows["value"].to_numpy(), rows["count"].to_numpy()
         random = _generator(rows, seed, rows["chunk"][0].as_py())
-        times = np.vstack([ties, random.multinomial(draws, ties / ties.sum())])
+        sums = [(ties * values).sum(), *_sums_of_draws(random, values, ties, draws)]
         figures = {"n": [ties.sum()], "min": values[:1], "max": values[-1:]}
         key = rows.select(_CHUNK)[:1].to_pydict()
-        return pa.table({**key, **figures, "sums": [(times * values).sum(axis=1)]})
+        return pa.table({**key, **figures, "sums": [sums]})
 
     shares = sizes.groupBy("cohort").applyInArrow(
         share_out, "cohort string, chunk bigint, draws array<bigint>"
@@ -57,6 +59,16 @@ def bootstrap_het_means(
     return _intervals(spread_by(rows, _CHUNK).applyInArrow(resample, _RESAMPLED), n_resamples)
 
 
+def _sums_of_draws(
+    random: np.random.Generator, values: np.ndarray, ties: np.ndarray, draws: np.ndarray
+) -> Iterable[float]:
+    """Draw person by person, unless ties are so many that drawing value by value is cheaper."""
+    if ties.mean() > 10:
+        return (random.multinomial(draws, ties / ties.sum()) * values).sum(axis=1)
+    people = values.repeat(ties)
+    return (people.take(random.integers(len(people), size=size)).sum() for size in draws)
+
+
 def _generator(rows: pa.Table, seed: int, *stream: int) -> np.random.Generator:
     """Random numbers that depend only on the seed, the rows' cohort and the stream."""
     entropy = [seed, *rows["cohort"][0].as_py().encode()]

@@ -83,3 +83,11 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, final_pla
     means = rows.groupBy("key").agg(F.avg("id").alias("mean"))
     spreads = attach(rows, means, ["key"]).groupBy("key").agg(F.max(F.col("id") - F.col("mean")))
     assert "skew=true" in final_plan(spreads)
+
+
+def test_rows_are_never_broadcast_however_small_they_look(spark):
+    rows = spark.range(1).select(F.explode(F.sequence(F.lit(0), F.lit(999))).alias("id"))
+    lookup = spark.range(500).withColumn("limit", F.col("id") + 1)
+    joined = attach(rows, lookup, ["id"]).filter(F.col("id") < F.col("limit"))
+    assert "BuildLeft" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 500

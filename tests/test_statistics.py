@@ -123,9 +123,10 @@ def test_trends_refine_when_outliers_mislead_the_start(spark):
 def test_bootstrap_agrees_with_plain_resampling(spark, values_per_chunk):
     chance = np.random.default_rng(6)
     cohorts = {"skewed": chance.geometric(0.02, 150), "two": [1, 5], "flat": [0.1] * 3, "one": [1]}
+    cohorts["tied"] = chance.geometric(0.4, 300)
     people = with_counts(spark, cohorts)
     found = bootstrap_het_means(people, values_per_chunk=values_per_chunk).collect()
-    assert {row.cohort for row in found} == {"skewed", "two", "flat"}
+    assert {row.cohort for row in found} == {"skewed", "tied", "two", "flat"}
     for cohort, n, mean, low, high in found:
         counts = cohorts[cohort]
         means = chance.choice(counts, (20_000, len(counts))).mean(axis=1).round(9)
