@@ -21,10 +21,10 @@ class Filtered(NamedTuple):
     kept: DataFrame
     funnel: DataFrame
 
-    def write(self, output_dir: str) -> None:
-        """Write the filtered files, and only then the log that declares them done."""
-        write_filtered_files(self.kept, self.funnel, output_dir)
-        write_log(self.funnel, output_dir)
+    def write(self, output_dir: str, mode: str = "append") -> None:
+        """Write the filtered files, and only then the log lines that declare them done."""
+        write_filtered_files(self.kept, self.funnel, output_dir, mode)
+        write_log(self.funnel, output_dir, mode)
 
 
 def filter_files(work: DataFrame, lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -> Filtered:
@@ -47,7 +47,8 @@ def filter_work_list(
 ) -> DataFrame:
     """Filter every file of a work list: write the filtered files and the log.
 
-    An absent or unreadable file is an error. Returns each file's counters.
+    Files filtered earlier stay, and the log is added to, so a work list may be done in parts. An
+    absent or unreadable file is an error. Returns each file's counters.
     """
     work = read_work_list(spark, work_list)
     filtered = filter_files(work, read_variant_lines(work), rule)

@@ -30,7 +30,7 @@ def run_study(study: Study, output_dir: str, rule: CallFilter = STANDARD_FILTER)
     people = with_published_types(counts)
     together(
         spark,
-        lambda: filtered.write(output_dir),
+        lambda: filtered.write(output_dir, mode="overwrite"),
         lambda: sinks.write_manifest(manifest, output_dir),
         lambda: sinks.write_work_list(manifest, output_dir),
         lambda: sinks.write_all_counts(counts, output_dir),

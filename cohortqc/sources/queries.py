@@ -25,7 +25,7 @@ def filtered_gvcf_sink(
     lines = read_lines(spark, data_dir)
     named = {"filtered_gz_file": filtered_name("file_name")}
     kept, files = kept_lines(lines).withColumns(named), files_of(lines).withColumns(named)
-    sinks.write_filtered_files(kept, files, folder)
+    sinks.write_filtered_files(kept, files, folder, mode="append")
     return saved.read_filtered_files(spark, f"{folder}/{FILTERED_FOLDER}")
 
 

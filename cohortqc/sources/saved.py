@@ -55,9 +55,10 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """A log's lines. ``line_no`` is no count, but it sorts like one however the file is split."""
+    """A log's lines. ``line_no`` is no count, but it sorts like one, across parts and splits."""
     lines = spark.read.text(literal_path(require(spark, path, "Log")))
     place = F.struct(
+        "_metadata.file_modification_time",
         "_metadata.file_name",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),

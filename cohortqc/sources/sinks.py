@@ -1,8 +1,8 @@
 """Write the study's outputs below an output folder.
 
 Every output is a folder that is written in parallel. Variant files lie in it under their own
-names; all else is in Spark's numbered parts. Writing an output again replaces it, and leaves the
-rest of the output folder alone.
+names; all else is in Spark's numbered parts. Unless a writer takes a save mode, writing an output
+again replaces it. The rest of the output folder is always left alone.
 """
 
 from collections.abc import Sequence
@@ -69,15 +69,15 @@ def write_paths(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     _replacing(_gathered(rows.select(*by, "gz_file"), by), by).text(path)
 
 
-def write_log(funnel: DataFrame, output_dir: str) -> None:
-    _replacing(_gathered(log_lines(funnel), by=())).text(f"{output_dir}/{LOG}")
+def write_log(funnel: DataFrame, output_dir: str, mode: str) -> None:
+    _gathered(log_lines(funnel), by=()).write.mode(mode).text(f"{output_dir}/{LOG}")
 
 
-def write_filtered_files(kept: DataFrame, files: DataFrame, output_dir: str) -> None:
+def write_filtered_files(kept: DataFrame, files: DataFrame, output_dir: str, mode: str) -> None:
     """One gzip file of ``kept`` lines for each of ``files``, by cohort and ``filtered_gz_file``."""
     name = F.concat_ws("/", "cohort", "filtered_gz_file").alias("name")
     pieces = pieces_of(kept.select(name, "line_no", "line"))
-    write_text_files(pieces, f"{output_dir}/{FILTERED_FOLDER}", files.select(name))
+    write_text_files(pieces, f"{output_dir}/{FILTERED_FOLDER}", files.select(name), mode)
 
 
 def write_all_counts(counts: DataFrame, output_dir: str, by: Sequence[str] = ()) -> None:

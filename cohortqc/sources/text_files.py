@@ -44,11 +44,13 @@ def pieces_of(lines: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_encode_stretches, PIECES)
 
 
-def write_text_files(pieces: DataFrame, folder: str, names: DataFrame | None = None) -> None:
+def write_text_files(
+    pieces: DataFrame, folder: str, names: DataFrame | None = None, mode: str = "append"
+) -> None:
     """Write each file at ``<folder>/<name>``. ``names`` lists files that must exist even if empty.
 
-    To Spark the folder is an ordinary dataset, whose rows name the files written. So writing it
-    again replaces it as a whole, and its ``_SUCCESS`` mark says that all the files are there.
+    To Spark the folder is an ordinary dataset, whose rows name the files written. So its save
+    ``mode`` decides whether files from earlier writes stay, and ``_SUCCESS`` marks the end.
     """
     root = full_path(pieces.sparkSession, folder)
     if names is not None:
@@ -65,7 +67,7 @@ def write_text_files(pieces: DataFrame, folder: str, names: DataFrame | None = N
             yield pa.record_batch({"name": [name]})
 
     ordered = spread(pieces, ["name"]).sortWithinPartitions("name", "line_no")
-    ordered.mapInArrow(append_pieces, "name string").write.mode("overwrite").text(root)
+    ordered.mapInArrow(append_pieces, "name string").write.mode(mode).text(root)
 
 
 @contextmanager

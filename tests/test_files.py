@@ -66,7 +66,8 @@ def test_text_files_keep_their_order_and_replace_the_earlier_folder(spark, tmp_p
     lines = [f"é{number}" for number in range(3000)]
     rows = [("A b/big.gz", 500 * no - 9000, line) for no, line in enumerate(lines)]
     pieces = pieces_of(frame(spark, [*rows[::-1], ("plain.txt", 1, "")], schema))
-    write_text_files(pieces, str(tmp_path), frame(spark, [("A b/none.gz",)], "name string"))
+    names = frame(spark, [("A b/none.gz",)], "name string")
+    write_text_files(pieces, str(tmp_path), names, mode="overwrite")
     assert gzip_lines(tmp_path / "A b/big.gz") == lines
     assert gzip_lines(tmp_path / "A b/none.gz") == []
     assert (tmp_path / "plain.txt").read_text() == "\n"

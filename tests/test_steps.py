@@ -6,13 +6,14 @@ import pytest
 
 from cohortqc.cli import main
 from cohortqc.functions.names import in_cohort_folder
+from cohortqc.operators.logs import latest_entries, log_entries
 from cohortqc.plans.filtering import filter_work_list
 from cohortqc.plans.full_run import run_folder
 from cohortqc.plans.ingest import ingest_folder, store_calls
 from cohortqc.plans.publish import publish_folder
 from cohortqc.plans.queries import merge_run_counts, sample_sheet_scan, work_list
 from cohortqc.plans.report import report_folder
-from cohortqc.sources.saved import read_counts
+from cohortqc.sources.saved import read_counts, read_log
 from cohortqc.sources.tables import read_table
 from tests.builders import (
     CALL_CASES,
@@ -175,6 +176,18 @@ def test_bad_input_stops_the_run_before_any_output(spark, tmp_path, damage, mess
     assert not (tmp_path / "out").exists()
 
 
+def test_a_work_list_may_be_done_in_parts_and_a_file_again(spark, tmp_path):
+    out = tmp_path / "out"
+    for name, content in [("a", CASE_RECORDS), ("b", CASE_RECORDS), ("a", CASE_RECORDS[:1])]:
+        path = f"Cohort_A/{name}.gz"
+        write_tree(tmp_path, {path: content, "list.txt": [f"{tmp_path}/{path}"] * 2})
+        filter_work_list(spark, f"{tmp_path}/list.txt", str(out))
+    written = sorted(out.glob("filtered_gvcf/Cohort_A/*"))
+    assert [len(gzip_lines(path)) for path in written] == [1, 8]
+    entries = latest_entries(log_entries(read_log(spark, f"{out}/log.txt")), run=())
+    assert_rows(entries.select("gz_file", "het_count"), [("a.gz", 1), ("b.gz", 8)])
+
+
 def test_an_absent_work_list_file_is_an_error(spark, tmp_path):
     write_tree(tmp_path, {"list.txt": ["", f"{tmp_path}/Cohort_A/gone.gz"]})
     with pytest.raises(Exception, match="Input file not found"):
