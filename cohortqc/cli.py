@@ -1,22 +1,23 @@
-"""The command line: ``python -m cohortqc <step> ...`` runs one job on files."""
+"""The command line: ``python -m cohortqc <command> ...`` runs one job or query."""
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from cohortqc.catalog import named_queries, save_query
 from cohortqc.functions.calls import STANDARD_FILTER, CallFilter
 from cohortqc.plans.filtering import filter_work_list
 from cohortqc.plans.full_run import run_folder
-from cohortqc.plans.ingest import ingest_folder
+from cohortqc.plans.ingest import ingest_study
 from cohortqc.plans.merge import merge_files
 from cohortqc.plans.publish import publish_folder
 from cohortqc.plans.report import report_folder
 from cohortqc.plans.verify import verify_folder
 from cohortqc.session import build_session
 
-# Each command's job and the paths that it takes.
+# Each command's job and the arguments that it takes.
 COMMANDS = {
     "run": (run_folder, ["input_dir", "output_dir"]),
     "verify": (verify_folder, ["input_dir", "output_dir"]),
@@ -24,7 +25,8 @@ COMMANDS = {
     "merge": (merge_files, ["manifest", "log", "output_dir"]),
     "publish": (publish_folder, ["counts_dir", "output_dir"]),
     "report": (report_folder, ["tables_dir", "output_dir"]),
-    "ingest": (ingest_folder, ["input_dir", "output_dir"]),
+    "ingest": (ingest_study, ["input_dir", "tables_dir"]),
+    "query": (save_query, ["name", "tables_dir", "output_dir"]),
 }
 FILTERING_COMMANDS = ("run", "filter")
 
@@ -32,11 +34,11 @@ FILTERING_COMMANDS = ("run", "filter")
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortqc", description="Cohort variant QC on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, (job, paths) in COMMANDS.items():
-        summary = job.__doc__.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=job.__doc__)
-        for path in paths:
-            command.add_argument(path)
+    commands.add_parser("list", help="Show the named queries and what each is for.")
+    for name, (job, parameters) in COMMANDS.items():
+        command = commands.add_parser(name, help=_summary(job), description=job.__doc__)
+        for parameter in parameters:
+            command.add_argument(parameter)
         if name in FILTERING_COMMANDS:
             command.add_argument("--genotypes", nargs="+", default=STANDARD_FILTER.genotypes)
             command.add_argument("--dp-above", type=int, default=STANDARD_FILTER.dp_above)
@@ -47,8 +49,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
-    job, paths = COMMANDS[args.command]
-    arguments = {path: getattr(args, path) for path in paths}
+    if args.command == "list":
+        print("\n".join(f"{name}: {_summary(query)}" for name, query in named_queries().items()))
+        return 0
+    job, parameters = COMMANDS[args.command]
+    arguments = {parameter: getattr(args, parameter) for parameter in parameters}
     if args.command in FILTERING_COMMANDS:
         arguments["rule"] = CallFilter(tuple(args.genotypes), args.dp_above, args.gq_from)
     try:
@@ -57,3 +62,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(f"cohortqc {args.command}: {error}", file=sys.stderr)
         return 1
     return 0
+
+
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]

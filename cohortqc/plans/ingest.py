@@ -10,7 +10,7 @@ from cohortqc.operators.funnel import line_counts
 from cohortqc.operators.joins import for_each_file
 from cohortqc.operators.records import decode, is_header
 from cohortqc.sources.sinks import read_written, write_table
-from cohortqc.sources.study import list_cohort_files, read_variant_lines
+from cohortqc.sources.study import list_cohort_files, read_variant_lines, study_in_folder
 
 LINES = "gvcf_lines.parquet"
 LOADED_FILES = "loaded_files.parquet"
@@ -18,13 +18,29 @@ DECODED = "decoded"
 CALL_COLUMNS = ["chrom", "pos", "block_end", "ref", "alt", "gt", "dp", "gq"]
 
 
+def ingest_study(spark: SparkSession, input_dir: str, tables_dir: str) -> None:
+    """Load a tree of cohort folders into the tables of samples, files and lines.
+
+    A folder tree does not say when a file arrived, so that is taken to be when it was written.
+    """
+    study = study_in_folder(spark, input_dir)
+    listed = study.files.drop("path").withColumn("delivered_at", F.col("modified_at"))
+    write_table(study.samples, f"{tables_dir}/samples.parquet")
+    write_table(listed, f"{tables_dir}/input_files.parquet")
+    _ingest_files(study.files, tables_dir)
+
+
 def ingest_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Load every gzip file of the cohort folders into a line table, split by cohort.
 
-    Files need not be claimed by a sample. The list of loaded files, empty ones included, is
-    written beside the table. Returns the stored lines.
+    Files need not be claimed by a sample, and no sheet is read. The list of loaded files, empty
+    ones included, is written beside the table. Returns the stored lines.
     """
-    files = list_cohort_files(spark, input_dir).filter(is_gzip_file())
+    return _ingest_files(list_cohort_files(spark, input_dir), output_dir)
+
+
+def _ingest_files(listed: DataFrame, output_dir: str) -> DataFrame:
+    files = listed.filter(is_gzip_file())
     lines = read_variant_lines(files)
     write_table(lines, f"{output_dir}/{LINES}", by=["cohort"])
     loaded = read_written(lines, f"{output_dir}/{LINES}")

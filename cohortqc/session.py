@@ -23,4 +23,8 @@ SETTINGS = {
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the checkpoint folder come from the cluster."""
     settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("cohortqc").config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName("cohortqc").config(map=settings).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(partitions, None) is None:
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark

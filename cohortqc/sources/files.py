@@ -53,7 +53,7 @@ def locate(path: str) -> tuple[pafs.FileSystem, str]:
 
 
 def list_folder(spark: SparkSession, folder: str, what: str = "Folder") -> DataFrame:
-    """The ``name``, ``path``, ``is_folder`` and ``size_bytes`` of all that a folder holds."""
+    """Each entry's ``name``, ``path``, ``is_folder``, ``size_bytes`` and ``modified_at``."""
     root = spark.range(1, numPartitions=1).select(F.lit(require(spark, folder, what)).alias("path"))
     return _entries(root, [])
 
@@ -131,7 +131,7 @@ def _cores(rows: DataFrame) -> int:
 
 
 def _entries(folders: DataFrame, keep: Sequence[str]) -> DataFrame:
-    schema = "name string, path string, is_folder boolean, size_bytes bigint"
+    schema = "name string, path string, is_folder boolean, size_bytes bigint, modified_at timestamp"
     return _per_path(folders, keep, schema, _folder_entries)
 
 
@@ -190,6 +190,7 @@ def _folder_entries(folder: dict) -> Iterator[dict]:
         "path": [f"{folder['path']}/{entry.base_name}" for entry in entries],
         "is_folder": [entry.type == pafs.FileType.Directory for entry in entries],
         "size_bytes": [entry.size for entry in entries],
+        "modified_at": [entry.mtime for entry in entries],
     }
 
 

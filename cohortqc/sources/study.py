@@ -58,7 +58,7 @@ def list_files_by_folder(spark: SparkSession, root: str, is_wanted: Column) -> D
     folders = list_folder(spark, root, "Input folder").withColumnRenamed("name", "cohort")
     entries = list_inside(folders.filter(F.col("is_folder") & is_wanted), ["cohort"])
     files = entries.filter(~F.col("is_folder")).withColumnRenamed("name", "file_name")
-    return checkpointed(files.select(*FILE, "path", "size_bytes"))
+    return checkpointed(files.select(*FILE, "path", "size_bytes", "modified_at"))
 
 
 def read_sample_sheets(files: DataFrame) -> DataFrame:

@@ -49,8 +49,8 @@ def write_text_files(
 ) -> None:
     """Write each file at ``<folder>/<name>``. ``names`` lists files that must exist even if empty.
 
-    To Spark the folder is an ordinary dataset, whose rows name the files written. So its save
-    ``mode`` decides whether files from earlier writes stay, and ``_SUCCESS`` marks the end.
+    To Spark the folder is an ordinary dataset, whose rows, in ``_index=files``, name the files. So
+    its save ``mode`` decides whether earlier files stay, and ``_SUCCESS`` marks the end.
     """
     root = full_path(pieces.sparkSession, folder)
     if names is not None:
@@ -67,7 +67,8 @@ def write_text_files(
             yield pa.record_batch({"name": [name]})
 
     ordered = spread(pieces, ["name"]).sortWithinPartitions("name", "line_no")
-    ordered.mapInArrow(append_pieces, "name string").write.mode(mode).text(root)
+    written = ordered.mapInArrow(append_pieces, "name string").withColumn("_index", F.lit("files"))
+    written.write.mode(mode).partitionBy("_index").text(root)
 
 
 @contextmanager

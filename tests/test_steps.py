@@ -246,6 +246,18 @@ def test_ingest_loads_unclaimed_and_empty_files_and_can_be_repeated(spark, tmp_p
     assert (out / "gvcf_lines.parquet/cohort=Cohort_1").is_dir()
 
 
+def test_an_ingested_study_can_be_queried_by_name(spark, tmp_path, capsys):
+    root = write_tree(tmp_path / "in", {**TREE, "Cohort_B/orphan.gvcf.gz": HEADERS})
+    tables, out = str(tmp_path / "tables"), tmp_path / "out"
+    assert main(["ingest", root, tables], spark) == 0
+    assert main(["query", "cohort_table", tables, str(out)], spark) == 0
+    saved = pq.read_table(out / "cohort_table.parquet").select(["cohort", "sample_id", "het_count"])
+    assert_rows(saved, [(*row[:2], row[-1]) for row in EXPECTED])
+    assert (out / "cohorts").is_dir()
+    assert main(["query", "no_such_query", tables, str(out)], spark) == 1
+    assert main(["list"]) == 0 and "\nunused_files: The delivered" in capsys.readouterr().out
+
+
 def test_short_lines_are_set_aside_from_the_calls(spark, tmp_path):
     lines = lines_frame(spark, {"a": [HEADERS[0], "cut", CASE_RECORDS[0], ""]})
     calls, short_lines = store_calls(lines, str(tmp_path))
