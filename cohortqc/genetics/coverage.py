@@ -165,7 +165,7 @@ def _coverage_events(starts: DataFrame) -> DataFrame:
     """Up to three rows for each: its own call, and the two ends of the coverage that it adds."""
     pos, end, reach = F.col("pos"), F.col("end"), F.col("reach")
 
-    def event(at, step, call=None, in_own_block=False):
+    def event(at: Column, step: int, call=None, in_own_block=False) -> Column:
         fields = {"pos": at, "step": step, "call": call, "in_own_block": in_own_block}
         return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 

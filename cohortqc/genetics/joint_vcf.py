@@ -192,45 +192,60 @@ def _renumbered_genotype() -> Column:
 
 
 def _render_tile(cells: pa.Table) -> pa.Table:
-    """One tile's records. The first carries the ``content`` of them all, as a piece of the file."""
+    """One tile's records. The first carries the ``content`` of them all, as a piece of the file.
+
+    The tile is a grid of records by people, each cell holding an index into ``genotypes``.
+    """
     records = cells.filter(cells["n_people"].is_valid()).sort_by("site_no")
+    first_no, n_people = records["site_no"][0].as_py(), records["n_people"][0].as_py()
     blocks = cells.filter(cells["stop"].is_valid())
-    calls = cells.filter(cells["gt"].is_valid()).sort_by([("line_no", "descending")])
-    first_no, shape = records["site_no"][0].as_py(), (len(records), records["n_people"][0].as_py())
-
-    def cell_of(rows: pa.Table) -> np.ndarray:
-        return (rows["site_no"].to_numpy() - first_no) * shape[1] + rows["place"].to_numpy()
-
-    codes = np.zeros(shape, np.int32)
-    codes.flat[cell_of(blocks)] = np.minimum(blocks["stop"].to_numpy() - first_no, len(records))
-    covered_until = np.zeros(shape[1], np.int32)
-    for number, row in enumerate(codes):
-        row[:] = np.maximum(covered_until, row, out=covered_until) > number
-    own_cells, latest = np.unique(cell_of(calls), return_index=True)
-    calls = calls.take(latest)
+    grid = _block_coverage(blocks, first_no, len(records), n_people)
+
+    calls = _latest_calls(cells.filter(cells["gt"].is_valid()), n_people)
+    call_rows = calls["site_no"].to_numpy() - first_no
     own = calls["gt"].combine_chunks().dictionary_encode()
-    codes.flat[own_cells] = own.indices.to_numpy() + 2
     genotypes = [UNKNOWN, FROM_BLOCK, *own.dictionary.to_pylist()]
+    grid[call_rows, calls["place"].to_numpy()] = own.indices.to_numpy() + 2
 
-    n_from_blocks = np.count_nonzero(codes == 1, axis=1)
+    n_from_blocks = np.count_nonzero(grid == 1, axis=1)
     is_called = np.array(pc.match_substring_regex(calls["gt"], "[0-9]"), bool)
-    n_called = n_from_blocks + np.bincount(own_cells[is_called] // shape[1], minlength=shape[0])
-    borders = own_cells.searchsorted(np.arange(shape[0] + 1) * shape[1]).astype(np.int32)
+    n_called = n_from_blocks + np.bincount(call_rows[is_called], minlength=len(records))
     named = pc.binary_join_element_wise(calls["heading"], calls["gt"], "=").combine_chunks()
+    borders = call_rows.searchsorted(np.arange(len(records) + 1)).astype(np.int32)
     records = (
         records.select(["cohort", "joint_file", "site_no", *SITE, "ref", "alt", "n_people"])
         .append_column("n_called", pa.array(n_called))
         .append_column("n_from_blocks", pa.array(n_from_blocks))
         .append_column("own_calls", pc.binary_join(pa.ListArray.from_arrays(borders, named), "\t"))
     )
-    content = encoded(records["joint_file"][0].as_py(), _record_lines(records, codes, genotypes))
-    return records.append_column("content", pa.array([content] + [None] * (shape[0] - 1)))
+    content = encoded(records["joint_file"][0].as_py(), _record_lines(records, grid, genotypes))
+    return records.append_column("content", pa.array([content] + [None] * (len(records) - 1)))
+
+
+def _block_coverage(blocks: pa.Table, first_no: int, n_records: int, n_people: int) -> np.ndarray:
+    """A grid with 1 wherever one of a person's blocks covers a record, and 0 elsewhere."""
+    starts, stops = (blocks[name].to_numpy() - first_no for name in ("site_no", "stop"))
+    grid = np.zeros((n_records, n_people), np.int32)
+    grid[starts, blocks["place"].to_numpy()] = np.minimum(stops, n_records)
+    covered_until = np.zeros(n_people, np.int32)
+    for number, row in enumerate(grid):
+        covered_until = np.maximum(covered_until, row)
+        row[:] = covered_until > number
+    return grid
+
+
+def _latest_calls(calls: pa.Table, n_people: int) -> pa.Table:
+    """The last call in each cell, in the order of the grid."""
+    calls = calls.sort_by([("line_no", "descending")])
+    cell = calls["site_no"].to_numpy() * n_people + calls["place"].to_numpy()
+    return calls.take(np.unique(cell, return_index=True)[1])
 
 
-def _record_lines(records: pa.Table, codes: np.ndarray, genotypes: list[str]) -> bytes:
+def _record_lines(records: pa.Table, grid: np.ndarray, genotypes: list[str]) -> bytes:
+    """The records as text. NumPy pads the genotypes to one width with zero bytes."""
     padded = np.array([f"\t{genotype}".encode() for genotype in genotypes])
     text = bytearray()
-    for record, row in zip(records.select([*SITE, "ref", "alt", "n_called"]).to_pylist(), codes):
+    for record, row in zip(records.select([*SITE, "ref", "alt", "n_called"]).to_pylist(), grid):
         text += FIXED_FIELDS.format(**record).encode()
         text += padded.take(row).tobytes().translate(None, b"\0") + b"\n"
     return text

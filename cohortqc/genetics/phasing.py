@@ -36,6 +36,7 @@ SCAFFOLD_ONE_IN = 100
 MISMATCH_RATE = 0.01
 MIN_CONFIDENCE = 0.9
 
+_MASKS = np.arange(2**WINDOW_SITES)
 _WINDOW = ["chrom", "window"]
 _LINKS = "chrom string, window bigint, het bigint, hom bigint, p_opposite array<double>"
 
@@ -156,21 +157,25 @@ def _window_masks(calls: DataFrame) -> DataFrame:
 def _weigh_splits(window: pd.DataFrame) -> pd.DataFrame:
     """Link the sites of one window's patterns. Rows with a ``count`` are its known haplotypes."""
     known, patterns = window[window["count"] > 0], window[window["count"] == 0]
-    masks = np.arange(2**WINDOW_SITES)
-    frequency = np.bincount(known["haplotype"], known["count"], len(masks))
-    for place in range(WINDOW_SITES):
-        frequency = frequency + MISMATCH_RATE * frequency[masks ^ (1 << place)]
     chances = np.full((len(patterns), WINDOW_SITES), np.nan)
-    homs = patterns["hom"].to_numpy()[:, None]
-    for het, rows in patterns.groupby("het").indices.items() if len(known) else ():
-        splits = masks[masks & ~het == 0]
-        weights = frequency[homs[rows] | splits] * frequency[homs[rows] | (het ^ splits)]
-        places = np.flatnonzero(het >> np.arange(WINDOW_SITES) & 1)
-        is_opposite = np.diff(splits[:, None] >> places & 1) != 0
-        chances[np.ix_(rows, places[1:])] = weights @ is_opposite / weights.sum(1, keepdims=True)
-    return patterns[[*_WINDOW, "het", "hom"]].assign(
-        p_opposite=pd.Series(list(chances), patterns.index, object)
-    )
+    if len(known):
+        frequency = _smoothed(np.bincount(known["haplotype"], known["count"], len(_MASKS)))
+        homs = patterns["hom"].to_numpy()[:, None]
+        for het, rows in patterns.groupby("het").indices.items():
+            places = np.flatnonzero((het >> np.arange(WINDOW_SITES)) & 1)
+            splits = _MASKS[(_MASKS & ~het) == 0]
+            weights = frequency[homs[rows] | splits] * frequency[homs[rows] | (het ^ splits)]
+            is_opposite = np.diff((splits[:, None] >> places) & 1) != 0
+            chances[np.ix_(rows, places[1:])] = weights @ is_opposite / weights.sum(1)[:, None]
+    p_opposite = pd.Series(list(chances), patterns.index, object)
+    return patterns[[*_WINDOW, "het", "hom"]].assign(p_opposite=p_opposite)
+
+
+def _smoothed(frequency: np.ndarray) -> np.ndarray:
+    """Lend every haplotype some weight from the known ones, less for each site that differs."""
+    for place in range(WINDOW_SITES):
+        frequency = frequency + MISMATCH_RATE * frequency[_MASKS ^ (1 << place)]
+    return frequency
 
 
 def _chained(sites: DataFrame) -> DataFrame:

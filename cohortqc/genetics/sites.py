@@ -1,7 +1,7 @@
 """Who holds which site: sharing, call rates, density and comparisons between people.
 
-A file holds a site if it has a passing call there. Repeats collapse before the first shuffle, and
-figures per site are aggregates that are joined back, so a site that everybody holds is no burden.
+A file holds a site if it has a passing call there. Repeats collapse before the first shuffle.
+Figures per site are aggregates that are joined back, so no task gathers all holders of a site.
 """
 
 from pyspark.sql import DataFrame, Row

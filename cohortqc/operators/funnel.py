@@ -36,13 +36,13 @@ def with_outcome(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -> DataFr
     return decode(lines).select(*lines.columns, evaluated_once(line_outcome(rule)).alias("outcome"))
 
 
-def count_outcomes(judged_lines: DataFrame) -> DataFrame:
+def count_outcomes(labelled_lines: DataFrame) -> DataFrame:
     """Per file: its lines, records and no-calls, and the calls left after each test in turn."""
     counters = (
         F.count_if(F.col("outcome").isin(*outcomes)).alias(name)
         for name, outcomes in _COUNTED_OUTCOMES.items()
     )
-    return judged_lines.groupBy(*FILE).agg(F.count("*").alias("line_count"), *counters)
+    return labelled_lines.groupBy(*FILE).agg(F.count("*").alias("line_count"), *counters)
 
 
 def filter_funnel(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -> DataFrame:

@@ -35,10 +35,10 @@ def filter_files(work: DataFrame, lines: DataFrame, rule: CallFilter = STANDARD_
     """
     is_kept = F.col("outcome").isin("header", "pass")
     kept_only = {name: F.when(is_kept, F.col(name)) for name in ("line_no", "line")}
-    judged = stored(with_outcome(lines, rule).withColumns(kept_only))
+    labelled = stored(with_outcome(lines, rule).withColumns(kept_only))
     output_name = filtered_name("file_name", rule)
-    funnel = for_each_file(work, count_outcomes(judged)).withColumn("filtered_gz_file", output_name)
-    kept = judged.filter(is_kept).withColumn("filtered_gz_file", output_name)
+    funnel = for_each_file(work, count_outcomes(labelled)).withColumn("filtered_gz_file", output_name)
+    kept = labelled.filter(is_kept).withColumn("filtered_gz_file", output_name)
     return Filtered(kept, checkpointed(funnel))
 
 

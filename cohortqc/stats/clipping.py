@@ -8,7 +8,7 @@ result is exact.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortqc.operators.joins import attach
@@ -34,7 +34,7 @@ def clipped_cohort_stats(people: DataFrame, n_bins: int = 2**16) -> DataFrame:
         progress = _clip_bins(values, n_bins)
         passes = passes.union(progress)
 
-    def final(name: str):
+    def final(name: str) -> Column:
         return F.max(F.when(F.col("is_final"), F.col(name))).alias(name)
 
     return passes.groupBy("cohort").agg(
@@ -81,6 +81,7 @@ def _clip(bins: pa.Table) -> pa.Table:
         rounds += 1
         side = np.sign(ends - mean) * is_out
         if (side[0] != side[1]).any():
+            # A limit cuts a bin. Whatever the rounding, the ends found to be out must stay out.
             inner = np.nextafter(ends, mean)
             low = inner[side < 0].max(initial=max(low, mean - MAX_DEVIATIONS * std))
             high = inner[side > 0].min(initial=min(high, mean + MAX_DEVIATIONS * std))

@@ -7,7 +7,7 @@ conjugate gradients, with all vectors kept in DataFrames.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortqc.functions.text import is_missing
@@ -50,7 +50,7 @@ def _ancestry_totals(cells: DataFrame, value: Column) -> DataFrame:
     return centred.groupBy("ancestry").agg(F.sum("n").alias("size"), total.alias("total"))
 
 
-def _solve_directly(cells: DataFrame, targets: list) -> DataFrame:
+def _solve_directly(cells: DataFrame, targets: list[Row]) -> DataFrame:
     """Spark adds up the system's matrix, whose side is the checked number of ancestries."""
     place = {row.ancestry: index for index, row in enumerate(targets)}
     overlaps = (

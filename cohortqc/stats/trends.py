@@ -17,6 +17,9 @@ from cohortqc.operators.summary import COHORT_SERIES, scatter_series
 from cohortqc.operators.tasks import spread_by
 from cohortqc.workspace import checkpointed, stored
 
+# One or two passes are usual. Only values too extreme for doubles could need this many.
+MAX_PASSES = 100
+
 _FIT = "cohort string, x_measure string, intercept double, slope double, least_error double"
 _GOLDEN = (5**0.5 - 1) / 2
 
@@ -30,7 +33,7 @@ def robust_het_trends(
     precision = (relative_gap / 50, absolute_gap / 50)
     is_close = F.col("mean_abs_error") <= F.col("least_error") * (1 + relative_gap) + absolute_gap
     accepted = None
-    while True:
+    for _ in range(MAX_PASSES):
         cells = spread_by(_cells(points, series), COHORT_SERIES)
         fits = cells.applyInArrow(lambda rows: _fit_centroids(rows, *precision), _FIT)
         measured = stored(
@@ -49,6 +52,7 @@ def robust_het_trends(
         series = stored(
             series.join(rest, COHORT_SERIES).withColumn("tried", tried).select(series.columns)
         )
+    raise ArithmeticError(f"No trend line could be confirmed for {series.count()} series")
 
 
 def _residual(line: Column) -> Column:
@@ -92,11 +96,13 @@ def _fit_centroids(cells: pa.Table, relative: float, absolute: float) -> pa.Tabl
     weight = weight / weight.sum()
 
     def centre(values: np.ndarray) -> tuple[float, float]:
+        """The weighted median, and the mean distance from it."""
         order = values.argsort()
         median = values[order[weight[order].cumsum().searchsorted(0.5)]]
         return median, weight @ np.abs(values - median)
 
-    # The error changes by at most this much per unit of slope, which bounds the search.
+    # The error changes by at most ``leverage`` per unit of slope, and the best slope lies within
+    # twice the flat line's error of 0 on that scale. The far end is stretched to a golden section.
     leverage = centre(x)[1] or 1.0
     slope = 0.0
     intercept, error = centre(y)

@@ -24,8 +24,8 @@ def in_line_order(rows, *columns):
 
 
 def test_each_call_fails_its_first_test(spark):
-    judged = with_outcome(lines_frame(spark, {"a": CASE_RECORDS}))
-    assert in_line_order(judged, "outcome") == [case[2:] for case in CALL_CASES]
+    labelled = with_outcome(lines_frame(spark, {"a": CASE_RECORDS}))
+    assert in_line_order(labelled, "outcome") == [case[2:] for case in CALL_CASES]
 
 
 def test_funnel_counts_records_only(spark):
