@@ -41,11 +41,16 @@ class CohortFolder(NamedTuple):
 
 
 def read_work_list(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct files that a work list names. An absent file is an error."""
+    """The distinct files that a work list names.
+
+    An absent file is an error, and so are two paths that would be filtered to the same output.
+    """
     lines = spark.read.text(literal_path(require(spark, path, "Work list")))
     paths = lines.select(F.col("value").alias("gz_file")).filter(F.col("gz_file") != "").distinct()
-    files = with_lineage(paths).select(*FILE, F.col("gz_file").alias("path"))
-    return checkpointed(with_sizes(files))
+    files = checkpointed(with_sizes(with_lineage(paths).withColumnRenamed("gz_file", "path")))
+    if clash := files.groupBy("output_path").count().filter(F.col("count") > 1).first():
+        raise ValueError(f"Several paths in {path} would be written to {clash.output_path}")
+    return files.select(*FILE, "path", "size_bytes")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:

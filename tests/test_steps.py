@@ -194,6 +194,14 @@ def test_an_absent_work_list_file_is_an_error(spark, tmp_path):
         filter_work_list(spark, f"{tmp_path}/list.txt", f"{tmp_path}/out")
 
 
+def test_two_files_with_one_output_are_refused(spark, tmp_path):
+    paths = ["old/Cohort_A/a.gz", "new/Cohort_A/a.gz"]
+    listed = [f"{tmp_path}/{path}" for path in paths]
+    write_tree(tmp_path, {**dict.fromkeys(paths, HEADERS), "list.txt": listed})
+    with pytest.raises(ValueError, match="would be written to filtered_gvcf/Cohort_A/a"):
+        filter_work_list(spark, f"{tmp_path}/list.txt", f"{tmp_path}/out")
+
+
 @pytest.mark.parametrize(
     ("step", "message"),
     [
