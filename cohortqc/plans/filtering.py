@@ -36,9 +36,9 @@ def filter_files(work: DataFrame, lines: DataFrame, rule: CallFilter = STANDARD_
     is_kept = F.col("outcome").isin("header", "pass")
     kept_only = {name: F.when(is_kept, F.col(name)) for name in ("line_no", "line")}
     labelled = stored(with_outcome(lines, rule).withColumns(kept_only))
-    output_name = filtered_name("file_name", rule)
-    funnel = for_each_file(work, count_outcomes(labelled)).withColumn("filtered_gz_file", output_name)
-    kept = labelled.filter(is_kept).withColumn("filtered_gz_file", output_name)
+    named = {"filtered_gz_file": filtered_name("file_name", rule)}
+    funnel = for_each_file(work, count_outcomes(labelled)).withColumns(named)
+    kept = labelled.filter(is_kept).withColumns(named)
     return Filtered(kept, checkpointed(funnel))
 
 
