@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -12,16 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_SETTING = "spark.checkpoint.dir"
+SCRATCH_VARIABLE = "COHORTQC_SCRATCH_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    folder = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="cohortqc-")
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Where that is unset, it is the one named by ``COHORTQC_SCRATCH_DIR``, or else a folder in the
+    session's warehouse, which every executor can reach too.
+    """
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or os.environ.get(SCRATCH_VARIABLE)
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/cohortqc-scratch"
+    )
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
