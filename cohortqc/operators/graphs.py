@@ -27,10 +27,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Roots themselves get no row. This is the alternating star contraction of Kiveris et al. (2014),
     which shortens chains geometrically. Neighbourhoods are reduced to a minimum, never gathered.
     """
-    while True:
+    while not _are_stars(edges):
         edges = stored(_small_star(_large_star(edges)))
-        if _are_stars(edges):
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def greedily_dropped(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Questions about single paths, answered by the file systems that Spark is configured with."""
+"""Operations on single paths, through the file systems that Spark is configured with."""
 
 import re
 
@@ -28,6 +28,12 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, located = _resolve(spark, path)
+    if not file_system.rename(located, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """The path as executors can find it too: absolute if local, else with its scheme."""
     file_system, located = _resolve(spark, path)
