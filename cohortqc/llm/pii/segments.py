@@ -54,17 +54,17 @@ class Tokens:
 
     @classmethod
     def of(cls, texts: Sequence[str]) -> "Tokens":
-        places = np.fromiter(_places(texts), np.dtype((np.int64, 3)))
-        spellings = (texts[at][start:end] if end else "" for at, start, end in places.tolist())
-        return cls(*places.T, np.fromiter(spellings, object))
+        rows = np.fromiter(_token_rows(texts), np.dtype("i4, i4, i4, O"))
+        return cls(*(rows[name] for name in rows.dtype.names))
 
 
-def _places(texts: Sequence[str]) -> Iterator[tuple[int, int, int]]:
-    margin = [(-1, -1, 0)] * _MARGIN
+def _token_rows(texts: Sequence[str]) -> Iterator[tuple[int, int, int, str]]:
+    margin = [(-1, -1, 0, "")] * _MARGIN
     yield from margin
     for owner, text in enumerate(texts):
         for start, end in passages(text):
-            yield from ((owner, *token.span()) for token in _TOKEN.finditer(text, start, end))
+            for token in _TOKEN.finditer(text, start, end):
+                yield owner, *token.span(), token[0]
             yield from margin
 
 

@@ -50,6 +50,24 @@ def with_additions(certain: list[Span], proposed: Iterable[Span]) -> list[Span]:
     return sorted(certain + added, key=lambda span: span.start)
 
 
+def redacted(text: Column, spans: Column) -> Column:
+    """The text with ``[KIND]`` in place of each span. Spans that overlap share one such mark."""
+
+    def redact(text: str | None, spans: list[dict] | None) -> str | None:
+        pieces, done = [], 0
+        for span in spans or ():
+            if span["start"] >= done:
+                pieces += text[done : span["start"]], f"[{span['kind'].upper()}]"
+            done = max(done, span["end"])
+        return "".join([*pieces, text[done:]]) if pieces else text
+
+    def redact_all(texts: pa.Array, found: pa.Array) -> pa.Array:
+        rows = (redact(own.as_py(), its_spans.as_py()) for own, its_spans in zip(texts, found))
+        return pa.array(rows, pa.string())
+
+    return F.arrow_udf(redact_all, "string")(F.make_valid_utf8(text), spans)
+
+
 def by_pattern(spans: Column) -> Column:
     """The spans that fixed patterns found."""
     return F.filter(spans, lambda span: span.score.isNull())

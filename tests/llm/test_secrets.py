@@ -18,6 +18,7 @@ from cohortqc.llm.credentials.examples import invented_credentials
 from cohortqc.llm.credentials.formats import Formats, fit_formats
 from cohortqc.llm.credentials.scan import pattern_spans, standard_formats, with_secrets
 from cohortqc.llm.invented import invent
+from cohortqc.llm.spans import redacted
 from tests.llm.corpora import by_id, documents, prose, table
 
 PLAIN_PATTERNS = {
@@ -114,6 +115,13 @@ def test_odd_rows(spark, formats):
     assert with_secrets(documents(spark, []), formats).isEmpty()
 
 
+def test_redaction_covers_overlapping_spans_once(spark, formats):
+    rows = [(1, f"😀 token={'a1' * 12} and {'b2' * 12}."), (2, None), (3, "clean")]
+    found = with_secrets(documents(spark, rows), formats)
+    cleaned = found.withColumn("text", redacted(F.col("text"), F.col("spans")))
+    assert by_id(cleaned, "text") == {1: "😀 [ASSIGN] and [HEX].", 2: None, 3: "clean"}
+
+
 def test_the_corpus_report_equals_the_plain_patterns(spark, study_dir, formats, monkeypatch):
     monkeypatch.setattr(queries, "standard_formats", lambda spark: formats)
     texts = by_id(read_corpus_table(spark, study_dir, "documents"), "text")
