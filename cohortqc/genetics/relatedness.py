@@ -9,6 +9,7 @@ from cohortqc.genetics.sites import MAX_RARE_HOLDERS
 from cohortqc.operators.graphs import both_ways, component_roots, greedily_dropped
 from cohortqc.operators.joins import attach, for_each_file
 from cohortqc.operators.records import files_of, held_sites
+from cohortqc.operators.running import with_row_number
 from cohortqc.workspace import checkpointed
 
 MIN_SHARED_SITES = 5
@@ -79,18 +80,17 @@ def family_groups(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -> DataF
 def unrelated_files(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -> DataFrame:
     """Mark as ``kept`` a set of files with no two linked, preferring files with few links."""
     edges = _edges(lines, rule)
-    degrees = checkpointed(both_ways(edges).groupBy("node").agg(F.count("*").alias("n_links")))
-    ranks = degrees.select("node", F.struct("n_links", "node.cohort", "node.file_name"))
+    degrees = both_ways(edges).groupBy("node").agg(F.count("*").alias("n_links"))
+    ranked = checkpointed(with_row_number(degrees, "rank", [], ["n_links", "node"]))
+    ranks = ranked.select("node", "rank")
     edges = attach(edges, ranks.toDF("low", "one"), ["low"])
     edges = attach(edges, ranks.toDF("high", "other"), ["high"])
     by_rank = edges.select(
         F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")
     )
-    dropped = greedily_dropped(checkpointed(by_rank)).select(
-        "node.cohort", "node.file_name", F.lit(False).alias("kept")
-    )
-    files = for_each_file(files_of(lines), degrees.select("node.*", "n_links"))
-    return files.join(dropped, FILE, "left").fillna(True, ["kept"])
+    dropped = greedily_dropped(checkpointed(by_rank)).toDF("rank").withColumn("kept", F.lit(False))
+    linked = ranked.join(dropped, "rank", "left").select("node.*", "n_links", "kept")
+    return for_each_file(files_of(lines), linked).fillna(True, ["kept"])
 
 
 def _edges(lines: DataFrame, rule: CallFilter) -> DataFrame:

@@ -1,15 +1,18 @@
-"""Graph operators over a table of edges. A node is any value that can be ordered."""
+"""Graph operators over a table of edges."""
 
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortqc.functions.indexing import ranges
 from cohortqc.operators.joins import attach
 from cohortqc.workspace import stored
 
+EDGES_PER_RANGE = 1_000_000
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge of a two-column table as ``node`` and ``neighbour``, from either end."""
@@ -32,19 +35,19 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def greedily_dropped(edges: DataFrame) -> DataFrame:
+def greedily_dropped(edges: DataFrame, edges_per_range: int = EDGES_PER_RANGE) -> DataFrame:
     """The ``node``s that a greedy independent set leaves out: those with a kept lower neighbour.
 
-    Deciding one layer of nodes per job would take as many jobs as the longest chain. Instead the
-    edges are cut into ranges of their ``high`` end, and each task walks its range in order,
-    deciding all that needs no other range. The lowest range is always decided in full.
+    Nodes are integer ranks. Deciding one layer of them per job would take as many jobs as the
+    longest chain. Instead the edges are cut into ranges of their ``high`` end, and each task
+    decides all that needs no other range. The lowest range is always decided in full.
     """
-    node_schema = edges.select(F.col("high").alias("node")).schema
-    dropped = edges.sparkSession.createDataFrame([], node_schema)
-    while not edges.isEmpty():
+    dropped = edges.select(F.col("high").alias("node")).limit(0)
+    while n_edges := edges.count():
         rivals = edges.groupBy(F.col("high").alias("low")).agg(F.count("*").alias("low_rivals"))
-        ranges = attach(edges, rivals, ["low"], "left").repartitionByRange("high", "low")
-        found = stored(ranges.sortWithinPartitions("high").mapInArrow(_walk_range, node_schema))
+        ranged = attach(edges, rivals, ["low"], "left").fillna(0)
+        ranged = ranged.repartitionByRange(n_edges // edges_per_range + 1, "high", "low")
+        found = stored(ranged.mapInArrow(_decide_range, dropped.schema))
         dropped = dropped.union(found)
         for end in ("low", "high"):
             edges = attach(edges, found.withColumnRenamed("node", end), [end], "left_anti")
@@ -52,20 +55,28 @@ def greedily_dropped(edges: DataFrame) -> DataFrame:
     return dropped.distinct()
 
 
-def _walk_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decide_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A node is known to be kept once all its lower neighbours, its rivals, are seen dropped."""
-    dropped, rivals_gone = set(), Counter()
-    for batch in batches:
-        is_new_drop = []
-        for edge in batch.to_pylist():
-            low, high = repr(edge["low"]), repr(edge["high"])
-            is_kept = low not in dropped and rivals_gone[low] == (edge["low_rivals"] or 0)
-            is_new_drop.append(is_kept and high not in dropped)
-            if is_kept:
-                dropped.add(high)
-            elif low in dropped:
-                rivals_gone[high] += 1
-        yield pa.record_batch({"node": batch["high"].filter(pa.array(is_new_drop, pa.bool_()))})
+    if not (batches := list(batches)):
+        return
+    edges = pa.Table.from_batches(batches).sort_by("low")
+    ends = np.stack([edges["low"].to_numpy(), edges["high"].to_numpy()])
+    nodes, (low, high) = np.unique(ends, return_inverse=True)
+    offsets = np.searchsorted(low, np.arange(len(nodes) + 1))
+    n_rivals, is_dropped = np.zeros(len(nodes), np.int64), np.zeros(len(nodes), bool)
+    n_rivals[low] = edges["low_rivals"].to_numpy()
+
+    def higher_neighbours(of: np.ndarray) -> np.ndarray:
+        return high[ranges(offsets[of], offsets[of + 1] - offsets[of])]
+
+    kept = np.unique(low[n_rivals[low] == 0])
+    while len(kept):
+        beaten = np.unique(higher_neighbours(kept))
+        freed, times = np.unique(higher_neighbours(beaten[~is_dropped[beaten]]), return_counts=True)
+        is_dropped[beaten] = True
+        n_rivals[freed] -= times
+        kept = freed[n_rivals[freed] == 0]
+    yield pa.record_batch({"node": nodes[is_dropped]})
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

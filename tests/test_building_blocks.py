@@ -106,9 +106,16 @@ def test_components_follow_chains_of_any_length(spark, edges, many_partitions):
     assert_rows(found, [(node, least) for node, least in root.items() if node != least])
 
 
-def test_greedy_choice_equals_the_sequential_one(spark, edges, many_partitions):
+@pytest.mark.parametrize("edges_per_range", [60, 1000])
+def test_greedy_choice_equals_the_sequential_one(spark, edges, edges_per_range):
     dropped = set()
     for low, high in sorted(edges, key=lambda edge: edge[1]):
         if low not in dropped:
             dropped.add(high)
-    assert_rows(greedily_dropped(frame(spark, edges, "low int, high int")), zip(dropped))
+    found = greedily_dropped(frame(spark, edges, "low int, high int"), edges_per_range)
+    assert_rows(found, zip(dropped))
+
+
+def test_greedy_choice_follows_a_long_chain(spark):
+    chain = spark.range(20_000).selectExpr("id AS low", "id + 1 AS high")
+    assert_rows(greedily_dropped(chain), zip(range(1, 20_001, 2)))
