@@ -14,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from cohortqc.functions.indexing import ranges
 from cohortqc.llm.hashing import band_hashes, hash_together, minhash
 from cohortqc.llm.licenses.templates import Template
-from cohortqc.llm.words import Words, plain_words, ranges
+from cohortqc.llm.words import Words, plain_words
 
 SHINGLE_WORDS = 3
 BAND_SIZE = 2
