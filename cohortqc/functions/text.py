@@ -80,6 +80,13 @@ def cells(line: Column | str) -> Column:
     return F.when(line.contains('"'), F.transform(pieces, _unquoted)).otherwise(pieces)
 
 
+def tsv_cell(value: Column | str, null: str = "") -> Column:
+    """A value as a TSV cell: in quotes exactly if it holds a tab, a quote or a line break."""
+    text = F.coalesce(column(value).cast("string"), F.lit(null))
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'["\t\r\n]'), quoted).otherwise(text)
+
+
 def _unquoted(cell: Column) -> Column:
     quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
     inside = F.substring(cell, 2, F.length(cell) - 2)

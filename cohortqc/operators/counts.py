@@ -22,8 +22,8 @@ from cohortqc.functions.names import (
     parent_name,
 )
 from cohortqc.functions.text import as_number, as_whole_number, null_if_missing
-from cohortqc.operators.funnel import het_counts
-from cohortqc.operators.joins import attach
+from cohortqc.operators.funnel import filter_funnel, het_counts
+from cohortqc.operators.joins import attach, for_each_file
 from cohortqc.operators.logs import RUN, latest_entries, log_entries
 from cohortqc.operators.matching import match_samples, with_file_values
 from cohortqc.operators.named_cells import Documents, read_by_name
@@ -62,7 +62,14 @@ def progressive_counts(matched: DataFrame, funnel: DataFrame) -> DataFrame:
     """Each sheet row with its own file's counters. Equal names in two cohorts stay apart."""
     people = with_file_values(matched, funnel.select(*FILE, "filtered_gz_file", *COUNTERS))
     named = people.withColumnRenamed("file_name", "gz_file")
-    return normalize_missing(named, SHEET_COLUMNS).select(*COUNTS_COLUMNS)
+    return normalize_missing(named, SHEET_COLUMNS).select(*COUNTS_COLUMNS, "row_no")
+
+
+def study_counts(samples: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``progressive_counts`` of a study's tables, without any filtered file being written."""
+    named = files.select(*FILE, filtered_name("file_name").alias("filtered_gz_file"))
+    funnel = for_each_file(named, filter_funnel(lines))
+    return progressive_counts(match_samples(samples, files), funnel)
 
 
 def join_log(manifest: DataFrame, log: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
@@ -82,7 +89,7 @@ def merge_counts(manifest: DataFrame, log: DataFrame, run: Sequence[str] = RUN)
     """The progressive counts of saved runs. A filtered name added by hand beats the logged one."""
     joined = join_log(manifest, log, run)
     named = joined.withColumn("filtered_gz_file", F.coalesce("filtered_gz_file", "logged_gz_file"))
-    return named.select(*run, *COUNTS_COLUMNS)
+    return named.select(*run, *COUNTS_COLUMNS, *{"row_no"}.intersection(manifest.columns))
 
 
 def listed_for_work(manifest: DataFrame) -> DataFrame:
@@ -105,10 +112,10 @@ def work_status(manifests: DataFrame, logs: DataFrame) -> DataFrame:
     return marked.fillna(False, ["done"])
 
 
-def read_cohort_counts(records: DataFrame, document: Sequence[str] = ("file_name",)) -> Documents:
+def read_cohort_counts(records: DataFrame) -> Documents:
     """The typed rows of the per-cohort counts files, by ``dataset``. Other files are ignored."""
     wanted = records.filter(counts_dataset("file_name").isNotNull())
-    counts = read_by_name(wanted, document, PUBLISHED_COLUMNS, required=PUBLISHED_COLUMNS)
+    counts = read_by_name(wanted, ["file_name"], PUBLISHED_COLUMNS, required=PUBLISHED_COLUMNS)
     typed = with_published_types(counts.rows).withColumns(
         {
             "dataset": counts_dataset("file_name"),

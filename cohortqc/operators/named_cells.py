@@ -62,9 +62,24 @@ def read_by_name(
     return Documents(rows, accepted.select(*document), refused.select(*document, "absent_columns"))
 
 
-def raise_if_refused(refused: DataFrame, name: str, shown: int = 20) -> None:
-    """Fail if any document was refused, giving the first few by their ``name`` column."""
-    first = refused.orderBy(name).limit(shown).collect()
-    if first:
-        details = "; ".join(f"{row[name]} lacks {row.absent_columns}" for row in first)
-        raise ValueError(f"{refused.count()} file(s) without required columns: {details}")
+def cell_rows(stacked: DataFrame) -> DataFrame:
+    """One row per cell of stacked tables, whatever columns follow their ``source_file``.
+
+    Each has its row's ``sample_id``, its ``column_no`` from 1, ``column_name`` and text ``value``.
+    """
+    names = stacked.columns[1:]
+    values = {name: F.col(f"_{no}").cast("string") for no, name in enumerate(names, 1)}
+    sample_id = values.get(HEADINGS["sample_id"], F.lit(None).cast("string"))
+    each = (F.struct(F.lit(no), F.lit(name), values[name]) for no, name in enumerate(names, 1))
+    return stacked.toDF("source_file", *(f"_{no}" for no, _ in enumerate(names, 1))).select(
+        "source_file",
+        sample_id.alias("sample_id"),
+        F.inline(F.array(*each)).alias("column_no", "column_name", "value"),
+    )
+
+
+def raise_if_refused(refused: DataFrame, name: str) -> None:
+    """Fail if any document was refused, giving a line for each by its ``name`` column."""
+    details = sorted(f"{row[name]} lacks {row.absent_columns}" for row in refused.collect())
+    if details:
+        raise ValueError("\n".join([f"{len(details)} file(s) without required columns:", *details]))

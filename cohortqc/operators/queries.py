@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from cohortqc.columns import COUNTERS, FILE, MANIFEST_COLUMNS, PERSON
 from cohortqc.functions.calls import STANDARD_FILTER, is_no_call
-from cohortqc.functions.names import filtered_name, in_cohort_folder, is_gzip_file
+from cohortqc.functions.names import in_cohort_folder, is_gzip_file
 from cohortqc.operators import counts, funnel, logs, matching, records, summary
 from cohortqc.operators.joins import for_each_file
 from cohortqc.operators.logs import RUN
@@ -90,10 +90,7 @@ def sample_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def progressive_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet row with its file's names and counters, in the order of the counts files."""
-    samples, files, lines = read_study(spark, data_dir)
-    named = files.select(*FILE, filtered_name("file_name").alias("filtered_gz_file"))
-    counted = for_each_file(named, funnel.filter_funnel(lines))
-    return counts.progressive_counts(matching.match_samples(samples, files), counted)
+    return counts.study_counts(*read_study(spark, data_dir)).drop("row_no")
 
 
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

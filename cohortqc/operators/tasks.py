@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from cohortqc.operators.joins import attach
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by the keys over all shuffle partitions.
 
     Adaptive execution merges partitions that hold few bytes. That would serialise groups that are
     small going in but costly to process, so the partition count is stated outright.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> GroupedData:

@@ -25,8 +25,11 @@ def run_study(study: Study, output_dir: str, rule: CallFilter = STANDARD_FILTER)
     spark = study.samples.sparkSession
     matched, work = match_study(study)
     filtered = filter_files(work, study.lines_of(work), rule)
-    manifest = sample_manifest(matched, filtered.funnel)
-    counts = checkpointed(progressive_counts(matched, filtered.funnel))
+    manifest, counts = together(
+        spark,
+        lambda: checkpointed(sample_manifest(matched, filtered.funnel)),
+        lambda: checkpointed(progressive_counts(matched, filtered.funnel)),
+    )
     people = with_published_types(counts)
     together(
         spark,

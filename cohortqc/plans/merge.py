@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortqc.operators.counts import merge_counts
 from cohortqc.operators.logs import RUN
-from cohortqc.sources.saved import read_log, read_manifest
+from cohortqc.sources.saved import read_log, read_ordered_manifest
 from cohortqc.sources.sinks import write_all_counts, write_cohort_counts
 from cohortqc.workspace import checkpointed, together
 
@@ -21,7 +21,7 @@ def merge(
         lambda: write_all_counts(counts, output_dir, run),
         lambda: write_cohort_counts(counts, output_dir, run),
     )
-    return counts
+    return counts.drop("row_no")
 
 
 def merge_files(spark: SparkSession, manifest: str, log: str, output_dir: str) -> DataFrame:
@@ -29,4 +29,4 @@ def merge_files(spark: SparkSession, manifest: str, log: str, output_dir: str) -
 
     An absent manifest or log is an error.
     """
-    return merge(read_manifest(spark, manifest), read_log(spark, log), output_dir, run=())
+    return merge(read_ordered_manifest(spark, manifest), read_log(spark, log), output_dir, run=())

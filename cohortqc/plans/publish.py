@@ -9,7 +9,7 @@ from cohortqc.sources.saved import read_cohort_tables, read_counts_folder
 from cohortqc.sources.sinks import (
     COHORT_TABLES,
     write_cohort_tables,
-    write_empty_cohort_table,
+    write_empty_cohort_tables,
     write_table,
 )
 from cohortqc.workspace import checkpointed, together
@@ -30,8 +30,8 @@ def publish(counts: Documents, output_dir: str) -> DataFrame:
         lambda: write_table(counts.refused, f"{output_dir}/{REFUSED}"),
         lambda: checkpointed(datasets.subtract(people.select("dataset").distinct())),
     )
-    for row in without_rows.toLocalIterator():
-        write_empty_cohort_table(people, output_dir, row.dataset)
+    if not without_rows.isEmpty():
+        write_empty_cohort_tables(people, without_rows, output_dir)
     return read_cohort_tables(people.sparkSession, f"{output_dir}/{COHORT_TABLES}")
 
 
@@ -40,7 +40,7 @@ def publish_folder(spark: SparkSession, counts_dir: str, output_dir: str) -> Dat
 
     Finding none is an error. So is any refused file, once the others have been published.
     """
-    counts = read_cohort_counts(read_counts_folder(spark, counts_dir), ["file_name", "path"])
+    counts = read_cohort_counts(read_counts_folder(spark, counts_dir))
     published = publish(counts, output_dir)
-    raise_if_refused(counts.refused, "path")
+    raise_if_refused(counts.refused, "file_name")
     return published

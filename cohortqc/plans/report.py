@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortqc.operators import summary
 from cohortqc.operators.summary import COHORT_MEASURE
@@ -46,10 +45,9 @@ def report_folder(spark: SparkSession, tables_dir: str, output_dir: str) -> Data
     A folder without such files, or without a cohort column in any of them, is an error.
     """
     stacked, column_names = read_cohort_folder(spark, tables_dir)
-    found = (F.bool_or(F.col("column_name") == name) for name in ("cohort", "sample_id"))
-    n_columns, has_cohort, has_ids = column_names.agg(F.count("*"), *found).first()
-    if not has_cohort:
+    if "cohort" not in column_names:
         raise ValueError(f"No Cohort column in the Parquet files of {tables_dir}")
     people = checkpointed(stacked)
-    overview = summary.dataset_overview(people, n_columns)
+    overview = summary.dataset_overview(people, len(column_names))
+    has_ids = "sample_id" in column_names
     return report(people, output_dir, overview if has_ids else overview.drop("n_samples"))

@@ -1,41 +1,33 @@
 """List and read files that are named by the rows of a DataFrame.
 
 Which files to open is itself the result of a join, and a file that is not on that list may be
-corrupt and must stay closed. Spark's file sources want the list as a Python argument, skip names
-that start with ``_`` or ``.``, give no line numbers and apply one schema to all files. So here
-the tasks open the files and hand their content on as Arrow batches. Everything else, decoding
-included, is done by Spark.
+corrupt and must stay closed. Spark's text source wants the list as a Python argument, skips names
+that start with ``_`` or ``.`` and gives no line numbers. So here a task opens each file, once, and
+hands its lines on as Arrow batches. Everything else, decoding included, is done by Spark.
 """
 
-import csv
 import gzip
 import io
-import math
-import sys
 import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs as pafs
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortqc.functions.names import parent_name
-from cohortqc.operators.running import with_running
+from cohortqc.operators.tasks import spread
+from cohortqc.sources.sheet_records import sheet_records
 from cohortqc.sources.storage import require
 
-TASK_BYTES = 32 * 2**20
-OPENING_COST_BYTES = 1024
 CHUNK_BYTES = 4 * 2**20
 BATCH_ROWS = 10_000
-# Inflating is about ten times as fast as decoding, so more readers of one gzip would gain nothing.
-MAX_READERS_PER_GZIP = 8
 
+_ENTRY = "name string, path string, is_folder boolean, size_bytes bigint, modified_at timestamp"
 _FILE_SYSTEMS: dict[str, tuple[pafs.FileSystem, str]] = {}
 
 
@@ -55,114 +47,66 @@ def locate(path: str) -> tuple[pafs.FileSystem, str]:
 def list_folder(spark: SparkSession, folder: str, what: str = "Folder") -> DataFrame:
     """Each entry's ``name``, ``path``, ``is_folder``, ``size_bytes`` and ``modified_at``."""
     root = spark.range(1, numPartitions=1).select(F.lit(require(spark, folder, what)).alias("path"))
-    return _entries(root, [])
+    return _read_each(root, [], _ENTRY, _folder_entries)
 
 
 def list_inside(folders: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``list_folder`` for the ``path`` of every row, in parallel, beside the ``keep`` columns."""
-    return _entries(_dealt(folders), keep)
+    return per_path(folders, keep, _ENTRY, _folder_entries)
 
 
 def with_sizes(files: DataFrame) -> DataFrame:
     """Add the ``size_bytes`` of each ``path``. A path that is not a file is an error."""
-    return _per_path(_dealt(files), files.columns, "size_bytes bigint", _size)
+    return per_path(files, files.columns, "size_bytes bigint", _size)
 
 
 def read_gzip_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``line_no`` (from 1) and ``line`` of gzip files given by ``path`` and ``size_bytes``.
+    """The ``line_no`` (from 1) and ``line`` of the gzip file at each ``path``.
 
     Bytes that are not UTF-8 are replaced, and LF, CRLF and CR all end a line. A corrupt file is an
-    error. A gzip stream cannot be entered midway, so a file that would hold up the stage is
-    inflated by several tasks, each passing on only its share of the lines.
+    error.
     """
-    chunks = _per_path(
-        _packed(files, MAX_READERS_PER_GZIP),
-        keep,
-        "lines_before bigint, lines array<string>",
-        _gzip_chunks,
-    )
+    chunks = per_path(files, keep, "lines_before bigint, lines array<string>", _gzip_chunks)
     lines = chunks.select(*keep, "lines_before", F.posexplode("lines").alias("place", "line"))
     line_no = F.col("lines_before") + F.col("place") + 1
     return lines.select(*keep, line_no.alias("line_no"), "line")
 
 
-def read_tsv_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``line_no`` and ``cells`` of TSV files. Quoted cells may hold tabs and line breaks."""
-    schema = "line_no bigint, cells array<string>"
-    return _per_path(_dealt(files), keep, schema, _tsv_records)
+def read_text_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``line_no`` and ``line`` of plain text files. An empty file has one empty line."""
+    schema = "line_no bigint, line string"
+    return per_path(files, keep, schema, lambda file: _numbered(_text_lines(file), "line"))
 
 
-def read_parquet_as_text(
-    files: DataFrame, keep: Sequence[str], columns: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """Stack Parquet files whose schemas differ, with every value as text that reads back exactly.
-
-    ``columns`` gives each wanted column the names that files may use for it. A column that a
-    file lacks is null. Large files are shared among tasks by row group.
-    """
+def read_sheet_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``line_no`` and ``cells`` of sheets. An empty file has one record without cells."""
 
     def read(file: dict) -> Iterator[dict]:
-        with _open(file["path"]) as source:
-            parquet = pq.ParquetFile(source)
-            present = parquet.schema_arrow.names
-            found = {
-                wanted: next((name for name in names if name in present), None)
-                for wanted, names in columns.items()
-            }
-            groups = range(file["reader"], parquet.num_row_groups, file["n_readers"])
-            stored = [name for name in found.values() if name]
-            for batch in parquet.iter_batches(BATCH_ROWS, list(groups), stored, use_threads=False):
-                yield {
-                    wanted: (batch[name] if name else pa.nulls(len(batch))).cast(pa.string())
-                    for wanted, name in found.items()
-                }
-
-    schema = ", ".join(f"{name} string" for name in columns)
-    return _per_path(_packed(files, _cores(files)), keep, schema, read)
-
+        return _numbered(sheet_records(_text_lines(file)), "cells")
 
-def parquet_column_names(files: DataFrame) -> DataFrame:
-    """The distinct ``column_name``s in the footers of Parquet files."""
-    return _per_path(_dealt(files), [], "column_name string", _column_names).distinct()
+    return per_path(files, keep, "line_no bigint, cells array<string>", read)
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+def rename_files(files: DataFrame) -> None:
+    """Move the file at each ``path`` to its ``new_path``."""
+    per_path(files, [], "path string", _rename).write.format("noop").mode("append").save()
 
 
-def _entries(folders: DataFrame, keep: Sequence[str]) -> DataFrame:
-    schema = "name string, path string, is_folder boolean, size_bytes bigint, modified_at timestamp"
-    return _per_path(folders, keep, schema, _folder_entries)
-
+def open_file(path: str) -> pa.NativeFile:
+    file_system, inside = locate(path)
+    return file_system.open_input_file(inside)
 
-def _dealt(rows: DataFrame) -> DataFrame:
-    """An equal number of rows for every core: enough where each row is a small job."""
-    return rows.repartition(_cores(rows))
 
+def per_path(
+    rows: DataFrame, keep: Sequence[str], schema: str, read: Callable[[dict], Iterator[dict]]
+) -> DataFrame:
+    """Stack the column batches that ``read`` yields for each row, beside its ``keep`` columns."""
+    return _read_each(spread(rows, ["path"]).sortWithinPartitions("path"), keep, schema, read)
 
-def _packed(files: DataFrame, max_readers: int) -> DataFrame:
-    """Pack files into tasks of equal bytes, keeping a folder's files together.
 
-    A file beyond a core's fair share gets several rows, one for each numbered ``reader``.
-    """
-    cost = F.col("size_bytes") + OPENING_COST_BYTES
-    n_files, total_cost = files.agg(F.count("*"), F.coalesce(F.sum(cost), F.lit(1))).first()
-    n_tasks = max(_cores(files), min(math.ceil(total_cost / TASK_BYTES), 2 * n_files))
-    n_readers = F.least(F.ceil(cost * _cores(files) / total_cost), F.lit(max_readers))
-    shares = files.withColumn("n_readers", n_readers).withColumn(
-        "reader", F.explode(F.sequence(F.lit(0), F.col("n_readers") - 1))
-    )
-    bucket = F.struct(F.hash(parent_name("path")) % 512, F.hash("path") % 32)
-    before = {"cost_before": (F.sum, cost / F.col("n_readers"))}
-    placed = with_running(shares, [], ["path", "reader"], bucket, before).fillna(0, ["cost_before"])
-    middle = F.col("cost_before") + cost / F.col("n_readers") / 2
-    return placed.repartitionById(n_tasks, (middle / total_cost * n_tasks).cast("int"))
-
-
-def _per_path(
+def _read_each(
     rows: DataFrame, keep: Sequence[str], schema: str, read: Callable[[dict], Iterator[dict]]
 ) -> DataFrame:
-    """Stack the column batches that ``read`` yields for each row, beside its ``keep`` columns."""
     result = StructType([rows.schema[name] for name in keep] + StructType.fromDDL(schema).fields)
     arrow_schema = to_arrow_schema(result)
 
@@ -177,11 +121,6 @@ def _per_path(
     return rows.mapInArrow(read_all, result)
 
 
-def _open(path: str) -> pa.NativeFile:
-    file_system, inside = locate(path)
-    return file_system.open_input_file(inside)
-
-
 def _folder_entries(folder: dict) -> Iterator[dict]:
     file_system, inside = locate(folder["path"])
     entries = file_system.get_file_info(pafs.FileSelector(inside))
@@ -202,23 +141,25 @@ def _size(file: dict) -> Iterator[dict]:
     yield {"size_bytes": [entry.size]}
 
 
-def _column_names(file: dict) -> Iterator[dict]:
-    with _open(file["path"]) as source:
-        yield {"column_name": pq.read_schema(source).names}
+def _rename(file: dict) -> Iterator[dict]:
+    """An earlier attempt of the task may have done it already."""
+    file_system, inside = locate(file["path"])
+    if file_system.get_file_info(inside).is_file:
+        file_system.move(inside, locate(file["new_path"])[1])
+    yield {"path": [file["new_path"]]}
 
 
 def _gzip_chunks(file: dict) -> Iterator[dict]:
     lines_before = 0
-    for number, chunk in enumerate(_whole_lines(file["path"])):
-        if number % file["n_readers"] == file["reader"]:
-            text = pa.array([chunk[:-1].decode("utf-8", "replace")])
-            yield {"lines_before": [lines_before], "lines": pc.split_pattern(text, "\n")}
+    for chunk in _whole_lines(file["path"]):
+        text = pa.array([chunk[:-1].decode("utf-8", "replace")])
+        yield {"lines_before": [lines_before], "lines": pc.split_pattern(text, "\n")}
         lines_before += chunk.count(b"\n")
 
 
 def _whole_lines(path: str) -> Iterator[bytes]:
     """A gzip file's content in chunks of whole lines, every line ending in LF."""
-    with _open(path) as source, gzip.open(source) as inflated:
+    with open_file(path) as source, gzip.open(source) as inflated:
         try:
             while chunk := inflated.read(CHUNK_BYTES) + inflated.readline():
                 if b"\r" in chunk:
@@ -228,11 +169,14 @@ def _whole_lines(path: str) -> Iterator[bytes]:
             raise OSError(f"Unreadable gzip file {path}: {error}") from error
 
 
-def _tsv_records(file: dict) -> Iterator[dict]:
-    csv.field_size_limit(sys.maxsize)
-    with _open(file["path"]) as source:
-        text = io.TextIOWrapper(source, encoding="utf-8-sig", errors="replace", newline="")
-        records = enumerate(csv.reader(text, dialect="excel-tab"), start=1)
-        while batch := list(islice(records, BATCH_ROWS)):
-            line_nos, cells = zip(*batch)
-            yield {"line_no": line_nos, "cells": cells}
+def _text_lines(file: dict) -> Iterator[str]:
+    with open_file(file["path"]) as source:
+        text = io.TextIOWrapper(source, encoding="utf-8-sig", errors="replace")
+        yield text.readline().removesuffix("\n")
+        yield from (line.removesuffix("\n") for line in text)
+
+
+def _numbered(values: Iterator, name: str) -> Iterator[dict]:
+    numbered = enumerate(values, start=1)
+    while batch := list(islice(numbered, BATCH_ROWS)):
+        yield dict(zip(("line_no", name), zip(*batch)))

@@ -14,7 +14,7 @@ from cohortqc.operators.records import files_of
 from cohortqc.sources import saved, sinks
 from cohortqc.sources.storage import literal_path
 from cohortqc.sources.tables import read_lines, read_study
-from cohortqc.workspace import checkpointed, new_folder
+from cohortqc.workspace import checkpointed, new_folder, together
 
 
 def filtered_gvcf_sink(
@@ -32,14 +32,14 @@ def filtered_gvcf_sink(
 def manifest_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the manifest as TSV."""
     folder = output_dir or new_folder(spark, "manifest")
-    sinks.write_manifest(queries.sample_manifest(spark, data_dir), folder)
+    sinks.write_manifest(_manifest(spark, data_dir), folder)
     return saved.read_manifest(spark, f"{folder}/{sinks.MANIFEST}")
 
 
 def work_list_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the work list: the path of every sheet row's file."""
     folder = output_dir or new_folder(spark, "work-list")
-    sinks.write_work_list(queries.sample_manifest(spark, data_dir), folder)
+    sinks.write_work_list(_manifest(spark, data_dir), folder)
     written = spark.read.text(literal_path(f"{folder}/{sinks.WORK_LIST}"))
     return written.select(F.col("value").alias("gz_file"))
 
@@ -47,7 +47,7 @@ def work_list_sink(spark: SparkSession, data_dir: str, output_dir: str | None =
 def counts_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the progressive counts of all cohorts as one TSV."""
     folder = output_dir or new_folder(spark, "counts")
-    sinks.write_all_counts(queries.progressive_counts(spark, data_dir), folder)
+    sinks.write_all_counts(_counts(spark, data_dir), folder)
     return saved.read_counts(spark, f"{folder}/{sinks.ALL_COUNTS}")
 
 
@@ -56,7 +56,7 @@ def cohort_counts_sink(
 ) -> DataFrame:
     """Write the progressive counts as one TSV per cohort."""
     folder = output_dir or new_folder(spark, "counts")
-    sinks.write_cohort_counts(checkpointed(queries.progressive_counts(spark, data_dir)), folder)
+    sinks.write_cohort_counts(_counts(spark, data_dir), folder)
     return saved.read_counts(spark, f"{folder}/{sinks.COHORT_COUNTS}").select(*COUNTS_COLUMNS)
 
 
@@ -68,3 +68,27 @@ def cohort_parquet_sink(
     people = checkpointed(counts.cohort_table(*read_study(spark, data_dir)))
     sinks.write_cohort_tables(people, folder)
     return saved.read_cohort_tables(spark, f"{folder}/{sinks.COHORT_TABLES}")
+
+
+def ordered_run_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the manifest, work list and counts in cohort and sheet order, to compare runs by."""
+    folder = output_dir or new_folder(spark, "exports")
+    manifest, counted = _manifest(spark, data_dir), _counts(spark, data_dir)
+    together(
+        spark,
+        lambda: sinks.write_manifest(manifest, folder),
+        lambda: sinks.write_work_list(manifest, folder),
+        lambda: sinks.write_all_counts(counted, folder),
+        lambda: sinks.write_cohort_counts(counted, folder),
+    )
+    return saved.read_exports(spark, folder)
+
+
+def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpointed(queries.sample_manifest(spark, data_dir))
+
+
+def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpointed(counts.study_counts(*read_study(spark, data_dir)))

@@ -3,26 +3,24 @@
 Each may be a plain file or a folder of parts as this library writes them.
 """
 
-import sys
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cohortqc.columns import COUNTERS, COUNTS_COLUMNS, FILE, HEADINGS, PUBLISHED_COLUMNS
-from cohortqc.functions.names import counts_dataset, is_gzip_file
+from cohortqc.columns import COUNTERS, COUNTS_COLUMNS, FILE, HEADINGS, MEASURES, PUBLISHED_COLUMNS
+from cohortqc.functions.names import counts_dataset, is_gzip_file, parent_name
+from cohortqc.functions.text import as_number
 from cohortqc.operators.counts import with_lineage
-from cohortqc.operators.summary import coerce_numeric
-from cohortqc.sources.files import (
-    list_folder,
-    list_inside,
-    parquet_column_names,
-    read_parquet_as_text,
-    read_tsv_records,
-    with_sizes,
-)
-from cohortqc.sources.sinks import NULL_IN_COUNTS, TSV_OPTIONS
-from cohortqc.sources.storage import literal_path, require
+from cohortqc.operators.joins import attach
+from cohortqc.operators.named_cells import split_lines
+from cohortqc.operators.running import with_running
+from cohortqc.sources import sinks
+from cohortqc.sources.files import list_folder, list_inside, read_text_lines, with_sizes
+from cohortqc.sources.parquet_stack import ParquetStack, StoredColumn
+from cohortqc.sources.storage import first_part, literal_path, require
 from cohortqc.sources.study import list_files_by_folder, read_variant_lines
 from cohortqc.workspace import checkpointed
 
@@ -34,10 +32,10 @@ _COHORT_TABLE_SCHEMA = (
 
 
 class CohortFolder(NamedTuple):
-    """The stacked rows of a folder of cohort tables, and each ``column_name`` found there."""
+    """The stacked rows of a folder of cohort tables, and the columns found there."""
 
     people: DataFrame
-    column_names: DataFrame
+    column_names: set[str]
 
 
 def read_work_list(spark: SparkSession, path: str) -> DataFrame:
@@ -55,20 +53,50 @@ def read_work_list(spark: SparkSession, path: str) -> DataFrame:
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """A manifest with every column as text."""
-    manifest = _tsv_reader(spark).csv(literal_path(require(spark, path, "Manifest")))
+    return read_ordered_manifest(spark, path).drop("row_no")
+
+
+def read_ordered_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """``read_manifest`` with a ``row_no``, which is no count but sorts like one."""
+    path = require(spark, path, "Manifest")
+    schema = _tsv_reader(spark).csv(literal_path(first_part(spark, path)), header=True).schema
+    manifest = _read_tsv(spark, path, schema).withColumn("row_no", _place())
     return manifest.withColumnsRenamed(_COLUMN_OF_HEADING)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """A log's lines. ``line_no`` is no count, but it sorts like one, across parts and splits."""
-    lines = spark.read.text(literal_path(require(spark, path, "Log")))
-    place = F.struct(
-        "_metadata.file_modification_time",
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row"),
+    """A log's lines. ``line_no`` is no count, but it sorts like one, across attempts and parts."""
+    lines = spark.read.text(literal_path(require(spark, path, "Log")), recursiveFileLookup=True)
+    attempt = F.regexp_extract(parent_name("_metadata.file_path"), sinks.ATTEMPT_FOLDER, 1)
+    line_no = F.struct(attempt.try_cast("long").alias("attempt"), _place().alias("place"))
+    return lines.select(line_no.alias("line_no"), F.make_valid_utf8("value").alias("line"))
+
+
+def read_exports(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The manifest, work list and counts of a run: each ``output``'s ``line``s by ``position``.
+
+    Headings count as lines, and a row whose quoted cell holds line breaks counts as one.
+    """
+    names = (sinks.MANIFEST, sinks.WORK_LIST, sinks.ALL_COUNTS, sinks.COHORT_COUNTS)
+    paths = [literal_path(f"{output_dir}/{name}") for name in names]
+    output = _partition_value(_unescaped(parent_name("_metadata.file_path")))
+    n_quotes = F.when(output != sinks.WORK_LIST, F.regexp_count("value", F.lit('"'))).otherwise(0)
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        output.alias("output"), _place().alias("place"), "value", n_quotes.alias("n_quotes")
+    )
+
+    def with_total_before(rows: DataFrame, name: str, value: Column) -> DataFrame:
+        split, total = F.col("place").dropFields("row"), {name: (F.sum, value.cast("long"))}
+        return with_running(checkpointed(rows), ["output"], ["place"], split, total).fillna(0)
+
+    lines = with_total_before(lines, "quotes_before", F.col("n_quotes"))
+    ends_row = (F.col("quotes_before") + F.col("n_quotes")) % 2 == 0
+    pieces = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    return (
+        with_total_before(lines, "rows_before", ends_row)
+        .groupBy("output", (F.col("rows_before") + 1).alias("position"))
+        .agg(F.array_join(pieces, "\n").alias("line"))
     )
-    return lines.select(place.alias("line_no"), F.make_valid_utf8("value").alias("line"))
 
 
 def read_filtered_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,19 +107,27 @@ def read_filtered_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """Progressive counts as this library writes them, with any partition columns beside them."""
-    types = (f"{HEADINGS[c]} {'bigint' if c in COUNTERS else 'string'}" for c in COUNTS_COLUMNS)
-    reader = _tsv_reader(spark).schema(", ".join(types)).option("nullValue", NULL_IN_COUNTS)
-    return reader.csv(literal_path(path)).withColumnsRenamed(_COLUMN_OF_HEADING)
+    schema = StructType.fromDDL(", ".join(f"{HEADINGS[name]} string" for name in COUNTS_COLUMNS))
+    counts = _read_tsv(spark, path, schema, sinks.NULL_IN_COUNTS)
+    numbers = {name: F.col(name).try_cast("long") for name in COUNTERS}
+    return counts.withColumnsRenamed(_COLUMN_OF_HEADING).withColumns(numbers)
 
 
 def read_counts_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of a folder's per-cohort counts files. Finding none is an error."""
+    """The lines of a folder's per-cohort counts files, cut into cells. Finding none is an error.
+
+    A later part of a file may repeat the heading or not.
+    """
     is_counts = counts_dataset("file_name").isNotNull()
     parts = _dataset_parts(spark, folder, "per-cohort counts files", is_counts, F.lit(True))
-    records = read_tsv_records(parts, ["file_name", "path"])
-    # A blank last line changes nothing, except that an empty file has a heading to be refused for.
-    endings = parts.select("file_name", "path", F.lit(sys.maxsize), F.array())
-    return checkpointed(records.union(endings))
+    lines = checkpointed(read_text_lines(parts, ["file_name", "path"]))
+    is_first = F.col("line_no") == 1
+    headings = lines.filter(is_first).groupBy("file_name")
+    headings = headings.agg(F.min(F.struct("path", "line")).alias("heading"))
+    is_repeat = (F.col("path") > F.col("heading.path")) & (F.col("line") == F.col("heading.line"))
+    own = attach(lines, headings, ["file_name"]).filter(~(is_first & is_repeat))
+    line_no = F.struct("path", "line_no").alias("line_no")
+    return split_lines(own.select("file_name", line_no, "line"))
 
 
 def read_cohort_tables(spark: SparkSession, path: str) -> DataFrame:
@@ -106,16 +142,61 @@ def read_cohort_folder(spark: SparkSession, folder: str) -> CohortFolder:
     The measures become doubles, and ``source_file`` says where a row came from. An absent folder,
     or one without Parquet files, is an error.
     """
+    stack = _parquet_stack(spark, folder)
+    people = stack.select(lambda found: [_published(name, found) for name in PUBLISHED_COLUMNS])
+    names = {_COLUMN_OF_HEADING.get(name, name) for name in stack.column_names()}
+    return CohortFolder(people.toDF("source_file", *PUBLISHED_COLUMNS), names)
+
+
+def read_all_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Stack a folder's Parquet files by exact column name, keeping every column that any has.
+
+    The columns follow ``source_file`` in the order of their first appearance. An absent folder, or
+    one without Parquet files, is an error.
+    """
+    return _parquet_stack(spark, folder).table()
+
+
+def _parquet_stack(spark: SparkSession, folder: str) -> ParquetStack:
     is_parquet = F.col("name").endswith(".parquet")
-    parts = _dataset_parts(spark, folder, "Parquet files", F.lit(True), is_parquet)
-    spellings = {name: (HEADINGS[name], name) for name in PUBLISHED_COLUMNS}
-    rows = read_parquet_as_text(parts, ["file_name"], spellings)
-    names = parquet_column_names(parts).replace(_COLUMN_OF_HEADING).distinct()
-    return CohortFolder(coerce_numeric(rows.withColumnRenamed("file_name", "source_file")), names)
+    return ParquetStack.of(_dataset_parts(spark, folder, "Parquet files", F.lit(True), is_parquet))
+
+
+def _published(name: str, found: Mapping[str, StoredColumn]) -> Column:
+    """A published column under either of its names: a finite double if a measure, else text."""
+    value, type_name = found.get(HEADINGS[name]) or found.get(name) or (F.lit(None), "void")
+    if name not in MEASURES:
+        return value.cast("string")
+    if type_name in ("int", "bigint", "double"):
+        return F.when(F.abs(value.cast("double")) < float("inf"), value.cast("double"))
+    return as_number(value.cast("string"))
 
 
 def _tsv_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**TSV_OPTIONS, multiLine=True)
+    return spark.read.options(sep="\t", escape='"', multiLine=True)
+
+
+def _read_tsv(spark: SparkSession, path: str, schema: StructType, null: str = "") -> DataFrame:
+    """The rows of a file or of its parts, without the heading, whichever parts have one."""
+    rows = _tsv_reader(spark).schema(schema).csv(literal_path(path), nullValue=null)
+    known = [name for name in schema.names if name in _COLUMN_OF_HEADING]
+    return rows.filter(F.array(*known) != F.lit(known))
+
+
+def _place() -> Column:
+    """Sorts the rows of a scan as they stand in its files."""
+    row = F.monotonically_increasing_id().alias("row")
+    return F.struct("_metadata.file_name", "_metadata.file_block_start", row)
+
+
+def _unescaped(name: Column) -> Column:
+    return F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def _partition_value(folder_name: Column) -> Column:
+    """The value that a partition folder stands for. Any other folder stands for its name."""
+    value = F.regexp_extract(folder_name, r"(?s)\A(?:dataset|file)=(.*)", 1)
+    return F.coalesce(F.when(value != "", _unescaped(value)), folder_name)
 
 
 def _dataset_parts(
@@ -125,9 +206,7 @@ def _dataset_parts(
 
     An entry is a plain file or a folder of parts. A partition folder is named by its value.
     """
-    value = F.regexp_extract("name", r"(?s)\A(?:dataset|file)=(.*)", 1)
-    unescaped = F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
-    file_name = F.coalesce(F.when(F.col("is_folder") & (value != ""), unescaped), "name")
+    file_name = F.when(F.col("is_folder"), _partition_value(F.col("name"))).otherwise(F.col("name"))
     entries = list_folder(spark, folder).withColumn("file_name", file_name).filter(wanted)
     inner = list_inside(entries.filter("is_folder"), ["file_name"])
     everything = entries.unionByName(inner.filter(~F.col("name").rlike(r"\A[._]")))

@@ -1,21 +1,36 @@
 """Write the study's outputs below an output folder.
 
 Every output is a folder that is written in parallel. Variant files lie in it under their own
-names; all else is in Spark's numbered parts. Unless a writer takes a save mode, writing an output
-again replaces it. The rest of the output folder is always left alone.
+names; all else is in Spark's numbered parts. The parts of a text output, joined in the order of
+their names, have one heading and then the rows by cohort and sheet row, so that two runs can be
+compared line by line. Unless a writer takes a save mode, writing an output again replaces it. The
+rest of the output folder is always left alone.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-
-from cohortqc.columns import COUNTS_COLUMNS, HEADINGS, MANIFEST_COLUMNS, PUBLISHED_COLUMNS
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from cohortqc.columns import (
+    COUNTS_COLUMNS,
+    HEADINGS,
+    MANIFEST_COLUMNS,
+    PUBLISHED_COLUMNS,
+    SHEET_ROW,
+)
 from cohortqc.functions.names import COUNTS_SUFFIX, FILTERED_FOLDER
+from cohortqc.functions.text import tsv_cell
 from cohortqc.operators.counts import listed_for_work
+from cohortqc.operators.joins import attach
 from cohortqc.operators.logs import log_lines
-from cohortqc.operators.tasks import spread, with_part
-from cohortqc.sources.storage import exists, literal_path, partition_path
+from cohortqc.operators.tasks import shuffle_partitions, spread, with_part
+from cohortqc.sources.files import list_folder, list_inside, rename_files
+from cohortqc.sources.storage import entry_names, exists, literal_path
 from cohortqc.sources.text_files import pieces_of, write_text_files
 
 # The names of the outputs within an output folder.
@@ -29,13 +44,7 @@ REPORT = "report"
 
 ROWS_PER_PART = 500_000
 NULL_IN_COUNTS = "NA"
-TSV_OPTIONS = {
-    "sep": "\t",
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+ATTEMPT_FOLDER = "^attempt=([0-9]+)$"
 
 
 def write_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
@@ -43,6 +52,12 @@ def write_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     _replacing(rows, by).parquet(path)
 
 
+def write_ordered_text(lines: DataFrame, path: str, by: Sequence[str], **options: str) -> None:
+    """Write each ``line`` in the order of its ``place``. The rows must lie in ranges of that."""
+    ordered = lines.sortWithinPartitions(*by, "place").select(*by, "line")
+    _replacing(ordered, by).options(**options).text(path)
+
+
 def read_written(rows: DataFrame, path: str) -> DataFrame:
     """Read back what ``write_table`` made of ``rows``, with the same columns and types."""
     written = rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
@@ -57,7 +72,7 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_manifest(manifest: DataFrame, output_dir: str) -> None:
     """The manifest as TSV, with nulls blank."""
-    _write_tsv(_headed(manifest, MANIFEST_COLUMNS), f"{output_dir}/{MANIFEST}", by=(), null="")
+    _write_tsv(manifest, MANIFEST_COLUMNS, f"{output_dir}/{MANIFEST}", by=(), null="")
 
 
 def write_work_list(manifest: DataFrame, output_dir: str) -> None:
@@ -66,11 +81,16 @@ def write_work_list(manifest: DataFrame, output_dir: str) -> None:
 
 
 def write_paths(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    _replacing(_gathered(rows.select(*by, "gz_file"), by), by).text(path)
+    _write_lines(rows, F.col("gz_file"), path, by)
 
 
 def write_log(funnel: DataFrame, output_dir: str, mode: str) -> None:
-    _gathered(log_lines(funnel), by=()).write.mode(mode).text(f"{output_dir}/{LOG}")
+    """Each addition to a log gets a folder with a higher number, which outlasts any copying."""
+    path = f"{output_dir}/{LOG}"
+    names = entry_names(funnel.sparkSession, path) if mode == "append" else []
+    earlier = (int(found[1]) for name in names if (found := re.match(ATTEMPT_FOLDER, name)))
+    lines = log_lines(funnel).withColumn("attempt", F.lit(max(earlier, default=0) + 1))
+    _replacing(lines.hint("rebalance"), ["attempt"]).mode(mode).text(path)
 
 
 def write_filtered_files(kept: DataFrame, files: DataFrame, output_dir: str, mode: str) -> None:
@@ -82,8 +102,7 @@ def write_filtered_files(kept: DataFrame, files: DataFrame, output_dir: str, mod
 
 def write_all_counts(counts: DataFrame, output_dir: str, by: Sequence[str] = ()) -> None:
     """The progressive counts of all cohorts as one TSV, or one for each value of ``by``."""
-    rows = _headed(counts, COUNTS_COLUMNS, by)
-    _write_tsv(rows, f"{output_dir}/{ALL_COUNTS}", by, NULL_IN_COUNTS)
+    _write_tsv(counts, COUNTS_COLUMNS, f"{output_dir}/{ALL_COUNTS}", by, NULL_IN_COUNTS)
 
 
 def write_cohort_counts(counts: DataFrame, output_dir: str, by: Sequence[str] = ()) -> None:
@@ -92,8 +111,7 @@ def write_cohort_counts(counts: DataFrame, output_dir: str, by: Sequence[str] =
         "file", F.concat("cohort", F.lit(COUNTS_SUFFIX))
     )
     by = [*by, "file"]
-    rows = _headed(named, COUNTS_COLUMNS, by)
-    _write_tsv(rows, f"{output_dir}/{COHORT_COUNTS}", by, NULL_IN_COUNTS)
+    _write_tsv(named, COUNTS_COLUMNS, f"{output_dir}/{COHORT_COUNTS}", by, NULL_IN_COUNTS)
 
 
 def write_cohort_tables(
@@ -108,10 +126,21 @@ def write_cohort_tables(
     _replacing(_gathered(rows, by), by, keep_others).parquet(f"{output_dir}/{COHORT_TABLES}")
 
 
-def write_empty_cohort_table(people: DataFrame, output_dir: str, dataset: str) -> None:
-    """Replace one cohort table by a table without rows, which a partitioned write cannot do."""
-    path = partition_path(people.sparkSession, f"{output_dir}/{COHORT_TABLES}", "dataset", dataset)
-    write_table(_headed(people.limit(0), PUBLISHED_COLUMNS), path)
+def write_empty_cohort_tables(people: DataFrame, datasets: DataFrame, output_dir: str) -> None:
+    """Replace the table of each ``dataset`` by one without rows, all in one write.
+
+    The Parquet writer knows no partition without rows. So the text writer is given the bytes of an
+    empty table as its one line, with their last as the line end, and the parts are then renamed.
+    """
+    schema, sink = _headed(people, PUBLISHED_COLUMNS).schema, pa.BufferOutputStream()
+    pq.write_table(to_arrow_schema(schema).empty_table(), sink)
+    content, path = sink.getvalue().to_pybytes(), f"{output_dir}/{COHORT_TABLES}"
+    lines = spread(datasets, ["dataset"]).withColumn("line", F.lit(content[:-1]).cast("string"))
+    _replacing(lines, ["dataset"], keep_others=True).text(path, lineSep=content[-1:].decode())
+    tables = list_folder(people.sparkSession, path).filter("is_folder")
+    parts = list_inside(tables, []).filter(F.col("name").like("part-%.txt"))
+    own = parts.filter(F.col("size_bytes") == len(content))
+    rename_files(own.withColumn("new_path", F.regexp_replace("path", "txt$", "parquet")))
 
 
 def _headed(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -120,8 +149,6 @@ def _headed(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
 
 def _gathered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """One part per folder, unless the folder is so large that many tasks should write it."""
-    if not by:
-        return rows.hint("rebalance")
     return spread(with_part(rows, by, ROWS_PER_PART), [*by, "part"]).drop("part")
 
 
@@ -137,6 +164,27 @@ def _replacing(
     )
 
 
-def _write_tsv(rows: DataFrame, path: str, by: Sequence[str], null: str) -> None:
-    writer = _replacing(_gathered(rows, by), by).options(**TSV_OPTIONS, extension="tsv")
-    writer.csv(path, nullValue=null, emptyValue="")
+def _write_tsv(
+    rows: DataFrame, columns: Sequence[str], path: str, by: Sequence[str], null: str
+) -> None:
+    line = F.concat_ws("\t", *(tsv_cell(name, null) for name in columns))
+    _write_lines(rows, line, path, by, heading="\t".join(HEADINGS[name] for name in columns))
+
+
+def _write_lines(
+    rows: DataFrame, line: Column, path: str, by: Sequence[str], heading: str | None = None
+) -> None:
+    """Rows that have no ``row_no`` go by their text within a cohort. A heading has no ``place``."""
+    place = F.struct(*(name for name in SHEET_ROW if name in rows.columns), "line")
+    lines = rows.withColumn("line", line).select(*by, place.alias("place"), "line")
+    folders = rows.groupBy(*by).count() if by else rows.sparkSession.range(1, numPartitions=1)
+    if heading:
+        headings = folders.select(*by, F.lit(heading).alias("line"))
+        lines = lines.unionByName(headings, allowMissingColumns=True)
+    if by:
+        # Folders are written side by side, and only a large one is cut into several parts.
+        cut = F.when(F.col("count") > ROWS_PER_PART, F.col("place"))
+        ranged = attach(lines, folders, by).repartitionByRange(shuffle_partitions(rows), *by, cut)
+    else:
+        ranged = lines.repartitionByRange("place")
+    write_ordered_text(ranged, path, by)

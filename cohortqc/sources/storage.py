@@ -28,6 +28,13 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def first_part(spark: SparkSession, path: str) -> str:
+    """The first visible file in a folder of parts. A plain file is its own first part."""
+    file_system, located = _resolve(spark, path)
+    names = entry_names(spark, path) if file_system.isDirectory(located) else []
+    return next((f"{path}/{name}" for name in names if not name.startswith((".", "_"))), path)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, located = _resolve(spark, path)
     if not file_system.rename(located, _resolve(spark, new_path)[1]):
@@ -50,9 +57,3 @@ def require(spark: SparkSession, path: str, what: str) -> str:
 def literal_path(path: str) -> str:
     """The path as Spark's readers must be given it, since they take paths as glob patterns."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
-def partition_path(spark: SparkSession, dataset: str, column: str, value: str) -> str:
-    """The folder in which Spark keeps one value of a dataset's partition column."""
-    paths = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    return f"{dataset}/{paths.getPartitionPathString(column, value)}"

@@ -13,7 +13,7 @@ from cohortqc.columns import FILE, SHEET_COLUMNS
 from cohortqc.functions.names import SHEET_NAME, in_cohort_folder
 from cohortqc.operators.joins import only_of
 from cohortqc.operators.named_cells import raise_if_refused, read_by_name
-from cohortqc.sources.files import list_folder, list_inside, read_gzip_lines, read_tsv_records
+from cohortqc.sources.files import list_folder, list_inside, read_gzip_lines, read_sheet_records
 from cohortqc.sources.tables import read_study
 from cohortqc.workspace import checkpointed
 
@@ -64,7 +64,7 @@ def list_files_by_folder(spark: SparkSession, root: str, is_wanted: Column) -> D
 def read_sample_sheets(files: DataFrame) -> DataFrame:
     """The rows of every listed sheet, by column name. A sheet without SampleID is an error."""
     sheets = files.filter(F.col("file_name") == SHEET_NAME)
-    records = checkpointed(read_tsv_records(sheets, ["cohort", "path"]))
+    records = checkpointed(read_sheet_records(sheets, ["cohort", "path"]))
     read = read_by_name(records, ["cohort", "path"], SHEET_COLUMNS, required=["sample_id"])
     raise_if_refused(read.refused, "path")
     return read.rows.select("cohort", (F.col("line_no") - 1).alias("row_no"), *SHEET_COLUMNS)

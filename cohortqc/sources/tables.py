@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortqc.operators.matching import file_owners
 from cohortqc.operators.summary import coerce_numeric
 
+_LINES = "cohort string, file_name string, line_no bigint, line string"
 _SHEET_CELLS = "sample_id string, age string, ancestry string, iq string"
 
 SCHEMAS = {
-    "gvcf_lines": "cohort string, file_name string, line_no bigint, line string",
+    "gvcf_lines": _LINES,
+    "dense_lines": _LINES,
     "samples": f"cohort string, row_no bigint, {_SHEET_CELLS}",
     "input_files": (
         "cohort string, file_name string, size_bytes bigint, "

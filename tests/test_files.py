@@ -1,6 +1,7 @@
 """Reading and writing real files."""
 
 import gzip
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,13 +9,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cohortqc.columns import COUNTERS, COUNTS_COLUMNS
 from cohortqc.operators.logs import latest_entries, log_entries
-from cohortqc.sources import files, saved
+from cohortqc.sources import files, saved, sinks
 from cohortqc.sources.keyed_table import KeyedTable
+from cohortqc.sources.sheet_records import sheet_records
 from cohortqc.sources.study import list_cohort_files, read_variant_lines, study_in_folder
 from cohortqc.sources.text_files import new_file, pieces_of, write_text_files
 from cohortqc.workspace import new_folder
-from tests.builders import frame, gzip_lines, write_tree
+from tests.builders import frame, gzip_lines, part_lines, write_tree
 from tests.comparison import assert_rows
 
 
@@ -35,12 +38,12 @@ def test_gzip_lines_survive_odd_bytes_and_line_ends(spark, tmp_path):
     assert_rows(read_tree(spark, write_tree(tmp_path, tree)), expected)
 
 
-def test_a_dominant_gzip_file_is_shared_among_tasks(spark, tmp_path, monkeypatch):
+def test_a_gzip_file_is_read_by_one_task_in_chunks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "CHUNK_BYTES", 1000)
     lines = [f"line {number}" for number in range(1, 5001)]
     read = read_tree(spark, write_tree(tmp_path, {"Cohort_A/big.gz": lines}))
     assert_rows(read.drop("file_name"), enumerate(lines, 1))
-    assert read.select(F.spark_partition_id()).distinct().count() > 1
+    assert read.select(F.spark_partition_id()).distinct().count() == 1
 
 
 @pytest.mark.parametrize("content", [b"not gzip", gzip.compress(b"cut short\n" * 99)[:-9]])
@@ -53,13 +56,45 @@ def test_sheets_are_read_by_their_own_headings(spark, tmp_path):
     tree = {
         "Cohort_A/metadata.tsv": ["\ufeffSampleID\tNotes\tAge", '001\t"tab\there\nand"\t41', ""],
         "Cohort_B/metadata.tsv": ["IQ\tSampleID\tAncestry\r", "99\t x \r"],
-        "Cohort_C/metadata.tsv": [],
     }
     samples = study_in_folder(spark, write_tree(tmp_path, tree)).samples
     expected = [("Cohort_A", 1, "001", "41", None, None), ("Cohort_B", 1, " x ", None, None, "99")]
     assert_rows(samples, expected)
 
 
+@pytest.mark.parametrize(
+    ("lines", "expected"),
+    [
+        (['1\t"North', "2\tSouth"], [["1", '"North'], ["2", "South"]]),
+        (['1\t"North', '2\t"South'], [["1", '"North'], ["2", '"South']]),
+        (['1\t"North', "2\tx", '3\t5 ft 9"'], [["1", '"North'], ["2", "x"], ["3", '5 ft 9"']]),
+        (['"a" b\t"c ""d"""', ""], [['"a" b', 'c "d"'], []]),
+        (['1\t"North', 'East"'], [["1", "North\nEast"]]),
+    ],
+)
+def test_a_stray_quote_in_a_sheet_swallows_no_row(lines, expected):
+    assert list(sheet_records(iter(["SampleID\tAncestry", *lines])))[1:] == expected
+
+
+def test_every_refused_sheet_is_named_and_an_empty_one_is_refused(spark, tmp_path):
+    tree = {f"Cohort_{number}/metadata.tsv": ["Age"] * (number % 2) for number in range(30)}
+    with pytest.raises(ValueError, match="30 file") as refusal:
+        study_in_folder(spark, write_tree(tmp_path, tree))
+    assert all(f"{name} lacks SampleID" in str(refusal.value) for name in tree)
+
+
+def test_the_last_attempt_wins_whatever_the_files_times(spark, tmp_path):
+    names = frame(spark, [("a.gz", "a.out.gz")], "file_name string, filtered_gz_file string")
+    write_tree(tmp_path, {"log.txt/attempt=8/part-0.txt": ["[OK] in=a.gz Het_Count=5"]})
+    for count in (8, 1):
+        funnel = names.withColumns(dict.fromkeys(COUNTERS, F.lit(count)))
+        sinks.write_log(funnel, str(tmp_path), "append")
+    (latest,) = tmp_path.glob("log.txt/attempt=10/part-*")
+    os.utime(latest, (0, 0))
+    entries = latest_entries(log_entries(saved.read_log(spark, f"{tmp_path}/log.txt")), run=())
+    assert_rows(entries.select("het_count"), [(1,)])
+
+
 def test_text_files_keep_their_order_and_replace_the_earlier_folder(spark, tmp_path):
     schema = "name string, line_no bigint, line string"
     write_text_files(pieces_of(frame(spark, [("old/stale.gz", 1, "x")], schema)), str(tmp_path))
@@ -110,7 +145,52 @@ def test_parquet_files_are_stacked_whatever_their_types(spark, tmp_path):
     expected += [("b", None, None, None)] * 2 + [("c", None, None, 7), ("c", None, None, None)]
     found = people.select(F.left("source_file", F.lit(1)), "sample_id", "age", "het_count")
     assert_rows(found, expected, tolerance=0)
-    assert column_names.count() == 6
+    assert column_names == {"sample_id", "age", "Extra", "cohort", "het_count", "iq"}
+    assert "MapInArrow" not in people._jdf.queryExecution().executedPlan().toString()
+
+
+def test_all_columns_are_stacked_by_exact_name_whatever_the_files_are_called(spark, tmp_path):
+    tables = {
+        "_hidden.parquet": {"Age": [1], "a.b": ["x"]},
+        "b [1]+%20.parquet": {"age": [2], "Age": [3], "a.b": [4]},
+        "c:.parquet": {"AGE": [5], "Age": [6], "seen": pa.array([None], pa.timestamp("ns"))},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), tmp_path / name)
+    stacked = saved.read_all_columns(spark, str(tmp_path))
+    assert stacked.columns == ["source_file", "Age", "a.b", "age", "AGE", "seen"]
+    assert sorted(map(tuple, stacked.collect())) == [
+        ("_hidden.parquet", 1, "x", None, None, None),
+        ("b [1]+%20.parquet", 3, "4", 2, None, None),
+        ("c:.parquet", 6, None, None, 5, None),
+    ]
+
+
+def test_a_large_output_has_one_heading_and_its_rows_in_order(
+    spark, tmp_path, many_partitions, monkeypatch
+):
+    monkeypatch.setattr(sinks, "ROWS_PER_PART", 50)
+    people = [(f"Cohort_{2 if no % 9 else 10}", no, f"S{no}") for no in range(-5, 300)]
+    people.append(("Cohort_10", 999, 'two\r\n"lines"'))
+    blank = dict.fromkeys(set(COUNTS_COLUMNS) - {"cohort", "sample_id"}, F.lit(None))
+    counts = frame(spark, people[::-1], "cohort string, row_no bigint, sample_id string")
+    counts = counts.withColumns(blank | {"line_count": F.lit(None), "note": F.lit("MISSING")})
+    for write in (sinks.write_manifest, sinks.write_all_counts, sinks.write_cohort_counts):
+        write(counts, str(tmp_path))
+    sinks.write_work_list(counts.withColumn("gz_file", F.lit("")), str(tmp_path))
+
+    large = tmp_path / "cohort_counts/file=Cohort_2_progressive_counts.tsv"
+    ids = [sample_id for cohort, _, sample_id in people if cohort == "Cohort_2"]
+    assert len(list(large.glob("part-*"))) > 1
+    assert [line.split("\t")[0] for line in part_lines(large)] == ["SampleID", *ids]
+    manifest = saved.read_ordered_manifest(spark, f"{tmp_path}/file_check.tsv").orderBy("row_no")
+    assert [row.sample_id for row in manifest.collect()][-len(ids) :] == ids
+    assert saved.read_counts(spark, f"{tmp_path}/cohort_counts").count() == len(people)
+    exports = saved.read_exports(spark, str(tmp_path)).filter("output LIKE 'Cohort_10%'")
+    assert exports.orderBy("position").collect()[-1][1:] == (
+        len(people) - len(ids) + 1,
+        '"two\r\n""lines"""\tNA\tNA\tNA\tCohort_10' + "\tNA" * 7,
+    )
 
 
 def test_a_keyed_table_ignores_repeats_and_unfinished_writes(spark, tmp_path):

@@ -11,9 +11,10 @@ from cohortqc.plans.filtering import filter_work_list
 from cohortqc.plans.full_run import run_folder
 from cohortqc.plans.ingest import ingest_folder, store_calls
 from cohortqc.plans.publish import publish_folder
-from cohortqc.plans.queries import merge_run_counts, sample_sheet_scan, work_list
+from cohortqc.plans.queries import merge_run_counts, publish_cohorts, sample_sheet_scan, work_list
 from cohortqc.plans.report import report_folder
-from cohortqc.sources.saved import read_counts, read_log
+from cohortqc.plans.verify import verify_folder
+from cohortqc.sources.saved import read_cohort_tables, read_counts, read_log
 from cohortqc.sources.tables import read_table
 from tests.builders import (
     CALL_CASES,
@@ -24,7 +25,7 @@ from tests.builders import (
     part_lines,
     write_tree,
 )
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, sql_rows
 
 PUBLISHED_HEADINGS = ["SampleID", "Age", "Ancestry", "IQ", "Cohort", "Het_Count"]
 TREE = {
@@ -97,10 +98,10 @@ def test_manifest_and_work_list_give_full_paths(tree, output):
     manifest = part_lines(output / "file_check.tsv")
     assert manifest[0] == "SampleID\tAge\tAncestry\tIQ\tCohort\tGZ_File\tLine_Count\tNote"
     assert f"T1\t41\t\t100\tCohort_B\t{tree}/Cohort_B/T10.gvcf.gz\t5\tNORMAL" in manifest
-    rows = [line.split("\t") for line in manifest if line != manifest[0]]
+    rows = [line.split("\t") for line in manifest[1:]]
     found = [(row[4], row[0], row[7], int(row[6]) if row[6] else None) for row in rows]
-    assert sorted(found) == [row[:4] for row in EXPECTED]
-    assert sorted(part_lines(output / "gz_index.txt")) == sorted(row[5] for row in rows if row[5])
+    assert found == [row[:4] for row in EXPECTED]
+    assert part_lines(output / "gz_index.txt") == [row[5] for row in rows if row[5]]
 
 
 def test_each_claimed_file_is_filtered_and_logged_once(output):
@@ -141,10 +142,14 @@ def test_the_report_describes_the_columns_that_the_files_have(spark, tmp_path):
     assert overview == [{"n_rows": 2, "n_columns": 2, "n_cohorts": 2}]
 
 
-def test_a_study_without_any_matching_file_still_lists_its_people(spark, tmp_path):
-    root = write_tree(tmp_path / "in", {"Cohort_A/metadata.tsv": ["SampleID\tAge", "001\t "]})
+def test_a_study_with_a_stray_quote_and_no_matching_file_still_lists_its_people(spark, tmp_path):
+    people = [("001", '"41'), ("002", " "), ("003", "7")]
+    sheet = ["SampleID\tAge", *map("\t".join, people)]
+    root = write_tree(tmp_path / "in", {"Cohort_A/metadata.tsv": sheet})
     counts = run_folder(spark, root, str(tmp_path / "out"))
-    assert_rows(counts, [("001", " ", None, None, "Cohort_A", *[None] * 7)])
+    assert_rows(counts, [(*cells, None, None, "Cohort_A", *[None] * 7) for cells in people])
+    manifest = verify_folder(spark, root, str(tmp_path / "checked"))
+    assert_rows(manifest.select("sample_id", "age"), people)
 
 
 def test_the_single_steps_add_up_to_the_full_run(spark, output, tmp_path):
@@ -168,6 +173,7 @@ def test_the_single_steps_add_up_to_the_full_run(spark, output, tmp_path):
     [
         ({"Cohort_B/T10.gvcf.gz": b"corrupt"}, "Unreadable gzip file"),
         ({"Cohort_C/metadata.tsv": ["sampleid", "001"]}, "metadata.tsv lacks SampleID"),
+        ({"Cohort_C/metadata.tsv": b""}, "metadata.tsv lacks SampleID"),
     ],
 )
 def test_bad_input_stops_the_run_before_any_output(spark, tmp_path, damage, message):
@@ -242,6 +248,37 @@ def test_publishing_replaces_accepted_datasets_and_reports_refused_ones(spark, t
     assert pq.read_table(f"{out}/refused_counts_files").num_rows == 2
 
 
+def test_publishing_files_equals_publishing_their_lines(spark, odd_dir, tmp_path):
+    statement = "SELECT file_name, list(line ORDER BY line_no) FROM counts_lines GROUP BY ALL"
+    folder = write_tree(tmp_path / "in", dict(sql_rows(statement, odd_dir)))
+    with pytest.raises(ValueError, match="Cohort_01_progressive_counts.tsv lacks Ancestry"):
+        publish_folder(spark, folder, str(tmp_path))
+    assert_rows(read_cohort_tables(spark, f"{tmp_path}/cohorts"), publish_cohorts(spark, odd_dir))
+
+
+def test_publishing_loses_nobody_to_a_stray_quote_or_a_part_without_heading(spark, tmp_path):
+    heading, row = "\t".join(PUBLISHED_HEADINGS), '007\t41\t"North\t99\tA\t5'
+    parts = [[heading, row, row], [row], [heading, row]]
+    tree = {f"Cohort_A_progressive_counts.tsv/part-{no}": part for no, part in enumerate(parts)}
+    published = publish_folder(spark, write_tree(tmp_path / "in", tree), f"{tmp_path}/out")
+    assert_rows(published, [("Cohort_A", "007", 41, '"North', 99, "A", 5)] * 4)
+
+
+def test_many_empty_datasets_take_no_more_jobs_than_one(spark, tmp_path):
+    def n_jobs(n_datasets: int) -> int:
+        name = f"empty-{n_datasets}"
+        names = (f"Cohort_{number}_progressive_counts.tsv" for number in range(n_datasets))
+        folder = write_tree(tmp_path / name, dict.fromkeys(names, ["\t".join(PUBLISHED_HEADINGS)]))
+        spark.sparkContext.setJobGroup(name, name)
+        publish_folder(spark, folder, f"{tmp_path}/out")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    # Adaptive execution may or may not start a stage that it then finds needless.
+    assert abs(n_jobs(1) - n_jobs(500)) <= 4
+    parts = list(tmp_path.glob("out/cohorts/*/*.parquet"))
+    assert len(parts) == 500 and pq.read_schema(parts[0]).names == PUBLISHED_HEADINGS
+
+
 def test_ingest_loads_unclaimed_and_empty_files_and_can_be_repeated(spark, tmp_path):
     tree = {"Cohort_1/a+b [%20].gz": ["#", "", "#"], "Cohort_1/e.gz": [], "Other/a.gz": ["x"]}
     root, out = write_tree(tmp_path / "in", tree), tmp_path / "out"
