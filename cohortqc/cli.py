@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from cohortqc.catalog import named_queries, save_query
 from cohortqc.functions.calls import STANDARD_FILTER, CallFilter
-from cohortqc.plans.filtering import filter_work_list
+from cohortqc.plans.filtering import BYTES_PER_BATCH, filter_work_list
 from cohortqc.plans.full_run import run_folder
 from cohortqc.plans.ingest import ingest_study
 from cohortqc.plans.merge import merge_files
@@ -43,6 +43,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--genotypes", nargs="+", default=STANDARD_FILTER.genotypes)
             command.add_argument("--dp-above", type=int, default=STANDARD_FILTER.dp_above)
             command.add_argument("--gq-from", type=int, default=STANDARD_FILTER.gq_from)
+        if name == "filter":
+            command.add_argument("--resume", action="store_true", help="go on with a stopped run")
+            command.add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH)
     return parser
 
 
@@ -56,6 +59,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = {parameter: getattr(args, parameter) for parameter in parameters}
     if args.command in FILTERING_COMMANDS:
         arguments["rule"] = CallFilter(tuple(args.genotypes), args.dp_above, args.gq_from)
+    if args.command == "filter":
+        arguments.update(resume=args.resume, batch_bytes=args.batch_bytes)
     try:
         job(spark or build_session(), **arguments)
     except (FileNotFoundError, ValueError) as error:

@@ -5,15 +5,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortqc.columns import FILE
 from cohortqc.functions.calls import STANDARD_FILTER, CallFilter
 from cohortqc.functions.names import filtered_name
-from cohortqc.operators.funnel import count_outcomes, with_outcome
+from cohortqc.operators.batches import in_batches
+from cohortqc.operators.funnel import FUNNEL_COUNTERS, count_outcomes, with_outcome
 from cohortqc.operators.joins import for_each_file
 from cohortqc.sources.saved import read_work_list
-from cohortqc.sources.sinks import write_filtered_files, write_log
+from cohortqc.sources.sinks import read_if_present, write_filtered_files, write_log, write_table
 from cohortqc.sources.study import read_variant_lines
 from cohortqc.workspace import checkpointed, stored
 
+BYTES_PER_BATCH = 2**40
+FINISHED_FILES = "finished_files"
+
+_OUTPUT = [*FILE, "filtered_gz_file"]
+_FINISHED_SCHEMA = ", ".join(
+    [*(f"{name} string" for name in _OUTPUT), *(f"{name} bigint" for name in FUNNEL_COUNTERS)]
+)
+
 
 class Filtered(NamedTuple):
     """The kept lines, and one row of counters for every file, even an empty one."""
@@ -43,14 +53,27 @@ def filter_files(work: DataFrame, lines: DataFrame, rule: CallFilter = STANDARD_
 
 
 def filter_work_list(
-    spark: SparkSession, work_list: str, output_dir: str, rule: CallFilter = STANDARD_FILTER
+    spark: SparkSession,
+    work_list: str,
+    output_dir: str,
+    rule: CallFilter = STANDARD_FILTER,
+    resume: bool = False,
+    batch_bytes: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Filter every file of a work list: write the filtered files and the log.
 
-    Files filtered earlier stay, and the log is added to, so a work list may be done in parts. An
-    absent or unreadable file is an error. Returns each file's counters.
+    Files filtered earlier stay, and the log is added to, so a work list may be done in parts. The
+    files are done in batches, and ``resume`` skips those that the last run finished. An absent or
+    unreadable file is an error. Returns each file's counters.
     """
+    ledger = f"{output_dir}/{FINISHED_FILES}"
     work = read_work_list(spark, work_list)
-    filtered = filter_files(work, read_variant_lines(work), rule)
-    filtered.write(output_dir)
-    return filtered.funnel
+    work = work.withColumn("filtered_gz_file", filtered_name("file_name", rule))
+    if not resume:
+        write_table(spark.createDataFrame([], _FINISHED_SCHEMA), ledger)
+    pending = work.join(read_if_present(spark, ledger, _FINISHED_SCHEMA), _OUTPUT, "left_anti")
+    for files, _ in in_batches(pending, "size_bytes", batch_bytes):
+        filtered = filter_files(files, read_variant_lines(files), rule)
+        filtered.write(output_dir)
+        filtered.funnel.select(*_OUTPUT, *FUNNEL_COUNTERS).write.mode("append").parquet(ledger)
+    return read_if_present(spark, ledger, _FINISHED_SCHEMA).join(work, _OUTPUT, "left_semi")

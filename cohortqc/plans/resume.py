@@ -1,6 +1,5 @@
 """A filter run that can be stopped at any moment and taken up again."""
 
-import math
 import uuid
 from dataclasses import dataclass
 
@@ -9,12 +8,15 @@ from pyspark.sql import functions as F
 
 from cohortqc.columns import FILE
 from cohortqc.functions.calls import STANDARD_FILTER, CallFilter
-from cohortqc.operators.funnel import kept_lines
+from cohortqc.operators.batches import in_batches
+from cohortqc.operators.funnel import kept_lines, line_counts
 from cohortqc.operators.joins import only_of
-from cohortqc.operators.records import files_of, is_header
+from cohortqc.operators.records import is_header
 from cohortqc.sources.sinks import read_if_present, write_table
 from cohortqc.sources.tables import SCHEMAS
-from cohortqc.workspace import checkpointed
+
+# About 100 GB of variant text. Lines can be counted without reading it.
+LINES_PER_BATCH = 10**9
 
 _LEDGER_SCHEMA = "cohort string, file_name string, batch string, attempt int"
 
@@ -32,15 +34,13 @@ class ResumableFilter:
     output_dir: str
     rule: CallFilter = STANDARD_FILTER
 
-    def attempt(self, lines: DataFrame, files_per_batch: int = 1_000_000) -> None:
+    def attempt(self, lines: DataFrame, lines_per_batch: int = LINES_PER_BATCH) -> None:
         """Filter all files that are not finished yet. A stop costs at most one batch of work."""
         finished = self.finished()
         number = (finished.agg(F.max("attempt")).first()[0] or 0) + 1
-        pending = checkpointed(files_of(lines).join(finished, FILE, "left_anti"))
-        n_batches = math.ceil(pending.count() / files_per_batch)
-        for turn in range(n_batches):
-            files = pending.filter(F.pmod(F.xxhash64(*FILE), F.lit(n_batches)) == turn)
-            self.record(files, self.write_batch(only_of(lines, files)), number)
+        pending = line_counts(lines).join(finished, FILE, "left_anti")
+        for files, in_range in in_batches(pending, "line_count", lines_per_batch):
+            self.record(files, self.write_batch(only_of(lines.filter(in_range), files)), number)
 
     def write_batch(self, lines: DataFrame) -> str:
         """Write the kept lines by cohort, as yet unseen by readers. Returns the batch's name."""

@@ -4,15 +4,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cohortqc.cli import main
 from cohortqc.columns import PUBLISHED_COLUMNS
 from cohortqc.equivalent_sql import equivalent_sql
 from cohortqc.operators.counts import cohort_table
 from cohortqc.operators.funnel import kept_lines
 from cohortqc.plans.corrections import SampleTable
+from cohortqc.plans.filtering import Filtered
 from cohortqc.plans.refresh import CohortRefresh
 from cohortqc.plans.resume import ResumableFilter
 from cohortqc.sources.keyed_table import KeyedTable
 from cohortqc.sources.tables import read_lines, read_study, read_table
+from tests.builders import CASE_RECORDS, gzip_lines, part_lines, write_tree
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -43,8 +46,9 @@ def test_a_stopped_filter_run_is_finished_without_redoing_or_doubling(
     lines, run = read_lines(spark, odd_dir), ResumableFilter(spark, str(tmp_path))
     stop_at_call(monkeypatch, ResumableFilter, "record", 2)
     with pytest.raises(Stopped):
-        run.attempt(lines, files_per_batch=40)
+        run.attempt(lines, lines_per_batch=lines.count() // 3)
     finished = run.finished().select("cohort", "file_name")
+    assert not finished.isEmpty()
     assert_rows(run.lines(), kept_lines(lines).join(finished, finished.columns))
     after_stop = files_below(tmp_path)
 
@@ -59,6 +63,19 @@ def test_a_stopped_filter_run_is_finished_without_redoing_or_doubling(
     assert files_below(tmp_path) == after_finish
 
 
+def test_the_filter_command_goes_on_where_it_was_stopped(spark, tmp_path, monkeypatch):
+    tree = dict.fromkeys(["Cohort_A/a.gz", "Cohort_B/a.gz"], CASE_RECORDS)
+    write_tree(tmp_path, {**tree, "list.txt": [f"{tmp_path}/{name}" for name in tree]})
+    command = ["filter", f"{tmp_path}/list.txt", f"{tmp_path}/out", "--batch-bytes", "1"]
+    stop_at_call(monkeypatch, Filtered, "write", 2)
+    with pytest.raises(Stopped):
+        main(command, spark)
+    write_tree(tmp_path, {"Cohort_A/a.gz": b"finished, and so never opened again"})
+    assert main([*command, "--resume"], spark) == 0
+    assert [len(gzip_lines(path)) for path in tmp_path.glob("out/filtered_gvcf/*/*.gz")] == [8, 8]
+    assert len(part_lines(tmp_path / "out/log.txt")) == 2
+
+
 def test_a_stopped_refresh_goes_on_and_a_repeat_changes_nothing(
     spark, odd_dir, tmp_path, monkeypatch
 ):
