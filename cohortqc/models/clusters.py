@@ -3,24 +3,27 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortqc.columns import FILE, SITE
-from cohortqc.models.genotype_matrix import MAX_WIDTH, GenotypeMatrix
+from cohortqc.models.genotype_matrix import GenotypeMatrix
 from cohortqc.operators.joins import attach, attach_measured, for_each_file
 from cohortqc.workspace import checkpointed, together
 
+# Every step lowers the cost, so a run ends by itself: when no centre moves any more.
+_TO_CONVERGENCE = {"maxIter": 2**31 - 1, "tol": 0.0}
 
-def genotype_clusters(
-    matrix: GenotypeMatrix, n_clusters: int = 5, n_starts: int = 10, max_width: int = MAX_WIDTH
-) -> DataFrame:
+
+def genotype_clusters(matrix: GenotypeMatrix, n_clusters: int = 5, n_starts: int = 10) -> DataFrame:
     """Each file's k-means ``cluster``, from the best of several starts, and its distance there."""
     if matrix.n_files == 0:
         return with_distances(matrix, matrix.files.withColumn("cluster", F.lit(0)))
-    points = matrix.dense(max_width).rows.withColumn("features", array_to_vector(F.col("vector")))
-    starts = (KMeans(k=n_clusters, seed=seed, predictionCol="cluster") for seed in range(n_starts))
+    points = checkpointed(matrix.vectors())
+    starts = (
+        KMeans(k=n_clusters, seed=seed, predictionCol="cluster", **_TO_CONVERGENCE)
+        for seed in range(n_starts)
+    )
     models = together(points.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return with_distances(matrix, checkpointed(best.transform(points).select(*FILE, "cluster")))

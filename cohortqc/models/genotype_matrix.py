@@ -1,26 +1,21 @@
 """The 0/1 matrix of files by common sites, stored as one row per 1.
 
-Both sides may be huge: whole genomes have millions of common sites. Exact results therefore come
-from joins and aggregates over these rows. Where an algorithm needs a dense vector per file, it gets
-one of bounded width: the file's row itself if that fits, else a CountSketch of it, which preserves
-distances and leading components approximately (Cohen et al., 2015).
+Both sides may be huge: whole genomes have millions of common sites. So the models work on these
+sparse rows, through joins and aggregates or as sparse vectors, and never on a dense matrix.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortqc.columns import FILE, SITE
 from cohortqc.genetics.sites import COMMON_ONE_IN
-from cohortqc.operators.joins import only_of
+from cohortqc.operators.joins import attach_measured, only_of
 from cohortqc.operators.records import decode, files_of, located
-from cohortqc.workspace import checkpointed, small_table, together
-
-MAX_WIDTH = 1024
+from cohortqc.operators.running import position_bucket, with_row_number
+from cohortqc.workspace import checkpointed, together
 
 
 @dataclass(frozen=True)
@@ -32,42 +27,15 @@ class GenotypeMatrix:
     ones: DataFrame
     n_files: int
 
-    def dense(self, max_width: int = MAX_WIDTH) -> "DenseRows":
-        """Every file with a ``vector`` of at most ``max_width`` numbers."""
-        sites = sorted(self.sites.limit(max_width + 1).collect())
-        is_exact = len(sites) <= max_width
-        if is_exact:
-            width = max(len(sites), 1)
-            columns = [[s.chrom for s in sites], [s.pos for s in sites], range(len(sites))]
-            slots = small_table(self.ones.sparkSession, "chrom string, pos long, slot int", columns)
-            cells = self.ones.join(F.broadcast(slots), SITE).withColumn("value", F.lit(1))
-        else:
-            width, code = max_width, F.xxhash64(*SITE)
-            slot = F.pmod(code, F.lit(width)).alias("slot")
-            cells = self.ones.groupBy(*FILE, slot).agg(F.sum(F.signum(code)).alias("value"))
-        sparse = cells.groupBy(*FILE).agg(F.collect_list(F.struct("slot", "value")).alias("cells"))
-
-        def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                slots, values = batch["cells"].flatten().flatten()
-                matrix = np.zeros((len(batch), width))
-                matrix[batch["cells"].value_parent_indices(), slots] = values
-                vectors = pa.array(list(matrix), pa.list_(pa.float64()))
-                yield batch.select(FILE).append_column("vector", vectors)
-
-        rows = self.files.join(sparse, FILE, "left").mapInArrow(
-            densify, "cohort string, file_name string, vector array<double>"
-        )
-        return DenseRows(checkpointed(rows), width, is_exact)
-
-
-@dataclass(frozen=True)
-class DenseRows:
-    """A ``vector`` per file, and whether it is the file's exact row rather than a sketch."""
-
-    rows: DataFrame
-    width: int
-    is_exact: bool
+    def vectors(self) -> DataFrame:
+        """Every file with its exact row as a sparse vector of ``features``."""
+        bucket = F.struct("chrom", position_bucket())
+        numbered = checkpointed(with_row_number(self.sites, "number", [], ["pos"], bucket))
+        width = max(numbered.count(), 1)
+        slots = F.sort_array(F.collect_list(F.col("number") - 1)).alias("slots")
+        rows = attach_measured(self.ones, numbered, SITE).groupBy(*FILE).agg(slots)
+        vector = F.udf(lambda own: SparseVector(width, dict.fromkeys(own or (), 1.0)), VectorUDT())
+        return self.files.join(rows, FILE, "left").select(*FILE, vector("slots").alias("features"))
 
 
 def genotype_matrix(lines: DataFrame) -> GenotypeMatrix:

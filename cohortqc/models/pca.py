@@ -1,8 +1,11 @@
-"""Principal components of the common variants: the population structure behind the counts."""
+"""Principal components of the common variants: the population structure behind the counts.
+
+Subspace iteration on the sparse rows, whatever their width. A few trial ``scores`` per file are
+summed per site and then per file again, which multiplies them by the files' scatter matrix. Only
+the small matrix of their inner products leaves the cluster.
+"""
 
-import operator
 from collections.abc import Iterator, Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -10,41 +13,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortqc.columns import FILE, SITE
-from cohortqc.models.genotype_matrix import MAX_WIDTH, DenseRows, GenotypeMatrix
+from cohortqc.models.genotype_matrix import GenotypeMatrix
 from cohortqc.operators.joins import attach, for_each_file
 from cohortqc.workspace import stored
 
 # Iterating on more axes than are wanted makes the wanted ones converge sooner.
-SPARE_AXES = 8
-MIN_GAIN = 1e-4
+SPARE_AXES = 28
 # An axis with less than this share of the first one's variance lies beyond the data's rank.
 NEGLIGIBLE = 1e-10
 
 
 def principal_components(
-    matrix: GenotypeMatrix, n_components: int = 4, max_width: int = MAX_WIDTH
+    matrix: GenotypeMatrix, n_components: int = 4, tolerance: float = 0.01
 ) -> DataFrame:
     """Each file's centred row projected on the leading axes, as ``pc1``, ``pc2`` and so on.
 
-    If the rows fit a dense vector, their covariance matrix gives the exact axes in one pass.
-    Otherwise the axes of the sketch are only the start of a subspace iteration on the real rows.
+    The iteration ends when the residuals, which bound how far the variances are from exact ones,
+    come to at most ``tolerance`` of those variances.
     """
-    dense = matrix.dense(max_width)
-    if dense.is_exact:
-        scores = _dense_scores(dense, matrix.n_files, n_components)
-    else:
-        start = _dense_scores(dense, matrix.n_files, n_components + SPARE_AXES)
-        scores = _iterated(matrix, start, n_components)
-    carried = matrix.ones.groupBy(*FILE).agg(F.count("*").alias("n_carried"))
+    ones = stored(matrix.ones)
+    draws = (F.hash(F.lit(axis), *FILE) / 2**31 for axis in range(n_components + SPARE_AXES))
+    rows = matrix.files.select(*FILE, F.array(*draws).alias("image"))
+    weights, variances = np.eye(n_components + SPARE_AXES), np.ones(n_components + SPARE_AXES)
+    mean, _ = _moments(rows, ["image"], len(weights))
+    is_settled = False
+    while not is_settled:
+        width = weights.shape[1]
+        rows = stored(_with_image(ones, stored(_mixed(rows, mean, weights)), width))
+        means, scatter = _moments(rows, ["scores", "image"], width)
+        variances, weights, residuals = _ritz_pairs(scatter)
+        mean, errors = means[width:], np.cumsum(residuals) / np.cumsum(variances)
+        is_settled = (errors[:n_components] <= tolerance).all()
+
+    scores = _mixed(rows, mean, weights * np.sqrt(variances))
+    # Rounding gives equal rows equal scores, in whatever order their sums were taken.
     components = (
-        F.col(name) if name in scores.columns else F.lit(0.0).alias(name)
-        for name in _names(n_components)
+        F.round(F.coalesce(F.get("scores", axis), F.lit(0.0)), 10).alias(f"pc{axis + 1}")
+        for axis in range(n_components)
     )
+    carried = ones.groupBy(*FILE).agg(F.count("*").alias("n_carried"))
     return for_each_file(scores, carried).select(*FILE, "n_carried", *components)
 
 
-def _names(n_axes: int) -> list[str]:
-    return [f"pc{number}" for number in range(1, n_axes + 1)]
+def _with_image(ones: DataFrame, scores: DataFrame, width: int) -> DataFrame:
+    """Add the ``image`` of the centred ``scores`` under the scatter matrix, as yet uncentred."""
+    sums = F.expr(f"array({', '.join(f'sum(scores[{axis}])' for axis in range(width))})")
+    loadings = attach(ones, scores, FILE, "left").groupBy(*SITE).agg(sums.alias("scores"))
+    images = attach(ones, loadings, SITE, "left").groupBy(*FILE).agg(sums.alias("image"))
+    nothing = F.array_repeat(F.lit(0.0), width)
+    return scores.join(images, FILE, "left").withColumn("image", F.coalesce("image", nothing))
+
+
+def _ritz_pairs(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best axes within the trial scores, given the scatter matrix of scores and images.
+
+    Returns their variances, the mixtures of the images that are the next scores, and the residuals.
+    """
+    (of_scores, across), (_, of_images) = (np.hsplit(half, 2) for half in np.vsplit(scatter, 2))
+    lengths, directions = _leading_axes(of_scores)
+    basis = directions / np.sqrt(lengths)
+    variances, rotation = _leading_axes(basis.T @ across @ basis)
+    axes = basis @ rotation
+    residuals = np.sqrt(np.maximum(np.diag(axes.T @ of_images @ axes) - variances**2, 0))
+    return variances, axes / variances, residuals
 
 
 def _leading_axes(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,72 +85,33 @@ def _leading_axes(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[kept], vectors[:, kept]
 
 
-def _dense_scores(dense: DenseRows, n_files: int, n_axes: int) -> DataFrame:
-    width = dense.width
+def _as_matrix(lists: pa.Array, width: int) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), width)
 
-    def rows_of(batch: pa.RecordBatch) -> np.ndarray:
-        return batch["vector"].flatten().to_numpy().reshape(-1, width)
 
-    def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = np.zeros((width + 1, width))
-        for rows in map(rows_of, batches):
-            moments += np.vstack([rows.T @ rows, rows.sum(axis=0)])
-        yield pa.record_batch({"cell": np.arange(moments.size), "part": moments.ravel()})
+def _moments(rows: DataFrame, names: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the centred scatter matrix of some array columns laid side by side."""
+    side = 1 + len(names) * width
 
-    parts = dense.rows.mapInArrow(partial_moments, "cell bigint, part double")
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = (_as_matrix(batch[name], width) for name in names)
+            values = np.column_stack([np.ones(len(batch)), *blocks])
+            yield pa.record_batch({"cell": np.arange(side**2), "part": (values.T @ values).ravel()})
+
+    parts = rows.select(*names).mapInArrow(partial_sums, "cell bigint, part double")
     cells = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
-    moments = np.zeros((width + 1, width))
-    moments.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
-    mean = moments[-1] / max(n_files, 1)
-    axes = _leading_axes(moments[:-1] - np.outer(moments[-1], mean))[1][:, :n_axes]
-    names = _names(axes.shape[1])
+    sums = np.zeros((side, side))
+    sums.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
+    mean = sums[0, 1:] / max(sums[0, 0], 1)
+    return mean, sums[1:, 1:] - np.outer(sums[0, 1:], mean)
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Summing row by row gives equal rows equal scores; a matrix product need not.
-            centred = rows_of(batch) - mean
-            scores = [(centred * axis).sum(axis=1) for axis in axes.T]
-            yield pa.record_batch([*batch.select(FILE).columns, *scores], [*FILE, *names])
-
-    fields = [f"{name} string" for name in FILE] + [f"{name} double" for name in names]
-    return dense.rows.mapInArrow(project, ", ".join(fields))
-
-
-def _iterated(matrix: GenotypeMatrix, scores: DataFrame, n_components: int) -> DataFrame:
-    """Alternate between files' scores and sites' loadings until the leading variances settle."""
-    explained = 0
-    while names := scores.drop(*FILE).columns:
-        sums = [F.sum(name).alias(name) for name in names]
-        loadings = stored(attach(matrix.ones, scores, FILE).groupBy(*SITE).agg(*sums))
-        axes = _combined(loadings, SITE, _orthonormaliser(_scatter(loadings, names)))
-        projected = attach(matrix.ones, axes, SITE).groupBy(*FILE).agg(*sums)
-        raw = stored(matrix.files.join(projected, FILE, "left").fillna(0))
-        means = raw.agg(*map(F.avg, names)).first()
-        centred = raw.withColumns({name: F.col(name) - mean for name, mean in zip(names, means)})
-        variances, rotation = _leading_axes(_scatter(centred, names))
-        scores = _combined(centred, FILE, rotation)
-        previous, explained = explained, variances[:n_components].sum()
-        if explained - previous <= MIN_GAIN * explained:
-            break
-    return scores
-
-
-def _scatter(rows: DataFrame, names: Sequence[str]) -> np.ndarray:
-    """The matrix of the sums of products of a few columns."""
-    pairs = combinations_with_replacement(names, 2)
-    upper = np.zeros((len(names), len(names)))
-    upper[np.triu_indices(len(names))] = rows.agg(
-        *(F.sum(F.col(one) * F.col(other)) for one, other in pairs)
-    ).first()
-    return upper + np.triu(upper, 1).T
-
-
-def _orthonormaliser(scatter: np.ndarray) -> np.ndarray:
-    return np.linalg.inv(np.linalg.cholesky(scatter)).T
-
-
-def _combined(rows: DataFrame, keys: Sequence[str], weights: np.ndarray) -> DataFrame:
-    """Multiply the rows' component columns by a small matrix."""
-    inputs = [F.col(name) for name in _names(len(weights))]
-    mixtures = (sum(map(operator.mul, inputs, column)) for column in weights.T.tolist())
-    return rows.select(*keys, *mixtures).toDF(*keys, *_names(weights.shape[1]))
+
+def _mixed(rows: DataFrame, mean: np.ndarray, weights: np.ndarray) -> DataFrame:
+    """Each file's ``scores``: its centred ``image`` times a small matrix."""
+
+    def mix(images: pa.Array) -> pa.Array:
+        scores = (_as_matrix(images, len(mean)) - mean) @ weights
+        return pa.array(list(scores), pa.list_(pa.float64()))
+
+    return rows.select(*FILE, F.arrow_udf(mix, "array<double>")("image").alias("scores"))

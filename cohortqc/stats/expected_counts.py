@@ -1,25 +1,29 @@
 """The additive model: count = cohort term + ancestry term, by least squares over everybody.
 
 People are reduced to one cell per cohort and ancestry. Given the ancestry terms, a cohort's term is
-a plain mean, so only the ancestry terms have to be solved for. With few ancestries that is one
-small linear system. Ancestry is free text, though, so with many the same system is solved by
-conjugate gradients, with all vectors kept in DataFrames.
+a plain mean, so only the ancestry terms have to be solved for. Conjugate gradients do that with one
+pass over the cells per step. The cells stay where they are: only a number per ancestry travels.
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortqc.functions.text import is_missing
 from cohortqc.operators.joins import attach
 from cohortqc.operators.summary import counted_people
-from cohortqc.workspace import checkpointed, small_table, stored
+from cohortqc.workspace import checkpointed, small_table
 
-MAX_DIRECT_ANCESTRIES = 256
-RELATIVE_RESIDUAL = 1e-11
+RELATIVE_RESIDUAL = 1e-13
+# In exact arithmetic one step per ancestry would do. Far beyond that the iteration has stalled.
+STEPS_PER_ANCESTRY = 20
 
 
-def expected_het_counts(people: DataFrame, max_direct: int = MAX_DIRECT_ANCESTRIES) -> DataFrame:
+def expected_het_counts(people: DataFrame) -> DataFrame:
     """The ``observed`` and ``expected`` mean count of each cohort and ancestry.
 
     Counts of 0 are left out: they mean unphased input, not a person without heterozygous sites.
@@ -29,65 +33,53 @@ def expected_het_counts(people: DataFrame, max_direct: int = MAX_DIRECT_ANCESTRI
         .filter((F.col("value") > 0) & ~is_missing("ancestry"))
         .groupBy("cohort", "ancestry")
         .agg(F.count("*").alias("n"), F.avg("value").alias("observed"))
+        .withColumn("code", F.xxhash64("ancestry"))
     )
-    targets = _ancestry_totals(cells, F.col("observed"))
-    few = targets.limit(max_direct + 1).collect()
-    terms = _solve_directly(cells, few) if len(few) <= max_direct else _iterate(cells, targets)
-    unexplained = F.col("observed") - F.col("term")
-    fitted = _with_cohort_mean(attach(cells, terms, ["ancestry"]), unexplained)
-    return fitted.select(*cells.columns, (F.col("term") + F.col("cohort_mean")).alias("expected"))
-
-
-def _with_cohort_mean(cells: DataFrame, value: Column) -> DataFrame:
-    mean = F.sum(F.col("n") * value) / F.sum("n")
-    return attach(cells, cells.groupBy("cohort").agg(mean.alias("cohort_mean")), ["cohort"])
-
-
-def _ancestry_totals(cells: DataFrame, value: Column) -> DataFrame:
-    """Each ancestry's ``size``, and the ``total`` of its values less their cohorts' means."""
-    total = F.sum(F.col("n") * (value - F.col("cohort_mean")))
-    centred = _with_cohort_mean(cells, value)
-    return centred.groupBy("ancestry").agg(F.sum("n").alias("size"), total.alias("total"))
-
-
-def _solve_directly(cells: DataFrame, targets: list[Row]) -> DataFrame:
-    """Spark adds up the system's matrix, whose side is the checked number of ancestries."""
-    place = {row.ancestry: index for index, row in enumerate(targets)}
-    overlaps = (
-        cells.groupBy("cohort")
-        .agg(F.collect_list(F.struct("ancestry", "n")).alias("cells"), F.sum("n").alias("size"))
-        .withColumn("one", F.explode("cells"))
-        .withColumn("other", F.explode("cells"))
-        .groupBy("one.ancestry", "other.ancestry")
-        .agg(F.sum(F.col("one.n") / F.col("size") * F.col("other.n")))
-    )
-    matrix = np.zeros((len(place), len(place)))
-    for one, other, overlap in overlaps.collect():
-        if one != other:
-            matrix[place[one], [place[one], place[other]]] += overlap, -overlap
-    terms = np.linalg.lstsq(matrix, [row.total for row in targets])[0]
-    return small_table(cells.sparkSession, "ancestry string, term double", [list(place), terms])
-
-
-def _iterate(cells: DataFrame, targets: DataFrame) -> DataFrame:
+    termed = attach(cells, _ancestry_terms(cells), ["code"])
+    unexplained = F.sum(F.col("n") * (F.col("observed") - F.col("term"))) / F.sum("n")
+    cohort_terms = termed.groupBy("cohort").agg(unexplained.alias("cohort_term"))
+    expected = (F.col("term") + F.col("cohort_term")).alias("expected")
+    return attach(termed, cohort_terms, ["cohort"]).select(*cells.drop("code").columns, expected)
+
+
+def _ancestry_terms(cells: DataFrame) -> DataFrame:
+    squares = F.sum(F.col("n") * F.col("observed") ** 2)
+    ancestries = cells.groupBy("code").agg(F.sum("n"), squares).toArrow().sort_by("code")
+    codes, sizes, squares = (column.to_numpy() for column in ancestries.columns)
+    own_cells = F.collect_list(F.struct("code", "n", "observed")).alias("cells")
+    cohorts = checkpointed(cells.groupBy("cohort").agg(own_cells).select("cells"))
+    totals = partial(_centred_totals, cohorts, codes)
+    terms = _solve(totals, totals(None), sizes, goal=RELATIVE_RESIDUAL**2 * squares.sum())
+    return small_table(cells.sparkSession, "code bigint, term double", [codes, terms])
+
+
+def _centred_totals(cohorts: DataFrame, codes: np.ndarray, terms: np.ndarray | None) -> np.ndarray:
+    """Per ancestry, its people's values less their cohorts' means: the terms, or the counts."""
+
+    def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cohort = batch["cells"].value_parent_indices().to_numpy()
+            code, n, observed = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+            value = observed if terms is None else terms[np.searchsorted(codes, code)]
+            means = np.bincount(cohort, n * value) / np.bincount(cohort, n)
+            yield pa.record_batch({"code": code, "part": n * (value - means[cohort])})
+
+    parts = cohorts.mapInArrow(partial_totals, "code bigint, part double")
+    return parts.groupBy("code").agg(F.sum("part")).toArrow().sort_by("code")[1].to_numpy()
+
+
+def _solve(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, sizes: np.ndarray, goal: float
+) -> np.ndarray:
     """Conjugate gradients, preconditioned by the ancestries' sizes."""
-    residual, direction, size = F.col("residual"), F.col("direction"), F.col("size")
-
-    def total(rows: DataFrame, value: Column) -> float:
-        return rows.agg(F.sum(value)).first()[0]
-
-    zero = F.lit(0.0)
-    start = {"term": zero, "direction": zero, "residual": F.col("total")}
-    state = stored(targets.withColumns(start).drop("total"))
-    goal = RELATIVE_RESIDUAL**2 * total(cells, F.col("n") * F.col("observed") ** 2)
-    previous = float("inf")
-    while (remaining := total(state, residual**2 / size)) > goal:
-        state = state.withColumn("direction", residual / size + remaining / previous * direction)
-        moved = attach(cells, state.select("ancestry", "direction"), ["ancestry"])
-        state = stored(state.join(_ancestry_totals(moved, direction).drop("size"), "ancestry"))
-        step = remaining / total(state, direction * F.col("total"))
-        state = state.withColumns(
-            {"term": F.col("term") + step * direction, "residual": residual - step * F.col("total")}
-        ).drop("total")
+    solution, direction = np.zeros((2, len(target)))
+    residual, previous = target, np.inf
+    for _ in range(STEPS_PER_ANCESTRY * len(target) + 1):
+        if (remaining := residual @ (residual / sizes)) <= goal:
+            return solution
+        direction = residual / sizes + remaining / previous * direction
+        image = multiply(direction)
+        step = remaining / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
         previous = remaining
-    return state.select("ancestry", "term")
+    raise ArithmeticError("The fit of the ancestry terms does not converge")

@@ -5,14 +5,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cohortqc.columns import FILE
+from cohortqc.columns import FILE, SITE
 from cohortqc.models import queries
 from cohortqc.models.ancestry import predict_ancestry
 from cohortqc.models.clusters import genotype_clusters
-from cohortqc.models.genotype_matrix import MAX_WIDTH, genotype_matrix
+from cohortqc.models.genotype_matrix import GenotypeMatrix, genotype_matrix
 from cohortqc.models.missing_quality import missing_quality_model
 from cohortqc.models.pca import principal_components
 from cohortqc.sources.tables import read_lines
+from cohortqc.workspace import stored
 from tests.builders import HEADERS, call, frame, lines_frame, record
 from tests.comparison import assert_rows, sql_rows
 
@@ -34,15 +35,37 @@ def vectors(study_dir):
     return carried.loc[:, 20 * carried.sum() >= len(carried)]
 
 
+@pytest.fixture(scope="module")
+def wide(spark):
+    """Five faintly different populations at 5,000 common sites."""
+    chance = np.random.default_rng(0)
+    frequencies = chance.uniform(0.1, 0.3, 5000) + chance.normal(0, 0.06, (5, 5000))
+    carried = chance.random((100, 5000)) < frequencies[np.arange(100) % 5]
+    files = [("Cohort_A", f"{number:03}") for number in range(100)]
+    ones = [(*files[row], "chr1", pos) for row, pos in np.argwhere(carried).tolist()]
+    ones = stored(frame(spark, ones, "cohort string, file_name string, chrom string, pos bigint"))
+    sides = (stored(ones.select(*key).distinct()) for key in (FILE, SITE))
+    vectors = pd.DataFrame(carried.astype(float), pd.MultiIndex.from_tuples(files))
+    return GenotypeMatrix(*sides, ones, len(files)), vectors
+
+
+@pytest.fixture(params=["study", "wide"])
+def population(request):
+    """A matrix beside its rows as a pandas frame."""
+    if request.param == "wide":
+        return request.getfixturevalue("wide")
+    return request.getfixturevalue("matrix"), request.getfixturevalue("vectors")
+
+
 def by_file(result, vectors):
     rows = result.toPandas().set_index(FILE)
     assert len(rows) == len(vectors)
     return rows.loc[vectors.index]
 
 
-@pytest.mark.parametrize("max_width", [MAX_WIDTH, 64], ids=["exact", "sketched"])
-def test_components_capture_the_leading_variance(matrix, vectors, max_width):
-    found = by_file(principal_components(matrix, max_width=max_width), vectors)
+def test_components_capture_the_leading_variance(population):
+    matrix, vectors = population
+    found = by_file(principal_components(matrix), vectors)
     centred, scores = (vectors - vectors.mean()).to_numpy(), found[COMPONENTS].to_numpy()
     best = np.linalg.svd(centred, compute_uv=False)[:4] ** 2
     assert ((scores**2).sum(axis=0).cumsum() >= 0.99 * best.cumsum()).all()
@@ -51,11 +74,10 @@ def test_components_capture_the_leading_variance(matrix, vectors, max_width):
     assert (found["n_carried"] == vectors.sum(axis=1)).all()
 
 
-@pytest.mark.parametrize("max_width", [MAX_WIDTH, 2], ids=["exact", "sketched"])
-def test_components_beyond_the_rank_are_zero(spark, max_width):
+def test_components_beyond_the_rank_are_zero(spark):
     carrier = [call(pos, "0|1") for pos in range(9)]
     files = {"a": carrier, "b": carrier * 2, "c": HEADERS}
-    found = principal_components(genotype_matrix(lines_frame(spark, files)), max_width=max_width)
+    found = principal_components(genotype_matrix(lines_frame(spark, files)))
     expected = [("a", 1.0, 0, 0, 0), ("b", 1.0, 0, 0, 0), ("c", 2.0, 0, 0, 0)]
     assert_rows(found.select("file_name", F.abs("pc1"), *COMPONENTS[1:]), expected)
 
@@ -76,9 +98,9 @@ def k_means_cost(points, seed):
     return distances(centres).min(axis=1).sum()
 
 
-@pytest.mark.parametrize("max_width", [MAX_WIDTH, 160], ids=["exact", "sketched"])
-def test_clusters_are_nearly_as_tight_as_the_best_of_ten_runs(matrix, vectors, max_width):
-    found = by_file(genotype_clusters(matrix, max_width=max_width), vectors)
+def test_clusters_are_nearly_as_tight_as_the_best_of_ten_runs(population):
+    matrix, vectors = population
+    found = by_file(genotype_clusters(matrix), vectors)
     centres = vectors.groupby(found["cluster"]).transform("mean")
     assert set(found["cluster"]) <= set(range(5))
     assert np.allclose(found["sq_distance"], ((vectors - centres) ** 2).sum(axis=1))

@@ -177,9 +177,15 @@ def test_expected_counts_equal_the_dense_fit(spark, data_dir):
     assert_rows(expected_het_counts(people), additive_fit(people))
 
 
-@pytest.mark.parametrize("max_direct", [0, 256])
-def test_both_solvers_fit_a_design_in_unconnected_parts(spark, max_direct):
+def test_hundreds_of_ancestries_are_fitted_alike(spark):
+    draws = np.random.default_rng(7).integers([20, 400, 999], size=(1500, 3))
+    rows = [{"cohort": c, "ancestry": f"a{a}", "het_count": count} for c, a, count in draws]
+    people = people_frame(spark, rows)
+    assert_rows(expected_het_counts(people), additive_fit(people))
+
+
+def test_a_design_in_unconnected_parts_is_fitted(spark):
     cells = ["ax", "ax", "ay", "bx", "by", "bz", "cz", "cx", "dw", "ev", "eu"]
     rows = [{"cohort": c, "ancestry": a, "het_count": n * n + 1} for n, (c, a) in enumerate(cells)]
     people = people_frame(spark, rows)
-    assert_rows(expected_het_counts(people, max_direct), additive_fit(people), tolerance=1e-7)
+    assert_rows(expected_het_counts(people), additive_fit(people), tolerance=1e-7)
