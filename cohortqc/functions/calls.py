@@ -64,17 +64,20 @@ def is_no_call() -> Column:
 
 def alleles_differ() -> Column:
     """Whether the two alleles of a full diploid genotype differ; null for any other genotype."""
-    first, second = (
-        F.substring_index(F.replace("gt", F.lit("|"), F.lit("/")), "/", side).try_cast("long")
-        for side in (1, -1)
-    )
+    first, second = _alleles()
     return (
         F.when(F.col("gt").isin(*ANY_HET), True)
         .when(F.col("gt").isin(*HOM_ALT, *HOM_REF), False)
-        .when(matches_whole("gt", f"{INTEGER}[|/]{INTEGER}"), first != second)
+        .when(_is_diploid(), first != second)
     )
 
 
+def allele_pair() -> Column:
+    """The ``low`` and ``high`` allele of a full diploid genotype; null for any other genotype."""
+    low, high = F.least(*_alleles()), F.greatest(*_alleles())
+    return F.when(_is_diploid(), F.struct(low.alias("low"), high.alias("high")))
+
+
 def allele_reads(allele: int) -> Column:
     """The reads that the ``ad`` column gives an allele, 0 being REF."""
     return as_integer(F.get(F.split("ad", ",", allele + 2), allele))
@@ -83,3 +86,12 @@ def allele_reads(allele: int) -> Column:
 def line_mentions(genotypes: tuple[str, ...]) -> Column:
     """A byte search that every raw ``line`` with one of the genotypes passes, to save decoding."""
     return reduce(operator.or_, (F.col("line").contains(genotype) for genotype in genotypes))
+
+
+def _is_diploid() -> Column:
+    return matches_whole("gt", f"{INTEGER}[|/]{INTEGER}")
+
+
+def _alleles() -> list[Column]:
+    unphased = F.replace("gt", F.lit("|"), F.lit("/"))
+    return [F.substring_index(unphased, "/", side).try_cast("long") for side in (1, -1)]

@@ -1,9 +1,9 @@
 """Find people who were sequenced twice, by nearly equal sets of heterozygous sites.
 
 Files with equal sets are first reduced to one representative. Representatives are paired only
-where locality-sensitive hashing puts them in one bucket, and each such pair is then measured
-exactly. A pair of similarity 0.8 is found with a chance above 99%; two unrelated people, at about
-0.25, become a candidate with a chance below one in 100,000.
+where locality-sensitive hashing puts them in one bucket, and each such pair is then measured on
+samples of its sites. A pair of similarity 0.8 is found with a chance above 99%; two unrelated
+people, at about 0.25, become a candidate with a chance below one in 100,000.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from cohortqc.functions.calls import ANY_HET
 from cohortqc.genetics.relatedness import pair_columns
 from cohortqc.operators.fingerprints import FINGERPRINT, fingerprint, with_equal_files
 from cohortqc.operators.graphs import both_ways
-from cohortqc.operators.joins import attach, only_of
+from cohortqc.operators.joins import attach, attach_measured
 from cohortqc.operators.pairs import pairs_sharing
 from cohortqc.operators.records import calls_with, located
 from cohortqc.workspace import checkpointed
@@ -26,10 +26,17 @@ from cohortqc.workspace import checkpointed
 BINS = 2048
 BANDS = 100
 BAND_WIDTH = 12
+SAMPLE_SITES = 4096
+# Seven standard errors of a similarity that is estimated from a small share of the sites.
+MARGIN = 0.05
 
 
 def duplicate_people(lines: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """The pairs of files whose sites have at least this Jaccard ``similarity``."""
+    """The pairs of files whose sites have at least this Jaccard ``similarity``.
+
+    The value is an estimate, which is exact where a sample holds all of a file's sites. A pair that
+    falls short by less than its margin of error is reported too.
+    """
     sites = checkpointed(
         located(calls_with(lines, ANY_HET))
         .select(*FILE, F.xxhash64(*SITE).alias("site"))
@@ -41,7 +48,9 @@ def duplicate_people(lines: DataFrame, min_similarity: float = 0.8) -> DataFrame
     )
     representatives = files.filter(F.col("member") == F.col("first"))
     candidates = checkpointed(_candidates(sites, representatives))
-    similar = _measured(candidates, sites, files).filter(F.col("similarity") >= min_similarity)
+    margin = MARGIN * F.sqrt(1 - F.col("rate"))
+    similar = _estimated(candidates, sites, files)
+    similar = similar.filter(F.col("similarity") >= min_similarity - margin)
 
     members = files.select("first", "member")
     similar = attach(members.toDF("low", "one"), similar, ["low"]).hint("rebalance")
@@ -86,18 +95,23 @@ def _band_keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield batch.map(keys)
 
 
-def _measured(candidates: DataFrame, sites: DataFrame, files: DataFrame) -> DataFrame:
-    """The exact ``similarity`` of each candidate pair, from a join on its two files' sites."""
-    involved = both_ways(candidates).select("node.*").distinct()
-    held = only_of(sites, involved).select(F.struct(*FILE), "site")
-    shared = (
-        attach(held.toDF("low", "site"), candidates, ["low"])
-        .join(held.toDF("high", "site"), ["high", "site"])
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("n_shared"))
+def _estimated(candidates: DataFrame, sites: DataFrame, files: DataFrame) -> DataFrame:
+    """Each candidate pair's ``similarity`` within a sample that has this ``rate`` of all sites.
+
+    A site has the same ``draw`` in every file, and a file's sample is its sites with the lowest.
+    """
+    involved = files.join(both_ways(candidates).select("node.*"), FILE, "left_semi")
+    rates = involved.select(*FILE, F.least(SAMPLE_SITES / F.col("n_sites"), F.lit(1)).alias("rate"))
+    draw = F.shiftrightunsigned(F.xxhash64("site"), 11) / 2**53
+    samples = (
+        attach_measured(sites.withColumn("draw", draw), rates, FILE)
+        .filter("draw < rate")
+        .groupBy(F.struct(*FILE), "rate")
+        .agg(F.collect_list("draw"))
     )
-    sizes = files.select("member", "n_sites")
-    shared = attach(shared, sizes.toDF("low", "n_low"), ["low"])
-    shared = attach(shared, sizes.toDF("high", "n_high"), ["high"])
-    n_either = F.col("n_low") + F.col("n_high") - F.col("n_shared")
-    return shared.select("low", "high", (F.col("n_shared") / n_either).alias("similarity"))
+    pairs = attach(candidates, samples.toDF("low", "low_rate", "low_draws"), ["low"])
+    pairs = attach(pairs, samples.toDF("high", "high_rate", "high_draws"), ["high"])
+    rate = F.least("low_rate", "high_rate")
+    either = F.filter(F.array_union("low_draws", "high_draws"), lambda value: value < rate)
+    similarity = F.size(F.array_intersect("low_draws", "high_draws")) / F.size(either)
+    return pairs.select("low", "high", rate.alias("rate"), similarity.alias("similarity"))

@@ -1,8 +1,8 @@
 """Merge each cohort's per-person files into one position-sorted multi-sample variant file.
 
-A joint file has a cell for every site and person, but only the files themselves are that dense.
-Sites and people are numbered, a reference block becomes a range of site numbers, and each tile of
-bounded size is filled in and compressed within one task.
+A joint file has a cell for every site and person, but only its text is that dense. Sites and people
+are numbered, a reference block becomes a range of site numbers, and each tile, some sites by one
+panel of people, is filled in within one task. The panels' pieces of a line meet as it is written.
 """
 
 import numpy as np
@@ -17,15 +17,14 @@ from cohortqc.functions.text import as_integer, matches_whole
 from cohortqc.operators.joins import attach, attach_measured
 from cohortqc.operators.records import decode, located
 from cohortqc.operators.running import position_bucket, with_row_number, with_running
-from cohortqc.operators.tasks import spread_by
-from cohortqc.sources.text_files import encoded, pieces_of, write_text_files
+from cohortqc.operators.tasks import shuffle_partitions, spread_by
+from cohortqc.sources.sinks import write_ordered_text
 from cohortqc.workspace import checkpointed
 
 JOINT_FOLDER = "joint_vcf"
-# A larger cohort is written as several pages: files with the same sites and different people.
-PEOPLE_PER_PAGE = 10_000
+PEOPLE_PER_PANEL = 10_000
 SITES_PER_TILE = 512
-PAGE = ["cohort", "page"]
+PANEL = ["cohort", "panel"]
 
 # The ALT entries that stand for "any other allele" or for none.
 PLACEHOLDER_ALLELES = ("<NON_REF>", "<*>", ".", "")
@@ -35,14 +34,14 @@ META_LINES = (
     '##FORMAT=<ID=GT,Number=1,Type=String,Description="Genotype">',
 )
 FIXED_HEADINGS = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT"
-FIXED_FIELDS = "{chrom}\t{pos}\t.\t{ref}\t{alt}\t.\t.\tNS={n_called}\tGT"
+FIXED_FIELDS = "%s\t%d\t.\t%s\t%s\t.\t.\tNS=%d\tGT"
 UNKNOWN, FROM_BLOCK = "./.", "0/0"
 
 _RECORD = ["cohort", *SITE, "ref"]
+_SHOWN = ["site_no", *SITE, "ref", "alt"]
 _RENDERED = (
-    "cohort string, joint_file string, site_no bigint, chrom string, pos bigint, ref string, "
-    "alt string, n_people bigint, n_called bigint, n_from_blocks bigint, own_calls string, "
-    "content binary"
+    "cohort string, panel bigint, site_no bigint, chrom string, pos bigint, ref string, "
+    "alt string, n_people bigint, n_called bigint, n_from_blocks bigint, text string"
 )
 
 
@@ -50,10 +49,13 @@ def write_joint_files(
     owners: DataFrame,
     lines: DataFrame,
     output_dir: str,
-    people_per_page: int = PEOPLE_PER_PAGE,
+    people_per_panel: int = PEOPLE_PER_PANEL,
     sites_per_tile: int = SITES_PER_TILE,
 ) -> DataFrame:
-    """Write ``joint_vcf/<cohort>.vcf.gz``, with a column per claimed file in sheet order.
+    """Write one variant file per cohort, with a column per claimed file in sheet order.
+
+    It lies in ``joint_vcf/file=<cohort>.vcf.gz`` as gzip parts, which joined in the order of their
+    names are the file. Whatever an earlier run wrote to ``joint_vcf`` is replaced.
 
     There is a record for each position and REF at which anybody in the cohort has an ALT allele.
     A person's genotype is that of their last record there, renumbered to the merged alleles.
@@ -62,63 +64,83 @@ def write_joint_files(
     Returns a row per written record. ``own_calls`` gives the genotypes that come from records, as
     tab-separated ``id=genotype``, and ``n_from_blocks`` counts those that come from blocks.
     """
-    people = checkpointed(_person_columns(owners, people_per_page))
-    pages = _pages(people)
-    cells = _cells(people, pages.drop("headers"), lines, sites_per_tile)
-    records = checkpointed(spread_by(cells, [*PAGE, "tile"]).applyInArrow(_render_tile, _RENDERED))
-    headers = pages.select("joint_file", F.lit(-1).cast("long"), "headers")
-    bodies = records.select("joint_file", "site_no", "content").dropna()
-    pieces = pieces_of(headers.toDF("name", "line_no", "line")).union(bodies)
-    write_text_files(pieces, f"{output_dir}/{JOINT_FOLDER}")
-    return records.drop("content")
-
-
-def _person_columns(owners: DataFrame, people_per_page: int) -> DataFrame:
-    """Give each claimed file its ``page``, its ``place`` there, and its column's heading."""
+    people = checkpointed(_person_columns(owners, people_per_panel))
+    panels = _panels(people)
+    cells = checkpointed(_cells(people, panels.drop("text"), lines, sites_per_tile))
+    tiles = spread_by(cells, [*PANEL, "tile"])
+    pieces = tiles.applyInArrow(lambda tile: _render_tile(tile, is_dense=True), _RENDERED)
+    _write(pieces.unionByName(panels, allowMissingColumns=True), f"{output_dir}/{JOINT_FOLDER}")
+    sparse = tiles.applyInArrow(lambda tile: _render_tile(tile, is_dense=False), _RENDERED)
+    records = _joined(sparse.withColumn("joint_file", _file_name()), ["cohort", "joint_file"])
+    return records.withColumnRenamed("text", "own_calls")
+
+
+def _file_name() -> Column:
+    return F.concat("cohort", F.lit(".vcf.gz"))
+
+
+def _joined(pieces: DataFrame, keys: list[str]) -> DataFrame:
+    """Each record with its panels' counts added up, and their ``text``s side by side."""
+    counts = (F.sum(name).alias(name) for name in ("n_people", "n_called", "n_from_blocks"))
+    texts = F.sort_array(F.collect_list(F.struct("panel", "text")))["text"]
+    text = F.array_join(F.array_remove(texts, ""), "\t")
+    return pieces.groupBy(*keys, *_SHOWN).agg(*counts, text.alias("text"))
+
+
+def _write(pieces: DataFrame, folder: str) -> None:
+    """The pieces without a ``site_no`` are those of the heading line, and so come first."""
+    named = pieces.withColumn("file", _file_name())
+    ranged = named.repartitionByRange(shuffle_partitions(pieces), "file", "site_no")
+    fields = F.format_string(FIXED_FIELDS, *SITE, "ref", "alt", "n_called")
+    start = F.when(F.isnull("site_no"), "\n".join([*META_LINES, FIXED_HEADINGS])).otherwise(fields)
+    lines = _joined(ranged, ["file"]).withColumn("line", F.concat_ws("\t", start, "text"))
+    lines = lines.withColumnRenamed("site_no", "place")
+    write_ordered_text(lines, folder, ["file"], compression="gzip")
+
+
+def _person_columns(owners: DataFrame, people_per_panel: int) -> DataFrame:
+    """Give each claimed file its ``panel``, its ``place`` there, and its column's heading."""
     numbered = with_row_number(
         checkpointed(owners), "no", ["cohort"], ["row_no"], F.shiftright("row_no", 16)
     )
     return numbered.select(
         *FILE,
-        F.floor((F.col("no") - 1) / people_per_page).alias("page"),
-        ((F.col("no") - 1) % people_per_page).alias("place"),
+        F.floor((F.col("no") - 1) / people_per_panel).alias("panel"),
+        ((F.col("no") - 1) % people_per_panel).alias("place"),
         F.coalesce(F.nullif("sample_id", F.lit("")), "file_name").alias("heading"),
     )
 
 
-def _pages(people: DataFrame) -> DataFrame:
-    """Each file to be written, with its name, its number of people and its header lines."""
+def _panels(people: DataFrame) -> DataFrame:
+    """Each panel's number of people, and its ``text`` in the heading line."""
     headings = F.sort_array(F.collect_list(F.struct("place", "heading")))["heading"]
-    last_header = F.concat_ws("\t", F.lit(FIXED_HEADINGS), headings)
-    page_mark = F.when(F.col("page") > 0, F.concat(F.lit("page"), F.col("page") + 1))
-    return people.groupBy(*PAGE).agg(
-        F.concat_ws(".", "cohort", page_mark, F.lit("vcf.gz")).alias("joint_file"),
-        F.count("*").alias("n_people"),
-        F.concat_ws("\n", F.lit(list(META_LINES)), last_header).alias("headers"),
-    )
+    text = F.array_join(headings, "\t").alias("text")
+    return people.groupBy(*PANEL).agg(F.count("*").alias("n_people"), text)
 
 
-def _cells(people: DataFrame, pages: DataFrame, lines: DataFrame, sites_per_tile: int) -> DataFrame:
+def _cells(
+    people: DataFrame, panels: DataFrame, lines: DataFrame, sites_per_tile: int
+) -> DataFrame:
     """All that each tile needs, stacked: its records, its people's own calls, and their blocks."""
     bases = {name: F.translate(name, "acgtn", "ACGTN") for name in ("ref", "alt")}
     calls = checkpointed(
         located(decode(attach_measured(lines, people, FILE)))
         .withColumns({"ref": bases["ref"], "alts": F.split(bases["alt"], ",")})
-        .select(*PAGE, "place", "heading", "line_no", *SITE, "block_end", "ref", "alts", "gt")
+        .select(*PANEL, "place", "heading", "line_no", *SITE, "block_end", "ref", "alts", "gt")
     )
     is_variant = F.col("block_end").isNull() & (F.size(_real_alleles()) > 0)
     variants = calls.filter(is_variant)
     blocks = calls.filter(~is_variant & F.col("gt").isin(*HOM_REF)).select(
-        *PAGE, "place", *SITE, F.coalesce("block_end", "pos").alias("end")
+        *PANEL, "place", *SITE, F.coalesce("block_end", "pos").alias("end")
     )
     sites, borders = _numbered(variants, blocks)
-    distinct_calls = variants.groupBy(*_RECORD, "page", "place", "heading", "alts", "gt").agg(
+    distinct_calls = variants.groupBy(*_RECORD, "panel", "place", "heading", "alts", "gt").agg(
         F.max("line_no").alias("line_no")
     )
     own_calls = attach(distinct_calls, sites, _RECORD).select(
-        *PAGE, "place", "heading", "line_no", "site_no", _renumbered_genotype().alias("gt")
+        *PANEL, "place", "heading", "line_no", "site_no", _renumbered_genotype().alias("gt")
     )
-    records = attach(sites, pages, ["cohort"]).withColumn("alt", F.array_join("merged", ","))
+    records = attach(sites, panels, ["cohort"]).withColumn("alt", F.array_join("merged", ","))
     return (
         records.drop("merged")
         .unionByName(own_calls, allowMissingColumns=True)
@@ -168,7 +190,7 @@ def _block_ranges(blocks: DataFrame, borders: DataFrame, sites_per_tile: int) ->
         ranges.filter(first <= last)
         .withColumn("tile", F.explode(tiles))
         .withColumn("site_no", F.greatest(first, F.col("tile") * sites_per_tile))
-        .groupBy(*PAGE, "tile", "place", "site_no")
+        .groupBy(*PANEL, "tile", "place", "site_no")
         .agg(F.max("stop").alias("stop"))
     )
 
@@ -191,8 +213,8 @@ def _renumbered_genotype() -> Column:
     )
 
 
-def _render_tile(cells: pa.Table) -> pa.Table:
-    """One tile's records. The first carries the ``content`` of them all, as a piece of the file.
+def _render_tile(cells: pa.Table, is_dense: bool) -> pa.Table:
+    """One tile's records. Their ``text`` has all genotypes if dense, else the own calls by name.
 
     The tile is a grid of records by people, each cell holding an index into ``genotypes``.
     """
@@ -210,16 +232,13 @@ def _render_tile(cells: pa.Table) -> pa.Table:
     n_from_blocks = np.count_nonzero(grid == 1, axis=1)
     is_called = np.array(pc.match_substring_regex(calls["gt"], "[0-9]"), bool)
     n_called = n_from_blocks + np.bincount(call_rows[is_called], minlength=len(records))
-    named = pc.binary_join_element_wise(calls["heading"], calls["gt"], "=").combine_chunks()
-    borders = call_rows.searchsorted(np.arange(len(records) + 1)).astype(np.int32)
-    records = (
-        records.select(["cohort", "joint_file", "site_no", *SITE, "ref", "alt", "n_people"])
+    text = _all_genotypes(grid, genotypes) if is_dense else _own_calls(calls, call_rows, len(grid))
+    return (
+        records.select([*PANEL, *_SHOWN, "n_people"])
         .append_column("n_called", pa.array(n_called))
         .append_column("n_from_blocks", pa.array(n_from_blocks))
-        .append_column("own_calls", pc.binary_join(pa.ListArray.from_arrays(borders, named), "\t"))
+        .append_column("text", text)
     )
-    content = encoded(records["joint_file"][0].as_py(), _record_lines(records, grid, genotypes))
-    return records.append_column("content", pa.array([content] + [None] * (len(records) - 1)))
 
 
 def _block_coverage(blocks: pa.Table, first_no: int, n_records: int, n_people: int) -> np.ndarray:
@@ -241,11 +260,14 @@ def _latest_calls(calls: pa.Table, n_people: int) -> pa.Table:
     return calls.take(np.unique(cell, return_index=True)[1])
 
 
-def _record_lines(records: pa.Table, grid: np.ndarray, genotypes: list[str]) -> bytes:
-    """The records as text. NumPy pads the genotypes to one width with zero bytes."""
+def _all_genotypes(grid: np.ndarray, genotypes: list[str]) -> pa.Array:
+    """Each row of the grid as text. NumPy pads the genotypes to one width with zero bytes."""
     padded = np.array([f"\t{genotype}".encode() for genotype in genotypes])
-    text = bytearray()
-    for record, row in zip(records.select([*SITE, "ref", "alt", "n_called"]).to_pylist(), grid):
-        text += FIXED_FIELDS.format(**record).encode()
-        text += padded.take(row).tobytes().translate(None, b"\0") + b"\n"
-    return text
+    texts = [padded.take(row).tobytes().translate(None, b"\0")[1:] for row in grid]
+    return pa.array(texts, pa.string())
+
+
+def _own_calls(calls: pa.Table, call_rows: np.ndarray, n_records: int) -> pa.Array:
+    named = pc.binary_join_element_wise(calls["heading"], calls["gt"], "=").combine_chunks()
+    borders = call_rows.searchsorted(np.arange(n_records + 1)).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(borders, named), "\t")

@@ -1,6 +1,6 @@
 """Phase unphased heterozygous calls from the haplotypes of the people who are phased.
 
-The sites that phased people commonly carry form a scaffold, which is cut into short overlapping
+The sites that several phased people carry form a scaffold, which is cut into short overlapping
 windows. In a window a haplotype is a small bit mask, so Spark reduces any number of people to a
 count per haplotype, and any number of unphased files to their distinct genotype patterns. Each way
 of splitting a pattern into two haplotypes is weighed by how frequent both are, which gives the
@@ -21,17 +21,18 @@ from cohortqc.functions.calls import (
     STANDARD_FILTER,
     UNPHASED_HET,
     CallFilter,
+    alleles_differ,
 )
 from cohortqc.operators.funnel import het_counts
 from cohortqc.operators.joins import attach, attach_measured, for_each_file, only_of
-from cohortqc.operators.records import calls_with, files_of
+from cohortqc.operators.records import decode, files_of
 from cohortqc.operators.running import position_bucket, with_row_number, with_running
 from cohortqc.operators.tasks import spread_by
 from cohortqc.workspace import checkpointed
 
 WINDOW_SITES = 12
 WINDOW_STEP = 4
-SCAFFOLD_ONE_IN = 100
+MIN_PHASED_CARRIERS = 2
 # The chance that a haplotype differs at a site from the known one that it descends from.
 MISMATCH_RATE = 0.01
 MIN_CONFIDENCE = 0.9
@@ -44,14 +45,18 @@ _LINKS = "chrom string, window bigint, het bigint, hom bigint, p_opposite array<
 def phase_calls(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -> DataFrame:
     """One row per unphased heterozygous record, with its most likely ``phased_gt``.
 
+    That is null, and the call stays unphased, if phased people link it to no other call of its
+    file: at a private site, say, or where it has a second ALT allele.
+
     ``confidence`` is the chance that the call is right relative to the heterozygous scaffold site
-    before it, and null where phased people say nothing, as at a private site. ``phase_set`` is the
-    position from which an unbroken chain of confident links leads to the call. As in VCF's PS
-    field, a call that starts a set makes no claim about earlier ones. ``is_supported`` says
-    whether depth and quality would let the call pass the filter.
+    before it; the first call of a chain has none. ``phase_set`` is the position from which an
+    unbroken chain of confident links leads to the call. As in VCF's PS field, a call that starts a
+    set makes no claim about earlier ones. ``is_supported`` says whether depth and quality would
+    let the call pass the filter.
     """
+    carrying = decode(lines).filter(F.col("gt").isin(*PHASED_HET, *HOM_ALT) | _is_unphased())
     calls = checkpointed(
-        calls_with(lines, ANY_HET + HOM_ALT).select(
+        carrying.select(
             *FILE,
             "line_no",
             *SITE,
@@ -60,27 +65,24 @@ def phase_calls(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -> DataFra
         )
     )
     chained = _chained(_linked(calls, _scaffold(calls)))
-    return attach(calls.filter(_is_unphased()), chained, [*FILE, *SITE], "left").select(
-        *FILE,
-        "line_no",
-        *SITE,
-        "gt",
-        F.when(F.col("alt_first"), "1|0").otherwise("0|1").alias("phased_gt"),
-        F.coalesce("phase_set", "pos").alias("phase_set"),
-        "confidence",
-        "is_supported",
-    )
+    placed = attach(calls.filter(_is_unphased()), chained, [*FILE, *SITE], "left")
+    placed = placed.withColumn("phase", F.when(F.col("gt").isin(*UNPHASED_HET), F.col("phase")))
+    return placed.select(*FILE, "line_no", *SITE, "gt", "phase.*", "is_supported")
 
 
 def counts_after_phasing(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -> DataFrame:
-    """Each file's count as it is, and as it would be with its unphased calls phased."""
+    """Each file's count as it is, and with the supported calls that could be phased.
+
+    ``n_left_unphased`` are the supported calls that could not.
+    """
     gained = (
         phase_calls(lines, rule)
         .filter("is_supported")
         .groupBy(*FILE)
         .agg(
-            F.count("*").alias("n_gained"),
+            F.count("phased_gt").alias("n_gained"),
             F.count_if(F.col("confidence") >= MIN_CONFIDENCE).alias("n_confident"),
+            F.count_if(F.isnull("phased_gt")).alias("n_left_unphased"),
         )
     )
     files = for_each_file(for_each_file(files_of(lines), het_counts(lines, rule)), gained)
@@ -88,18 +90,17 @@ def counts_after_phasing(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -
 
 
 def _is_unphased() -> Column:
-    return F.col("gt").isin(*UNPHASED_HET)
+    return F.col("gt").contains("/") & alleles_differ()
 
 
 def _scaffold(calls: DataFrame) -> DataFrame:
     """The sites that enough phased files carry, numbered from 1 along each chromosome."""
     phased_files = checkpointed(files_of(calls.filter(F.col("gt").isin(*PHASED_HET))))
-    min_carriers = max(2, phased_files.count() / SCAFFOLD_ONE_IN)
     sites = (
         only_of(calls.filter(F.col("pos").isNotNull()), phased_files)
         .groupBy(*SITE)
         .agg(F.count_distinct(*FILE).alias("n_carriers"))
-        .filter(F.col("n_carriers") >= min_carriers)
+        .filter(F.col("n_carriers") >= MIN_PHASED_CARRIERS)
     )
     numbered = with_row_number(sites, "site_no", ["chrom"], ["pos"], position_bucket())
     return checkpointed(numbered.select(*SITE, "site_no"))
@@ -179,8 +180,12 @@ def _smoothed(frequency: np.ndarray) -> np.ndarray:
 
 
 def _chained(sites: DataFrame) -> DataFrame:
-    """Follow the links from the last phased or unlinked site to each unphased one."""
-    chance, pos = F.when(F.col("is_unphased"), F.col("p_opposite")), F.col("pos")
+    """The ``phase`` of each site that is linked to another, along its chain of links.
+
+    A chain starts at a phased site, or where the evidence gives no link or an even one.
+    """
+    is_link = F.col("is_unphased") & (F.round("p_opposite", 9) != 0.5)
+    chance, pos = F.when(is_link, F.col("p_opposite")), F.col("pos")
     confidence = F.greatest(chance, 1 - chance)
     links = checkpointed(
         sites.withColumns(
@@ -197,6 +202,9 @@ def _chained(sites: DataFrame) -> DataFrame:
         {name: F.coalesce(own, name) for name, (_, own) in starts.items()}
     )
     flips = {"earlier_flips": (F.sum, "flips")}
-    chains = with_running(started, [*FILE_CHROMOSOME, "chain"], ["pos"], position_bucket(), flips)
+    size, chain = {"chain_size": (F.sum, F.lit(1))}, [*FILE_CHROMOSOME, "chain"]
+    chains = with_running(started, chain, ["pos"], position_bucket(), flips, overall=size)
     alt_first = (F.coalesce("earlier_flips", F.lit(0)) + F.col("flips")) % 2 == 1
-    return chains.select(*FILE, *SITE, alt_first.alias("alt_first"), "phase_set", "confidence")
+    phased_gt = F.when(alt_first, "1|0").otherwise("0|1").alias("phased_gt")
+    phase = F.struct(phased_gt, "phase_set", "confidence").alias("phase")
+    return chains.filter("chain_size > 1").select(*FILE, *SITE, phase)

@@ -1,8 +1,10 @@
 """The analyses of calls that SQL cannot state, against brute force and planted truths."""
 
+import gzip
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, starmap
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +13,10 @@ from cohortqc.columns import FILE
 from cohortqc.genetics import queries, sketches
 from cohortqc.genetics.duplicates import duplicate_people
 from cohortqc.genetics.joint_vcf import write_joint_files
-from cohortqc.genetics.phasing import phase_calls
+from cohortqc.genetics.phasing import counts_after_phasing, phase_calls
 from cohortqc.genetics.sites import site_iq_association
-from tests.builders import HEADERS, block, call, frame, gzip_lines, lines_frame
-from tests.comparison import assert_rows, sql_rows
+from tests.builders import HEADERS, block, call, frame, lines_frame
+from tests.comparison import assert_rows, rows_of, sql_rows
 
 OWNERS = "cohort string, file_name string, row_no bigint, sample_id string, iq string"
 
@@ -55,7 +57,23 @@ def test_duplicates_of_every_size_are_found_at_the_threshold(spark):
         sets |= {f"{name} {number}": sites[: int(size * share)] for name, share in shares.items()}
     files = {name: [call(pos, "0/1") for pos in sites] for name, sites in sets.items()}
     expected = similar_pairs({("Cohort_A", name): set(sites) for name, sites in sets.items()})
-    assert_rows(duplicate_people(lines_frame(spark, files)), expected)
+    found = duplicate_people(lines_frame(spark, files)).toArrow()
+    assert_rows(found, expected, tolerance=0.01)
+    # Only the largest files are beyond the sample, and so only their similarity is an estimate.
+    assert [pair[1] for pair in rows_of(found) if pair not in expected] == ["most 8"]
+
+
+def test_sampled_similarities_tell_duplicates_from_near_misses(spark):
+    def file(name: str, start: int, size: int):
+        line = F.format_string(call("%d", "0/1"), "id")
+        return spark.range(start, start + size).select(F.lit("Cohort_A"), F.lit(name), "id", line)
+
+    lines = lines_frame(spark, {})
+    for number, share in enumerate([0.8, 0.8, 0.8, 0.699, 0.699, 0.699]):
+        lines = lines.union(file(f"{number}a", number * 10**6, 40_000))
+        lines = lines.union(file(f"{number}b", number * 10**6, int(40_000 * share)))
+    found = duplicate_people(lines).select("file_a", "file_b", "similarity")
+    assert_rows(found, [(f"{number}a", f"{number}b", 0.8) for number in range(3)], tolerance=0.03)
 
 
 def test_depth_quantiles_are_within_a_point_of_their_rank(spark, data_dir):
@@ -125,6 +143,12 @@ def owners_of(spark, file_names):
     return frame(spark, rows, OWNERS)
 
 
+def joint_lines(folder):
+    """The lines of a joint file's parts, joined as they are."""
+    joined = b"".join(part.read_bytes() for part in sorted(folder.glob("part-*")))
+    return gzip.decompress(joined).decode().split("\n")[:-1]
+
+
 def test_joint_file_merges_alleles_and_fills_from_blocks(spark, tmp_path):
     files = {
         "b": [call(5, "0|1", alt="t,<NON_REF>"), call(9, "0|1"), call(9, "1|1"), block(1, 20)],
@@ -138,7 +162,7 @@ def test_joint_file_merges_alleles_and_fills_from_blocks(spark, tmp_path):
         "unclaimed": [call(4, "0|1")],
     }
     records = write_joint_files(owners_of(spark, "bacd"), lines_frame(spark, files), str(tmp_path))
-    lines = gzip_lines(tmp_path / "joint_vcf/Cohort_A.vcf.gz")
+    lines = joint_lines(tmp_path / "joint_vcf/file=Cohort_A.vcf.gz")
     assert lines[0] == "##fileformat=VCFv4.2"
     assert [line.replace("\t", " ") for line in lines[3:]] == [
         "#CHROM POS ID REF ALT QUAL FILTER INFO FORMAT B A C D",
@@ -152,7 +176,7 @@ def test_joint_file_merges_alleles_and_fills_from_blocks(spark, tmp_path):
     assert_rows(first, [(1, "B=0|3\tA=2/1")])
 
 
-def test_joint_pages_and_tiles_fit_together(spark, tmp_path):
+def test_joint_panels_and_tiles_fit_together(spark, tmp_path):
     chance = random.Random(8)
     people = [f"P{number}" for number in range(7)]
     spots = [number * 10**6 for number in range(60)]
@@ -162,26 +186,39 @@ def test_joint_pages_and_tiles_fit_together(spark, tmp_path):
         blocks[person] = [chance.choices(spots, k=2) for _ in range(3)]
         files[person] = [*starmap(call, calls[person].items()), *starmap(block, blocks[person])]
     owners, lines = owners_of(spark, people), lines_frame(spark, files)
-    write_joint_files(owners, lines, str(tmp_path), people_per_page=4, sites_per_tile=5)
+    write_joint_files(owners, lines, str(tmp_path), people_per_panel=4, sites_per_tile=5)
 
     def genotype(person, pos):
         is_covered = any(start <= pos <= end for start, end in blocks[person])
         return calls[person].get(pos, "0/0" if is_covered else "./.")
 
     sites = sorted({pos for own in calls.values() for pos in own})
-    for name, page in {"Cohort_A.vcf.gz": people[:4], "Cohort_A.page2.vcf.gz": people[4:]}.items():
-        written = gzip_lines(tmp_path / "joint_vcf" / name)
-        heading, *rows = (line.split("\t") for line in written[3:])
-        assert heading[9:] == page and [int(row[1]) for row in rows] == sites
-        assert [row[9:] for row in rows] == [[genotype(p, pos) for p in page] for pos in sites]
+    written = joint_lines(tmp_path / "joint_vcf/file=Cohort_A.vcf.gz")
+    heading, *rows = (line.split("\t") for line in written[3:])
+    assert heading[9:] == people and [int(row[1]) for row in rows] == sites
+    assert [row[9:] for row in rows] == [[genotype(p, pos) for p in people] for pos in sites]
+    assert [row[7] for row in rows] == [f"NS={7 - row.count('./.')}" for row in rows]
+
+
+def test_a_large_cohort_gets_one_joint_file_and_nothing_stale_stays(spark, tmp_path):
+    (tmp_path / "joint_vcf/file=Cohort_Gone.vcf.gz").mkdir(parents=True)
+    people = [f"P{number}" for number in range(10_001)]
+    lines = lines_frame(spark, dict.fromkeys(people, [call(5, "0|1"), call(6, "1|1")]))
+    records = write_joint_files(owners_of(spark, people), lines, str(tmp_path))
+    expected = [(5, 10_001, 10_001), (6, 10_001, 10_001)]
+    assert_rows(records.select("pos", "n_people", "n_called"), expected)
+    (folder,) = tmp_path.glob("joint_vcf/file=*")
+    heading, *rows = (line.split("\t") for line in joint_lines(folder)[3:])
+    assert heading[9:] == people
+    assert [(row[7], len(row)) for row in rows] == [("NS=10001", len(heading))] * 2
 
 
 def test_joint_files_hold_exactly_the_returned_records(spark, odd_dir, tmp_path):
     records = queries.joint_cohort_vcf(spark, odd_dir, str(tmp_path))
     written = [
-        (path.name, no, fields[0], int(fields[1]), fields[4], len(fields) - 9)
+        (unquote(path.name)[5:], no, fields[0], int(fields[1]), fields[4], len(fields) - 9)
         for path in tmp_path.glob("joint_vcf/*.gz")
-        for no, fields in enumerate(line.split("\t") for line in gzip_lines(path)[4:])
+        for no, fields in enumerate(line.split("\t") for line in joint_lines(path)[4:])
     ]
     assert_rows(records.select("joint_file", "site_no", "chrom", "pos", "alt", "n_people"), written)
 
@@ -207,8 +244,9 @@ def test_phasing_recovers_held_out_haplotypes(spark):
 
     private = [row for row in found if row.pos < 10**6]
     assert len(private) == 100
-    assert all(row.confidence is None and row.phase_set == row.pos for row in private)
-    shared = [row for row in found if row.pos >= 10**6]
+    assert {(row.phased_gt, row.phase_set, row.confidence) for row in private} == {(None,) * 3}
+    shared = [row for row in found if row.phased_gt]
+    assert len(shared) >= 0.97 * (len(found) - len(private))
     is_right = {row: row.phased_gt == truth[row.file_name, row.pos] for row in shared}
     strays = [is_right[row] for row in shared if row.file_name.endswith("2") and row.confidence]
     steps = Counter(
@@ -221,9 +259,22 @@ def test_phasing_recovers_held_out_haplotypes(spark):
     assert sum(strays) >= 0.9 * len(strays) > 0
 
 
-def test_phasing_lets_every_supported_heterozygote_count(spark, data_dir):
+def test_only_calls_that_haplotypes_link_are_phased_and_counted(spark):
+    unphased = {"new": [call(1, "0/1"), call(2, "0/1"), call(3, "1/2"), call(4, "0/2")]}
+    known = dict.fromkeys(["a", "b"], [call(1, "0|1"), call(2, "1|0")])
+    lines = lines_frame(spark, unphased | known)
+    calls = phase_calls(lines).select("pos", "phased_gt", "phase_set")
+    assert_rows(calls, [(1, "0|1", 1), (2, "1|0", 1), (3, None, None), (4, None, None)])
+    for study, expected in ((lines, (2, 2)), (lines_frame(spark, unphased), (0, 4))):
+        counts = counts_after_phasing(study).filter("file_name = 'new'")
+        assert_rows(counts.select("phased_het_count", "n_left_unphased"), [expected])
+
+
+def test_every_supported_unphased_heterozygote_is_gained_or_left(spark, data_dir):
     counts = queries.het_counts_after_phasing(spark, data_dir)
-    statement = """SELECT cohort, file_name, n_counted, n_counted + n_unphased
-        FROM uncounted_heterozygotes"""
-    expected = sql_rows(statement, data_dir)
-    assert_rows(counts.select(*FILE, "het_count", "phased_het_count"), expected)
+    statement = """SELECT cohort, file_name, count(*) FILTER (passes), count(*) FILTER (
+            depth > 20 AND quality >= 30 AND regexp_full_match(gt, '[0-9]{1,12}/[0-9]{1,12}')
+            AND len(list_distinct(try_cast(string_split(gt, '/') AS BIGINT[]))) = 2)
+        FROM variant_files LEFT JOIN decoded_records USING (cohort, file_name) GROUP BY ALL"""
+    found = counts.select(*FILE, "het_count", F.col("n_gained") + F.col("n_left_unphased"))
+    assert_rows(found, sql_rows(statement, data_dir))
