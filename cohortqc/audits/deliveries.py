@@ -11,7 +11,7 @@ from cohortqc.functions.names import in_cohort_folder, is_gzip_file
 from cohortqc.functions.text import as_number, is_missing, null_if_missing
 from cohortqc.operators.joins import attach
 from cohortqc.operators.matching import candidate_ids, match_samples
-from cohortqc.operators.records import FIELDS
+from cohortqc.operators.records import header_samples
 
 
 def sample_file_match(samples: DataFrame, files: DataFrame) -> DataFrame:
@@ -86,12 +86,6 @@ def header_identity_check(samples: DataFrame, files: DataFrame, lines: DataFrame
 
     A mismatch with ``in_sheet`` true points to a swap within the cohort.
     """
-    sample_name = F.get(F.split("line", "\t", len(FIELDS) + 1), FIELDS.index("sample"))
-    names = (
-        lines.filter(F.col("line").startswith("#CHROM"))
-        .groupBy(*FILE)
-        .agg(F.min_by(sample_name, "line_no").alias("header_sample"))
-    )
     known = samples.select("cohort", F.col("sample_id").alias("header_sample")).distinct()
     status = (
         F.when(F.col("header_sample").isNull(), "NO_NAME")
@@ -99,7 +93,7 @@ def header_identity_check(samples: DataFrame, files: DataFrame, lines: DataFrame
         .otherwise("MISMATCH")
     )
     matched = match_samples(samples, files).filter(F.col("note") == NORMAL)
-    named = attach(matched, names, FILE, "left")
+    named = attach(matched, header_samples(lines), FILE, "left")
     return attach(named, known.withColumn("known", F.lit(True)), known.columns, "left").select(
         *SHEET_ROW,
         "sample_id",

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortqc.genetics import (
+    concordance,
     coverage,
     duplicates,
     file_metrics,
+    imputation,
+    inbreeding,
     joint_vcf,
     phasing,
     relatedness,
@@ -13,7 +16,7 @@ from cohortqc.genetics import (
     sketches,
     thresholds,
 )
-from cohortqc.sources.tables import read_lines, read_owners
+from cohortqc.sources.tables import read_lines, read_owners, read_table
 from cohortqc.workspace import new_folder
 
 
@@ -136,10 +139,25 @@ def joint_cohort_vcf(
 
 
 def phase_unphased_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unphased heterozygous call, phased from the haplotypes of phased people."""
+    """Every unphased heterozygous call, phased where the haplotypes of phased people allow it."""
     return phasing.phase_calls(read_lines(spark, data_dir))
 
 
 def het_counts_after_phasing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's count before and after phasing, under which unphased cohorts score too."""
     return phasing.counts_after_phasing(read_lines(spark, data_dir))
+
+
+def rerun_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the files delivered for one person agree, which tells reruns from mix-ups."""
+    return concordance.rerun_concordance(read_lines(spark, data_dir))
+
+
+def ld_pruned_inbreeding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each densely sequenced file's heterozygosity at independent sites, against the expected."""
+    return inbreeding.inbreeding(read_table(spark, data_dir, "dense_lines"))
+
+
+def impute_missing_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely dose of each uncalled genotype, from people who share the nearby alleles."""
+    return imputation.impute_doses(read_table(spark, data_dir, "dense_lines"))

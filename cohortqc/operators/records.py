@@ -88,6 +88,13 @@ def held_sites(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -> DataFram
     return located(passing_calls(lines, rule)).select(*FILE, *SITE).distinct()
 
 
+def header_samples(lines: DataFrame) -> DataFrame:
+    """The ``header_sample`` that each file's first ``#CHROM`` line names, if it has such a line."""
+    name = F.get(F.split("line", "\t", len(FIELDS) + 1), FIELDS.index("sample"))
+    headings = lines.filter(F.col("line").startswith("#CHROM"))
+    return headings.groupBy(*FILE).agg(F.min_by(name, "line_no").alias("header_sample"))
+
+
 def files_of(lines: DataFrame) -> DataFrame:
     """The files that have any line. The text column is not read."""
     return lines.select(*FILE).distinct()

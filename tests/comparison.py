@@ -27,6 +27,12 @@ def sql_rows(statement: str, data_dir: str) -> list[tuple]:
     return rows_of(run_sql(with_definitions(statement), data_dir))
 
 
+def dense_sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """``sql_rows`` with the lines of the densely sequenced study in place of the usual ones."""
+    statement = with_definitions(statement).replace("gvcf_lines", "dense_lines")
+    return rows_of(run_sql(statement, data_dir))
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that depends only on their values."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

@@ -39,6 +39,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "counts_lines": _counts_lines(chance),
         "published_rows": _published_rows(chance),
     }
+    tables["dense_lines"] = tables["gvcf_lines"]
     return {name: chance.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
