@@ -12,7 +12,7 @@ from cohortqc.llm.neardup.classes import drop_near_duplicates, near_duplicate_cl
 from cohortqc.llm.neardup.similarity import SequentialTest, Similarity, posterior_above
 from cohortqc.llm.queries import near_duplicates
 from tests.comparison import assert_rows
-from tests.llm.corpora import corpus_sql, documents, prose, table, words
+from tests.llm.corpora import corpus_sql, documents, prose, words
 
 
 def shingles(text: str) -> set[tuple]:
