@@ -19,6 +19,10 @@ BLOCK_TEXTS = 64
 BLOCK_BYTES = 2**20
 BLOCKS_PER_TILE_SIDE = 4
 BRIDGE_ONE_IN = 4
+SIZE_CLASS_RATIO = 1.04
+
+# Where visitors meet hosts: those of a group and a size, for texts inside or outside its bulk.
+_VENUE = ["group", "for_inside", "size_class"]
 
 
 def grouped(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -60,18 +64,24 @@ def first_blocks(members: DataFrame) -> DataFrame:
 def remaining_tiles(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Blocks that cover every pair of a crowded group that could still join two ``component``s.
 
-    Texts inside the group's largest component visit only hosts outside it; the others visit all.
+    A text visits the hosts of the sizes that it could link with. If it is inside the group's
+    largest component, it visits only those outside.
     """
-    hopeful = stored(_hopeful(crowd, texts, similarity))
+    hopeful, size = stored(_hopeful(crowd, texts, similarity)), F.col("n_shingles")
     sizes = hopeful.groupBy("group", "component").count()
     largest = sizes.groupBy("group").agg(F.max(F.struct("count", "component")).alias("largest"))
     is_inside = F.col("component") == F.col("largest.component")
-    roles = F.array(
-        _role(for_inside=is_inside, is_host=False),
-        F.when(F.col("can_host"), _role(for_inside=F.lit(False), is_host=True)),
-        F.when(F.col("can_host") & ~is_inside, _role(for_inside=F.lit(True), is_host=True)),
-    )
-    return _tiled(attach(hopeful, largest, ["group"]).select("*", F.inline(F.array_compact(roles))))
+    hopeful = attach(hopeful, largest, ["group"])
+    audiences = F.when(is_inside, F.lit([False])).otherwise(F.lit([False, True]))
+    hosts = hopeful.filter("reach >= n_shingles").withColumn("for_inside", F.explode(audiences))
+    hosts = hosts.withColumns({"size_class": _size_class(size), "is_host": F.lit(True)})
+
+    smallest = hosts.groupBy(*_VENUE).agg(F.min(size).alias("smallest_host"))
+    ends = F.ceil(size * similarity.percent / 100), F.least("reach", size)
+    visits = hopeful.withColumns({"for_inside": is_inside, "is_host": F.lit(False)})
+    visits = visits.withColumn("size_class", F.explode(F.sequence(*map(_size_class, ends))))
+    visits = attach(visits, smallest, _VENUE).filter("reach >= smallest_host")
+    return _tiled(stored(hosts.unionByName(visits.drop("smallest_host"))))
 
 
 def _load() -> Column:
@@ -98,10 +108,11 @@ def _bucket_leaders(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _hopeful(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The crowd without the texts that provably link with no other component, and ``can_host``.
+    """The crowd without the texts that provably link with no other component.
 
-    A shingle that only one component has is in no intersection across components. This settles
-    texts that merely share a passage or a template, in linear time however many they are.
+    A shingle that only one component has is in no intersection across components. That bounds a
+    text's ``reach``, the size of the largest set that it could link with. It settles texts that
+    merely share a passage or a template, in linear time however many they are.
     """
     nodes = crowd.select("node", "component").distinct().join(texts, "node")
     hashes = F.explode(shingle_hashes(similarity.shingle_words)).alias("shingle")
@@ -118,21 +129,22 @@ def _hopeful(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
 
     size = F.col("n_shingles")
     n_open = size - F.coalesce("count", F.lit(0))
+    reach = F.floor(n_open * (100 + similarity.percent) / similarity.percent) - size
     return (
         attach(crowd, counts, ["node"], "left")
-        .filter(similarity.links(n_open, size, other_size=n_open))
-        .withColumn("can_host", similarity.links(n_open, size, other_size=size))
+        .filter(100 * n_open >= similarity.percent * size)
+        .withColumn("reach", reach)
         .drop("count")
     )
 
 
-def _role(for_inside: Column, is_host: bool) -> Column:
-    return F.struct(for_inside.alias("for_inside"), F.lit(is_host).alias("is_host"))
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(SIZE_CLASS_RATIO, size))
 
 
 def _tiled(roles: DataFrame) -> DataFrame:
     """Cut the visitors and the hosts into parts, and give each pair of parts a ``block``."""
-    is_host, side = F.col("is_host"), ["group", "for_inside"]
+    is_host = F.col("is_host")
 
     def n_parts(belongs: Column) -> Column:
         return F.ceil(F.sum(F.when(belongs, F.col("load"))) / BLOCKS_PER_TILE_SIDE)
@@ -140,13 +152,13 @@ def _tiled(roles: DataFrame) -> DataFrame:
     def by_role(for_host: str, for_visitor: str) -> Column:
         return F.when(is_host, F.col(for_host)).otherwise(F.col(for_visitor))
 
-    shapes = roles.groupBy(*side).agg(
+    shapes = roles.groupBy(*_VENUE).agg(
         n_parts(is_host).alias("host_parts"), n_parts(~is_host).alias("visitor_parts")
     )
     return (
-        attach(roles, shapes.dropna(), side)
+        attach(roles, shapes.dropna(), _VENUE)
         .withColumn("own", F.pmod(F.xxhash64("node"), by_role("host_parts", "visitor_parts")))
         .withColumn("met", F.explode(indices(by_role("visitor_parts", "host_parts"))))
-        .withColumn("block", F.xxhash64(*side, by_role("own", "met"), by_role("met", "own")))
+        .withColumn("block", F.xxhash64(*_VENUE, by_role("own", "met"), by_role("met", "own")))
         .withColumn("is_visitor", ~is_host)
     )

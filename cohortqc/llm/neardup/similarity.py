@@ -28,8 +28,7 @@ class Similarity:
     def signature_length(self) -> int:
         return self.n_bands * self.band_size
 
-    def links(self, n_shared, size, other_size):
-        """Whether sets of these sizes link by that overlap. All may be integers or columns."""
+    def links(self, n_shared: int, size: int, other_size: int) -> bool:
         return 100 * n_shared >= self.percent * (size + other_size - n_shared)
 
 

@@ -58,7 +58,7 @@ def test_no_link_is_lost_in_crowds(spark, many_partitions, monkeypatch):
     assert_rows(near_duplicate_classes(documents(spark, enumerate(texts))), brute_force(texts))
 
 
-def test_a_shared_template_and_a_tight_family_need_hardly_any_tiles(spark, monkeypatch):
+def test_a_shared_template_a_family_and_its_near_misses_need_no_tiles(spark, monkeypatch):
     n_tiled = []
 
     def counted(*arguments):
@@ -71,9 +71,10 @@ def test_a_shared_template_and_a_tight_family_need_hardly_any_tiles(spark, monke
     pages = [words(80, 1) + words(25, 100 + at) for at in range(1500)]
     twins = [page + ["again"] for page in pages[:300]]
     family = [edited(words(200, 2), 1, chance) for _ in range(1500)]
-    texts = map(" ".join, pages + twins + family)
+    misses = [words(200, 2)[:165] + words(35, 5000 + at) for at in range(500)]
+    texts = map(" ".join, pages + twins + family + misses)
     found = near_duplicate_classes(documents(spark, enumerate(texts)))
-    expected = [*range(1500), *range(300), *[1800] * 1500]
+    expected = [*range(1500), *range(300), *[1800] * 1500, *range(3300, 3800)]
     assert_rows(found.select("doc_id", "component_id"), enumerate(expected))
     assert n_tiled == [0]
 
