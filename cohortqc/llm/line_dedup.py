@@ -4,9 +4,10 @@ Where a text is cut depends only on the lines nearby, so a passage falls into th
 wherever it stands. Only the lines between its edges and its outermost cuts go unnoticed, and a
 single repeated line is no chunk. All of it is built from Spark's own functions.
 
-The first occurrence stays: that in the lowest ``doc_id`` (nulls last, different texts under one id
-in the order of their hashes), and there in the earliest line. Rows equal in id and text count as
-one document and get the same result. Null and empty texts stay as they are.
+The first occurrence of a line always stays: that in the lowest ``doc_id`` (nulls last, different
+texts under one id in the order of their hashes), and there the earliest. Rows equal in id and text
+count as one document and get the same result. Null and empty texts stay as they are, and long ones
+are read whole. Other columns pass through, whatever their names.
 """
 
 from dataclasses import dataclass
@@ -24,13 +25,15 @@ from cohortqc.workspace import stored
 
 @dataclass(frozen=True)
 class Chunking:
-    """A text is cut where the hash rolling over ``window`` lines has a local minimum.
+    """A text is cut at the ``cut_percent`` of its lines that a hash over ``window`` lines picks.
 
-    Cuts lie at least ``min_lines`` apart, and about twice that on average. A chunk of fewer than
-    ``min_chars`` visible characters, such as a few closing braces, is never removed.
+    A chunk runs from a cut to the first one at least ``min_lines`` further on. Every cut begins a
+    chunk, even inside another: were it skipped, chunks would depend on all that precedes them.
+    A chunk of fewer than ``min_chars`` visible characters, such as closing braces, always stays.
     """
 
     window: int = 2
+    cut_percent: int = 75
     min_lines: int = 2
     min_chars: int = 16
 
@@ -80,8 +83,8 @@ def drop_repeated_lines(docs: DataFrame, chunking: Chunking = STANDARD_CHUNKING)
 
 def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
     numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
-    removals = repeated_chunks(docs, chunking).groupBy("key")
-    removals = stored(removals.agg(F.flatten(F.collect_set(numbers)).alias("removed")))
+    removed = F.array_distinct(F.flatten(F.collect_set(numbers)))
+    removals = stored(repeated_chunks(docs, chunking).groupBy("key").agg(removed.alias("removed")))
 
     def remainder(lines: Column) -> Column:
         left = F.array_except(indices(F.size(lines)), "removed")
@@ -101,17 +104,17 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _chunks(lines: Column, chunking: Chunking) -> Column:
-    def chunk(first: Column, following: Column) -> Column:
-        n_lines = F.coalesce(following, F.size(lines)) - first
+    def chunk(cuts: Column, first: Column, at: Column) -> Column:
+        following = F.slice(cuts, at + 2, chunking.min_lines)
+        ends = F.filter(following, lambda cut: cut >= first + chunking.min_lines)
+        n_lines = F.coalesce(F.get(ends, 0), F.size(lines)) - first
         body = F.array_join(F.slice(lines, first + 1, n_lines), "\n")
         return F.struct(first.alias("first_line"), n_lines.alias("n_lines"), body.alias("body"))
 
     line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
     rolling = let(line_hashes, lambda hashes: _rolling_hashes(hashes, chunking.window))
-    firsts = let(rolling, lambda hashes: _first_lines(hashes, chunking.min_lines))
-    return let(
-        firsts, lambda cuts: F.transform(cuts, lambda cut, at: chunk(cut, F.get(cuts, at + 1)))
-    )
+    firsts = let(rolling, lambda hashes: _first_lines(hashes, chunking))
+    return let(firsts, lambda cuts: F.transform(cuts, lambda first, at: chunk(cuts, first, at)))
 
 
 def _rolling_hashes(line_hashes: Column, window: int) -> Column:
@@ -127,14 +130,11 @@ def _rolling_hashes(line_hashes: Column, window: int) -> Column:
     return F.transform(line_hashes, rolled)
 
 
-def _first_lines(rolling: Column, min_lines: int) -> Column:
-    """Line 0, and the lines whose rolling hash is the least nearby; of equal ones, the first."""
+def _first_lines(rolling: Column, chunking: Chunking) -> Column:
+    """Line 0, and the lines after a cut that leave room for a chunk."""
 
     def begins_chunk(at: Column) -> Column:
-        is_least = at.between(min_lines, F.size(rolling) - min_lines)
-        for step in range(1, min_lines):
-            is_least &= F.get(rolling, at - step) > rolling[at]
-            is_least &= F.get(rolling, at + step) >= rolling[at]
-        return (at == 0) | is_least
+        is_cut = F.pmod(rolling[at], F.lit(100)) < chunking.cut_percent
+        return (at == 0) | is_cut & (at <= F.size(rolling) - chunking.min_lines)
 
     return F.filter(indices(F.size(rolling)), begins_chunk)

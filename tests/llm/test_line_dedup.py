@@ -17,15 +17,15 @@ def lines(count: int, seed: int) -> list[str]:
     return [prose(5, 1_000_000 * seed + at) for at in range(count)]
 
 
-def test_chunks_tile_a_text_and_survive_a_shift(spark):
+def test_chunks_cover_a_text_and_survive_a_shift(spark):
     own = lines(300, 1)
     docs = documents(spark, [(1, "\n".join(own)), (2, "\n".join(lines(7, 2) + own))])
-    for chunking in (Chunking(), Chunking(window=4, min_lines=3)):
+    for chunking in (Chunking(), Chunking(window=4, cut_percent=25, min_lines=3)):
         chunks = line_chunks(docs, chunking).orderBy("first_line").collect()
         plain, shifted = ([row.body for row in chunks if row.key.doc_id == at] for at in (1, 2))
-        assert "\n".join(plain) == "\n".join(own)
+        assert list(dict.fromkeys("\n".join(plain).split("\n"))) == own
         assert min(row.n_lines for row in chunks) == chunking.min_lines
-        assert len(plain) > 40 and set(plain[2:]) <= set(shifted)
+        assert len(plain) > 40 and set(plain[chunking.window - 1 :]) <= set(shifted)
 
 
 def test_a_passage_goes_wherever_it_stands_but_single_and_own_lines_stay(spark):
@@ -40,6 +40,12 @@ def test_a_passage_goes_wherever_it_stands_but_single_and_own_lines_stay(spark):
         assert row.n_lines_removed == 0 if row.doc_id == 1 else row.n_lines_removed >= 32
 
 
+def test_most_lines_even_of_short_passages_go(spark):
+    texts = [lines(3, 1000 + at) + lines(6, at // 2) + lines(3, 2000 + at) for at in range(200)]
+    cleaned = remove_repeated_lines(documents(spark, enumerate(map("\n".join, texts))))
+    assert sum(by_id(cleaned, "n_lines_removed").values()) > 0.7 * 600
+
+
 def test_removal_equals_a_sequential_pass_over_the_chunks(spark, many_partitions):
     chance, stock = Random(1), [*lines(4, 3), "", "}", "é😀 " * 9 + "\r"]
     texts = {at: chance.choices(stock, k=chance.randint(1, 40)) for at in range(60)}
