@@ -36,8 +36,8 @@ class Formats:
 def fit_formats(examples: DataFrame, max_examples: int = 2000) -> Formats:
     """Learn from each ``value`` and its ``kind``, which is null for an ordinary string.
 
-    Each kind is inferred in a task of its own, from at most ``max_examples`` distinct values. Give
-    a kind some hundreds: an automaton that was shown only a few knows just those.
+    A task infers each kind from at most ``max_examples`` distinct values. Give a kind some
+    hundreds: an automaton that was shown only a few knows just those.
     """
     examples = examples.select("kind", "value").dropna(subset=["value"]).distinct()
     draw = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))

@@ -1,8 +1,8 @@
 """Read ``.warc.gz`` files into logical records: segments rejoined and HTTP bodies decoded.
 
 Spark's text source inflates the files and hands them over in pieces, so no task holds a whole file.
-Only segments are shuffled. The price is that the files are inflated twice: once for the records
-that stand alone, and once for the segments.
+Only segments are shuffled, and those of one record meet to become its one row. The price is that
+the files are inflated twice: once for the records that stand alone, and once for the segments.
 """
 
 from collections.abc import Iterable, Iterator
