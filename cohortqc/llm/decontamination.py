@@ -11,7 +11,6 @@ id is an id like any other, and columns other than the ids and ``text`` are not
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from cohortqc.functions.arrays import evaluated_once
 from cohortqc.llm.corpus import document_key, texts_of, without
 from cohortqc.llm.expressions import covered, total
 from cohortqc.llm.sieve import Sieve
-from cohortqc.llm.tiling import Tile, greedy_tiles
+from cohortqc.llm.tiling import Tile, Tiler
 from cohortqc.llm.words import from_texts, plain_words
 from cohortqc.operators.joins import attach, attach_measured
 from cohortqc.operators.tasks import spread
@@ -171,5 +170,5 @@ def _tiled(docs: DataFrame, items: DataFrame, pairs: DataFrame, rule: LeakRule)
 
 def _tile_packs(packs: pa.Array, texts: pa.Array, min_match: int) -> Iterator[list[list[Tile]]]:
     for pack, text in zip(packs, texts):
-        tile = partial(greedy_tiles, text=text.values.to_numpy(), min_match=min_match)
-        yield [tile(item.values.to_numpy()) for item in pack]
+        tiler = Tiler(text.values.to_numpy(), min_match)
+        yield [tiler.tiles(item.values.to_numpy()) for item in pack]

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from cohortqc.functions.indexing import ranges
 from cohortqc.llm.hashing import RunningHash
 
 
@@ -16,17 +17,42 @@ class Tile(NamedTuple):
     length: int
 
 
-def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[Tile]:
-    """Pair up equal stretches of two token sequences, the longest first and no token twice.
+class Tiler:
+    """Tiles one text with any number of items.
 
-    Ties go to the earliest place in the item, then in the text. The tiles may lie in any order.
+    Tiles consist of runs of ``min_match`` tokens that both sides have. The text's runs are sorted
+    once, so an item costs only as much as the stretches that it shares, however long the text.
     """
-    sides, tiles = (_Side(item), _Side(text)), []
-    length = min(len(item), len(text))
-    while (length := _longest_match(*sides, min_match, length)) >= min_match:
-        tiles.extend(_mark_matches(*sides, length))
-        length -= 1
-    return tiles
+
+    def __init__(self, text: np.ndarray, min_match: int):
+        self._text, self._min_match = text, min_match
+        hashes = _Side(text).free_windows(min_match)[1]
+        self._starts = np.argsort(hashes)
+        self._hashes = hashes[self._starts]
+
+    def tiles(self, tokens: np.ndarray) -> list[Tile]:
+        """Pair up equal stretches of an item and the text, the longest first and no token twice.
+
+        Ties go to the earliest place in the item, then in the text. Tiles may lie in any order.
+        """
+        item, tiles = _Side(tokens), []
+        places, text = self._excerpts(item)
+        length = min(len(tokens), len(places))
+        while (length := _longest_match(item, text, self._min_match, length)) >= self._min_match:
+            tiles.extend(_mark_matches(item, text, length))
+            length -= 1
+        return [tile._replace(text_start=int(places[tile.text_start])) for tile in tiles]
+
+    def _excerpts(self, item: "_Side") -> tuple[np.ndarray, "_Side"]:
+        """The shared stretches of the text and their places. A marked token follows each."""
+        wanted = np.unique(item.free_windows(self._min_match)[1])
+        firsts, ends = (np.searchsorted(self._hashes, wanted, side) for side in ("left", "right"))
+        starts = self._starts[ranges(firsts, ends - firsts)]
+        shared = np.unique(starts[:, None] + np.arange(self._min_match))
+        places = np.union1d(shared, shared + 1)
+        excerpts = _Side(self._text.take(places, mode="clip"))
+        excerpts.marked = ~np.isin(places, shared)
+        return places, excerpts
 
 
 class _Side:

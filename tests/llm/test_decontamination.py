@@ -10,7 +10,7 @@ from cohortqc.llm.corpus import read_corpus_table
 from cohortqc.llm.decontamination import drop_contaminated, find_leaks
 from cohortqc.llm.hashing import hash_together
 from cohortqc.llm.queries import benchmark_leaks
-from cohortqc.llm.tiling import greedy_tiles
+from cohortqc.llm.tiling import Tiler
 from tests.comparison import assert_rows
 from tests.llm.corpora import by_id, documents, prose, table, words
 
@@ -32,11 +32,11 @@ def slow_tiles(item: list, text: list, min_match: int) -> list[tuple]:
             side[start : start + length] = [None] * length
 
 
-@settings(deadline=None)
+@settings(max_examples=500, deadline=None)
 @given(*[st.lists(st.integers(0, 2), max_size=25)] * 2, st.integers(1, 4))
 def test_tiling_equals_the_plain_greedy_method(item, text, min_match):
-    hashed = (hash_together(np.array(tokens, int)) for tokens in (item, text))
-    assert greedy_tiles(*hashed, min_match) == slow_tiles(item, text, min_match)
+    item_tokens, text_tokens = (hash_together(np.array(own, int)) for own in (item, text))
+    assert Tiler(text_tokens, min_match).tiles(item_tokens) == slow_tiles(item, text, min_match)
 
 
 def test_the_seed_join_loses_no_leak_even_among_stock_phrases(spark, many_partitions, monkeypatch):
@@ -83,6 +83,13 @@ def test_reordered_and_disguised_items_are_caught_among_odd_rows(spark):
     assert_rows(drop_contaminated(docs, benchmark), documents(spark, clean))
 
 
+def test_a_text_that_holds_a_whole_benchmark(spark):
+    items = [prose(60, seed) for seed in range(3000)]
+    docs = documents(spark, [(1, " ".join(items))])
+    leaks = find_leaks(docs, table(spark, enumerate(items), ITEMS))["item_id", "tiles"].collect()
+    assert dict(leaks) == {number: [(0, 60 * number, 60)] for number in range(3000)}
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(20, 1))]
     docs, benchmark = documents(spark, rows), table(spark, rows, ITEMS)
