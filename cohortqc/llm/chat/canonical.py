@@ -16,6 +16,9 @@ from cohortqc.llm.expressions import let
 from cohortqc.operators.joins import attach_measured
 from cohortqc.workspace import stored
 
+# By default the parser refuses a string of more than 20 million characters.
+_JSON_OPTIONS = {"maxStringLen": str(2**31 - 1)}
+
 
 def layout_catalog(
     records: DataFrame, layouts: Mapping[str, Layout] = STANDARD_LAYOUTS
@@ -39,8 +42,8 @@ def layout_catalog(
 def with_turns(records: DataFrame, layouts: Mapping[str, Layout] = STANDARD_LAYOUTS) -> DataFrame:
     """Add or replace ``fingerprint``, ``layout`` and ``turns`` for the JSON in ``record``.
 
-    Every row is kept, repeated ones too. If its record is null, is no JSON or fits no layout, its
-    layout and turns are null.
+    Every row is kept, repeated ones too. If its record is null, is no JSON, fits no layout or
+    exceeds the 128 MB that Spark can parse, its layout and turns are null.
     """
     catalog = layout_catalog(records, layouts)
     chosen = stored(catalog.groupBy("fingerprint").agg(F.min("layout").alias("layout")))
@@ -77,7 +80,7 @@ def _fingerprinted(records: DataFrame, layouts: Mapping[str, Layout]) -> DataFra
     required = [path for layout in layouts.values() for path in _required_paths(layout)]
     depth = max(path.count(".") + path.count("[]") + 1 for path in required)
     root = F.array(_node(F.lit(None).cast("string"), F.col("parsed")))
-    parsed = evaluated_once(F.try_parse_json("record")).alias("parsed")
+    parsed = evaluated_once(F.from_json("record", "variant", _JSON_OPTIONS)).alias("parsed")
     return (
         records.select(F.struct("*").alias("row"), parsed)
         .withColumn("paths", F.sort_array(F.array_distinct(_paths_below(root, depth))))

@@ -63,6 +63,13 @@ def test_each_layout_is_recognised_and_mapped_in_the_jvm(spark):
     assert with_formatted(with_turns(records.limit(0))).isEmpty()
 
 
+def test_a_very_long_turn_is_mapped_whole(spark):
+    prompt = F.repeat(F.lit("x"), F.col("id") + 20_000_001).alias("prompt")
+    record = F.to_json(F.struct(prompt, F.lit("ok").alias("completion")))
+    mapped = with_turns(spark.range(1).select(record.alias("record")))
+    assert mapped.select(F.length(F.col("turns")[0].text)).first() == (20_000_001,)
+
+
 def test_a_fingerprint_depends_on_the_paths_alone(spark):
     texts = ['{"q": {"a": "x"}, "n": [1]}', '{"n": [2, 3], "q": {"a": 5}, "z": null}', '{"a": "x"}']
     records = table(spark, zip(texts), "record string")
