@@ -22,7 +22,7 @@ from cohortqc.llm.corpus import document_key, texts_of, without
 from cohortqc.llm.expressions import covered, total
 from cohortqc.llm.sieve import Sieve
 from cohortqc.llm.tiling import Tile, Tiler
-from cohortqc.llm.words import from_texts, plain_words
+from cohortqc.llm.words import from_texts, plain_words, slices
 from cohortqc.operators.joins import attach, attach_measured
 from cohortqc.operators.tasks import spread
 from cohortqc.workspace import stored
@@ -160,15 +160,18 @@ def _tiled(docs: DataFrame, items: DataFrame, pairs: DataFrame, rule: LeakRule)
     texts = texts_of(docs, stored(pairs.select("key").distinct()))
     rows = spread(attach(packs, texts, ["key"]), ["key", "pack"])
 
+    # Texts are tokenized in here, as a second function would hold a second Python worker per task.
     @F.arrow_udf("array<array<struct<item_start: bigint, text_start: bigint, length: bigint>>>")
-    def tiles(item_tokens: pa.Array, text_tokens: pa.Array) -> pa.Array:
-        return pa.array(_tile_packs(item_tokens, text_tokens, rule.min_match), _TILES)
+    def tiles(item_tokens: pa.Array, text: pa.Array) -> pa.Array:
+        return pa.array(_tile_packs(item_tokens, text, rule.min_match), _TILES)
 
-    rows = rows.withColumn("tokens", _tokens()).withColumn("tiles", tiles("item.tokens", "tokens"))
+    rows = rows.withColumn("tiles", tiles("item.tokens", F.make_valid_utf8("text")))
     return rows.select("key", F.inline(F.arrays_zip("item", "tiles")))
 
 
 def _tile_packs(packs: pa.Array, texts: pa.Array, min_match: int) -> Iterator[list[list[Tile]]]:
-    for pack, text in zip(packs, texts):
-        tiler = Tiler(text.values.to_numpy(), min_match)
-        yield [tiler.tiles(item.values.to_numpy()) for item in pack]
+    for part in slices(texts):
+        words = plain_words(texts[part])
+        for pack, tokens in zip(packs[part], np.split(words.hashes(), words.offsets()[1:-1])):
+            tiler = Tiler(tokens.view(np.int64), min_match)
+            yield [tiler.tiles(item.values.to_numpy()) for item in pack]
