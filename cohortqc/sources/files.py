@@ -88,8 +88,9 @@ def read_sheet_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def rename_files(files: DataFrame) -> None:
-    """Move the file at each ``path`` to its ``new_path``."""
-    per_path(files, [], "path string", _rename).write.format("noop").mode("append").save()
+    """Move the file at each ``path`` to its ``new_path``. A file found at neither is an error."""
+    moves = files.select("path", "new_path")
+    moves.mapInArrow(_rename_all, moves.schema).write.format("noop").mode("append").save()
 
 
 def open_file(path: str) -> pa.NativeFile:
@@ -141,12 +142,19 @@ def _size(file: dict) -> Iterator[dict]:
     yield {"size_bytes": [entry.size]}
 
 
-def _rename(file: dict) -> Iterator[dict]:
+def _rename_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for move in batch.to_pylist():
+            _rename(move["path"], move["new_path"])
+        yield batch
+
+
+def _rename(path: str, new_path: str) -> None:
     """An earlier attempt of the task may have done it already."""
-    file_system, inside = locate(file["path"])
-    if file_system.get_file_info(inside).is_file:
-        file_system.move(inside, locate(file["new_path"])[1])
-    yield {"path": [file["new_path"]]}
+    (file_system, source), (_, target) = locate(path), locate(new_path)
+    if file_system.get_file_info(source).is_file or not file_system.get_file_info(target).is_file:
+        file_system.create_dir(target.rpartition("/")[0])
+        file_system.move(source, target)
 
 
 def _gzip_chunks(file: dict) -> Iterator[dict]:

@@ -1,6 +1,9 @@
 """Operations on single paths, through the file systems that Spark is configured with."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +23,25 @@ def is_complete(spark: SparkSession, dataset: str) -> bool:
     return exists(spark, f"{dataset}/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, dataset: str) -> None:
+    """Leave the mark that ``is_complete`` looks for."""
+    file_system, located = _resolve(spark, f"{dataset}/_SUCCESS")
+    file_system.create(located).close()
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, beside: str) -> Iterator[str]:
+    """A new hidden folder next to a ``full_path``. It lasts as long as the block."""
+    path = f"{beside.rpartition('/')[0]}/_drafts-{uuid.uuid4().hex}"
+    file_system, located = _resolve(spark, path)
+    if not file_system.mkdirs(located):
+        raise OSError(f"Could not create {path}")
+    try:
+        yield path
+    finally:
+        file_system.delete(located, True)
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, located = _resolve(spark, folder)

@@ -10,6 +10,7 @@ import gzip
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from cohortqc.functions.names import GZIP_SUFFIX
 from cohortqc.operators.running import line_bucket
 from cohortqc.operators.tasks import spread
-from cohortqc.sources.files import locate
-from cohortqc.sources.storage import full_path
+from cohortqc.sources.files import locate, rename_files
+from cohortqc.sources.storage import draft_folder, full_path, mark_complete
+from cohortqc.workspace import stored
 
 # A piece of a file: its bytes as stored, and the number of its first line.
 PIECES = "name string, line_no bigint, content binary"
@@ -49,35 +51,29 @@ def write_text_files(
 ) -> None:
     """Write each file at ``<folder>/<name>``. ``names`` lists files that must exist even if empty.
 
-    To Spark the folder is an ordinary dataset, whose rows, in ``_index=files``, name the files. So
-    its save ``mode`` decides whether earlier files stay, and ``_SUCCESS`` marks the end.
+    All files are first written as drafts beside the folder, so a failure until then leaves it as
+    it was. The save ``mode`` then decides whether earlier files stay, the drafts are renamed in
+    parallel, and ``_SUCCESS`` marks the end. No output committer is at work while they move in.
     """
-    root = full_path(pieces.sparkSession, folder)
+    spark = pieces.sparkSession
+    root = full_path(spark, folder)
     if names is not None:
         pieces = pieces.unionByName(names, allowMissingColumns=True)
-
-    def append_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for name, file_pieces in groupby(rows, lambda row: row["name"]):
-            with new_file(root, name) as output:
-                for piece in file_pieces:
-                    output.write(piece["content"] or b"")
-                if not output.tell():
-                    output.write(encoded(name, b""))
-            yield pa.record_batch({"name": [name]})
-
     ordered = spread(pieces, ["name"]).sortWithinPartitions("name", "line_no")
-    written = ordered.mapInArrow(append_pieces, "name string").withColumn("_index", F.lit("files"))
-    written.write.mode(mode).partitionBy("_index").text(root)
+    with draft_folder(spark, root) as drafts:
+        write = partial(_write_drafts, drafts=drafts, root=root)
+        written = stored(ordered.mapInArrow(write, "path string, new_path string"))
+        if mode != "append":
+            _begin_dataset(written, root, mode)
+        rename_files(written)
+    mark_complete(spark, root)
 
 
 @contextmanager
 def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """A file that takes its name only once it is whole, so a lost or repeated task does no harm."""
-    if ".." in name.split("/"):
-        raise ValueError(f"The name {name!r} leads out of {folder}")
     file_system, root = locate(folder)
-    draft, target = f"{root}/_temporary/{uuid.uuid4().hex}", f"{root}/{name}"
+    draft, target = f"{root}/_temporary/{uuid.uuid4().hex}", _path_inside(root, name)
     for path in (draft, target):
         file_system.create_dir(path.rpartition("/")[0])
     with file_system.open_output_stream(draft, compression=None) as output:
@@ -85,6 +81,44 @@ def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     file_system.move(draft, target)
 
 
+def _path_inside(folder: str, name: str) -> str:
+    if ".." in name.split("/"):
+        raise ValueError(f"The name {name!r} leads out of {folder}")
+    return f"{folder}/{name}"
+
+
+def _write_drafts(
+    batches: Iterator[pa.RecordBatch], drafts: str, root: str
+) -> Iterator[pa.RecordBatch]:
+    """Every attempt of a task has drafts of its own, and only one attempt's rows are stored."""
+    file_system, inside = locate(drafts)
+    attempt, paths, new_paths = uuid.uuid4().hex, [], []
+    file_system.create_dir(f"{inside}/{attempt}")
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for number, (name, file_pieces) in enumerate(groupby(rows, lambda row: row["name"])):
+        paths.append(f"{drafts}/{attempt}/{number}")
+        new_paths.append(_path_inside(root, name))
+        with file_system.open_output_stream(f"{inside}/{attempt}/{number}") as output:
+            for piece in file_pieces:
+                output.write(piece["content"] or b"")
+            if not output.tell():
+                output.write(encoded(name, b""))
+    if paths:
+        yield pa.record_batch({"path": paths, "new_path": new_paths})
+
+
+def _begin_dataset(written: DataFrame, root: str, mode: str) -> None:
+    """Apply a save mode to the folder. A partitioned write of no rows leaves no part behind."""
+    (
+        written.limit(0)
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        .partitionBy("path")
+        .text(root)
+    )
+
+
 def _encode_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         ends = np.union1d(*(pc.run_end_encode(batch[key]).run_ends for key in ("name", "stretch")))

@@ -6,7 +6,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
 from cohortqc.columns import COUNTERS, COUNTS_COLUMNS
@@ -109,6 +109,44 @@ def test_text_files_keep_their_order_and_replace_the_earlier_folder(spark, tmp_p
     assert not (tmp_path / "old").exists() and not (tmp_path / "_temporary").exists()
 
 
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+def test_a_failed_write_leaves_the_earlier_files_as_they_were(spark, tmp_path, mode):
+    schema, folder = "name string, line_no bigint, line string", tmp_path / "out"
+    write_text_files(pieces_of(frame(spark, [("a.gz", 1, "old")], schema)), str(folder))
+    before = sorted(folder.rglob("*"))
+    rows = [(name, 1, "new") for name in ("a.gz", "b.gz", "c/d.gz", "z/../../outside.gz")]
+    with pytest.raises(PythonException, match="leads out"):
+        write_text_files(pieces_of(frame(spark, rows, schema)), str(folder), mode=mode)
+    assert sorted(folder.rglob("*")) == before
+    assert gzip_lines(folder / "a.gz") == ["old"]
+
+
+def test_a_finished_write_leaves_only_its_files_and_a_mark(spark, tmp_path, configure):
+    configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    schema, folder = "name string, line_no bigint, line string", tmp_path / "out"
+    for names, mode, expected in [
+        (["a", "b"], "append", ["a", "b"]),
+        (["b", "c"], "append", ["a", "b", "c"]),
+        (["d"], "overwrite", ["d"]),
+        ([], "overwrite", []),
+    ]:
+        lines = frame(spark, [(name, 1, "".join(names)) for name in names], schema)
+        write_text_files(pieces_of(lines), str(folder), mode=mode)
+        assert sorted(path.name for path in folder.glob("[!.]*")) == ["_SUCCESS", *expected]
+        assert all((folder / name).read_text() == "".join(names) + "\n" for name in names)
+        assert list(tmp_path.iterdir()) == [folder]
+
+
+def test_renaming_may_be_repeated_but_a_lost_file_is_an_error(spark, tmp_path):
+    (tmp_path / "draft").write_text("whole")
+    schema = "path string, new_path string"
+    for _ in range(2):
+        files.rename_files(frame(spark, [(f"{tmp_path}/draft", f"{tmp_path}/a/final")], schema))
+    assert (tmp_path / "a/final").read_text() == "whole"
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        files.rename_files(frame(spark, [(f"{tmp_path}/lost", f"{tmp_path}/other")], schema))
+
+
 def test_a_file_never_appears_half_written_or_outside_its_folder(tmp_path):
     with pytest.raises(InterruptedError), new_file(str(tmp_path), "a.txt") as output:
         output.write(b"half")
