@@ -1,8 +1,8 @@
 """Remove runs of lines that the corpus repeats, found as content-defined chunks.
 
 Where a text is cut depends only on the lines nearby, so a passage falls into the same chunks
-wherever it stands. Only the lines between its edges and its outermost cuts go unnoticed, and a
-single repeated line is no chunk. All of it is built from Spark's own functions.
+wherever it stands. Only short lines between its edges and its outermost cuts go unnoticed, and a
+single line is a chunk only if it is a whole paragraph. All is built from Spark's own functions.
 
 The first occurrence of a line always stays: that in the lowest ``doc_id`` (nulls last, different
 texts under one id in the order of their hashes), and there the earliest. Rows equal in id and text
@@ -30,12 +30,17 @@ class Chunking:
     A chunk runs from a cut to the first one at least ``min_lines`` further on. Every cut begins a
     chunk, even inside another: were it skipped, chunks would depend on all that precedes them.
     A chunk of fewer than ``min_chars`` visible characters, such as closing braces, always stays.
+
+    A passage of a few long lines may have no two cuts of its own, so size marks off chunks too:
+    any ``min_lines`` lines of over ``full_words`` words, and one line of over ``paragraph_words``.
     """
 
     window: int = 2
     cut_percent: int = 75
     min_lines: int = 2
     min_chars: int = 16
+    full_words: int = 25
+    paragraph_words: int = 50
 
 
 STANDARD_CHUNKING = Chunking()
@@ -45,10 +50,8 @@ def line_chunks(docs: DataFrame, chunking: Chunking = STANDARD_CHUNKING) -> Data
     """The removable chunks: a document's ``key``, ``first_line`` from 0, ``n_lines``, ``body``."""
     chunks = let(F.split("text", "\n"), lambda lines: _chunks(lines, chunking))
     texts = docs.select(evaluated_once(document_key()).alias("key"), "text")
-    return texts.select("key", F.inline(chunks)).filter(
-        (F.col("n_lines") >= chunking.min_lines)
-        & F.col("body").rlike(rf"^(?:\s*+\S){{{chunking.min_chars}}}")
-    )
+    has_content = F.col("body").rlike(rf"^(?:\s*+\S){{{chunking.min_chars}}}")
+    return texts.select("key", F.inline(chunks)).filter(has_content)
 
 
 def repeated_chunks(docs: DataFrame, chunking: Chunking = STANDARD_CHUNKING) -> DataFrame:
@@ -104,17 +107,50 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _chunks(lines: Column, chunking: Chunking) -> Column:
-    def chunk(cuts: Column, first: Column, at: Column) -> Column:
+    def with_body(extent: Column) -> Column:
+        own_lines = F.slice(lines, extent.first_line + 1, extent.n_lines)
+        return extent.withField("body", F.array_join(own_lines, "\n"))
+
+    def distinct(extents: Column) -> Column:
+        return F.filter(extents, lambda extent, at: ~extent.eqNullSafe(F.get(extents, at - 1)))
+
+    # On structs, ``array_union`` would compare every pair.
+    extents = F.concat(_extents_by_hash(lines, chunking), _extents_by_size(lines, chunking))
+    return F.transform(let(F.sort_array(extents), distinct), with_body)
+
+
+def _extent(first_line: Column, n_lines: Column | int) -> Column:
+    return F.struct(first_line.alias("first_line"), F.lit(n_lines).alias("n_lines"))
+
+
+def _extents_by_hash(lines: Column, chunking: Chunking) -> Column:
+    def extent(cuts: Column, first: Column, at: Column) -> Column:
         following = F.slice(cuts, at + 2, chunking.min_lines)
         ends = F.filter(following, lambda cut: cut >= first + chunking.min_lines)
-        n_lines = F.coalesce(F.get(ends, 0), F.size(lines)) - first
-        body = F.array_join(F.slice(lines, first + 1, n_lines), "\n")
-        return F.struct(first.alias("first_line"), n_lines.alias("n_lines"), body.alias("body"))
+        return _extent(first, F.coalesce(F.get(ends, 0), F.size(lines)) - first)
 
     line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
     rolling = let(line_hashes, lambda hashes: _rolling_hashes(hashes, chunking.window))
     firsts = let(rolling, lambda hashes: _first_lines(hashes, chunking))
-    return let(firsts, lambda cuts: F.transform(cuts, lambda first, at: chunk(cuts, first, at)))
+    extents = let(firsts, lambda cuts: F.transform(cuts, lambda first, at: extent(cuts, first, at)))
+    return F.filter(extents, lambda extent: extent.n_lines >= chunking.min_lines)
+
+
+def _extents_by_size(lines: Column, chunking: Chunking) -> Column:
+    def runs(sizes: Column, n_lines: int, over_words: int) -> Column:
+        def is_full(first: Column) -> Column:
+            return sum(sizes[first + ahead] for ahead in range(n_lines)) > over_words
+
+        firsts = F.filter(indices(F.size(sizes) - n_lines + 1), is_full)
+        return F.transform(firsts, lambda first: _extent(first, n_lines))
+
+    def extents(sizes: Column) -> Column:
+        paragraphs = runs(sizes, 1, chunking.paragraph_words)
+        return F.concat(paragraphs, runs(sizes, chunking.min_lines, chunking.full_words))
+
+    # A blank line has no size, or it would make a chunk of the one line beside it.
+    sizes = F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"\S+")))
+    return let(F.transform(sizes, lambda n_words: F.when(n_words > 0, n_words)), extents)
 
 
 def _rolling_hashes(line_hashes: Column, window: int) -> Column:

@@ -1,6 +1,7 @@
 import re
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortqc.llm.line_dedup import (
@@ -46,6 +47,27 @@ def test_most_lines_even_of_short_passages_go(spark):
     assert sum(by_id(cleaned, "n_lines_removed").values()) > 0.7 * 600
 
 
+@pytest.mark.parametrize("sizes", [(51,), (25, 26), (1, 50), (17, 17, 17), (13, 13, 13, 13)])
+def test_a_passage_of_few_long_lines_goes_whole_wherever_the_cuts_fall(spark, sizes):
+    rows, expected = [], {}
+    for at in range(80):
+        passage = [prose(size, 10 * (at // 2) + place) for place, size in enumerate(sizes)]
+        before, after = lines(at % 3, 1000 + at), lines(at % 5, 2000 + at)
+        rows.append((at, "\n".join(before + passage + after)))
+        expected[at] = "\n".join(before + after) if at % 2 else rows[-1][1]
+    assert by_id(remove_repeated_lines(documents(spark, rows)), "text") == expected
+
+
+def test_size_makes_a_chunk_only_above_the_limits_and_without_blank_lines(spark):
+    sizes = [0, 50, 0, 51, 0, 12, 13, 13, 0, 0]
+    text = "\n".join(prose(size, at) if size else " " for at, size in enumerate(sizes))
+    docs = documents(spark, [(1, text)])
+    chunks = line_chunks(docs, Chunking(cut_percent=0)).select("first_line", "n_lines")
+    assert_rows(chunks, [(0, len(sizes)), (3, 1), (6, 2)])
+    chunks = line_chunks(docs, Chunking(cut_percent=100)).select("first_line", "n_lines")
+    assert_rows(chunks, [(3, 1), *((first, 2) for first in range(7)), (7, 3)])
+
+
 def test_removal_equals_a_sequential_pass_over_the_chunks(spark, many_partitions):
     chance, stock = Random(1), [*lines(4, 3), "", "}", "é😀 " * 9 + "\r"]
     texts = {at: chance.choices(stock, k=chance.randint(1, 40)) for at in range(60)}
