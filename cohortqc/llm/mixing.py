@@ -4,8 +4,8 @@ Tokens are summed per *cell*, a combination of values such as source, language a
 proportional fitting (Deming and Stephan, 1940) then finds one factor per value, and a document is
 drawn with the product of its factors. No document is repeated, so the product is capped at 1.
 
-The fit is local, but its size is set by the targets and not by the data: all values of a column
-that its targets do not name are pooled. The documents themselves are never shuffled.
+Targets, cells and factors are tables, so a column may have any number of values. Those that its
+targets do not name are pooled. Documents are shuffled only if a table is too large to broadcast.
 
 Values are compared as text, and null belongs to the pool. A null or negative ``n_tokens`` counts
 as 0. The draw is a hash of id and text, so it is the same in every run and for repeated rows.
@@ -15,26 +15,24 @@ import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortqc.llm.raking import TOLERANCE, rake
 from cohortqc.operators.joins import attach_measured
 from cohortqc.workspace import small_table, stored
 
 # For each column, the weight of each value. ``None`` stands for all values that are not named;
-# without it they get no share.
-Targets = Mapping[str, Mapping[str | None, float]]
-
-MAX_SWEEPS = 2000
-TOLERANCE = 1e-7
+# without it they get no share. A table has one row of ``value`` and ``weight`` for each value.
+Weights = Mapping[str | None, float] | DataFrame
+Targets = Mapping[str, Weights]
 
 
 @dataclass(frozen=True)
 class Calibration:
     """The ``probability`` of each ``cell``, and the largest miss of a target, as a share."""
 
-    targets: Targets
+    targets: Mapping[str, DataFrame]
     probabilities: DataFrame
     largest_gap: float
 
@@ -46,23 +44,25 @@ def token_counts(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def tempered_targets(
-    counts: DataFrame, column: str, token_share: float, exponent: float, max_values: int = 200
-) -> dict[str | None, float]:
-    """Weights that follow each value's tokens to a power: 1 keeps the mix, 0 levels it.
+    counts: DataFrame, column: str, token_share: float, exponent: float
+) -> DataFrame:
+    """Every ``value`` with a ``weight``, its tokens to a power: 1 keeps the mix, 0 levels it.
 
-    The ``max_values`` largest values are named and the others pooled. No value is asked for more
-    than ``token_share`` of its tokens plus half of the rest, which leaves other columns room.
+    No value is asked for more than ``token_share`` of its tokens plus half of the rest, which
+    leaves other columns room. What exceeds that limit is passed on to the other values.
     """
     sizes = counts.groupBy(F.col(column).cast("string").alias("value"))
     sizes = sizes.agg(F.sum("n_tokens").alias("size")).filter("size > 0")
-    named = dict(sizes.dropna().orderBy(F.desc("size"), "value").limit(max_values).collect())
-    pool = sizes.filter(F.isnull("value") | ~F.col("value").isin(list(named)))
-    pool_size, pool_weight = pool.agg(F.sum("size"), F.sum(F.pow("size", exponent))).first()
-    available = np.array([*named.values(), pool_size or 0], float)
-    weights = np.append(available[:-1] ** exponent, pool_weight or 0)
-    limits = available * (1 + token_share) / 2
-    wanted = _within_limits(weights, token_share * available.sum(), limits)
-    return dict(zip([*named, None], wanted.tolist()))
+    weight, limit = F.pow("size", exponent), F.col("size") * (1 + token_share) / 2
+    rate, n_full = 0.0, -1
+    while True:
+        is_full = rate * weight > limit
+        left = token_share * F.sum("size") - F.sum(F.when(is_full, limit).otherwise(0))
+        next_rate = F.try_divide(left, F.sum(F.when(~is_full, weight)))
+        found = sizes.agg(next_rate.alias("rate"), F.count_if(is_full).alias("n_full")).first()
+        if found.n_full == n_full:
+            return stored(sizes.select("value", F.least(rate * weight, limit).alias("weight")))
+        rate, n_full = max(rate, found.rate or 0), found.n_full
 
 
 def calibrate(counts: DataFrame, targets: Targets, token_share: float) -> Calibration:
@@ -70,24 +70,27 @@ def calibrate(counts: DataFrame, targets: Targets, token_share: float) -> Calibr
 
     Targets that the corpus cannot meet give a warning, and the probabilities of the last sweep.
     """
-    if not 0 < token_share <= 1 or any(min(of.values(), default=0) < 0 for of in targets.values()):
+    tables = {name: _as_table(counts.sparkSession, of) for name, of in targets.items()}
+    totals = [of.agg(F.sum("weight"), F.min("weight")).first() for of in tables.values()]
+    if not 0 < token_share <= 1 or any((least or 0) < 0 for _, least in totals):
         raise ValueError("The token share must be above 0 and at most 1, and no weight negative")
-    cells = counts.groupBy(_cell(targets)).agg(F.sum("n_tokens")).orderBy("cell").toArrow()
-    places = cells["cell"].combine_chunks().flatten().to_numpy().reshape(-1, len(targets))
-    tokens = cells[1].to_numpy().astype(float)
-    shares = tokens / (token_share * tokens.sum() or 1)
-    probabilities, gap = _rake(shares, places.T, [_shares(of) for of in targets.values()])
+    wanted = [
+        of.select("value", (F.col("weight") / (total or 1)).alias("target"))
+        for of, (total, _) in zip(tables.values(), totals)
+    ]
+    cells = _in_cells(counts, tables).groupBy("cell")
+    cells = stored(cells.agg(F.sum("doc.n_tokens").cast("double").alias("size")))
+    budget = token_share * (cells.agg(F.sum("size")).first()[0] or 0)
+    probabilities, gap = rake(cells.withColumn("size", F.col("size") / (budget or 1)), wanted)
     if gap > TOLERANCE:
         warnings.warn(f"The corpus misses a target by {gap:.2%} of the tokens", stacklevel=2)
-    schema = "cell array<int>, probability double"
-    table = small_table(counts.sparkSession, schema, [places.tolist(), probabilities])
-    return Calibration(targets, table, gap)
+    return Calibration(tables, probabilities, gap)
 
 
 def draw_sample(docs: DataFrame, calibration: Calibration, seed: int = 0) -> DataFrame:
     """The rows that are drawn, with their ``probability``. A column of that name is replaced."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2**53
-    rows = docs.select(F.struct("*").alias("doc"), _cell(calibration.targets), draw.alias("draw"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc.doc_id", "doc.text"), 11) / 2**53
+    rows = _in_cells(docs, calibration.targets).withColumn("draw", draw)
     return (
         attach_measured(rows, calibration.probabilities, ["cell"])
         .filter("draw < probability")
@@ -109,51 +112,19 @@ def tempered_mix(
     return draw_sample(docs, calibrate(counts, targets, token_share), seed)
 
 
-def _cell(targets: Targets) -> Column:
-    """For each column, the place of the row's value among those named, from 1; 0 for the pool."""
-    places = []
-    for name, weights in targets.items():
-        named = F.lit([str(value) for value in weights if value is not None]).cast("array<string>")
-        place = F.array_position(named, F.col(name).cast("string"))
-        places.append(F.coalesce(place.cast("int"), F.lit(0)))
-    return F.array(*places).alias("cell")
-
-
-def _shares(weights: Mapping[str | None, float]) -> np.ndarray:
-    """The weights in the order of ``_cell``, scaled to a sum of 1."""
-    named = (weight for value, weight in weights.items() if value is not None)
-    ordered = np.array([weights.get(None, 0), *named], float)
-    return ordered / (ordered.sum() or 1)
+def _as_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    if isinstance(weights, DataFrame):
+        return weights.select(F.col("value").cast("string"), F.col("weight").cast("double"))
+    values = [None if value is None else str(value) for value in weights]
+    return small_table(spark, "value string, weight double", [values, list(weights.values())])
 
 
-def _within_limits(weights: np.ndarray, amount: float, limits: np.ndarray) -> np.ndarray:
-    """Divide an amount by the weights, passing what exceeds a limit on to the others."""
-    is_full = np.zeros(len(weights), bool)
-    while True:
-        rate = (amount - limits[is_full].sum()) / (weights[~is_full].sum() or 1)
-        parts = np.where(is_full, limits, rate * weights)
-        if (parts <= limits).all():
-            return parts
-        is_full |= parts > limits
-
-
-def _rake(
-    sizes: np.ndarray, places: np.ndarray, wanted: Sequence[np.ndarray]
-) -> tuple[np.ndarray, float]:
-    """Scale the cells to each column's marginals in turn: their probabilities, and the gap."""
-
-    def marginals(column: int) -> np.ndarray:
-        drawn = sizes * np.minimum(factors, 1)
-        return np.bincount(places[column], drawn, minlength=len(wanted[column]))
-
-    factors = np.ones(len(sizes))
-    for _ in range(MAX_SWEEPS):
-        for column, target in enumerate(wanted):
-            reached = marginals(column)
-            ratios = np.divide(target, reached, out=np.zeros(len(target)), where=reached > 0)
-            # The factors of a value that has too few tokens would grow without end.
-            factors = np.minimum(factors * ratios[places[column]], 1e9)
-        gap = max(np.abs(marginals(column) - of).max() for column, of in enumerate(wanted))
-        if gap <= TOLERANCE:
-            break
-    return np.minimum(factors, 1), float(gap)
+def _in_cells(docs: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
+    """Each row as a struct ``doc`` and its ``cell``: per column its value, or null for the pool."""
+    rows = docs.select(F.struct("*").alias("doc"), F.array().cast("array<string>").alias("cell"))
+    for name, weights in targets.items():
+        named = weights.select("value", F.col("value").alias("named")).dropna()
+        rows = rows.withColumn("value", F.col(f"doc.{name}").cast("string"))
+        rows = attach_measured(rows, named, ["value"], "left")
+        rows = rows.select("doc", F.concat("cell", F.array("named")).alias("cell"))
+    return rows

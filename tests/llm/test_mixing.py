@@ -3,6 +3,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from cohortqc.llm import raking
 from cohortqc.llm.mixing import calibrate, draw_sample, tempered_mix, tempered_targets, token_counts
 from cohortqc.llm.topics import with_topic_and_tokens
 from cohortqc.workspace import stored
@@ -49,12 +50,35 @@ def test_the_sample_meets_all_marginals_whatever_the_partitioning(spark):
     assert not sample.subtract(draw_sample(docs, fitted, seed=1)).isEmpty()
 
 
-def test_tempered_targets_respect_what_there_is_and_pool_the_tail(spark):
+def test_each_of_a_thousand_sources_gets_its_own_rate(spark):
+    sizes = [1_000_000] * 200 + [900_000] * 200 + [10_000] * 600
+    rows = [(at, "same", f"site {at}", size) for at, size in enumerate(sizes)]
+    docs = table(spark, rows, "doc_id bigint, text string, source string, n_tokens bigint")
+    rate = (sum(sizes) / 2 - 600 * 7500) / (200 * 1000 + 200 * 900_000**0.5)
+    expected = {1_000_000: rate / 1000, 900_000: rate / 900_000**0.5, 10_000: 0.75}
+    drawn = tempered_mix(docs, ["source"]).collect()
+    assert {row.n_tokens for row in drawn} == expected.keys()
+    assert all(row.probability == pytest.approx(expected[row.n_tokens]) for row in drawn)
+
+
+def test_cells_beyond_one_task_get_the_same_probabilities(spark, monkeypatch):
+    cells = [("a", "x", 800), ("a", None, 700), ("b", "x", 200), ("b", "y", 200), (None, "x", 9)]
+    counts = table(spark, cells, COUNTS)
+    targets = {"source": {"a": 1, "b": 1}, "lang": {"x": 3, None: 2}}
+    in_one_task = calibrate(counts, targets, 0.2).probabilities.orderBy("cell").collect()
+    monkeypatch.setattr(raking, "CELLS_PER_TASK", 0)
+    by_joins = calibrate(counts, targets, 0.2)
+    assert by_joins.largest_gap <= raking.TOLERANCE
+    expected = [(cell, pytest.approx(probability, abs=1e-12)) for cell, probability in in_one_task]
+    assert by_joins.probabilities.orderBy("cell").collect() == expected
+
+
+def test_tempered_targets_respect_what_there_is_and_name_every_value(spark):
     counts = table(spark, [("a", "", 900), ("b", "", 100), ("c", "", 4), (None, "", 4)], COUNTS)
-    assert tempered_targets(counts, "source", 0.01, 0.5, max_values=2) == pytest.approx(
-        {"a": 10.08 * 30 / 44, "b": 10.08 * 10 / 44, None: 10.08 * 4 / 44}
+    assert dict(tempered_targets(counts, "source", 0.01, 0.5).collect()) == pytest.approx(
+        {"a": 10.08 * 30 / 44, "b": 10.08 * 10 / 44, "c": 10.08 * 2 / 44, None: 10.08 * 2 / 44}
     )
-    level = tempered_targets(counts, "source", 0.5, 0)
+    level = dict(tempered_targets(counts, "source", 0.5, 0).collect())
     assert level == pytest.approx({"a": 423, "b": 75, "c": 3, None: 3})
 
 
