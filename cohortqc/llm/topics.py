@@ -1,88 +1,170 @@
 """Rough topics and token counts, for mixing a corpus that comes with neither."""
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortqc.llm.words import Words, from_texts, spaced_words
+from cohortqc.llm.words import from_texts, spaced_words
+from cohortqc.operators.joins import attach_measured
+from cohortqc.workspace import checkpointed, stored
 
 _N_FEATURES = 512
 _MIN_WORD_BYTES = 5
-_MAX_LANGUAGES = 64
 _MAX_STEPS = 100
+_BLOCK_TEXTS = 128
+_SUMS_MERGED_AT_ONCE = 256
 
 
-def with_topic_and_tokens(
-    docs: DataFrame, n_topics: int = 8, sample_size: int = 2000
-) -> DataFrame:
+def with_topic_and_tokens(docs: DataFrame, n_topics: int = 8) -> DataFrame:
     """Add or replace ``topic``, a number from 0, and ``n_tokens``, the number of words.
 
-    Topics are spherical k-means clusters of the texts' longer words. They are fitted on at most
-    ``sample_size`` documents, and every whole text is then assigned to one. What tells one ``lang``
-    from another is left out, so that topics cut across languages. A null or empty text has no
-    tokens and topic 0; a tie goes to the lower topic.
+    Topics are spherical k-means clusters of the longer words of all texts. What a text shares with
+    the mean of its ``lang`` is left out, so that topics cut across languages. A null or empty text
+    has no tokens. It has topic 0, as has the only text of a language; a tie goes to the lower one.
     """
-    centres = _centres(*_sampled_vectors(docs, sample_size), n_topics)
+    found = from_texts(_counted, "struct<counts: binary, n_tokens: bigint>")
+    rows = docs.select(
+        F.struct("*").alias("doc"),
+        F.xxhash64("lang").alias("language"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_topics)).alias("start"),
+        found.alias("found"),
+    )
+    rows = stored(rows.select("doc", "language", "start", "found.*"))
+    rows = attach_measured(rows, stored(_language_sums(rows)), ["language"], "left")
+    centres = _centres(rows, n_topics)
 
-    def describe(texts: pa.Array) -> pa.Array:
-        words = spaced_words(texts)
-        topics = np.einsum("df,tf->dt", _vectors(words), centres).argmax(axis=1)
-        return pa.StructArray.from_arrays([topics, np.diff(words.offsets())], ["topic", "n_tokens"])
+    def nearest(languages: pa.Array, counts: pa.Array, sums: pa.Array) -> pa.Array:
+        topics = np.zeros(len(counts), np.int64)
+        for places, block in _blocks(languages, counts):
+            vectors = _unit(_without(_damped(block), sums[places[0]].values.to_numpy()))
+            topics[places] = (vectors @ centres.T).argmax(axis=1)
+        return pa.array(topics)
 
-    found = from_texts(describe, "struct<topic: bigint, n_tokens: bigint>")
-    rows = docs.select(F.struct("*").alias("doc"), found.alias("found"))
-    doc = F.col("doc").withField("topic", F.col("found.topic"))
-    doc = doc.withField("n_tokens", F.col("found.n_tokens"))
-    return rows.select(doc.alias("doc")).select("doc.*")
+    topic = F.arrow_udf(nearest, "bigint").asNondeterministic()("language", "counts", "common")
+    doc = F.col("doc").withField("topic", F.col("topic")).withField("n_tokens", F.col("n_tokens"))
+    return rows.withColumn("topic", topic).select(doc.alias("doc")).select("doc.*")
 
 
-def _vectors(words: Words) -> np.ndarray:
-    """Damped counts of hashed words, centred and of unit length, so that size does not matter."""
+def _counted(texts: pa.Array) -> pa.Array:
+    """Each text's counts of hashed longer words, and its number of words."""
+    words = spaced_words(texts)
     is_long = (pc.binary_length(words.vocabulary).to_numpy() >= _MIN_WORD_BYTES)[words.ids]
     cells = words.owners * _N_FEATURES + (words.hashes() % _N_FEATURES).astype(np.int64)
     counts = np.bincount(cells[is_long], minlength=words.n_texts * _N_FEATURES)
-    damped = np.sqrt(counts.reshape(words.n_texts, _N_FEATURES))
-    return _unit(damped - damped.mean(axis=1, keepdims=True))
+    packed = pa.array(map(_packed, counts.reshape(-1, _N_FEATURES)), pa.binary())
+    return pa.StructArray.from_arrays([packed, np.diff(words.offsets())], ["counts", "n_tokens"])
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
+def _packed(counts: np.ndarray) -> bytes:
+    """The counts in the narrowest type that holds them, as every step reads them again."""
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def _unpacked(packed: bytes, n_texts: int = 1) -> np.ndarray:
+    width = len(packed) // (n_texts * _N_FEATURES)
+    return np.frombuffer(packed, f"u{width}").reshape(n_texts, _N_FEATURES)
+
+
+def _blocks(languages: pa.Array, counts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A batch as small blocks of one language each: the texts' places and their counts."""
+    order, packed = np.argsort(languages.to_numpy(), kind="stable"), counts.to_pylist()
+    for own in np.split(order, np.flatnonzero(np.diff(languages.to_numpy()[order])) + 1):
+        for start in range(0, len(own), _BLOCK_TEXTS):
+            places = own[start : start + _BLOCK_TEXTS]
+            yield places, np.concatenate([_unpacked(packed[at]) for at in places])
+
+
+def _damped(counts: np.ndarray) -> np.ndarray:
+    return np.sqrt(counts, dtype=np.float32).astype(float)
+
+
+def _centred(vectors: np.ndarray) -> np.ndarray:
+    return vectors - vectors.mean(axis=1, keepdims=True)
+
+
+def _without(vectors: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The vectors centred, less their part along what is ``common`` to a language."""
+    vectors, direction = _centred(vectors), _unit(common[None])
+    return vectors - (vectors @ direction.T) * direction
+
+
+def _scales(vectors: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return np.divide(vectors, lengths, out=np.zeros_like(vectors), where=lengths > 1e-9)
-
-
-def _sampled_vectors(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and language numbers of a sample that does not depend on the partitioning."""
-
-    def as_lists(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_vectors(spaced_words(texts))), pa.list_(pa.float64()))
-
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1)))
-    sample = (
-        docs.filter(draw < size)
-        .select(
-            draw.alias("draw"),
-            F.xxhash64("lang").alias("language"),
-            from_texts(as_lists, "array<double>").alias("vector"),
-        )
-        .orderBy("draw", "language", "vector")
-        .limit(size)
-        .toArrow()
+    return np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 1e-9)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors * _scales(vectors)
+
+
+def _language_sums(rows: DataFrame) -> DataFrame:
+    """For each ``language``, what is ``common`` to its texts: the sum of their unit vectors."""
+
+    def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            places, blocks = zip(*_blocks(batch["language"], batch["counts"]))
+            sums = [_unit(_centred(_damped(block))).sum(axis=0) for block in blocks]
+            languages = batch["language"].take([own[0] for own in places])
+            yield pa.record_batch({"language": languages, "sums": sums})
+
+    return (
+        rows.select("language", "counts")
+        .mapInArrow(block_sums, "language bigint, sums array<double>")
+        .select("language", F.posexplode("sums"))
+        .groupBy("language", "pos")
+        .agg(F.sum("col").alias("total"))
+        .groupBy("language")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "total"))).total.alias("common"))
     )
-    vectors = pc.list_flatten(sample["vector"]).to_numpy().reshape(-1, _N_FEATURES)
-    return vectors, sample["language"].to_numpy()
-
-
-def _centres(vectors: np.ndarray, languages: np.ndarray, n_topics: int) -> np.ndarray:
-    names, counts = np.unique(languages, return_counts=True)
-    for language in names[np.argsort(-counts, kind="stable")[:_MAX_LANGUAGES]]:
-        direction = _unit(vectors[languages == language].mean(axis=0, keepdims=True))
-        vectors = vectors - vectors @ direction.T @ direction
-    vectors, topics = _unit(vectors), np.arange(len(vectors)) % n_topics
-    for _ in range(_MAX_STEPS):
-        centres = _unit(np.eye(n_topics)[topics].T @ vectors)
-        topics, before = (vectors @ centres.T).argmax(axis=1), topics
-        if np.array_equal(topics, before):
+
+
+def _centres(rows: DataFrame, n_topics: int) -> np.ndarray:
+    """Lloyd's steps over all rows. Only sums per topic leave the tasks."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for places, block in _blocks(batch["language"], batch["counts"]):
+                common = batch["common"][places[0]].values.to_numpy()
+                fields = {
+                    "counts": _packed(block),
+                    "common": common.tobytes(),
+                    "scales": _scales(_without(_damped(block), common)).tobytes(),
+                    "starts": batch["start"].to_numpy()[places].tobytes(),
+                }
+                yield pa.RecordBatch.from_pylist([fields])
+
+    schema = "counts binary, common binary, scales binary, starts binary"
+    packed = checkpointed(rows.drop("doc", "n_tokens").mapInArrow(pack, schema))
+    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
+    blocks, depth = packed.coalesce(n_tasks).rdd, 1 + int(math.log(n_tasks, _SUMS_MERGED_AT_ONCE))
+
+    def step(centres: np.ndarray | None) -> np.ndarray:
+        sums = blocks.map(partial(_topic_sums, centres=centres, n_topics=n_topics))
+        return _unit(sums.treeAggregate(np.zeros((n_topics, _N_FEATURES)), np.add, np.add, depth))
+
+    centres = step(None)
+    for _ in range(_MAX_STEPS - 1):
+        centres, before = step(centres), centres
+        if np.allclose(centres, before, rtol=0, atol=1e-12):
             break
     return centres
+
+
+def _topic_sums(block: Row, centres: np.ndarray | None, n_topics: int) -> np.ndarray:
+    """A block's unit vectors, summed by nearest centre or else by the topic they start in.
+
+    ``_without`` is a projection, so it is applied to the few centres and sums instead of the texts.
+    """
+    scales, common = np.frombuffer(block.scales), np.frombuffer(block.common)
+    damped = _damped(_unpacked(block.counts, len(scales)))
+    if centres is None:
+        topics = np.frombuffer(block.starts, np.int64)
+    else:
+        topics = (damped @ _without(centres, common).T).argmax(axis=1)
+    return _without((np.eye(n_topics)[topics].T * scales) @ damped, common)

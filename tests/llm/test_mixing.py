@@ -96,12 +96,30 @@ def test_topics_follow_the_subject_and_not_the_language(spark):
     stocks = [words(40, at % 2) + words(20, 10 + at % 3) for at in range(6)]
     rows = [(at, " ".join(chance.choices(stocks[at % 6], k=150)), f"{at % 2}") for at in range(300)]
     docs = table(spark, rows, "doc_id bigint, text string, lang string")
-    found = with_topic_and_tokens(docs, n_topics=3, sample_size=120)
+    found = with_topic_and_tokens(docs, n_topics=3)
     pairs = found.select(F.col("doc_id") % 3, "topic", "n_tokens").distinct().collect()
     assert len(pairs) == len({row.topic for row in pairs}) == 3
     assert {row.n_tokens for row in pairs} == {150}
 
 
+def test_topics_are_fitted_on_rare_texts_too(spark):
+    texts = F.lit([" ".join(words(40, at)) for at in range(2)])
+    number = F.col("id")
+    text = F.when(number < 6, texts[(number % 2).cast("int")])
+    docs = spark.range(60_000).select(number.alias("doc_id"), text.alias("text"))
+    found = with_topic_and_tokens(docs.withColumn("lang", F.lit("en"))).filter("doc_id < 6")
+    pairs = found.select(F.col("doc_id") % 2, "topic").distinct().collect()
+    assert len(pairs) == len({row.topic for row in pairs}) == 2
+
+
+def test_topics_cut_across_hundreds_of_languages(spark):
+    texts = [words(60, 10 + at // 2) * 9 + words(10, at % 2) for at in range(1200)]
+    rows = [(at, " ".join(own), f"{at // 2}") for at, own in enumerate(texts)]
+    found = with_topic_and_tokens(table(spark, rows, "doc_id bigint, text string, lang string"), 2)
+    pairs = found.select(F.col("doc_id") % 2, "topic").distinct().collect()
+    assert len(pairs) == len({row.topic for row in pairs}) == 2
+
+
 def test_odd_rows_are_all_drawn_when_all_tokens_are_wanted(spark):
     rows = [(1, None), (2, ""), (None, "a b"), (3, "a b c"), (3, "a b c"), (4, prose(200_000, 1))]
     nothing = F.lit(None).cast("string")
