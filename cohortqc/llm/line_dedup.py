@@ -33,6 +33,10 @@ class Chunking:
 
     A passage of a few long lines may have no two cuts of its own, so size marks off chunks too:
     any ``min_lines`` lines of over ``full_words`` words, and one line of over ``paragraph_words``.
+
+    Cuts can lie far apart, above all in a run of the same few lines, which has few hashes. So any
+    ``min_lines`` lines are also a chunk if they stand in a chunk of over ``max_lines`` lines, or
+    more than once in their text.
     """
 
     window: int = 2
@@ -41,6 +45,7 @@ class Chunking:
     min_chars: int = 16
     full_words: int = 25
     paragraph_words: int = 50
+    max_lines: int = 12
 
 
 STANDARD_CHUNKING = Chunking()
@@ -129,11 +134,39 @@ def _extents_by_hash(lines: Column, chunking: Chunking) -> Column:
         ends = F.filter(following, lambda cut: cut >= first + chunking.min_lines)
         return _extent(first, F.coalesce(F.get(ends, 0), F.size(lines)) - first)
 
-    line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    rolling = let(line_hashes, lambda hashes: _rolling_hashes(hashes, chunking.window))
-    firsts = let(rolling, lambda hashes: _first_lines(hashes, chunking))
-    extents = let(firsts, lambda cuts: F.transform(cuts, lambda first, at: extent(cuts, first, at)))
-    return F.filter(extents, lambda extent: extent.n_lines >= chunking.min_lines)
+    def with_windows(extent: Column) -> Column:
+        n_windows = F.when(
+            extent.n_lines > chunking.max_lines, extent.n_lines - chunking.min_lines + 1
+        )
+        windows = F.transform(
+            indices(n_windows), lambda at: _extent(extent.first_line + at, chunking.min_lines)
+        )
+        return F.concat(F.array(extent), windows)
+
+    def extents(line_hashes: Column) -> Column:
+        rolling = _rolling_hashes(line_hashes, chunking.window)
+        firsts = let(rolling, lambda hashes: _first_lines(hashes, chunking))
+        cut = let(firsts, lambda cuts: F.transform(cuts, lambda first, at: extent(cuts, first, at)))
+        cut = F.filter(cut, lambda extent: extent.n_lines >= chunking.min_lines)
+        recurring = _recurring_windows(line_hashes, chunking.min_lines)
+        return F.concat(F.flatten(F.transform(cut, with_windows)), recurring)
+
+    return let(F.transform(lines, lambda line: F.xxhash64(line)), extents)
+
+
+def _recurring_windows(line_hashes: Column, n_lines: int) -> Column:
+    def window(first: Column) -> Column:
+        digest = F.xxhash64(*(line_hashes[first + ahead] for ahead in range(n_lines)))
+        return F.struct(digest.alias("digest"), first.alias("first_line"))
+
+    def recurring(ordered: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            return own.digest.isin(F.get(ordered, at - 1).digest, F.get(ordered, at + 1).digest)
+
+        return F.transform(F.filter(ordered, has_twin), lambda of: _extent(of.first_line, n_lines))
+
+    windows = F.transform(indices(F.size(line_hashes) - n_lines + 1), window)
+    return let(F.sort_array(windows), recurring)
 
 
 def _extents_by_size(lines: Column, chunking: Chunking) -> Column:

@@ -68,6 +68,20 @@ def test_size_makes_a_chunk_only_above_the_limits_and_without_blank_lines(spark)
     assert_rows(chunks, [(3, 1), *((first, 2) for first in range(7)), (7, 3)])
 
 
+def test_a_periodic_run_is_cut_down_to_its_first_period(spark):
+    periods = {at: lines(1 + at % 3, at) for at in range(120)}
+    rows = [(at, "\n".join(own * (4, 100)[at % 2])) for at, own in periods.items()]
+    expected = {at: "\n".join(own) for at, own in periods.items()}
+    assert by_id(remove_repeated_lines(documents(spark, rows)), "text") == expected
+
+
+def test_a_long_passage_without_a_cut_goes(spark):
+    texts = {at: lines(2, at) + lines(20, 0) + lines(2, 10 + at) for at in (1, 2)}
+    docs = documents(spark, [(at, "\n".join(own)) for at, own in texts.items()])
+    cleaned = remove_repeated_lines(docs, Chunking(cut_percent=0))
+    assert by_id(cleaned, "n_lines_removed") == {1: 0, 2: 20}
+
+
 def test_removal_equals_a_sequential_pass_over_the_chunks(spark, many_partitions):
     chance, stock = Random(1), [*lines(4, 3), "", "}", "é😀 " * 9 + "\r"]
     texts = {at: chance.choices(stock, k=chance.randint(1, 40)) for at in range(60)}
