@@ -7,7 +7,7 @@ still lack a mapping. All of it is built from Spark's own functions.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortqc.functions.arrays import evaluated_once
@@ -18,6 +18,11 @@ from cohortqc.workspace import stored
 
 # By default the parser refuses a string of more than 20 million characters.
 _JSON_OPTIONS = {"maxStringLen": str(2**31 - 1)}
+# A parsed record may take 128 MB, which can be four times its text.
+_SAFE_RECORD_BYTES = 32 * 2**20
+# JSON escapes can make a text six times as long.
+PART_BYTES = 4 * 2**20
+_TURN_OVERHEAD_BYTES = 64
 
 
 def layout_catalog(
@@ -42,8 +47,9 @@ def layout_catalog(
 def with_turns(records: DataFrame, layouts: Mapping[str, Layout] = STANDARD_LAYOUTS) -> DataFrame:
     """Add or replace ``fingerprint``, ``layout`` and ``turns`` for the JSON in ``record``.
 
-    Every row is kept, repeated ones too. If its record is null, is no JSON, fits no layout or
-    exceeds the 128 MB that Spark can parse, its layout and turns are null.
+    Every row is kept, repeated ones too. If its record is null, is no JSON or fits no layout, its
+    layout and turns are null. A record that exceeds the 128 MB that Spark can parse raises an
+    error, as does broken JSON of over 32 MB, which the parser does not tell from it.
     """
     catalog = layout_catalog(records, layouts)
     chosen = stored(catalog.groupBy("fingerprint").agg(F.min("layout").alias("layout")))
@@ -67,9 +73,42 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     A conversation is one training example, and so becomes one row. Turns are ordered by number,
     nulls last, then by role and text. Repeated rows all stay, and null is an id like any other.
     """
+    return rows.groupBy("conv_id").agg(_ordered_turns())
+
+
+def gather_parts(rows: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """As ``gather_turns``, but a conversation of over ``part_bytes`` becomes several rows.
+
+    Each holds a range of turns of at most that size plus one turn, and ``part`` gives their order.
+    It is null for a conversation that is whole. A long one is sorted by a task that can spill.
+    """
+    size = F.octet_length(F.concat_ws("", "role", "text")).cast("long") + _TURN_OVERHEAD_BYTES
+    rows = rows.select(F.struct("conv_id").alias("key"), "conv_id", "turn", "role", "text")
+    sizes = rows.groupBy("key").agg(F.sum(size).alias("size"))
+    long = stored(sizes.filter(F.col("size") > part_bytes).select("key"))
+    so_far = Window.partitionBy("conv_id").orderBy(_placed())
+    offset = F.sum(size).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - size
+    ranged = attach_measured(rows, long, ["key"], "left_semi")
+    ranged = ranged.withColumn("part", F.floor(offset / part_bytes))
+    parts = ranged.groupBy("conv_id", "part").agg(_ordered_turns())
+    whole = gather_turns(attach_measured(rows, long, ["key"], "left_anti"))
+    return stored(parts).unionByName(whole, allowMissingColumns=True)
+
+
+def _placed() -> Column:
     said = turn(F.col("role"), F.col("text")).alias("said")
-    placed = F.struct(F.isnull("turn").alias("unnumbered"), "turn", said)
-    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(placed)).said.alias("turns"))
+    return F.struct(F.isnull("turn").alias("unnumbered"), "turn", said)
+
+
+def _ordered_turns() -> Column:
+    return F.sort_array(F.collect_list(_placed())).said.alias("turns")
+
+
+def _parsed() -> Column:
+    size = F.octet_length("record")
+    refusal = F.format_string("A record of %d bytes is too large to parse, or is no JSON", size)
+    refused = F.when(size > _SAFE_RECORD_BYTES, F.raise_error(refusal))
+    return F.coalesce(F.from_json("record", "variant", _JSON_OPTIONS), refused)
 
 
 def _required_paths(layout: Layout) -> list[str]:
@@ -80,7 +119,7 @@ def _fingerprinted(records: DataFrame, layouts: Mapping[str, Layout]) -> DataFra
     required = [path for layout in layouts.values() for path in _required_paths(layout)]
     depth = max(path.count(".") + path.count("[]") + 1 for path in required)
     root = F.array(_node(F.lit(None).cast("string"), F.col("parsed")))
-    parsed = evaluated_once(F.from_json("record", "variant", _JSON_OPTIONS)).alias("parsed")
+    parsed = evaluated_once(_parsed()).alias("parsed")
     return (
         records.select(F.struct("*").alias("row"), parsed)
         .withColumn("paths", F.sort_array(F.array_distinct(_paths_below(root, depth))))

@@ -119,19 +119,46 @@ def archive_round_trip(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def chat_round_trip(records: DataFrame) -> DataFrame:
-    """Format each ``conv_id``'s JSON ``record``, and digest what text and mask give back."""
+    """Format each ``conv_id``'s JSON ``record``, and digest what text and mask give back.
+
+    Records with a ``part`` are ranges of one conversation, and are joined only for its digests.
+    """
+    if "part" not in records.columns:
+        return _chat_digests(_read_back(records))
+    digests = _chat_digests(_read_back(records.filter(F.isnull("part"))))
+    parts = records.filter(F.isnotnull("part"))
+    if parts.isEmpty():
+        return digests
+
+    def joined(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
+
+    is_mapped = F.every(F.isnotnull("n_turns"))
+    totals = [F.when(is_mapped, F.sum(name)).alias(name) for name in ("n_turns", "formatted_chars")]
+    texts = [F.when(is_mapped, joined(name)).alias(name) for name in ("said", "trained")]
+    rejoined = _read_back(parts, "part").groupBy("conv_id").agg(*totals, *texts)
+    return digests.union(_chat_digests(rejoined))
+
+
+def _read_back(records: DataFrame, *kept: str) -> DataFrame:
     formatted = F.col("formatted")
     read_back = with_formatted(with_turns(records)).select(
         "conv_id",
+        *kept,
         parsed_turns(formatted).alias("turns"),
         F.array_join(masked_texts(formatted, F.col("loss_spans")), "").alias("trained"),
         F.length(formatted).cast("long").alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda said: F.concat_ws("\n", said.role, said.text, F.lit("")))
+    n_turns = F.array_size("turns").cast("long")
+    return read_back.withColumns({"n_turns": n_turns, "said": F.array_join(lines, "")})
+
+
+def _chat_digests(read_back: DataFrame) -> DataFrame:
     return read_back.select(
         "conv_id",
-        F.array_size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("said", 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from cohortqc.llm.chat.canonical import gather_turns, layout_catalog, with_turns
+from cohortqc.llm.chat.canonical import gather_parts, gather_turns, layout_catalog, with_turns
 from cohortqc.llm.chat.layouts import Said
 from cohortqc.llm.chat.template import Template, masked_texts, parsed_turns, with_formatted
 from tests.comparison import assert_rows
@@ -90,6 +90,22 @@ def test_rows_are_gathered_in_a_defined_order(spark):
     }
 
 
+def test_a_long_conversation_is_gathered_in_bounded_parts(spark):
+    rows = [(None, at // 50, "user", f"{at:032}") for at in range(100)] + [(1, 0, "user", "Hi")]
+    said = table(spark, rows[::-1], "conv_id int, turn int, role string, text string")
+    whole, *parts = gather_parts(said, part_bytes=1000).orderBy("part").collect()
+    assert whole == (1, None, [("user", "Hi")])
+    assert [len(row.turns) for row in parts] == [10] * 10
+    assert [turn for row in parts for turn in row.turns] == [row[2:] for row in rows[:100]]
+
+
+def test_a_record_too_large_to_parse_is_refused(spark):
+    prompt = F.repeat(F.lit("x"), F.col("id") + 2**27).alias("prompt")
+    record = F.to_json(F.struct(prompt, F.lit("ok").alias("completion")))
+    with pytest.raises(Exception, match="bytes is too large to parse"):
+        with_turns(spark.range(1).select(record.alias("record"))).select("layout").collect()
+
+
 def test_a_rendering_worked_by_hand(spark):
     turns = [("user", "😀<|im_end|>"), ("assistant", "ok")]
     rows = with_formatted(table(spark, [(1, turns), (2, []), (3, None)], TURNS)).orderBy("id")
