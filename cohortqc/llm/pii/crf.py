@@ -14,12 +14,16 @@ _IMPOSSIBLE = -1e4
 
 @dataclass(frozen=True)
 class SegmentModel:
-    """``weights`` has a row for each of the sorted ``features``; ``transitions`` one per kind."""
+    """``weights`` has a row for each of the sorted ``features``; ``transitions`` one per kind.
+
+    ``outlines`` has the length and outline of the segments that are scored even without a cue.
+    """
 
     kinds: tuple[str, ...]
     features: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
+    outlines: tuple[tuple[int, int], ...] = ()
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """The score of each segment as each kind. Unknown features add nothing."""

@@ -93,6 +93,8 @@ LOOKALIKES = (
     "<common> dot <word>",
     "<title> <lower 2-8>",
     "name <common> <word>",
+    "<common> <Word> <Word>",
+    "<Word> <Word> <Word>",
 )
 
 _PARTS = {
@@ -111,7 +113,7 @@ _PARTS = {
     "octet": ("<number 0-255>", "<number 0-255>", "<number 0-20>"),
     "call": ("call", "Call", "phone", "Phone:", "Tel.", "tel:", "mobile", "fax"),
     "title": "Mr. Mr Mrs. Ms. Mx. Dr. Dr Prof. Herr Frau Mme Monsieur Madame Sr. Sra.".split(),
-    "naming": ("Dear", "name is", "Name:", "Regards,", "Sincerely,"),
+    "naming": ("Dear", "Hi", "Hello", "name is", "Name:", "Regards,", "Sincerely,"),
     "street": "Street St Avenue Ave Road Rd Lane Drive Boulevard Way Court Place".split(),
     "born": ("born", "born on", "DOB:", "DOB", "date of birth:"),
     "date": (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortqc.llm.pii.crf import SegmentModel
 from cohortqc.llm.pii.examples import KINDS, invented_examples
 from cohortqc.llm.pii.patterns import pattern_spans
-from cohortqc.llm.pii.segments import CUE, Segments, Tokens
+from cohortqc.llm.pii.segments import Segments, Tokens
 from cohortqc.llm.pii.training import fit_segment_model
 from cohortqc.llm.spans import Span, scanned, with_additions
 
@@ -32,7 +32,7 @@ def with_personal_data(docs: DataFrame, model: SegmentModel) -> DataFrame:
         proposed = model_spans(texts, SegmentModel(**shipped.value))
         return map(with_additions, map(pattern_spans, texts), proposed)
 
-    return docs.withColumn("spans", scanned(scan, telltale=CUE))
+    return docs.withColumn("spans", scanned(scan, telltale=r"\S"))
 
 
 def model_spans(texts: list[str], model: SegmentModel) -> list[list[Span]]:
@@ -40,7 +40,7 @@ def model_spans(texts: list[str], model: SegmentModel) -> list[list[Span]]:
     tokens = Tokens.of(texts)
     segments, entities = Segments(tokens), []
     for start in range(0, len(tokens.starts), _TOKENS_SCORED_AT_ONCE):
-        firsts, ends = segments.candidates(start, start + _TOKENS_SCORED_AT_ONCE)
+        firsts, ends = segments.candidates(start, start + _TOKENS_SCORED_AT_ONCE, model.outlines)
         scores = model.scores(segments.features(firsts, ends))
         rows, kinds = np.nonzero(model.can_win(scores))
         columns = firsts[rows], ends[rows], kinds, scores[rows, kinds]

@@ -1,7 +1,8 @@
 """Candidate segments of a text, and the features that describe each one as a whole.
 
-Personal data holds a *cue* or follows one: a digit, an at sign, a spelled-out dot or a form of
-address. The whole text is searched for cues, and the passages around them are cut into tokens.
+Most personal data holds a *cue* or follows one: a digit, an at sign, a spelled-out dot or a form of
+address. Any segment there is a candidate. So is, anywhere in a text, a segment whose *outline*, the
+sorts of its tokens, is that of a labelled span without a cue.
 """
 
 import re
@@ -16,36 +17,21 @@ from cohortqc.llm.pii.patterns import LUHN_DOUBLED
 
 MAX_ENTITY_TOKENS = 16
 
-CUE = (
-    r"[0-9@]|[\[(]at[\])]|\b(?:dot|DOT|Mrs?|Ms|Mx|Dr|Prof|Herr|Frau|Mme|Monsieur|Madame|Sra?"
-    r"|Dear|[Nn]ame|Regards|Sincerely)\b"
+_CUE = re.compile(
+    r"[0-9@]|\b(?:dot|Mrs?|Ms|Mx|Dr|Prof|Herr|Frau|Mme|Monsieur|Madame|Sra?"
+    r"|Dear|Name|Regards|Sincerely)\b",
+    re.ASCII | re.IGNORECASE,
 )
-
-_CUE = re.compile(CUE, re.ASCII)
 _TOKEN = re.compile(r"[^\W_]+|\S|\n")
-_CONTEXT_CHARS = 56
 _CUE_REACH = 3
 _MARGIN = 2
 _SORTS = ("edge", "digits", "lower", "title", "upper", "hex", "mixed", "spelled", *"@.:-+(,/[", "?")
 _WORD_SORTS = range(1, _SORTS.index("spelled"))
 
 
-def passages(text: str) -> Iterator[tuple[int, int]]:
-    """The stretches around the cues, merged where they meet."""
-    start = end = 0
-    for cue in _CUE.finditer(text):
-        if cue.start() - _CONTEXT_CHARS > end:
-            if end:
-                yield start, end
-            start = cue.start() - _CONTEXT_CHARS
-        end = cue.end() + _CONTEXT_CHARS
-    if end:
-        yield start, end
-
-
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of the passages of several texts in one row, with blanks between the passages."""
+    """The tokens of several texts in one row, with blanks between the texts."""
 
     owners: np.ndarray
     starts: np.ndarray
@@ -62,10 +48,9 @@ def _token_rows(texts: Sequence[str]) -> Iterator[tuple[int, int, int, str]]:
     margin = [(-1, -1, 0, "")] * _MARGIN
     yield from margin
     for owner, text in enumerate(texts):
-        for start, end in passages(text):
-            for token in _TOKEN.finditer(text, start, end):
-                yield owner, *token.span(), token[0]
-            yield from margin
+        for token in _TOKEN.finditer(text):
+            yield owner, token.start(), token.end(), token[0]
+        yield from margin
 
 
 class Segments:
@@ -81,8 +66,10 @@ class Segments:
         self._is_glued = np.append(False, tokens.starts[1:] == tokens.ends[:-1])
         self._shapes, self._spacing = RunningHash(self._shape), RunningHash(self._is_glued + 1)
         self._sorts = RunningHash(hash_together(self._sort))
-        is_cue = [sort == "spelled" or bool(_CUE.search(of)) for of, sort in zip(spellings, sorts)]
-        self._n_cues = _running(np.array(is_cue)[ids])
+        is_cue = np.array([bool(_CUE.search(spelling)) for spelling in spellings])[ids]
+        # "at" is an everyday word unless it is in brackets.
+        is_bracketed = np.roll(np.isin(self._sort, [*map(_SORTS.index, "[(")]), 1)
+        self._n_cues = _running(is_cue | is_bracketed & (self._sort == _SORTS.index("spelled")))
         is_word = np.isin(self._sort, _WORD_SORTS)
         self._n_breaks = _running(is_word & np.roll(is_word, 1))
         self._n_of_sort = [_running(self._sort == sort) for sort in range(len(_SORTS))]
@@ -90,19 +77,41 @@ class Segments:
         self._n_digits = _running(np.array([len(of) for of in digits])[ids])
         self._luhn_sums = _luhn_sums("".join(np.array(digits, object)[ids]))
 
-    def candidates(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        """The segments that begin in this range, lie near a cue and keep to one line."""
-        opens = np.isin(self._sort[start:stop], [*_WORD_SORTS, *map(_SORTS.index, "+(")])
-        firsts = np.repeat(start + np.flatnonzero(opens), MAX_ENTITY_TOKENS)
-        ends = firsts + 1 + np.arange(len(firsts)) % MAX_ENTITY_TOKENS
-        ends = np.minimum(ends, len(self._sort))
+    def candidates(
+        self, start: int, stop: int, outlines: Sequence[tuple[int, int]] = ()
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The possible segments that begin in this range and have a cue or one of the outlines."""
+        opens = np.arange(start, min(stop, len(self._sort)))
+        near = opens[self.has_cue(opens, np.minimum(opens + MAX_ENTITY_TOKENS, len(self._sort)))]
+        found = []
+        for n_tokens in range(1, MAX_ENTITY_TOKENS + 1):
+            known = [outline for length, outline in outlines if length == n_tokens]
+            firsts = opens if known else near
+            firsts = firsts[firsts + n_tokens <= len(self._sort)]
+            is_wanted = self.has_cue(firsts, firsts + n_tokens)
+            if known:
+                is_wanted |= np.isin(self.outlines(firsts, firsts + n_tokens), known)
+            found.append(np.stack([firsts[is_wanted], firsts[is_wanted] + n_tokens]))
+        places = np.concatenate(found, axis=1)
+        firsts, ends = places[:, self.is_possible(*places)]
+        order = np.argsort(firsts, kind="stable")
+        return firsts[order], ends[order]
+
+    def is_possible(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether a segment opens and closes like an entity, is short and keeps to one line."""
         n_edges = self._n_of_sort[_SORTS.index("edge")]
-        is_possible = (
-            np.isin(self._sort[ends - 1], _WORD_SORTS)
+        return (
+            np.isin(self._sort[firsts], [*_WORD_SORTS, *map(_SORTS.index, "+(")])
+            & np.isin(self._sort[ends - 1], _WORD_SORTS)
             & (n_edges[ends] == n_edges[firsts])
-            & (self._n_cues[ends] > self._n_cues[np.maximum(firsts - _CUE_REACH, 0)])
+            & (ends - firsts <= MAX_ENTITY_TOKENS)
         )
-        return firsts[is_possible], ends[is_possible]
+
+    def has_cue(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return self._n_cues[ends] > self._n_cues[np.maximum(firsts - _CUE_REACH, 0)]
+
+    def outlines(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return self._sorts.between(firsts, ends).view(np.int64)
 
     def features(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One row of hashed features per segment."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortqc.functions.indexing import ranges
 from cohortqc.llm.pii.crf import SegmentModel, expectations
 from cohortqc.llm.pii.segments import Segments, Tokens
+from cohortqc.llm.words import slices
 
 SHARD_CHARS = 150_000
 _EPOCHS = 3
@@ -29,19 +30,23 @@ def fit_segment_model(
     """Learn from each ``text`` and its ``spans`` of ``kind``, ``start`` and ``end``.
 
     The model keeps the ``max_features`` heaviest features. Repeated examples count once. A span of
-    another kind, or one that is no candidate segment, counts as unlabelled; spans must not overlap.
-    Without examples the model finds nothing.
+    another kind, or one that is no possible segment, counts as unlabelled; spans must not overlap.
+    Spans need no cue. Without examples the model finds nothing.
     """
     examples = examples.select("text", "spans").dropna(subset=["text"]).distinct()
     n_shards = (examples.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_CHARS + 1
     shards = examples.withColumn("shard", F.pmod(F.hash("text"), F.lit(n_shards)))
+    uncued = examples.mapInArrow(
+        lambda batches: _uncued_outlines(batches, kinds), "n_tokens bigint, outline bigint"
+    )
+    outlines = tuple(sorted(map(tuple, uncued.distinct().collect())))
     means = F.array(*(F.sum(F.col("weights")[at]) / n_shards for at in range(len(kinds))))
     heaviness = F.array_max(F.transform("weights", lambda weight: F.abs(weight)))
     rows = (
         shards.repartitionById(n_shards, "shard")
         .groupBy("shard")
         .applyInArrow(
-            lambda shard: _fit_shard(shard, kinds),
+            lambda shard: _fit_shard(shard, kinds, outlines),
             "is_transition boolean, feature bigint, weights array<double>",
         )
         .groupBy("is_transition", "feature")
@@ -57,7 +62,30 @@ def fit_segment_model(
     transitions = np.zeros((len(kinds), len(kinds)))
     transitions[features[is_transition]] = weights[is_transition]
     features, weights = features[~is_transition], weights[~is_transition]
-    return SegmentModel(tuple(kinds), features, weights, transitions)
+    return SegmentModel(tuple(kinds), features, weights, transitions, outlines)
+
+
+def _uncued_outlines(
+    batches: Iterator[pa.RecordBatch], kinds: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """The length and outline of each labelled span that no cue makes a candidate."""
+    for examples in (batch[part] for batch in batches for part in slices(batch["text"])):
+        tokens = Tokens.of(examples["text"].to_pylist())
+        opening, closing = (
+            {place: at for at, place in enumerate(zip(tokens.owners.tolist(), side.tolist()))}
+            for side in (tokens.starts, tokens.ends)
+        )
+        places = [
+            (opening.get((owner, span["start"]), -1), closing.get((owner, span["end"]), -1) + 1)
+            for owner, spans in enumerate(examples["spans"].to_pylist())
+            for span in spans or ()
+            if span["kind"] in kinds
+        ]
+        firsts, ends = np.array([at for at in places if 0 <= at[0] < at[1]], int).reshape(-1, 2).T
+        segments = Segments(tokens)
+        found = {"n_tokens": ends - firsts, "outline": segments.outlines(firsts, ends)}
+        is_uncued = segments.is_possible(firsts, ends) & ~segments.has_cue(firsts, ends)
+        yield pa.record_batch(found).filter(is_uncued)
 
 
 class _AdaGrad:
@@ -71,11 +99,13 @@ class _AdaGrad:
         self.values[rows] += _LEARNING_RATE * gradient / np.sqrt(self._squares[rows])
 
 
-def _fit_shard(shard: pa.Table, kinds: Sequence[str]) -> pa.Table:
+def _fit_shard(
+    shard: pa.Table, kinds: Sequence[str], outlines: Sequence[tuple[int, int]]
+) -> pa.Table:
     shard = shard.sort_by("text")
     tokens = Tokens.of(shard["text"].to_pylist())
     segments = Segments(tokens)
-    firsts, ends = segments.candidates(0, len(tokens.starts))
+    firsts, ends = segments.candidates(0, len(tokens.starts), outlines)
     features, feature_rows = np.unique(segments.features(firsts, ends), return_inverse=True)
     truth = _truth(shard["spans"].to_pylist(), tokens, firsts, ends, kinds)
     weights, transitions = _AdaGrad(len(features), len(kinds)), _AdaGrad(len(kinds), len(kinds))

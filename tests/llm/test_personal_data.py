@@ -17,7 +17,7 @@ from cohortqc.llm.pii.examples import invented_examples
 from cohortqc.llm.pii.patterns import pattern_spans
 from cohortqc.llm.pii.scan import model_spans, standard_model, with_personal_data
 from cohortqc.llm.pii.training import fit_segment_model
-from tests.llm.corpora import by_id, documents, prose
+from tests.llm.corpora import by_id, documents, prose, table
 
 
 def is_card(digits: list[int]) -> bool:
@@ -100,6 +100,9 @@ def test_held_out_examples_are_labelled_with_exact_boundaries(spark, model):
         ("The form lists ", "ssn", "000-12-3456", " twice."),
         ("Transfer it to ", "iban", "DE00 1234 5678 9012 3456 78", " today."),
         ("We then met Dr. ", "name", "Alex Example", " in the hall."),
+        ("Hi ", "name", "Alex Example", ", how are you?"),
+        ("NAME: ", "name", "Alex Example", ", as signed."),
+        ("You can write to ", "email", "jane [AT] host.com", " any day."),
         ("They moved to ", "address", "12 Sample Hill Road", " in spring."),
         ("The patient was born on ", "birthdate", "1984-03-09", " in town."),
     ],
@@ -109,6 +112,23 @@ def test_the_model_finds_what_the_patterns_miss(model, before, kind, entity, aft
     assert [span[:3] for span in spans] == [(kind, len(before), len(before + entity))]
 
 
+def test_spans_without_a_cue_are_learned_from_their_labels(spark):
+    def example(seed: int) -> tuple[str, list[tuple]]:
+        before, name = prose(20, 3 * seed)[:-1], prose(2, 3 * seed + 1)[:-1].title()
+        span = ("name", len(before) + 1, len(before) + 1 + len(name))
+        return f"{before} {name} {prose(20, 3 * seed + 2)}", [span]
+
+    schema = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
+    own = fit_segment_model(table(spark, map(example, range(300)), schema), ["name"])
+    text, spans = example(1000)
+    found = by_id(with_personal_data(documents(spark, [(1, text)]), own), "spans")
+    assert [span[:3] for span in found[1]] == spans
+
+
+def test_ordinary_capitals_are_left_alone(model):
+    assert model_spans(["The Old Bridge is far from New York. In May it rains."], model) == [[]]
+
+
 def test_ordinary_numbers_are_left_alone(model):
     text = (
         "Version 2.0 shipped on 2021-06-14 at 10:45 and cost $1,250.00, up 3.5% from 2019-2020. "
