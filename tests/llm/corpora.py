@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortqc.workspace import small_table
 
-TABLES = ("documents", "pages", "benchmark", "labels", "conversations")
+TABLES = ("documents", "pages", "benchmark", "labels", "conversations", "embeddings")
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = ("key", "doc", "row", "count", "node", "cell", "draw", "removed", "found", "a.b")
