@@ -1,5 +1,6 @@
 """Each operator with its standard settings, applied to the tables in a folder."""
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,9 @@ from cohortqc.llm.licenses.scan import with_licenses
 from cohortqc.llm.line_dedup import remove_repeated_lines
 from cohortqc.llm.mixing import tempered_mix
 from cohortqc.llm.neardup.classes import near_duplicate_classes
+from cohortqc.llm.negatives.mining import mine_hard_negatives
+from cohortqc.llm.packing.sequences import pack_documents
+from cohortqc.llm.packing.tokens import with_token_ids
 from cohortqc.llm.pii.patterns import PATTERN_KINDS
 from cohortqc.llm.pii.scan import standard_model, with_personal_data
 from cohortqc.llm.spans import by_pattern, count_of, listed
@@ -23,6 +27,10 @@ from cohortqc.llm.warc.reader import header, read_archives, with_original
 from cohortqc.llm.warc.writer import PAGE_ID_HEADER, write_archives
 from cohortqc.workspace import new_folder, stored
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+ANCHOR_EVERY = 50
+
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the pattern matches, and all spans."""
@@ -118,6 +126,23 @@ def archive_round_trip(spark: SparkSession, data_dir: str, folder: str | None =
     )
 
 
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every piece of every tokenized document, with a checksum and its place in a sequence.
+
+    The tokenizer's folder defaults to the one that ``TOKENIZER_DIR`` names.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = pack_documents(with_token_ids(_documents(spark, data_dir), path, END_OF_DOCUMENT))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """The positives and hard negatives, among all rows, of every fiftieth id."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
 def chat_round_trip(records: DataFrame) -> DataFrame:
     """Format each ``conv_id``'s JSON ``record``, and digest what text and mask give back.
 
