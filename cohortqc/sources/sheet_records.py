@@ -2,40 +2,60 @@
 
 import re
 from collections import deque
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterable, Iterator
 
-MAX_LINES_PER_RECORD = 100
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_STAYS_OPEN = re.compile(_INSIDE_QUOTES)
+_OPEN_CELL = re.compile(f'"{_INSIDE_QUOTES}')
+_CELL = re.compile(rf'"({_INSIDE_QUOTES})"(?=[\t\r\n])|[^\t\r\n]*')
+_LINE_END = re.compile(r"\r\n?|\n")
 
-_CELL = re.compile(r'"((?:[^"]|"")*+)"(?=[\t\n])|[^\t\n]*')
 
+def sheet_records(lines: Iterator[str], strict_quotes: bool = False) -> Iterator[list[str]]:
+    """The cells of each record. Lines keep their ends; one that has none ends in LF.
 
-def sheet_records(lines: Iterator[str]) -> Iterator[list[str]]:
-    """The cells of each record. A properly quoted cell may hold tabs and line breaks.
-
-    Any other quote is an ordinary character. So are two quotes that would join lines of which the
-    first and the last each have as many cells as the heading.
+    A properly quoted cell may hold tabs and any number of line breaks, which stay as they are. Any
+    other quote is an ordinary character. Unless ``strict_quotes`` is set, so are two quotes that
+    would join lines which each have just as many cells as the heading, and thus look like rows.
     """
-    ahead = deque(islice(lines, MAX_LINES_PER_RECORD))
-    n_tabs = ahead[0].count("\t") if ahead else 0
-    while ahead:
-        cells, n_lines = _first_record(ahead)
-        if n_lines > 1 and min(ahead[0].count("\t"), ahead[n_lines - 1].count("\t")) >= n_tabs:
-            cells, n_lines = _first_record([ahead[0]])
+    ended = (line if line.endswith(("\r", "\n")) else f"{line}\n" for line in lines)
+    given_back, n_tabs = deque(), None
+
+    def upcoming() -> Iterator[str]:
+        return iter(lambda: given_back.popleft() if given_back else next(ended, None), None)
+
+    while first := next(upcoming(), None):
+        n_tabs = first.count("\t") if n_tabs is None else n_tabs
+        seen = [first]
+        cells, n_lines = _first_record(seen, upcoming())
+        if n_lines > 1 and not strict_quotes and _look_like_rows(seen[:n_lines], n_tabs):
+            cells, n_lines = _first_record([first], ())
+        given_back.extendleft(reversed(seen[n_lines:]))
         yield cells
-        for _ in range(n_lines):
-            ahead.popleft()
-        ahead.extend(islice(lines, n_lines))
 
 
-def _first_record(lines: Sequence[str]) -> tuple[list[str], int]:
-    """The cells of the record that begins on the first line, and how many lines it takes."""
-    if '"' not in lines[0]:
-        return lines[0].split("\t") if lines[0] else [], 1
-    text, cells, start = "\n".join([*lines, ""]), [], 0
+def _first_record(seen: list[str], further: Iterable[str]) -> tuple[list[str], int]:
+    """The cells of the record that begins on the one line ``seen``, and how many lines it takes.
+
+    The ``further`` lines that it has to look at, up to a closing quote, are added to ``seen``.
+    """
+    text, cells, start = seen[0], [], 0
+    if '"' not in text:
+        bare = text.rstrip("\r\n")
+        return bare.split("\t") if bare else [], 1
     while True:
+        if _OPEN_CELL.fullmatch(text, start):
+            for line in further:
+                seen.append(line)
+                if not _STAYS_OPEN.fullmatch(line):
+                    break
+            text = "".join(seen)
         cell = _CELL.match(text, start)
         cells.append(cell[0] if cell[1] is None else cell[1].replace('""', '"'))
         start = cell.end() + 1
-        if text[cell.end()] == "\n":
-            return cells, text.count("\n", 0, start)
+        if text[cell.end()] != "\t":
+            return cells, len(_LINE_END.findall(text, 0, start))
+
+
+def _look_like_rows(lines: list[str], n_tabs: int) -> bool:
+    return all(line.count("\t") == n_tabs for line in lines if line.rstrip("\r\n"))

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import os
+import re
+import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -18,20 +20,27 @@ SCRATCH_VARIABLE = "COHORTQC_SCRATCH_DIR"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Where that is unset, it is the one named by ``COHORTQC_SCRATCH_DIR``, or else a folder in the
-    session's warehouse, which every executor can reach too.
+    Where that is unset, it is the one named by ``COHORTQC_SCRATCH_DIR``. Failing that, a cluster
+    gets a folder in its warehouse, and only a session that runs in one process a temporary one.
     """
     folder = (
         spark.conf.get("spark.checkpoint.dir", None)
         or spark.sparkContext.getCheckpointDir()
         or os.environ.get(SCRATCH_VARIABLE)
-        or f"{spark.conf.get('spark.sql.warehouse.dir')}/cohortqc-scratch"
+        or default_folder(spark.sparkContext.master, spark.conf.get("spark.sql.warehouse.dir"))
     )
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def default_folder(master: str, warehouse: str) -> str:
+    """A folder that all executors of a master can reach."""
+    if re.fullmatch(r"local(\[.*\])?", master):
+        return tempfile.mkdtemp(prefix="cohortqc-")
+    return f"{warehouse}/cohortqc-scratch"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other job uses."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

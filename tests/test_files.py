@@ -16,7 +16,7 @@ from cohortqc.sources.keyed_table import KeyedTable
 from cohortqc.sources.sheet_records import sheet_records
 from cohortqc.sources.study import list_cohort_files, read_variant_lines, study_in_folder
 from cohortqc.sources.text_files import new_file, pieces_of, write_text_files
-from cohortqc.workspace import new_folder
+from cohortqc.workspace import default_folder, new_folder
 from tests.builders import frame, gzip_lines, part_lines, write_tree
 from tests.comparison import assert_rows
 
@@ -252,3 +252,8 @@ def test_working_folders_lie_in_the_configured_shared_folder(spark):
     folder = new_folder(spark, "job")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert folder.startswith(shared) and folder != new_folder(spark, "job")
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_gets_a_temporary_folder(master):
+    assert default_folder(master, "hdfs:///warehouse").startswith("hdfs:///warehouse/")
