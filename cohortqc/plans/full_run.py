@@ -45,10 +45,14 @@ def run_study(study: Study, output_dir: str, rule: CallFilter = STANDARD_FILTER)
 
 
 def run_folder(
-    spark: SparkSession, input_dir: str, output_dir: str, rule: CallFilter = STANDARD_FILTER
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    rule: CallFilter = STANDARD_FILTER,
+    strict_quotes: bool = False,
 ) -> DataFrame:
     """Run all five steps on a tree of cohort folders.
 
     A corrupt claimed file, or a sheet without SampleID, is an error.
     """
-    return run_study(study_in_folder(spark, input_dir), output_dir, rule)
+    return run_study(study_in_folder(spark, input_dir, strict_quotes), output_dir, rule)

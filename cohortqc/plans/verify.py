@@ -35,6 +35,8 @@ def verify(study: Study, output_dir: str) -> DataFrame:
     return manifest
 
 
-def verify_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def verify_folder(
+    spark: SparkSession, input_dir: str, output_dir: str, strict_quotes: bool = False
+) -> DataFrame:
     """Check a tree of cohort folders: write its manifest and its work list."""
-    return verify(study_in_folder(spark, input_dir), output_dir)
+    return verify(study_in_folder(spark, input_dir, strict_quotes), output_dir)

@@ -72,17 +72,18 @@ def read_gzip_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     return lines.select(*keep, line_no.alias("line_no"), "line")
 
 
-def read_text_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``line_no`` and ``line`` of plain text files. An empty file has one empty line."""
-    schema = "line_no bigint, line string"
-    return per_path(files, keep, schema, lambda file: _numbered(_text_lines(file), "line"))
-
-
 def read_sheet_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``line_no`` and ``cells`` of sheets. An empty file has one record without cells."""
+    """The ``line_no`` and ``cells`` of TSV files. An empty file has one record without cells.
+
+    Each row says whether its file has ``strict_quotes``, and whether it ``is_later_part`` of a
+    longer file, so that it cannot begin with a byte order mark.
+    """
 
     def read(file: dict) -> Iterator[dict]:
-        return _numbered(sheet_records(_text_lines(file)), "cells")
+        lines = _text_lines(file["path"], "utf-8" if file["is_later_part"] else "utf-8-sig")
+        numbered = enumerate(sheet_records(lines, file["strict_quotes"]), start=1)
+        while batch := list(islice(numbered, BATCH_ROWS)):
+            yield dict(zip(("line_no", "cells"), zip(*batch)))
 
     return per_path(files, keep, "line_no bigint, cells array<string>", read)
 
@@ -177,14 +178,9 @@ def _whole_lines(path: str) -> Iterator[bytes]:
             raise OSError(f"Unreadable gzip file {path}: {error}") from error
 
 
-def _text_lines(file: dict) -> Iterator[str]:
-    with open_file(file["path"]) as source:
-        text = io.TextIOWrapper(source, encoding="utf-8-sig", errors="replace")
-        yield text.readline().removesuffix("\n")
-        yield from (line.removesuffix("\n") for line in text)
-
-
-def _numbered(values: Iterator, name: str) -> Iterator[dict]:
-    numbered = enumerate(values, start=1)
-    while batch := list(islice(numbered, BATCH_ROWS)):
-        yield dict(zip(("line_no", name), zip(*batch)))
+def _text_lines(path: str, encoding: str) -> Iterator[str]:
+    """A file's lines with their ends unchanged. An empty file has one empty line."""
+    with open_file(path) as source:
+        text = io.TextIOWrapper(source, encoding=encoding, errors="replace", newline="")
+        yield text.readline()
+        yield from text

@@ -6,7 +6,7 @@ Each may be a plain file or a folder of parts as this library writes them.
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,10 +15,9 @@ from cohortqc.functions.names import counts_dataset, is_gzip_file, parent_name
 from cohortqc.functions.text import as_number
 from cohortqc.operators.counts import with_lineage
 from cohortqc.operators.joins import attach
-from cohortqc.operators.named_cells import split_lines
 from cohortqc.operators.running import with_running
 from cohortqc.sources import sinks
-from cohortqc.sources.files import list_folder, list_inside, read_text_lines, with_sizes
+from cohortqc.sources.files import list_folder, list_inside, read_sheet_records, with_sizes
 from cohortqc.sources.parquet_stack import ParquetStack, StoredColumn
 from cohortqc.sources.storage import first_part, literal_path, require
 from cohortqc.sources.study import list_files_by_folder, read_variant_lines
@@ -59,8 +58,10 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 def read_ordered_manifest(spark: SparkSession, path: str) -> DataFrame:
     """``read_manifest`` with a ``row_no``, which is no count but sorts like one."""
     path = require(spark, path, "Manifest")
-    schema = _tsv_reader(spark).csv(literal_path(first_part(spark, path)), header=True).schema
-    manifest = _read_tsv(spark, path, schema).withColumn("row_no", _place())
+    beginning = literal_path(first_part(spark, path))
+    line_end = _line_end(spark, beginning)
+    schema = _tsv_reader(spark, line_end).csv(beginning, header=True).schema
+    manifest = _read_tsv(_tsv_reader(spark, line_end), path, schema).withColumn("row_no", _place())
     return manifest.withColumnsRenamed(_COLUMN_OF_HEADING)
 
 
@@ -108,26 +109,30 @@ def read_filtered_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """Progressive counts as this library writes them, with any partition columns beside them."""
     schema = StructType.fromDDL(", ".join(f"{HEADINGS[name]} string" for name in COUNTS_COLUMNS))
-    counts = _read_tsv(spark, path, schema, sinks.NULL_IN_COUNTS)
+    counts = _read_tsv(_tsv_reader(spark), path, schema, sinks.NULL_IN_COUNTS)
     numbers = {name: F.col(name).try_cast("long") for name in COUNTERS}
     return counts.withColumnsRenamed(_COLUMN_OF_HEADING).withColumns(numbers)
 
 
 def read_counts_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's per-cohort counts files, cut into cells. Finding none is an error.
+    """The rows of a folder's per-cohort counts files, cut into cells. Finding none is an error.
 
-    A later part of a file may repeat the heading or not.
+    Quoted cells may hold tabs and line breaks. A folder of parts is taken to be written by a
+    program, and a plain file to be open to slips of the hand; see ``sheet_records``. A later part
+    of a file may repeat the heading or not.
     """
     is_counts = counts_dataset("file_name").isNotNull()
     parts = _dataset_parts(spark, folder, "per-cohort counts files", is_counts, F.lit(True))
-    lines = checkpointed(read_text_lines(parts, ["file_name", "path"]))
-    is_first = F.col("line_no") == 1
-    headings = lines.filter(is_first).groupBy("file_name")
-    headings = headings.agg(F.min(F.struct("path", "line")).alias("heading"))
-    is_repeat = (F.col("path") > F.col("heading.path")) & (F.col("line") == F.col("heading.line"))
-    own = attach(lines, headings, ["file_name"]).filter(~(is_first & is_repeat))
-    line_no = F.struct("path", "line_no").alias("line_no")
-    return split_lines(own.select("file_name", line_no, "line"))
+    is_later_part = F.col("path") > F.min("path").over(Window.partitionBy("file_name"))
+    parts = parts.withColumns(
+        {"strict_quotes": F.col("name") != F.col("file_name"), "is_later_part": is_later_part}
+    )
+    rows = checkpointed(read_sheet_records(parts, ["file_name", "path", "is_later_part"]))
+    is_first, is_later = F.col("line_no") == 1, F.col("is_later_part")
+    headings = rows.filter(is_first & ~is_later).selectExpr("file_name", "cells AS heading")
+    is_repeat = is_first & is_later & (F.col("cells") == F.col("heading"))
+    own = attach(rows, headings, ["file_name"]).filter(~is_repeat)
+    return own.select("file_name", F.struct("path", "line_no").alias("line_no"), "cells")
 
 
 def read_cohort_tables(spark: SparkSession, path: str) -> DataFrame:
@@ -172,13 +177,21 @@ def _published(name: str, found: Mapping[str, StoredColumn]) -> Column:
     return as_number(value.cast("string"))
 
 
-def _tsv_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(sep="\t", escape='"', multiLine=True)
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the first line of a file ends."""
+    first = spark.read.text(path, lineSep="\n").first()
+    _, carriage_return, rest = (first.value if first else "").partition("\r")
+    return "\r" if rest else f"{carriage_return}\n"
+
+
+def _tsv_reader(spark: SparkSession, line_end: str = "\n") -> DataFrameReader:
+    """Left to itself, the reader would take a part's line end from the first break in any cell."""
+    return spark.read.options(sep="\t", escape='"', multiLine=True, lineSep=line_end)
 
 
-def _read_tsv(spark: SparkSession, path: str, schema: StructType, null: str = "") -> DataFrame:
+def _read_tsv(reader: DataFrameReader, path: str, schema: StructType, null: str = "") -> DataFrame:
     """The rows of a file or of its parts, without the heading, whichever parts have one."""
-    rows = _tsv_reader(spark).schema(schema).csv(literal_path(path), nullValue=null)
+    rows = reader.schema(schema).csv(literal_path(path), nullValue=null)
     known = [name for name in schema.names if name in _COLUMN_OF_HEADING]
     return rows.filter(F.array(*known) != F.lit(known))
 

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cohortqc.columns import (
     COUNTS_COLUMNS,
+    FILE,
     HEADINGS,
     MANIFEST_COLUMNS,
     PUBLISHED_COLUMNS,
@@ -85,12 +86,16 @@ def write_paths(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
 
 
 def write_log(funnel: DataFrame, output_dir: str, mode: str) -> None:
-    """Each addition to a log gets a folder with a higher number, which outlasts any copying."""
+    """Log the files by cohort and name, since of two entries for one base name the later counts.
+
+    Each addition to a log gets a folder with a higher number, which outlasts any copying.
+    """
     path = f"{output_dir}/{LOG}"
     names = entry_names(funnel.sparkSession, path) if mode == "append" else []
     earlier = (int(found[1]) for name in names if (found := re.match(ATTEMPT_FOLDER, name)))
-    lines = log_lines(funnel).withColumn("attempt", F.lit(max(earlier, default=0) + 1))
-    _replacing(lines.hint("rebalance"), ["attempt"]).mode(mode).text(path)
+    attempt = F.lit(max(earlier, default=0) + 1)
+    lines = log_lines(funnel.orderBy(*FILE)).withColumn("attempt", attempt)
+    _replacing(lines, ["attempt"]).mode(mode).text(path)
 
 
 def write_filtered_files(kept: DataFrame, files: DataFrame, output_dir: str, mode: str) -> None:

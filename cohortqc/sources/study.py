@@ -43,10 +43,10 @@ def study_in_tables(spark: SparkSession, data_dir: str) -> Study:
     return study_of(*read_study(spark, data_dir))
 
 
-def study_in_folder(spark: SparkSession, root: str) -> Study:
+def study_in_folder(spark: SparkSession, root: str, strict_quotes: bool = False) -> Study:
     """A study read from its tree. No variant file is opened until its lines are asked for."""
     files = list_cohort_files(spark, root)
-    return Study(read_sample_sheets(files), files, read_variant_lines)
+    return Study(read_sample_sheets(files, strict_quotes), files, read_variant_lines)
 
 
 def list_cohort_files(spark: SparkSession, root: str) -> DataFrame:
@@ -61,9 +61,14 @@ def list_files_by_folder(spark: SparkSession, root: str, is_wanted: Column) -> D
     return checkpointed(files.select(*FILE, "path", "size_bytes", "modified_at"))
 
 
-def read_sample_sheets(files: DataFrame) -> DataFrame:
-    """The rows of every listed sheet, by column name. A sheet without SampleID is an error."""
-    sheets = files.filter(F.col("file_name") == SHEET_NAME)
+def read_sample_sheets(files: DataFrame, strict_quotes: bool = False) -> DataFrame:
+    """The rows of every listed sheet, by column name. A sheet without SampleID is an error.
+
+    ``strict_quotes`` is for sheets that a program wrote: a pair of quotes is then never a slip.
+    """
+    sheets = files.filter(F.col("file_name") == SHEET_NAME).withColumns(
+        {"strict_quotes": F.lit(strict_quotes), "is_later_part": F.lit(False)}
+    )
     records = checkpointed(read_sheet_records(sheets, ["cohort", "path"]))
     read = read_by_name(records, ["cohort", "path"], SHEET_COLUMNS, required=["sample_id"])
     raise_if_refused(read.refused, "path")
