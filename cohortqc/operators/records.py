@@ -45,6 +45,11 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return split.withColumns({**fields, **derived}).drop("_pieces")
 
 
+def last_position() -> Column:
+    """Where a record ends: a block at its END, any other with its REF, and none before its POS."""
+    return F.greatest("pos", F.coalesce("block_end", F.col("pos") + F.length("ref") - 1))
+
+
 def decode(lines: DataFrame) -> DataFrame:
     """``with_fields``, plus the text of each of ``CALL_KEYS`` by the record's own FORMAT.
 

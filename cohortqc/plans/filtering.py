@@ -13,7 +13,7 @@ from cohortqc.operators.funnel import FUNNEL_COUNTERS, count_outcomes, with_outc
 from cohortqc.operators.joins import for_each_file
 from cohortqc.sources.saved import read_work_list
 from cohortqc.sources.sinks import read_if_present, write_filtered_files, write_log, write_table
-from cohortqc.sources.study import read_variant_lines
+from cohortqc.sources.study import scan_variant_lines
 from cohortqc.workspace import checkpointed, stored
 
 BYTES_PER_BATCH = 2**40
@@ -73,7 +73,7 @@ def filter_work_list(
         write_table(spark.createDataFrame([], _FINISHED_SCHEMA), ledger)
     pending = work.join(read_if_present(spark, ledger, _FINISHED_SCHEMA), _OUTPUT, "left_anti")
     for files, _ in in_batches(pending, "size_bytes", batch_bytes):
-        filtered = filter_files(files, read_variant_lines(files), rule)
+        filtered = filter_files(files, scan_variant_lines(files), rule)
         filtered.write(output_dir)
         filtered.funnel.select(*_OUTPUT, *FUNNEL_COUNTERS).write.mode("append").parquet(ledger)
     return read_if_present(spark, ledger, _FINISHED_SCHEMA).join(work, _OUTPUT, "left_semi")

@@ -10,6 +10,7 @@ import gzip
 import io
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import islice
 
 import pyarrow as pa
@@ -66,7 +67,12 @@ def read_gzip_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     Bytes that are not UTF-8 are replaced, and LF, CRLF and CR all end a line. A corrupt file is an
     error.
     """
-    chunks = per_path(files, keep, "lines_before bigint, lines array<string>", _gzip_chunks)
+    chunks = per_path(files, keep, "lines_before bigint, lines array<string>", _numbered_chunks)
+    return one_per_line(chunks, keep)
+
+
+def one_per_line(chunks: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Number the ``lines`` of each row on from its ``lines_before``."""
     lines = chunks.select(*keep, "lines_before", F.posexplode("lines").alias("place", "line"))
     line_no = F.col("lines_before") + F.col("place") + 1
     return lines.select(*keep, line_no.alias("line_no"), "line")
@@ -75,13 +81,11 @@ def read_gzip_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 def read_sheet_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The ``line_no`` and ``cells`` of TSV files. An empty file has one record without cells.
 
-    Each row says whether its file has ``strict_quotes``, and whether it ``is_later_part`` of a
-    longer file, so that it cannot begin with a byte order mark.
+    Each row says whether its file has ``strict_quotes``.
     """
 
     def read(file: dict) -> Iterator[dict]:
-        lines = _text_lines(file["path"], "utf-8" if file["is_later_part"] else "utf-8-sig")
-        numbered = enumerate(sheet_records(lines, file["strict_quotes"]), start=1)
+        numbered = enumerate(sheet_records(_text_lines(file["path"]), file["strict_quotes"]), 1)
         while batch := list(islice(numbered, BATCH_ROWS)):
             yield dict(zip(("line_no", "cells"), zip(*batch)))
 
@@ -99,11 +103,57 @@ def open_file(path: str) -> pa.NativeFile:
     return file_system.open_input_file(inside)
 
 
+@contextmanager
+def open_gzip(path: str) -> Iterator[pa.NativeFile]:
+    """The still compressed file. Whatever goes wrong in reading it is reported with its path."""
+    with open_file(path) as source:
+        try:
+            yield source
+        except (OSError, EOFError, zlib.error) as error:
+            raise OSError(f"Unreadable gzip file {path}: {error}") from error
+
+
+def gzip_chunks(source: pa.NativeFile) -> Iterator[bytes]:
+    """A gzip file's content from its start, in chunks of whole lines."""
+    source.seek(0)
+    with gzip.open(source) as inflated:
+        while chunk := inflated.read(CHUNK_BYTES) + inflated.readline():
+            yield chunk
+
+
+def as_lines(text: bytes) -> pa.Array:
+    """The lines of a text, which end in LF, CRLF or CR. Bytes that are not UTF-8 are replaced."""
+    if b"\r" in text:
+        text = text.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
+    whole = [text.removesuffix(b"\n").decode("utf-8", "replace")] if text else []
+    return pc.split_pattern(pa.array(whole, pa.string()), "\n").flatten()
+
+
+def folder_entries(path: str) -> dict[str, list]:
+    """The columns of ``list_folder``, for use inside a task."""
+    file_system, inside = locate(path)
+    entries = file_system.get_file_info(pafs.FileSelector(inside))
+    return {
+        "name": [entry.base_name for entry in entries],
+        "path": [f"{path}/{entry.base_name}" for entry in entries],
+        "is_folder": [entry.type == pafs.FileType.Directory for entry in entries],
+        "size_bytes": [entry.size for entry in entries],
+        "modified_at": [entry.mtime for entry in entries],
+    }
+
+
 def per_path(
-    rows: DataFrame, keep: Sequence[str], schema: str, read: Callable[[dict], Iterator[dict]]
+    rows: DataFrame,
+    keep: Sequence[str],
+    schema: str,
+    read: Callable[[dict], Iterator[dict]],
+    by: Sequence[str] = ("path",),
 ) -> DataFrame:
-    """Stack the column batches that ``read`` yields for each row, beside its ``keep`` columns."""
-    return _read_each(spread(rows, ["path"]).sortWithinPartitions("path"), keep, schema, read)
+    """Stack the column batches that ``read`` yields for each row, beside its ``keep`` columns.
+
+    Rows that differ in the columns ``by`` may be read by different tasks.
+    """
+    return _read_each(spread(rows, by).sortWithinPartitions(*by), keep, schema, read)
 
 
 def _read_each(
@@ -124,15 +174,7 @@ def _read_each(
 
 
 def _folder_entries(folder: dict) -> Iterator[dict]:
-    file_system, inside = locate(folder["path"])
-    entries = file_system.get_file_info(pafs.FileSelector(inside))
-    yield {
-        "name": [entry.base_name for entry in entries],
-        "path": [f"{folder['path']}/{entry.base_name}" for entry in entries],
-        "is_folder": [entry.type == pafs.FileType.Directory for entry in entries],
-        "size_bytes": [entry.size for entry in entries],
-        "modified_at": [entry.mtime for entry in entries],
-    }
+    yield folder_entries(folder["path"])
 
 
 def _size(file: dict) -> Iterator[dict]:
@@ -158,29 +200,18 @@ def _rename(path: str, new_path: str) -> None:
         file_system.move(source, target)
 
 
-def _gzip_chunks(file: dict) -> Iterator[dict]:
+def _numbered_chunks(file: dict) -> Iterator[dict]:
     lines_before = 0
-    for chunk in _whole_lines(file["path"]):
-        text = pa.array([chunk[:-1].decode("utf-8", "replace")])
-        yield {"lines_before": [lines_before], "lines": pc.split_pattern(text, "\n")}
-        lines_before += chunk.count(b"\n")
-
-
-def _whole_lines(path: str) -> Iterator[bytes]:
-    """A gzip file's content in chunks of whole lines, every line ending in LF."""
-    with open_file(path) as source, gzip.open(source) as inflated:
-        try:
-            while chunk := inflated.read(CHUNK_BYTES) + inflated.readline():
-                if b"\r" in chunk:
-                    chunk = chunk.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
-                yield chunk if chunk.endswith(b"\n") else chunk + b"\n"
-        except (OSError, EOFError, zlib.error) as error:
-            raise OSError(f"Unreadable gzip file {path}: {error}") from error
+    with open_gzip(file["path"]) as source:
+        for lines in map(as_lines, gzip_chunks(source)):
+            in_one_row = pa.ListArray.from_arrays([0, len(lines)], lines)
+            yield {"lines_before": [lines_before], "lines": in_one_row}
+            lines_before += len(lines)
 
 
-def _text_lines(path: str, encoding: str) -> Iterator[str]:
+def _text_lines(path: str) -> Iterator[str]:
     """A file's lines with their ends unchanged. An empty file has one empty line."""
     with open_file(path) as source:
-        text = io.TextIOWrapper(source, encoding=encoding, errors="replace", newline="")
+        text = io.TextIOWrapper(source, encoding="utf-8-sig", errors="replace", newline="")
         yield text.readline()
         yield from text

@@ -3,6 +3,8 @@
 They write to ``output_dir``, by default a new folder in the cluster's shared one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,22 @@ from cohortqc.operators import counts, queries
 from cohortqc.operators.funnel import kept_lines
 from cohortqc.operators.records import files_of
 from cohortqc.sources import saved, sinks
+from cohortqc.sources.region_store import look_up_regions, write_region_store
 from cohortqc.sources.storage import literal_path
 from cohortqc.sources.tables import read_lines, read_study
 from cohortqc.workspace import checkpointed, new_folder, together
 
+# The regions that are looked up unless others are given.
+STANDARD_REGIONS = (
+    "chr1:1-60000000",
+    "chr1:50000000-130000000",
+    "chr2:100000001-101000000",
+    "chr7:20000001-120000000",
+    "chrX:1-75000000",
+    "chrY:1-60000000",
+    "1:1-60000000",
+)
+
 
 def filtered_gvcf_sink(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -29,6 +43,18 @@ def filtered_gvcf_sink(
     return saved.read_filtered_files(spark, f"{folder}/{FILTERED_FOLDER}")
 
 
+def indexed_region_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    regions: Sequence[str] = STANDARD_REGIONS,
+) -> DataFrame:
+    """Store every file filtered, sorted and indexed, and fetch everyone's calls in some regions."""
+    folder = f"{output_dir or new_folder(spark, 'regions')}/region_store"
+    write_region_store(read_lines(spark, data_dir), folder)
+    return look_up_regions(spark, folder, regions)
+
+
 def manifest_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the manifest as TSV."""
     folder = output_dir or new_folder(spark, "manifest")

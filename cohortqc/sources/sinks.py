@@ -173,6 +173,9 @@ def _write_tsv(
     rows: DataFrame, columns: Sequence[str], path: str, by: Sequence[str], null: str
 ) -> None:
     line = F.concat_ws("\t", *(tsv_cell(name, null) for name in columns))
+    # Any row may come to open a part, where readers would drop a bare byte order mark.
+    protected = F.regexp_replace(line, r"\A[^\t]*", '"$0"')
+    line = F.when(tsv_cell(columns[0]).startswith("\ufeff"), protected).otherwise(line)
     _write_lines(rows, line, path, by, heading="\t".join(HEADINGS[name] for name in columns))
 
 

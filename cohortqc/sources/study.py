@@ -13,7 +13,8 @@ from cohortqc.columns import FILE, SHEET_COLUMNS
 from cohortqc.functions.names import SHEET_NAME, in_cohort_folder
 from cohortqc.operators.joins import only_of
 from cohortqc.operators.named_cells import raise_if_refused, read_by_name
-from cohortqc.sources.files import list_folder, list_inside, read_gzip_lines, read_sheet_records
+from cohortqc.sources.files import list_folder, list_inside, read_sheet_records
+from cohortqc.sources.split_gzip import read_numbered_lines, read_ordered_lines
 from cohortqc.sources.tables import read_study
 from cohortqc.workspace import checkpointed
 
@@ -46,7 +47,7 @@ def study_in_tables(spark: SparkSession, data_dir: str) -> Study:
 def study_in_folder(spark: SparkSession, root: str, strict_quotes: bool = False) -> Study:
     """A study read from its tree. No variant file is opened until its lines are asked for."""
     files = list_cohort_files(spark, root)
-    return Study(read_sample_sheets(files, strict_quotes), files, read_variant_lines)
+    return Study(read_sample_sheets(files, strict_quotes), files, scan_variant_lines)
 
 
 def list_cohort_files(spark: SparkSession, root: str) -> DataFrame:
@@ -66,9 +67,8 @@ def read_sample_sheets(files: DataFrame, strict_quotes: bool = False) -> DataFra
 
     ``strict_quotes`` is for sheets that a program wrote: a pair of quotes is then never a slip.
     """
-    sheets = files.filter(F.col("file_name") == SHEET_NAME).withColumns(
-        {"strict_quotes": F.lit(strict_quotes), "is_later_part": F.lit(False)}
-    )
+    sheets = files.filter(F.col("file_name") == SHEET_NAME)
+    sheets = sheets.withColumn("strict_quotes", F.lit(strict_quotes))
     records = checkpointed(read_sheet_records(sheets, ["cohort", "path"]))
     read = read_by_name(records, ["cohort", "path"], SHEET_COLUMNS, required=["sample_id"])
     raise_if_refused(read.refused, "path")
@@ -76,4 +76,10 @@ def read_sample_sheets(files: DataFrame, strict_quotes: bool = False) -> DataFra
 
 
 def read_variant_lines(files: DataFrame) -> DataFrame:
-    return read_gzip_lines(files, FILE)
+    """The lines of the listed files, numbered from 1 without gaps."""
+    return read_numbered_lines(files, FILE)
+
+
+def scan_variant_lines(files: DataFrame) -> DataFrame:
+    """The lines of the listed files in one pass, for work that needs only their order."""
+    return read_ordered_lines(files, FILE)

@@ -25,7 +25,7 @@ CELLS = [
     '"',
     '""a"\t"',
     "back\\slash\\",
-    "﻿marked",
+    "\ufeffmarked",
     "#hash",
     " \x00 ",
     "SampleID\tAge\tAncestry\tIQ\nS9\t33\tNorth\t100",
