@@ -10,6 +10,7 @@ from cohortqc.columns import (
     COUNTS_COLUMNS,
     FILE,
     NORMAL,
+    PERSON,
     PUBLISHED_COLUMNS,
     SHEET_COLUMNS,
 )
@@ -22,6 +23,7 @@ from cohortqc.functions.names import (
     parent_name,
 )
 from cohortqc.functions.text import as_number, as_whole_number, null_if_missing
+from cohortqc.operators.assignment import assign_files
 from cohortqc.operators.funnel import filter_funnel, het_counts
 from cohortqc.operators.joins import attach, for_each_file
 from cohortqc.operators.logs import RUN, latest_entries, log_entries
@@ -46,6 +48,18 @@ def cohort_table(
     return with_published_types(people).select(*PUBLISHED_COLUMNS, "row_no")
 
 
+def resolved_cohort_table(
+    samples: DataFrame, files: DataFrame, lines: DataFrame, rule: CallFilter = STANDARD_FILTER
+) -> DataFrame:
+    """``cohort_table`` with each id's ``status``, counting only the file that names force on it.
+
+    That wins back ``S1`` beside ``S10`` if both have a file, and credits neither with a lone one.
+    """
+    forced = assign_files(samples, files).withColumn("file_name", F.col("forced_file"))
+    people = with_file_values(attach(samples, forced, PERSON), het_counts(lines, rule))
+    return with_published_types(people).select(*PUBLISHED_COLUMNS, "row_no", "status")
+
+
 def with_published_types(people: DataFrame) -> DataFrame:
     """Type the sheet cells alike for every cohort. Ids stay text and keep their leading zeros."""
     return people.withColumns(
