@@ -6,11 +6,14 @@ from cohortqc.columns import COUNTERS, FILE, MANIFEST_COLUMNS, PERSON
 from cohortqc.functions.calls import STANDARD_FILTER, is_no_call
 from cohortqc.functions.names import in_cohort_folder, is_gzip_file
 from cohortqc.operators import counts, funnel, logs, matching, records, summary
+from cohortqc.operators.assignment import assign_files
 from cohortqc.operators.joins import for_each_file
 from cohortqc.operators.logs import RUN
 from cohortqc.operators.named_cells import split_lines
+from cohortqc.operators.quadtree import density_cells
 from cohortqc.sources.study import with_relative_path
 from cohortqc.sources.tables import (
+    read_deliveries,
     read_lines,
     read_people,
     read_saved_runs,
@@ -168,5 +171,20 @@ def scatter_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.scatter_series(read_people(spark, data_dir))
 
 
+def scatter_density_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scatter plots as quadtrees: crowded areas are counted cells, and lone points exact."""
+    return density_cells(scatter_series(spark, data_dir))
+
+
+def resolve_multiple_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A file of its own for as many ids as possible, and whether the names leave a choice."""
+    return assign_files(*read_deliveries(spark, data_dir))
+
+
+def resolved_cohort_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's count from the file that the names force on them, despite further matches."""
+    return counts.resolved_cohort_table(*read_study(spark, data_dir))
+
+
 def _calls_where(spark: SparkSession, data_dir: str, condition: Column) -> DataFrame:
     return genotype_fields(spark, data_dir).filter(condition)
