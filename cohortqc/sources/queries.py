@@ -14,9 +14,10 @@ from cohortqc.operators import counts, queries
 from cohortqc.operators.funnel import kept_lines
 from cohortqc.operators.records import files_of
 from cohortqc.sources import saved, sinks
+from cohortqc.sources.clustered import CLUSTERED_PEOPLE, find_people, write_clustered_people
 from cohortqc.sources.region_store import look_up_regions, write_region_store
 from cohortqc.sources.storage import literal_path
-from cohortqc.sources.tables import read_lines, read_study
+from cohortqc.sources.tables import read_lines, read_people, read_study
 from cohortqc.workspace import checkpointed, new_folder, together
 
 # The regions that are looked up unless others are given.
@@ -96,6 +97,15 @@ def cohort_parquet_sink(
     return saved.read_cohort_tables(spark, f"{folder}/{sinks.COHORT_TABLES}")
 
 
+def clustered_people_sink(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write all published people in Z-order with Bloom filters, for lookups by range or id."""
+    path = f"{output_dir or new_folder(spark, 'clustered')}/{CLUSTERED_PEOPLE}"
+    write_clustered_people(read_people(spark, data_dir), path)
+    return find_people(spark, path)
+
+
 def ordered_run_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
