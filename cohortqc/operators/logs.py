@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from cohortqc.columns import COUNTERS, HEADINGS
 from cohortqc.functions.arrays import evaluated_once
-from cohortqc.functions.text import as_integer, null_if_missing
+from cohortqc.functions.text import as_integer, column, null_if_missing
 
 RUN = ("run_id",)
 ENTRY_MARK = "[OK]"
+ERROR_MARK = "[ERROR]"
 
 # A key is a whole word in any script; a value runs up to the next white space of any kind.
 _WORD = r"[\p{L}\p{N}_]"
-_PAIR = rf"(?<!{_WORD}){_WORD}++=[^\t-\r\x1c-\x1f\x85\p{{Z}}]++"
+_WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
+_PAIR = rf"(?<!{_WORD}){_WORD}++=[^{_WHITE_SPACE}]++"
+
+
+def can_be_logged(name: Column | str) -> Column:
+    """Whether an entry can give a name whole, which it cannot if the name holds white space."""
+    return ~column(name).rlike(f"[{_WHITE_SPACE}]")
 
 
 def log_lines(funnel: DataFrame) -> DataFrame:

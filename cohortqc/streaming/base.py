@@ -1,9 +1,8 @@
 """What the streaming jobs share: their source, their saved progress and their upserting sink.
 
-Every job aggregates in Spark's state store, in update mode, and upserts each batch's changed rows
-under the batch's number. A replayed batch is therefore skipped, and a restart goes on where the
-job stopped. There are no watermarks, because no row may ever be dropped as late. The state stays
-proportional to the result, not to the input.
+Every job works in Spark's state store, and upserts each batch's changed rows under the batch's
+number. A replayed batch is therefore skipped, and a restart goes on where the job stopped. No row
+is ever dropped as late. The state grows with the files, people and runs, not with their lines.
 """
 
 from abc import ABC, abstractmethod
