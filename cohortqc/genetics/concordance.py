@@ -13,26 +13,32 @@ from cohortqc.operators.pairs import pairs_sharing
 from cohortqc.operators.records import header_samples
 from cohortqc.workspace import checkpointed
 
+_PERSON = ["cohort", "header_sample"]
+
 
 def rerun_concordance(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -> DataFrame:
     """For every two files of a cohort whose headers name one sample: how far their calls agree.
 
     Only well-supported diploid calls are compared, without regard to phase. Only the files that
-    are in such a pair are decoded.
+    are in such a pair are decoded. A site's calls meet in tiles, whose pairs are counted at once,
+    so that no row for a pair and a site is ever shuffled.
     """
     named = header_samples(lines).filter(~is_missing("header_sample"))
     members = checkpointed(named.withColumn("member", F.struct(*FILE)))
-    pairs = checkpointed(pairs_sharing(members, ["cohort", "header_sample"]))
+    pairs = checkpointed(pairs_sharing(members, _PERSON))
     calls = checkpointed(_calls(only_of(lines, both_ways(pairs).select("node.*").distinct()), rule))
+    named_calls = attach(calls, members.select("member", *_PERSON), ["member"]).select(
+        *_PERSON, *SITE, F.struct("member", "alleles", "is_het").alias("member")
+    )
     compared = (
-        attach(calls.toDF("low", *SITE, "one", "one_is_het"), pairs, ["low"])
-        .join(calls.toDF("high", *SITE, "other", "other_is_het"), ["high", *SITE])
-        .groupBy("low", "high")
+        pairs_sharing(named_calls, [*_PERSON, *SITE])
+        .groupBy(F.col("low.member").alias("one"), F.col("high.member").alias("other"))
         .agg(
             F.count("*").alias("n_compared"),
-            F.count_if(F.col("one") == F.col("other")).alias("n_agree"),
-            F.count_if(F.col("one_is_het") & F.col("other_is_het")).alias("het_both"),
+            F.count_if(F.col("low.alleles") == F.col("high.alleles")).alias("n_agree"),
+            F.count_if(F.col("low.is_het") & F.col("high.is_het")).alias("het_both"),
         )
+        .withColumnsRenamed({"one": "low", "other": "high"})
     )
     hets = calls.filter("is_het").groupBy("member").count()
     firsts = members.join(hets, "member", "left").select("member", "header_sample", "count")

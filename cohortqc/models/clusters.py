@@ -14,17 +14,21 @@ from cohortqc.workspace import checkpointed, together
 # Every step lowers the cost, so a run ends by itself: when no centre moves any more.
 _TO_CONVERGENCE = {"maxIter": 2**31 - 1, "tol": 0.0}
 
+# A running fit holds several sets of dense centres in the Spark driver.
+CONCURRENT_FITS = 4
+
 
 def genotype_clusters(matrix: GenotypeMatrix, n_clusters: int = 5, n_starts: int = 10) -> DataFrame:
     """Each file's k-means ``cluster``, from the best of several starts, and its distance there."""
     if matrix.n_files == 0:
         return with_distances(matrix, matrix.files.withColumn("cluster", F.lit(0)))
-    points = checkpointed(matrix.vectors())
+    points = matrix.vectors()
     starts = (
         KMeans(k=n_clusters, seed=seed, predictionCol="cluster", **_TO_CONVERGENCE)
         for seed in range(n_starts)
     )
-    models = together(points.sparkSession, *(partial(start.fit, points) for start in starts))
+    fits = (partial(start.fit, points) for start in starts)
+    models = together(points.sparkSession, *fits, at_most=CONCURRENT_FITS)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return with_distances(matrix, checkpointed(best.transform(points).select(*FILE, "cluster")))
 

@@ -6,16 +6,17 @@ sparse rows, through joins and aggregates or as sparse vectors, and never on a d
 
 from dataclasses import dataclass
 
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortqc.columns import FILE, SITE
 from cohortqc.genetics.sites import COMMON_ONE_IN
 from cohortqc.operators.joins import attach_measured, only_of
 from cohortqc.operators.records import decode, files_of, located
 from cohortqc.operators.running import position_bucket, with_row_number
-from cohortqc.workspace import checkpointed, together
+from cohortqc.workspace import checkpointed, stored, together
 
 
 @dataclass(frozen=True)
@@ -28,14 +29,22 @@ class GenotypeMatrix:
     n_files: int
 
     def vectors(self) -> DataFrame:
-        """Every file with its exact row as a sparse vector of ``features``."""
+        """A stored table of every file with its exact row as a sparse vector of ``features``."""
         bucket = F.struct("chrom", position_bucket())
         numbered = checkpointed(with_row_number(self.sites, "number", [], ["pos"], bucket))
         width = max(numbered.count(), 1)
         slots = F.sort_array(F.collect_list(F.col("number") - 1)).alias("slots")
         rows = attach_measured(self.ones, numbered, SITE).groupBy(*FILE).agg(slots)
-        vector = F.udf(lambda own: SparseVector(width, dict.fromkeys(own or (), 1.0)), VectorUDT())
-        return self.files.join(rows, FILE, "left").select(*FILE, vector("slots").alias("features"))
+        slots = F.coalesce("slots", F.array()).cast("array<int>")
+        # The fields in which Spark stores a sparse vector. Parquet reads them back as one.
+        features = F.struct(
+            F.lit(0).cast("tinyint").alias("type"),
+            F.lit(width).alias("size"),
+            slots.alias("indices"),
+            F.array_repeat(F.lit(1.0), F.size(slots)).alias("values"),
+        )
+        vectors = self.files.join(rows, FILE, "left").select(*FILE, features.alias("features"))
+        return stored(vectors, StructType(list(self.files.schema)).add("features", VectorUDT()))
 
 
 def genotype_matrix(lines: DataFrame) -> GenotypeMatrix:

@@ -52,7 +52,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Write the rows as a table and read them back: the way to cut lineage inside a loop.
 
     A checkpoint inherits the size estimate of its plan, and estimates multiply at every join
@@ -61,7 +61,7 @@ def stored(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(schema or rows.schema).parquet(path)
 
 
 def small_table(spark: SparkSession, schema: str, columns: Sequence[Sequence]) -> DataFrame:
@@ -70,8 +70,10 @@ def small_table(spark: SparkSession, schema: str, columns: Sequence[Sequence]) -
     return spark.createDataFrame(pa.table(list(columns), schema=to_arrow_schema(fields)), fields)
 
 
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def together(
+    spark: SparkSession, *actions: Callable[[], Any], at_most: int | None = None
+) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones do not idle the cluster."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_most or len(actions)) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
