@@ -18,6 +18,7 @@ from cohortqc.functions.calls import (
     alleles_differ,
     is_no_call,
 )
+from cohortqc.operators.joins import attach, only_of
 from cohortqc.operators.records import decode, located
 from cohortqc.operators.running import position_bucket, with_running
 from cohortqc.workspace import checkpointed
@@ -29,22 +30,8 @@ LAST_SEGMENT = 511
 
 def het_rate_per_callable_base(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -> DataFrame:
     """Heterozygous sites per megabase of well-covered sequence, for the files that have blocks."""
-    is_block = F.col("block_end").isNotNull()
-    depth = F.coalesce(F.when(is_block, F.col("min_dp")), "dp")
-    is_good = ~is_no_call() & rule.depth_passes(depth) & rule.quality_passes()
-    starts = (
-        _cut_into_segments(located(decode(lines)))
-        .withColumn("is_good", evaluated_once(is_good))
-        .filter(is_block | F.col("is_good"))
-        .groupBy(*FILE, *SITE)
-        .agg(
-            F.max(F.when(F.col("is_good"), F.coalesce("block_end", "pos"))).alias("end"),
-            F.bool_or(F.col("is_good") & ~is_block & rule.genotype_passes()).alias("is_het"),
-            F.bool_or(is_block).alias("has_block"),
-        )
-    )
     per_file = (
-        _with_reach(starts)
+        _with_reach(_well_covered(lines, rule))
         .groupBy(*FILE)
         .agg(
             F.sum(F.greatest(F.col("end") - F.col("reach"), F.lit(0))).alias("callable_bases"),
@@ -56,6 +43,38 @@ def het_rate_per_callable_base(lines: DataFrame, rule: CallFilter = STANDARD_FIL
     return per_file.filter("has_block").drop("has_block").withColumn("het_per_mb", rate)
 
 
+def coverage_track(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -> DataFrame:
+    """Per cohort, the longest stretches in which the same positive ``n_files`` are well covered.
+
+    Only files with blocks take part, and ``share`` is of those. Each file's intervals are made
+    disjoint and become +1 and -1 steps. Steps that cancel out leave no border.
+    """
+    starts = checkpointed(_with_reach(_well_covered(lines, rule).drop("is_het")))
+    taking_part = checkpointed(starts.filter("has_block").select(*FILE).distinct())
+    edges = (
+        F.struct((F.col(edge) + 1).alias("pos"), F.lit(step).alias("step"))
+        for edge, step in (("reach", 1), ("end", -1))
+    )
+    borders = (
+        only_of(starts.filter(F.col("end") > F.col("reach")), taking_part)
+        .select("cohort", "chrom", F.inline(F.array(*edges)))
+        .groupBy("cohort", *SITE)
+        .agg(F.sum("step").alias("step"))
+        .filter(F.col("step") != 0)
+    )
+    before = {"start_pos": (F.max, "pos"), "n_files": (F.sum, "step")}
+    swept = with_running(borders, ["cohort", "chrom"], ["pos"], position_bucket(), before)
+    covered = swept.filter(F.col("n_files") > 0)
+    return attach(covered, taking_part.groupBy("cohort").count(), ["cohort"]).select(
+        "cohort",
+        "chrom",
+        "start_pos",
+        (F.col("pos") - 1).alias("end_pos"),
+        "n_files",
+        (F.col("n_files") / F.col("count")).alias("share"),
+    )
+
+
 def homozygosity_runs(
     lines: DataFrame, min_sites: int = 8, rule: CallFilter = STANDARD_FILTER
 ) -> DataFrame:
@@ -128,6 +147,24 @@ def site_genotype_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _well_covered(lines: DataFrame, rule: CallFilter) -> DataFrame:
+    """Each file's sites with a block or a good call, and the ``end`` of what is good from there."""
+    is_block = F.col("block_end").isNotNull()
+    depth = F.coalesce(F.when(is_block, F.col("min_dp")), "dp")
+    is_good = ~is_no_call() & rule.depth_passes(depth) & rule.quality_passes()
+    return (
+        _cut_into_segments(located(decode(lines)))
+        .withColumn("is_good", evaluated_once(is_good))
+        .filter(is_block | F.col("is_good"))
+        .groupBy(*FILE, *SITE)
+        .agg(
+            F.max(F.when(F.col("is_good"), F.coalesce("block_end", "pos"))).alias("end"),
+            F.bool_or(F.col("is_good") & ~is_block & rule.genotype_passes()).alias("is_het"),
+            F.bool_or(is_block).alias("has_block"),
+        )
+    )
+
+
 def _segment(position: Column | str) -> Column:
     return F.least(F.shiftright(position, SEGMENT_BITS), F.lit(LAST_SEGMENT))
 

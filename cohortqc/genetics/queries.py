@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortqc.genetics import (
+    alleles,
     concordance,
     coverage,
     duplicates,
@@ -10,6 +11,7 @@ from cohortqc.genetics import (
     imputation,
     inbreeding,
     joint_vcf,
+    phase_votes,
     phasing,
     relatedness,
     sites,
@@ -139,6 +141,16 @@ def joint_cohort_vcf(
 
 
 def phase_unphased_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every heterozygous call of the dense study with a phase, and with one inferred blind."""
+    return phase_votes.phase_by_votes(read_table(spark, data_dir, "dense_lines"))
+
+
+def phase_switch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often blind phasing contradicts each dense cohort's own phase, which tests both."""
+    return phase_votes.switch_errors(read_table(spark, data_dir, "dense_lines"))
+
+
+def haplotype_phase_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unphased heterozygous call, phased where the haplotypes of phased people allow it."""
     return phasing.phase_calls(read_lines(spark, data_dir))
 
@@ -161,3 +173,18 @@ def ld_pruned_inbreeding(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_missing_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely dose of each uncalled genotype, from people who share the nearby alleles."""
     return imputation.impute_doses(read_table(spark, data_dir, "dense_lines"))
+
+
+def cohort_coverage_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a cohort's files are well covered at each position, as stretches."""
+    return coverage.coverage_track(read_lines(spark, data_dir))
+
+
+def normalized_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every allele of the densely sequenced files in its shortest form, with its own genotype."""
+    return alleles.normalized_variants(read_table(spark, data_dir, "dense_lines"))
+
+
+def variant_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many ways the densely sequenced files spell each variant, and how often off site."""
+    return alleles.variant_spellings(read_table(spark, data_dir, "dense_lines"))
