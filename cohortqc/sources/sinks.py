@@ -32,7 +32,7 @@ from cohortqc.operators.logs import log_lines
 from cohortqc.operators.tasks import shuffle_partitions, spread, with_part
 from cohortqc.sources.files import list_folder, list_inside, rename_files
 from cohortqc.sources.storage import entry_names, exists, literal_path
-from cohortqc.sources.text_files import pieces_of, write_text_files
+from cohortqc.sources.text_files import write_lines
 
 # The names of the outputs within an output folder.
 MANIFEST = "file_check.tsv"
@@ -93,16 +93,16 @@ def write_log(funnel: DataFrame, output_dir: str, mode: str) -> None:
     path = f"{output_dir}/{LOG}"
     names = entry_names(funnel.sparkSession, path) if mode == "append" else []
     earlier = (int(found[1]) for name in names if (found := re.match(ATTEMPT_FOLDER, name)))
-    attempt = F.lit(max(earlier, default=0) + 1)
-    lines = log_lines(funnel.orderBy(*FILE)).withColumn("attempt", attempt)
+    ordered = funnel.orderBy(*(name for name in FILE if name in funnel.columns))
+    lines = log_lines(ordered).withColumn("attempt", F.lit(max(earlier, default=0) + 1))
     _replacing(lines, ["attempt"]).mode(mode).text(path)
 
 
 def write_filtered_files(kept: DataFrame, files: DataFrame, output_dir: str, mode: str) -> None:
     """One gzip file of ``kept`` lines for each of ``files``, by cohort and ``filtered_gz_file``."""
     name = F.concat_ws("/", "cohort", "filtered_gz_file").alias("name")
-    pieces = pieces_of(kept.select(name, "line_no", "line"))
-    write_text_files(pieces, f"{output_dir}/{FILTERED_FOLDER}", files.select(name), mode)
+    lines = kept.select(name, "line_no", "line")
+    write_lines(lines, f"{output_dir}/{FILTERED_FOLDER}", files.select(name), mode)
 
 
 def write_all_counts(counts: DataFrame, output_dir: str, by: Sequence[str] = ()) -> None:

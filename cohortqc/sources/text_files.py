@@ -4,14 +4,16 @@ Genomics tools expect ``Cohort_A/001.vcf.gz`` to be a file, where Spark's text s
 folder of parts, commit those folders one by one, and leave out a file that has no lines. So here
 the tasks compress stretches of a file in parallel, as gzip members, and only the compressed pieces
 are shuffled to the task that appends them to the file. Members in a row are one valid gzip file.
+The first stretch is written by the task that compresses it, so a short file is shuffled just once.
 """
 
 import gzip
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
-from itertools import groupby
+from itertools import chain, count, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from cohortqc.functions.names import GZIP_SUFFIX
 from cohortqc.operators.running import line_bucket
 from cohortqc.operators.tasks import spread
-from cohortqc.sources.files import locate, rename_files
+from cohortqc.sources.files import CHUNK_BYTES, locate, open_file, rename_files
 from cohortqc.sources.storage import draft_folder, full_path, mark_complete
 from cohortqc.workspace import stored
 
@@ -30,6 +32,9 @@ from cohortqc.workspace import stored
 PIECES = "name string, line_no bigint, content binary"
 COMPRESSION_LEVEL = 1
 
+_DRAFTED_PIECES = {"name": "string", "line_no": "int64", "content": "binary", "draft": "string"}
+_PIECES_PER_BATCH = 64
+
 
 def encoded(name: str, text: bytes) -> bytes:
     """Text as a file of this name stores it. Equal text always gives equal bytes."""
@@ -38,12 +43,8 @@ def encoded(name: str, text: bytes) -> bytes:
 
 def pieces_of(lines: DataFrame) -> DataFrame:
     """Turn rows of ``name``, ``line_no`` and ``line`` into ``PIECES``."""
-    line = F.concat("line", F.lit("\n"))
-    ended = lines.select("name", line_bucket().alias("stretch"), "line_no", line.alias("line"))
-    ordered = spread(ended, ["name", "stretch"]).sortWithinPartitions(
-        F.xxhash64("name"), "name", "line_no"
-    )
-    return ordered.mapInArrow(_encode_stretches, PIECES)
+    schema = "name string, stretch bigint, line_no bigint, content binary"
+    return _in_stretches(lines).mapInArrow(_encode_stretches, schema).drop("stretch")
 
 
 def write_text_files(
@@ -55,18 +56,20 @@ def write_text_files(
     it was. The save ``mode`` then decides whether earlier files stay, the drafts are renamed in
     parallel, and ``_SUCCESS`` marks the end. No output committer is at work while they move in.
     """
-    spark = pieces.sparkSession
-    root = full_path(spark, folder)
-    if names is not None:
-        pieces = pieces.unionByName(names, allowMissingColumns=True)
-    ordered = spread(pieces, ["name"]).sortWithinPartitions("name", "line_no")
-    with draft_folder(spark, root) as drafts:
-        write = partial(_write_drafts, drafts=drafts, root=root)
-        written = stored(ordered.mapInArrow(write, "path string, new_path string"))
-        if mode != "append":
-            _begin_dataset(written, root, mode)
-        rename_files(written)
-    mark_complete(spark, root)
+    root = full_path(pieces.sparkSession, folder)
+    with draft_folder(pieces.sparkSession, root) as drafts:
+        _finish(pieces.withColumn("draft", F.lit(None).cast("string")), names, drafts, root, mode)
+
+
+def write_lines(
+    lines: DataFrame, folder: str, names: DataFrame | None = None, mode: str = "append"
+) -> None:
+    """``write_text_files`` for rows of ``name``, ``line_no`` and ``line``."""
+    root = full_path(lines.sparkSession, folder)
+    with draft_folder(lines.sparkSession, root) as drafts:
+        begin = partial(_draft_first_stretches, folder=drafts)
+        pieces = _in_stretches(lines).mapInArrow(begin, f"{PIECES}, draft string")
+        _finish(pieces, names, drafts, root, mode)
 
 
 @contextmanager
@@ -87,26 +90,87 @@ def _path_inside(folder: str, name: str) -> str:
     return f"{folder}/{name}"
 
 
-def _write_drafts(
-    batches: Iterator[pa.RecordBatch], drafts: str, root: str
+def _in_stretches(lines: DataFrame) -> DataFrame:
+    line = F.concat("line", F.lit("\n"))
+    ended = lines.select("name", line_bucket().alias("stretch"), "line_no", line.alias("line"))
+    return spread(ended, ["name", "stretch"]).sortWithinPartitions(
+        F.xxhash64("name"), "name", "line_no"
+    )
+
+
+def _finish(pieces: DataFrame, names: DataFrame | None, drafts: str, root: str, mode: str) -> None:
+    """A piece has either its ``content`` or the path of a ``draft`` that holds it."""
+    if names is not None:
+        pieces = pieces.unionByName(names, allowMissingColumns=True)
+    ordered = spread(pieces, ["name"]).sortWithinPartitions("name", "line_no")
+    join = partial(_draft_whole_files, folder=drafts, root=root)
+    written = stored(ordered.mapInArrow(join, "path string, new_path string"))
+    if mode != "append":
+        _begin_dataset(written, root, mode)
+    rename_files(written)
+    mark_complete(pieces.sparkSession, root)
+
+
+class _Drafts:
+    """Every attempt of a task has drafts of its own, and only one attempt's rows go on."""
+
+    def __init__(self, folder: str):
+        self._folder, self._numbers = f"{folder}/{uuid.uuid4().hex}", count()
+        self._file_system, self._inside = locate(self._folder)
+        self._file_system.create_dir(self._inside)
+
+    def write(self, name: str, contents: Iterable[bytes]) -> str:
+        """Write the draft of a file, and return its path."""
+        number = next(self._numbers)
+        with self._file_system.open_output_stream(f"{self._inside}/{number}") as output:
+            output.writelines(contents)
+            if not output.tell():
+                output.write(encoded(name, b""))
+        return f"{self._folder}/{number}"
+
+
+def _draft_first_stretches(
+    batches: Iterator[pa.RecordBatch], folder: str
 ) -> Iterator[pa.RecordBatch]:
-    """Every attempt of a task has drafts of its own, and only one attempt's rows are stored."""
-    file_system, inside = locate(drafts)
-    attempt, paths, new_paths = uuid.uuid4().hex, [], []
-    file_system.create_dir(f"{inside}/{attempt}")
+    def drafted() -> Iterator[dict]:
+        drafts = _Drafts(folder)
+        pieces = (row for batch in _encode_stretches(batches) for row in batch.to_pylist())
+        for (name, stretch), own in groupby(pieces, itemgetter("name", "stretch")):
+            if stretch == 0:
+                draft = drafts.write(name, map(itemgetter("content"), own))
+                yield {"name": name, "line_no": 0, "draft": draft}
+            else:
+                yield from own
+
+    rows = drafted()
+    while batch := list(islice(rows, _PIECES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(batch, pa.schema(_DRAFTED_PIECES))
+
+
+def _draft_whole_files(
+    batches: Iterator[pa.RecordBatch], folder: str, root: str
+) -> Iterator[pa.RecordBatch]:
+    drafts, paths, new_paths = _Drafts(folder), [], []
     rows = (row for batch in batches for row in batch.to_pylist())
-    for number, (name, file_pieces) in enumerate(groupby(rows, lambda row: row["name"])):
-        paths.append(f"{drafts}/{attempt}/{number}")
+    for name, own in groupby(rows, itemgetter("name")):
+        pieces = (piece for piece in own if piece["content"] or piece["draft"])
+        firsts = list(islice(pieces, 2))
+        finished = len(firsts) == 1 and firsts[0]["draft"]
+        paths.append(finished or drafts.write(name, _contents(chain(firsts, pieces))))
         new_paths.append(_path_inside(root, name))
-        with file_system.open_output_stream(f"{inside}/{attempt}/{number}") as output:
-            for piece in file_pieces:
-                output.write(piece["content"] or b"")
-            if not output.tell():
-                output.write(encoded(name, b""))
     if paths:
         yield pa.record_batch({"path": paths, "new_path": new_paths})
 
 
+def _contents(pieces: Iterable[dict]) -> Iterator[bytes]:
+    for piece in pieces:
+        if piece["draft"]:
+            with open_file(piece["draft"]) as source:
+                yield from iter(partial(source.read, CHUNK_BYTES), b"")
+        else:
+            yield piece["content"]
+
+
 def _begin_dataset(written: DataFrame, root: str, mode: str) -> None:
     """Apply a save mode to the folder. A partitioned write of no rows leaves no part behind."""
     (
@@ -124,6 +188,6 @@ def _encode_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         ends = np.union1d(*(pc.run_end_encode(batch[key]).run_ends for key in ("name", "stretch")))
         borders = np.concatenate([[0], ends]).astype(np.int32)
         texts = pc.binary_join(pa.ListArray.from_arrays(borders, batch["line"]), "")
-        firsts = batch.select(["name", "line_no"]).take(borders[:-1])
+        firsts = batch.select(["name", "stretch", "line_no"]).take(borders[:-1])
         contents = map(encoded, firsts["name"].to_pylist(), texts.cast(pa.binary()).to_pylist())
         yield firsts.append_column("content", pa.array(contents, pa.binary()))

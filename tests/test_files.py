@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from cohortqc.columns import COUNTERS, COUNTS_COLUMNS
 from cohortqc.operators.logs import latest_entries, log_entries
-from cohortqc.sources import files, saved, sinks
+from cohortqc.sources import files, saved, sinks, text_files
 from cohortqc.sources.keyed_table import KeyedTable
 from cohortqc.sources.sheet_records import sheet_records
 from cohortqc.sources.study import list_cohort_files, read_variant_lines, study_in_folder
-from cohortqc.sources.text_files import new_file, pieces_of, write_text_files
+from cohortqc.sources.text_files import new_file, pieces_of, write_lines, write_text_files
 from cohortqc.workspace import default_folder, new_folder
 from tests.builders import frame, gzip_lines, part_lines, write_tree
 from tests.comparison import assert_rows
@@ -109,6 +109,23 @@ def test_text_files_keep_their_order_and_replace_the_earlier_folder(spark, tmp_p
     assert not (tmp_path / "old").exists() and not (tmp_path / "_temporary").exists()
 
 
+def test_only_the_later_stretches_of_a_file_are_shuffled_again(spark, tmp_path, monkeypatch):
+    shuffled, finish = set(), text_files._finish
+
+    def noting_the_pieces(pieces, *others) -> None:
+        shuffled.update(row.name for row in pieces.dropna(subset="content").collect())
+        finish(pieces, *others)
+
+    monkeypatch.setattr(text_files, "_finish", noting_the_pieces)
+    numbers = {"short.gz": range(1, 25_000), "long.gz": range(-70_000, 200_000, 9), "none.gz": ()}
+    rows = [(name, no, f"line {no}") for name, own in numbers.items() for no in own]
+    lines = frame(spark, rows[::-1], "name string, line_no bigint, line string")
+    write_lines(lines, f"{tmp_path}/out", frame(spark, zip(numbers), "name string"))
+    assert shuffled == {"long.gz"}
+    for name, own in numbers.items():
+        assert gzip_lines(tmp_path / "out" / name) == [f"line {no}" for no in own]
+
+
 @pytest.mark.parametrize("mode", ["append", "overwrite"])
 def test_a_failed_write_leaves_the_earlier_files_as_they_were(spark, tmp_path, mode):
     schema, folder = "name string, line_no bigint, line string", tmp_path / "out"
