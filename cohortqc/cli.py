@@ -1,6 +1,7 @@
 """The command line: ``python -m cohortqc <command> ...`` runs one job or query."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 
@@ -12,23 +13,40 @@ from cohortqc.plans.filtering import BYTES_PER_BATCH, filter_work_list
 from cohortqc.plans.full_run import run_folder
 from cohortqc.plans.ingest import ingest_study
 from cohortqc.plans.merge import merge_files
+from cohortqc.plans.pieces import save_piece_index
 from cohortqc.plans.publish import publish_folder
+from cohortqc.plans.regions import index_tables, save_region_calls
 from cohortqc.plans.report import report_folder
+from cohortqc.plans.stepwise import run_in_steps
 from cohortqc.plans.verify import verify_folder
 from cohortqc.session import build_session
+from cohortqc.sources.clustered import cluster_folder
 
 # Each command's job and the arguments that it takes.
 COMMANDS = {
     "run": (run_folder, ["input_dir", "output_dir"]),
+    "steps": (run_in_steps, ["input_dir", "output_dir"]),
     "verify": (verify_folder, ["input_dir", "output_dir"]),
     "filter": (filter_work_list, ["work_list", "output_dir"]),
     "merge": (merge_files, ["manifest", "log", "output_dir"]),
     "publish": (publish_folder, ["counts_dir", "output_dir"]),
     "report": (report_folder, ["tables_dir", "output_dir"]),
     "ingest": (ingest_study, ["input_dir", "tables_dir"]),
+    "scan": (save_piece_index, ["input_dir", "output_dir"]),
+    "index": (index_tables, ["tables_dir", "store_dir"]),
+    "lookup": (save_region_calls, ["store_dir", "output_dir"]),
+    "cluster": (cluster_folder, ["tables_dir", "output_dir"]),
     "query": (save_query, ["name", "tables_dir", "output_dir"]),
 }
-FILTERING_COMMANDS = ("run", "filter")
+
+# The options of the commands whose jobs have a parameter of that name.
+OPTIONS = {
+    "strict_quotes": {"action": "store_true", "help": "take no pair of quotes for a slip"},
+    "resume": {"action": "store_true", "help": "go on with a stopped run"},
+    "batch_bytes": {"type": int, "default": BYTES_PER_BATCH},
+    "cohorts": {"nargs": "+", "help": "read only these folders"},
+    "regions": {"nargs": "+", "required": True, "metavar": "CHROM:FIRST-LAST"},
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -39,13 +57,13 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(job), description=job.__doc__)
         for parameter in parameters:
             command.add_argument(parameter)
-        if name in FILTERING_COMMANDS:
+        if _takes(job, "rule"):
             command.add_argument("--genotypes", nargs="+", default=STANDARD_FILTER.genotypes)
             command.add_argument("--dp-above", type=int, default=STANDARD_FILTER.dp_above)
             command.add_argument("--gq-from", type=int, default=STANDARD_FILTER.gq_from)
-        if name == "filter":
-            command.add_argument("--resume", action="store_true", help="go on with a stopped run")
-            command.add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH)
+        for option, settings in OPTIONS.items():
+            if _takes(job, option):
+                command.add_argument(f"--{option.replace('_', '-')}", **settings)
     return parser
 
 
@@ -56,11 +74,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print("\n".join(f"{name}: {_summary(query)}" for name, query in named_queries().items()))
         return 0
     job, parameters = COMMANDS[args.command]
-    arguments = {parameter: getattr(args, parameter) for parameter in parameters}
-    if args.command in FILTERING_COMMANDS:
+    options = [option for option in OPTIONS if _takes(job, option)]
+    arguments = {parameter: getattr(args, parameter) for parameter in parameters + options}
+    if _takes(job, "rule"):
         arguments["rule"] = CallFilter(tuple(args.genotypes), args.dp_above, args.gq_from)
-    if args.command == "filter":
-        arguments.update(resume=args.resume, batch_bytes=args.batch_bytes)
     try:
         job(spark or build_session(), **arguments)
     except (FileNotFoundError, ValueError) as error:
@@ -69,5 +86,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _takes(job: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(job).parameters
+
+
 def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0]

@@ -328,3 +328,21 @@ def test_uploads_without_an_id_column_are_reported(spark, odd_dir, tmp_path):
     refused = pq.read_table(tmp_path / "refused_uploads")
     assert refused.num_rows == uploads.subtract(rows.select(uploads.columns)).count() > 0
     assert set(refused["absent_columns"].to_pylist()) == {"SampleID"}
+
+
+def test_the_commands_for_lookups_work_on_the_outputs_of_the_others(spark, output, tmp_path):
+    tree = {"Cohort_A/metadata.tsv": ["SampleID", "a"], "Cohort_B/b.gz": [*HEADERS, *CASE_RECORDS]}
+    root, out = write_tree(tmp_path / "in", tree), str(tmp_path / "out")
+    commands = [
+        ["scan", root, out, "--cohorts", "Cohort_B", "--genotypes", "0/1"],
+        ["ingest", root, f"{out}/tables"],
+        ["index", f"{out}/tables", f"{out}/store"],
+        ["lookup", f"{out}/store", out, "--regions", "chr1:2-17", "chr2:1-9"],
+        ["cluster", str(output / "cohorts"), out],
+        ["lookup", f"{out}/store", out, "--regions", "chr1"],
+    ]
+    assert [main(command, spark) for command in commands] == [0, 0, 0, 0, 0, 1]
+    assert pq.read_table(f"{out}/pieces.parquet")["het_count"].to_pylist() == [1]
+    assert pq.read_table(f"{out}/region_calls.parquet")["line"].to_pylist() == [CASE_RECORDS[4]]
+    published = pq.read_table(output / "cohorts").drop_columns("dataset")
+    assert_rows(pq.read_table(f"{out}/people.parquet"), published)
