@@ -1,8 +1,8 @@
 """Infer a probabilistic automaton from strings by merging the states of their prefix tree.
 
 The test is that of ALERGIA (Carrasco and Oncina, 1994). Length is much of what marks a credential,
-so only states of equal depth are merged (Ron, Singer and Tishby, 1995). Beyond ``MAX_DEPTH`` all
-strings share one looping state, which serves the formats that have no fixed length.
+so only states of equal depth are merged (Ron, Singer and Tishby, 1995). A format whose examples
+have ever new lengths has no fixed one. Beyond its shortest example it ends in one looping state.
 """
 
 import math
@@ -11,7 +11,6 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 END = ""
-MAX_DEPTH = 80
 
 _RANGES = (string.digits, "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ")
 _RANGE_OF = {symbol: characters for characters in _RANGES for symbol in characters}
@@ -36,7 +35,7 @@ class _State:
 def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Automaton:
     """Merge, level by level, the states whose futures do not differ at this significance."""
     tolerance = math.sqrt(math.log(2 / significance) / 2)
-    level = [_prefix_tree(examples)]
+    level = [_prefix_tree(list(examples))]
     numbers = {level[0]: 0}
     while level := [state for state in _merged_children(level, tolerance) if state not in numbers]:
         numbers.update({state: len(numbers) + at for at, state in enumerate(level)})
@@ -57,14 +56,27 @@ def cost_in_bits(automaton: Automaton, text: str) -> float:
     return total + automaton.get((state, END), (0, math.inf))[1]
 
 
-def _prefix_tree(examples: Iterable[str]) -> _State:
-    root, tail = _State(), _State()
+def alphabet(automaton: Automaton) -> set[str]:
+    return {symbol for _, symbol in automaton} - {END}
+
+
+def least_length(automaton: Automaton) -> int:
+    """The length of the shortest string that the automaton takes. States are numbered by depth."""
+    depths = {0: 0}
+    for (state, _), (following, _) in sorted(automaton.items()):
+        depths.setdefault(following, depths[state] + 1)
+    return min(depths[state] for state, symbol in automaton if symbol == END)
+
+
+def _prefix_tree(examples: list[str]) -> _State:
+    root, tail, lengths = _State(), _State(), set(map(len, examples))
+    loop_from = min(lengths) if len(lengths) ** 2 > len(examples) else math.inf
     for example in examples:
         state = root
         for depth, symbol in enumerate(example, 1):
             state.count(symbol)
             if symbol not in state.following:
-                state.following[symbol] = _State() if depth < MAX_DEPTH else tail
+                state.following[symbol] = _State() if depth < loop_from else tail
             state = state.following[symbol]
         state.count(END)
     return root
@@ -86,13 +98,16 @@ def _merged_children(parents: list[_State], tolerance: float) -> list[_State]:
 
 def _compatible(one: _State, other: _State, tolerance: float) -> bool:
     """Hoeffding's test on the shares of what comes next, here and in all states that follow."""
-    bound = tolerance * (one.visits**-0.5 + other.visits**-0.5)
-    if one is other or bound >= 1:
-        return True
-    return _largest_difference(one, other) <= bound and all(
-        _compatible(one.following[symbol], other.following[symbol], tolerance)
-        for symbol in one.following.keys() & other.following.keys()
-    )
+    pending = [(one, other)]
+    while pending:
+        one, other = pending.pop()
+        bound = tolerance * (one.visits**-0.5 + other.visits**-0.5)
+        if one is not other and bound < 1:
+            if _largest_difference(one, other) > bound:
+                return False
+            shared = one.following.keys() & other.following.keys()
+            pending += {(one.following[symbol], other.following[symbol]) for symbol in shared}
+    return True
 
 
 def _largest_difference(one: _State, other: _State) -> float:
@@ -106,11 +121,14 @@ def _largest_difference(one: _State, other: _State) -> float:
 
 
 def _fold(state: _State, into: _State) -> None:
-    if state is not into:
-        for symbol, times in state.counts.items():
-            into.count(symbol, times)
-        for symbol, child in state.following.items():
-            _fold(child, into.following.setdefault(symbol, child))
+    pending = [(state, into)]
+    while pending:
+        state, into = pending.pop()
+        if state is not into:
+            for symbol, times in state.counts.items():
+                into.count(symbol, times)
+            for symbol, child in state.following.items():
+                pending.append((child, into.following.setdefault(symbol, child)))
 
 
 def _smoothed_moves(state: _State) -> Iterator[tuple[str, _State, float]]:

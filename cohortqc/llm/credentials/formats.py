@@ -3,16 +3,23 @@
 import math
 import string
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortqc.llm.credentials.automata import END, Automaton, cost_in_bits, infer_automaton
+from cohortqc.llm.credentials.automata import (
+    END,
+    Automaton,
+    alphabet,
+    cost_in_bits,
+    infer_automaton,
+)
 from cohortqc.operators.tasks import spread_by
 
-# The characters of a candidate, in the classes by which ordinary strings are described.
+# The classes by which ordinary strings are described. Any other symbol of a format is one more.
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *"+/_.=-")
 _MOVES = "kind string, state bigint, symbol string, following bigint, bits double"
 
@@ -46,7 +53,9 @@ def fit_formats(examples: DataFrame, max_examples: int = 2000) -> Formats:
     moves = spread_by(sample, ["kind"]).applyInArrow(_infer, _MOVES).toArrow()
     for kind, state, symbol, following, bits in zip(*moves.to_pydict().values()):
         kinds[kind][state, symbol] = following, bits
-    return Formats(dict(kinds), _class_chain(examples.filter(F.isnull("kind"))))
+    others = set().union(*map(alphabet, kinds.values())).difference(*_CLASSES)
+    ordinary = _class_chain(examples.filter(F.isnull("kind")), (*_CLASSES, *sorted(others)))
+    return Formats(dict(kinds), ordinary)
 
 
 def _infer(sample: pa.Table) -> pa.Table:
@@ -56,17 +65,19 @@ def _infer(sample: pa.Table) -> pa.Table:
     return pa.table(list(zip(*rows)), ["kind", "state", "symbol", "following", "bits"])
 
 
-def _class_chain(ordinary: DataFrame) -> Automaton:
+def _class_chain(ordinary: DataFrame, classes: Sequence[str]) -> Automaton:
     """A Markov chain over the character classes, in which every step is possible."""
-    marks = [characters[0] for characters in _CLASSES]
-    as_marks = "".join(mark * len(characters) for mark, characters in zip(marks, _CLASSES))
-    marked = F.concat(F.lit("^"), F.translate("value", "".join(_CLASSES), as_marks), F.lit("$"))
-    steps = F.explode(F.regexp_extract_all(marked, F.lit("(?=([ -~]{2}))"))).alias("step")
-    counts = dict(ordinary.select(steps).groupBy("step").count().collect())
+    marks = [characters[0] for characters in classes]
+    as_marks = "".join(mark * len(characters) for mark, characters in zip(marks, classes))
+    marked = F.split(F.translate("value", "".join(classes), as_marks), "")
+    origins, targets = F.array_prepend(marked, END), F.array_append(marked, END)
+    steps = ordinary.select(F.inline(F.arrays_zip(origins, targets)).alias("origin", "target"))
+    known = steps.filter(F.col("origin").isin(END, *marks) & F.col("target").isin(END, *marks))
+    counts = {row[:2]: row[2] for row in known.groupBy("origin", "target").count().collect()}
     chain = {}
-    for state, mark in enumerate(["^", *marks]):
-        seen = [counts.get(mark + following, 0) + 1 for following in [*marks, "$"]]
-        for following, (count, symbols) in enumerate(zip(seen, [*_CLASSES, [END]]), 1):
+    for state, mark in enumerate([END, *marks]):
+        seen = [counts.get((mark, following), 0) + 1 for following in [*marks, END]]
+        for following, (count, symbols) in enumerate(zip(seen, [*classes, [END]]), 1):
             bits = math.log2(sum(seen) / count * len(symbols))
             chain.update({(state, symbol): (following, bits) for symbol in symbols})
     return chain

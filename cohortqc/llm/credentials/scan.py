@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortqc.llm.credentials.examples import invented_credentials
 from cohortqc.llm.credentials.formats import Formats, fit_formats
+from cohortqc.llm.credentials.search import Search
 from cohortqc.llm.spans import Span, scanned, with_additions
 
-MIN_CANDIDATE_CHARS = 20
-
 _KEYWORD = "password|passwd|secret|token|api_?key"
 _ASSIGNMENT = rf"""(?:{_KEYWORD})["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -21,18 +20,8 @@ PATTERNS = {
     "hex": (re.compile("([0-9a-f]{24,})"), 24),
 }
 
-# A candidate is first taken whole. If it is no secret it is cut at slashes, then also at dots, and
-# then at all punctuation, since a secret may stand inside a path or a name.
-_CANDIDATES = tuple(
-    re.compile(pattern % (MIN_CANDIDATE_CHARS - 2), re.ASCII)
-    for pattern in (
-        r"[\w+/-][\w+/.-]{%d,}[\w+/-]={0,2}",
-        r"[\w-][\w.-]{%d,}[\w-]",
-        r"[\w-][\w-]{%d,}[\w-]",
-        r"[^\W_][^\W_]{%d,}[^\W_]",
-    )
-)
-_TELLTALE = rf"(?i:{_KEYWORD})|[\w+/.-]{{{MIN_CANDIDATE_CHARS}}}"
+# What a text must hold for any of them to match.
+_TELLTALE = f"(?i:{_KEYWORD})|AKIA|[0-9a-f]{{24}}"
 
 
 def standard_formats(spark: SparkSession) -> Formats:
@@ -44,18 +33,18 @@ def with_secrets(docs: DataFrame, formats: Formats, min_bits: float = 16) -> Dat
     """Add or replace ``spans``: all that the fixed patterns find, and what the formats add to it.
 
     A candidate is added if a format explains it 2 ** ``min_bits`` times better than chance does.
-    Where formats tie, the first by name wins. Each row is scanned alone and in whole, so repeated
-    rows get the same spans and other columns may hold anything. A null or empty text has no spans.
+    Of candidates that overlap the likeliest stays; on a tie the earliest, then the first kind by
+    name. Each row is scanned alone and in whole, so repeated rows get the same spans and other
+    columns may hold anything. A null or empty text has no spans, and no rows give no rows.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(vars(formats))
+    search = Search.of(formats, min_bits)
+    shipped = docs.sparkSession.sparkContext.broadcast(vars(search))
 
     def scan(texts: list[str]) -> Iterator[list[Span]]:
-        known = Formats(**shipped.value)
-        for text in texts:
-            proposed = _format_spans(text, 0, len(text), known, min_bits, _CANDIDATES)
-            yield with_additions(pattern_spans(text), proposed)
+        proposed = map(Search(**shipped.value).spans, texts)
+        return map(with_additions, map(pattern_spans, texts), proposed)
 
-    return docs.withColumn("spans", scanned(scan, _TELLTALE))
+    return docs.withColumn("spans", scanned(scan, f"{_TELLTALE}|{search.any_run.pattern}"))
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -69,14 +58,3 @@ def pattern_spans(text: str) -> list[Span]:
         for match in pattern.finditer(text)
         if len(match[1]) >= least
     ]
-
-
-def _format_spans(
-    text: str, start: int, end: int, formats: Formats, min_bits: float, cuts: tuple[re.Pattern, ...]
-) -> Iterator[Span]:
-    for candidate in cuts[0].finditer(text, start, end):
-        kind, bits = formats.best_fit(candidate[0])
-        if bits >= min_bits:
-            yield Span(kind, *candidate.span(), bits)
-        elif not candidate[0].isalnum():
-            yield from _format_spans(text, *candidate.span(), formats, min_bits, cuts[1:])

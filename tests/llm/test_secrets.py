@@ -3,7 +3,7 @@
 import hashlib
 import math
 import re
-from itertools import product
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -17,6 +17,7 @@ from cohortqc.llm.credentials.automata import cost_in_bits, infer_automaton
 from cohortqc.llm.credentials.examples import invented_credentials
 from cohortqc.llm.credentials.formats import Formats, fit_formats
 from cohortqc.llm.credentials.scan import pattern_spans, standard_formats, with_secrets
+from cohortqc.llm.credentials.search import Search
 from cohortqc.llm.invented import invent
 from cohortqc.llm.spans import redacted
 from tests.llm.corpora import by_id, documents, prose, table
@@ -99,6 +100,39 @@ def test_a_users_own_format_is_learned_from_a_bounded_sample(spark):
     assert fit_formats(examples.limit(0)).best_fit("anything") == (None, -math.inf)
 
 
+def test_learned_formats_are_found_whatever_their_length_and_characters(spark):
+    templates = {
+        "short": "Qz_<upper 3><digit 6>",
+        "long": "<alnum 100>-v2-<hex 16>",
+        "very long": "<alnum 1200>==",
+        "colon": "bot<digit 9>:AA<alnum 12>",
+        "signs": "$2b^é]<alnum 14>",
+    }
+    rows = [(kind, value) for kind, own in templates.items() for value in drawn(own, 400)]
+    rows += [("twin of short", value) for kind, value in rows if kind == "short"]
+    learned = fit_formats(table(spark, rows, "kind string, value string"))
+    held_out = [(kind, value) for kind, own in templates.items() for value in drawn(own, 20, 1)]
+    docs = documents(spark, enumerate(f"See path/to:{value}: thanks." for _, value in held_out))
+    found = by_id(with_secrets(docs, learned), "spans")
+    for at, (kind, value) in enumerate(held_out):
+        assert [span[:3] for span in found[at]] == [(kind, 12, 12 + len(value))]
+    assert learned.best_fit(*drawn("<alnum 100>-2v-<hex 16>"))[0] is None
+
+
+def test_the_search_equals_scoring_each_candidate_alone(spark, formats):
+    chance, search = Random(4), Search.of(formats, 16)
+    values = [row.value for row in invented_credentials(spark, 5, seed=3).collect()]
+    for _ in range(40):
+        text = "".join(chance.choice(values) + chance.choice(["", *" /.-="]) for _ in range(4))
+        borders = [at.start() for at in re.finditer(r"(?<![^\W_])|(?![^\W_])", text)]
+        fits = [(*formats.best_fit(text[a:b]), a, b) for a, b in combinations(borders, 2)]
+        expected = []
+        for kind, bits, start, end in sorted(fits, key=lambda fit: -fit[1]):
+            if bits >= 16 and all(end <= other[1] or other[2] <= start for other in expected):
+                expected.append((kind, start, end))
+        assert sorted(span[:3] for span in search.spans(text)) == sorted(expected)
+
+
 def test_odd_rows(spark, formats):
     long = f"😀 {prose(150_000, 1)} {'x-/.' * 100_000} {'.' * 300_000} passwd: 'hunter22'"
     rows = [(1, None), (2, ""), (3, long), (None, "secret=short"), (4, "token=" + "a1" * 12)]
