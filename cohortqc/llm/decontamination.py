@@ -5,10 +5,13 @@ seeds could cover enough of the item is then tiled. Nothing is lost on the way:
 the tiling works with an upper bound of the coverage.
 
 Tokens are words without regard to case or punctuation, and texts are used whole. Null and empty
-texts, and items shorter than a tile, match nothing. Rows repeated in id and text count once, a null
-id is an id like any other, and columns other than the ids and ``text`` are not read.
+texts match nothing, and no rows give no rows. An item shorter than a tile would be met by chance
+all over a corpus; it is not looked for, but warned of and listed by ``unchecked_items``. Rows
+repeated in id and text count once, a null id is an id like any other, and columns other than the
+ids and ``text`` are not read.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -67,6 +70,16 @@ def drop_contaminated(
     return without(docs, stored(_leaks(docs, benchmark, rule).select("key").distinct()))
 
 
+def unchecked_items(benchmark: DataFrame, rule: LeakRule = STANDARD_RULE) -> DataFrame:
+    """The ``item_id`` and ``text`` of the items that have tokens, but too few for a tile."""
+    items = benchmark.select("item_id", "text").distinct().withColumn("tokens", _tokens())
+    return items.filter(_is_too_short(rule)).drop("tokens")
+
+
+def _is_too_short(rule: LeakRule) -> Column:
+    return F.size("tokens").between(1, rule.min_match - 1)
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     items = stored(
         benchmark.select("item_id", "text")
@@ -74,6 +87,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         .select("item_id", _tokens().alias("tokens"), _seeds(rule).alias("seeds"))
         .withColumn("item", F.monotonically_increasing_id())
     )
+    if n_short := items.filter(_is_too_short(rule)).count():
+        warnings.warn(f"{n_short} benchmark item(s) are too short to be looked for", stacklevel=3)
     pairs = stored(_promising_pairs(docs, stored(_telling_seeds(items, rule)), rule))
     n_tokens, n_covered = F.size("item.tokens"), total(F.col("tiles.length"))
     return (

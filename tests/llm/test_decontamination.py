@@ -2,12 +2,13 @@ import re
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortqc.llm import decontamination
 from cohortqc.llm.corpus import read_corpus_table
-from cohortqc.llm.decontamination import drop_contaminated, find_leaks
+from cohortqc.llm.decontamination import drop_contaminated, find_leaks, unchecked_items
 from cohortqc.llm.hashing import hash_together
 from cohortqc.llm.queries import benchmark_leaks
 from cohortqc.llm.tiling import Tiler
@@ -75,12 +76,14 @@ def test_reordered_and_disguised_items_are_caught_among_odd_rows(spark):
     clean = [(4, prose(30, 7)), (5, f"{first} {first} {first}"), (6, None), (7, ""), (8, "a b c")]
     docs = documents(spark, leaked + clean)
     benchmark = table(spark, [(1, item), (1, item), (2, None), (None, ""), (3, "a b c")], ITEMS)
-    leaks = find_leaks(docs, benchmark).collect()
+    with pytest.warns(UserWarning, match="1 benchmark item"):
+        leaks, kept = find_leaks(docs, benchmark).collect(), drop_contaminated(docs, benchmark)
+    assert_rows(unchecked_items(benchmark), [(3, "a b c")])
     assert len(leaks) == 5
     assert {row.doc_id: row.coverage for row in leaks} == {1: 1, 2: 1, 3: 1, 4: 0.5, None: 1}
     reordered = next(row.tiles for row in leaks if row.doc_id == 1)
     assert reordered == [(0, 23, 10), (10, 13, 10), (20, 33, 10), (30, 0, 10)]
-    assert_rows(drop_contaminated(docs, benchmark), documents(spark, clean))
+    assert_rows(kept, documents(spark, clean))
 
 
 def test_a_text_that_holds_a_whole_benchmark(spark):

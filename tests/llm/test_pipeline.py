@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortqc.workspace import stored
+from tests.comparison import assert_rows
 from tests.llm.corpora import documents, prose, table
 
 ITEM = prose(30, 900)
@@ -68,3 +69,9 @@ def test_the_run_ends_in_a_mix_that_favours_the_rare_source(spark, corpus_dir):
 def test_a_stage_maps_no_rows_to_no_rows(spark, corpus_dir, name, stage):
     docs = stored(spark.read.parquet(f"{corpus_dir}/documents.parquet").limit(0))
     assert stage(spark, docs, corpus_dir).count() == 0
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:-1])
+def test_a_later_filter_leaves_null_and_empty_texts_alone(spark, corpus_dir, name, stage):
+    docs = documents(spark, [(1, None), (2, ""), (None, " "), (3, CLEAN[100])])
+    assert_rows(stage(spark, docs, corpus_dir), docs)
