@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortqc.llm.warc.framing import VERSION_PREFIX, Record, http_payload, parse_records
+from cohortqc.llm.warc.writer import unfinished_parts
 from cohortqc.operators.joins import attach
 from cohortqc.sources.storage import literal_path
 
@@ -33,8 +34,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     A damaged record is kept, with its ``problem`` named and no payload; a revisit has none either.
     Segments may lie in any order and in any of the files, and copies of one count once. A record
-    is returned as often as its first segment occurs. A folder without archives gives no rows.
+    is returned as often as its first segment occurs. A folder without archives gives no rows, and
+    one whose writing was stopped is an error.
     """
+    if unfinished_parts(spark, folder):
+        raise ValueError(f"The writing of the archives in {folder} was not finished")
     pieces = (
         spark.read.option("pathGlobFilter", "*.warc.gz")
         .text(literal_path(folder), lineSep=VERSION_PREFIX.decode())

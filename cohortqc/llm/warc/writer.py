@@ -1,6 +1,7 @@
 """Write web pages as ``.warc.gz`` files, with one gzip member per record."""
 
 import base64
+import fnmatch
 import gzip
 import hashlib
 import re
@@ -8,20 +9,24 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortqc.llm.warc.framing import chunked, framed
 from cohortqc.llm.words import slices
 from cohortqc.operators.joins import attach_measured
-from cohortqc.sources.storage import entry_names, rename
-from cohortqc.workspace import stored
+from cohortqc.sources.storage import entry_names, mark_complete, rename
+from cohortqc.workspace import stored, together
 
 PAGE_ID_HEADER = "X-Page-ID"
 
+_TEXT_SUFFIX = ".txt"
+_RENAMES_AT_ONCE = 32
+
 # Fixed wordings of the WARC 1.1 and HTTP standards.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_CONTENT = "application/http; msgtype=response"
@@ -57,7 +62,8 @@ def write_archives(
     Of equal payloads that reach ``revisit_from_bytes``, the one with the largest id is a response
     and the others revisit it. Rows that tie for that id are all responses, and a null id is the
     smallest. A repeated row is written as often as it occurs, under one record id. Null HTML is an
-    empty payload and a null URL is ``about:blank``. Other columns are not read.
+    empty payload and a null URL is ``about:blank``. Other columns are not read. A page of any
+    length is written whole, in segments, and no rows give no records. ``_SUCCESS`` comes last.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -72,11 +78,19 @@ def write_archives(
     # Spark's text writer passes bytes through unchanged, and commits each file exactly once.
     rows = _with_originals(pages, layout).mapInArrow(members, "member binary")
     writer = rows.select(F.col("member").cast("string")).write
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.option("maxRecordsPerFile", layout.records_per_file).text(folder, lineSep="\0")
-    for name in entry_names(pages.sparkSession, folder):
-        if name.endswith(".txt"):
-            archive = f"{folder}/{name.removesuffix('.txt')}.warc.gz"
-            rename(pages.sparkSession, f"{folder}/{name}", archive)
+    spark, unfinished = pages.sparkSession, unfinished_parts(pages.sparkSession, folder)
+    archives = (f"{path.removesuffix(_TEXT_SUFFIX)}.warc.gz" for path in unfinished)
+    renames = (partial(rename, spark, *paths) for paths in zip(unfinished, archives))
+    together(spark, *renames, at_most=_RENAMES_AT_ONCE)
+    mark_complete(spark, folder)
+
+
+def unfinished_parts(spark: SparkSession, folder: str) -> list[str]:
+    """The archives in a folder that still have the names which the text writer gave them."""
+    names = fnmatch.filter(entry_names(spark, folder), f"part-*{_TEXT_SUFFIX}")
+    return [f"{folder}/{name}" for name in names]
 
 
 def _with_originals(pages: DataFrame, layout: Layout) -> DataFrame:

@@ -117,3 +117,18 @@ def test_chunk_extensions_trailers_and_plain_bodies():
     assert http_payload(b"HTTP/1.0 200 OK\r\n\r\n" + body) == (200, body)
     with pytest.raises(ValueError):
         http_payload(body)
+
+
+def test_a_write_that_stopped_while_naming_the_archives_is_refused(spark, tmp_path, monkeypatch):
+    def renaming_only_one(spark, path: str, new_path: str) -> None:
+        if "part-00000" not in path:
+            raise OSError("Stopped on purpose")
+        Path(path).rename(new_path)
+
+    monkeypatch.setattr("cohortqc.llm.warc.writer.rename", renaming_only_one)
+    pages = table(spark, [(at, None, "page") for at in range(20)], PAGES).repartition(3)
+    with pytest.raises(OSError, match="on purpose"):
+        write_archives(pages, f"{tmp_path}/out")
+    assert list(tmp_path.glob("out/*.warc.gz")) and not (tmp_path / "out/_SUCCESS").exists()
+    with pytest.raises(ValueError, match="not finished"):
+        read_archives(spark, f"{tmp_path}/out")
