@@ -8,7 +8,8 @@ Targets, cells and factors are tables, so a column may have any number of values
 targets do not name are pooled. Documents are shuffled only if a table is too large to broadcast.
 
 Values are compared as text, and null belongs to the pool. A null or negative ``n_tokens`` counts
-as 0. The draw is a hash of id and text, so it is the same in every run and for repeated rows.
+as 0. The draw is a hash of id and text, so it is the same in every run and for repeated rows. No
+rows give no rows.
 """
 
 import warnings

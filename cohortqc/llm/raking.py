@@ -2,10 +2,12 @@
 
 A sweep scales the cells to each column's marginals in turn, by an aggregate and a join per column.
 A table that fits one task goes through the same sweeps there, which saves their Spark jobs.
+One rule ends both, so they give the same probabilities, also where the targets cannot be met.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,12 @@ from pyspark.sql import functions as F
 from cohortqc.operators.joins import attach
 from cohortqc.workspace import stored
 
-MAX_SWEEPS = 2000
 TOLERANCE = 1e-7
 CELLS_PER_TASK = 500_000
 
+# The fit has stalled once this many sweeps have closed less than a hundredth of its total miss.
+PATIENCE = 5
+
 # The factors of a value that has too few tokens would grow without end.
 _MAX_FACTOR = 1e9
 
@@ -31,7 +35,17 @@ def rake(cells: DataFrame, wanted: Sequence[DataFrame]) -> tuple[DataFrame, floa
     """
     sweep = _swept_in_one_task if cells.count() <= CELLS_PER_TASK else _swept_by_joins
     fitted = sweep(cells, wanted)
-    return fitted.select("cell", _probability().alias("probability")), _gap(fitted, wanted)
+    return fitted.select("cell", _probability().alias("probability")), _misses(fitted, wanted)[0]
+
+
+def _until_settled(sweep: Callable[[], tuple[float, float]]) -> None:
+    """Repeat a sweep, which returns the largest and the total miss, to the targets or a stall."""
+    totals = []
+    while True:
+        largest, total = sweep()
+        if largest <= TOLERANCE or (len(totals) >= PATIENCE and total > 0.99 * totals[-PATIENCE]):
+            return
+        totals.append(total)
 
 
 def _probability() -> Column:
@@ -46,22 +60,30 @@ def _marginals(cells: DataFrame, place: int, targets: DataFrame) -> DataFrame:
     return rows.unionByName(targets, allowMissingColumns=True).groupBy("value").agg(*sums)
 
 
-def _gap(cells: DataFrame, wanted: Sequence[DataFrame]) -> float:
+def _misses(cells: DataFrame, wanted: Sequence[DataFrame]) -> tuple[float, float]:
     marginals = reduce(DataFrame.unionByName, (_marginals(cells, *of) for of in enumerate(wanted)))
-    return marginals.agg(F.max(F.abs(F.col("reached") - F.col("target")))).first()[0] or 0.0
+    miss = F.abs(F.col("reached") - F.col("target"))
+    largest, total = marginals.agg(F.max(miss), F.sum(miss)).first()
+    return largest or 0.0, total or 0.0
 
 
 def _swept_by_joins(cells: DataFrame, wanted: Sequence[DataFrame]) -> DataFrame:
     ratio = F.coalesce(F.try_divide("target", "reached"), F.lit(0.0))
     factor = F.least(F.col("factor") * ratio, F.lit(_MAX_FACTOR)).alias("factor")
     cells = cells.withColumn("factor", F.lit(1.0))
-    for _ in range(MAX_SWEEPS):
+    # No sweep can help a value that has no cell, so its miss must not keep them going.
+    held = (cells.select(F.col("cell")[place].alias("value")).distinct() for place in count())
+    wanted = [stored(attach(*tables, ["value"], "left_semi")) for tables in zip(wanted, held)]
+
+    def sweep() -> tuple[float, float]:
+        nonlocal cells
         for place, targets in enumerate(wanted):
             rows = cells.withColumn("value", F.col("cell")[place])
             rows = attach(rows, _marginals(cells, place, targets), ["value"], "left")
             cells = stored(rows.select("cell", "size", factor))
-        if _gap(cells, wanted) <= TOLERANCE:
-            break
+        return _misses(cells, wanted)
+
+    _until_settled(sweep)
     return cells
 
 
@@ -90,13 +112,14 @@ def _factors(
     def marginals(column: int) -> np.ndarray:
         return np.bincount(places[column], sizes * np.minimum(factors, 1))
 
-    factors = np.ones(len(sizes))
-    for _ in range(MAX_SWEEPS):
+    def sweep() -> tuple[float, float]:
         for column, target in enumerate(wanted):
             reached = marginals(column)
             ratios = np.divide(target, reached, out=np.zeros(len(target)), where=reached > 0)
-            factors = np.minimum(factors * ratios[places[column]], _MAX_FACTOR)
-        gap = max(np.abs(marginals(column) - of).max() for column, of in enumerate(wanted))
-        if gap <= TOLERANCE:
-            break
+            np.minimum(factors * ratios[places[column]], _MAX_FACTOR, out=factors)
+        misses = np.abs(np.concatenate([marginals(at) - of for at, of in enumerate(wanted)]))
+        return misses.max(), misses.sum()
+
+    factors = np.ones(len(sizes))
+    _until_settled(sweep)
     return factors

@@ -3,7 +3,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from cohortqc.llm import raking
+from cohortqc.llm import queries, raking
+from cohortqc.llm.corpus import read_corpus_table
 from cohortqc.llm.mixing import calibrate, draw_sample, tempered_mix, tempered_targets, token_counts
 from cohortqc.llm.topics import with_topic_and_tokens
 from cohortqc.workspace import stored
@@ -73,6 +74,35 @@ def test_cells_beyond_one_task_get_the_same_probabilities(spark, monkeypatch):
     assert by_joins.probabilities.orderBy("cell").collect() == expected
 
 
+def test_targets_that_contradict_each_other_end_the_sweeps_early(spark, monkeypatch):
+    counts = table(spark, [("a", "x", 900), ("b", "x", 400), ("c", "y", 700)], COUNTS)
+    targets = {"source": {"a": 1, "b": 1, "c": 1}, "lang": {"x": 1, "y": 1}}
+    tables, fits = [], []
+    monkeypatch.setattr(raking, "stored", lambda rows: tables.append(rows) or stored(rows))
+    for cells_per_task in (3, 0):
+        monkeypatch.setattr(raking, "CELLS_PER_TASK", cells_per_task)
+        with pytest.warns(UserWarning, match="misses a target by 16.67%"):
+            fitted = calibrate(counts, targets, 0.2)
+        fits.append([row[1] for row in sorted(fitted.probabilities.collect())])
+    assert fits == [pytest.approx([100 / 900, 100 / 400, 200 / 700])] * 2
+    assert len(tables) <= 3 + 2 * (raking.PATIENCE + 1)
+
+
+def test_the_corpus_gets_the_probabilities_of_a_plain_raking(spark, study_dir, monkeypatch):
+    docs = stored(with_topic_and_tokens(read_corpus_table(spark, study_dir, "documents")))
+    monkeypatch.setattr(queries, "with_topic_and_tokens", lambda _: docs)
+    columns, rows = ["source", "lang", "topic"], docs.drop("text").toPandas()
+    counts, rows["factor"] = token_counts(docs, columns), 1.0
+    targets = {name: dict(tempered_targets(counts, name, 0.5, 0.5).collect()) for name in columns}
+    for name in columns * 500:
+        drawn = (rows.n_tokens * rows.factor.clip(upper=1)).groupby(rows[name]).transform("sum")
+        rows["factor"] *= rows[name].astype(str).map(targets[name]) / drawn
+    expected = dict(zip(rows.doc_id, rows.factor.clip(upper=1)))
+    sample = queries.source_mix(spark, study_dir).collect()
+    assert all(row.probability == pytest.approx(expected[row.doc_id], abs=1e-4) for row in sample)
+    assert sum(row.n_tokens for row in sample) == pytest.approx(rows.n_tokens.sum() / 2, rel=0.15)
+
+
 def test_tempered_targets_respect_what_there_is_and_name_every_value(spark):
     counts = table(spark, [("a", "", 900), ("b", "", 100), ("c", "", 4), (None, "", 4)], COUNTS)
     assert dict(tempered_targets(counts, "source", 0.01, 0.5).collect()) == pytest.approx(
