@@ -24,12 +24,10 @@ _LEARNING_RATE = 0.7
 _LEAST_WEIGHT = 0.01
 
 
-def fit_segment_model(
-    examples: DataFrame, kinds: Sequence[str], max_features: int = 50_000
-) -> SegmentModel:
+def fit_segment_model(examples: DataFrame, kinds: Sequence[str]) -> SegmentModel:
     """Learn from each ``text`` and its ``spans`` of ``kind``, ``start`` and ``end``.
 
-    The model keeps the ``max_features`` heaviest features. Repeated examples count once. A span of
+    The model keeps every feature that has a weight. Repeated examples count once. A span of
     another kind, or one that is no possible segment, counts as unlabelled; spans must not overlap.
     Spans need no cue. Without examples the model finds nothing.
     """
@@ -41,7 +39,6 @@ def fit_segment_model(
     )
     outlines = tuple(sorted(map(tuple, uncued.distinct().collect())))
     means = F.array(*(F.sum(F.col("weights")[at]) / n_shards for at in range(len(kinds))))
-    heaviness = F.array_max(F.transform("weights", lambda weight: F.abs(weight)))
     rows = (
         shards.repartitionById(n_shards, "shard")
         .groupBy("shard")
@@ -51,9 +48,6 @@ def fit_segment_model(
         )
         .groupBy("is_transition", "feature")
         .agg(F.transform(means, lambda mean: F.round(mean, 6)).alias("weights"))
-        .withColumn("heaviness", heaviness)
-        .orderBy(F.desc("is_transition"), F.desc("heaviness"), "feature")
-        .limit(len(kinds) + max_features)
         .toArrow()
         .sort_by("feature")
     )
