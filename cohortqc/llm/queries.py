@@ -143,12 +143,13 @@ def training_triplets(embeddings: DataFrame) -> DataFrame:
     return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
 
 
-def chat_round_trip(records: DataFrame) -> DataFrame:
+def chat_round_trip(records: DataFrame, in_parts: bool = False) -> DataFrame:
     """Format each ``conv_id``'s JSON ``record``, and digest what text and mask give back.
 
-    Records with a ``part`` are ranges of one conversation, and are joined only for its digests.
+    If they come ``in_parts``, the records with a ``part`` are ranges of one conversation, and are
+    joined only for its digests.
     """
-    if "part" not in records.columns:
+    if not in_parts:
         return _chat_digests(_read_back(records))
     digests = _chat_digests(_read_back(records.filter(F.isnull("part"))))
     parts = records.filter(F.isnotnull("part"))

@@ -1,5 +1,6 @@
 """All chat turns here are made up for the test."""
 
+import hashlib
 import json
 import re
 from random import Random
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortqc.llm.chat.canonical import gather_parts, gather_turns, layout_catalog, with_turns
 from cohortqc.llm.chat.layouts import Said
 from cohortqc.llm.chat.template import Template, masked_texts, parsed_turns, with_formatted
+from cohortqc.llm.queries import chat_round_trip
 from tests.comparison import assert_rows
 from tests.llm.corpora import plan_of, table
 
@@ -134,3 +136,11 @@ def test_hostile_and_long_conversations_come_back_exactly(spark):
         assert turns == chats[at]
         assert trained == [said for role, said in chats[at] if role == "assistant"]
         assert rendered.count("<|") == 2 * len(turns)
+
+
+def test_digests_are_those_of_the_plain_turns_whatever_a_column_named_part_holds(spark):
+    rows = [(7, part, json.dumps(RECORDS[0][0])) for part in (1, 2)]
+    found = chat_round_trip(table(spark, rows, "conv_id bigint, part int, record string"))
+    said, trained = (hashlib.sha256(text) for text in (b"user\nHi\nassistant\nHello\n", b"Hello"))
+    expected = (7, 2, said.hexdigest(), 5, trained.hexdigest())
+    assert_rows(found.drop("formatted_chars"), [expected] * 2)
