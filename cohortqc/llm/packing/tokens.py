@@ -1,17 +1,19 @@
 """Token ids of whole texts, as the little-endian 32-bit numbers that a trainer maps into memory."""
 
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortqc.llm.words import from_texts
+from cohortqc.llm.words import slices
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 690_000
 
 # About a megabyte of text, up to the end of a word.
 _STRETCH = re.compile(rb".{1,1048576}\S*", re.DOTALL)
@@ -29,18 +31,20 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
     by_words, end = _drops_white_space(tokenizer), as_bytes([end_id])
 
-    def tokenize(texts: pa.Array) -> pa.Array:
+    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # A Python worker keeps a broadcast value from task to task, and with it the words.
         ids_of = shared.value.setdefault("words", _WordIds(shared.value["tokenizer"]))
         encode = ids_of.words_of if by_words else ids_of.whole
-        encoded = texts.cast(pa.large_binary()).to_pylist()
-        return pa.array([encode(text) + end for text in encoded], pa.binary())
+        for texts in (batch[part] for batch in batches for part in slices(batch)):
+            yield pa.array([encode(text or b"") + end for text in texts.to_pylist()], pa.binary())
 
-    return docs.withColumn("ids", from_texts(tokenize, "binary"))
+    # Spark would copy a deterministic function into every filter on its result.
+    ids = F.arrow_udf(tokenize, "binary").asNondeterministic()
+    return docs.withColumn("ids", ids(F.make_valid_utf8("text").cast("binary")))
 
 
 def as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class _WordIds(dict):
