@@ -7,7 +7,7 @@ single line is a chunk only if it is a whole paragraph. All is built from Spark'
 The first occurrence of a line always stays: that in the lowest ``doc_id`` (nulls last, different
 texts under one id in the order of their hashes), and there the earliest. Rows equal in id and text
 count as one document and get the same result. Null and empty texts stay as they are, and long ones
-are read whole. Other columns pass through, whatever their names.
+are read whole. Other columns pass through, whatever their names. No rows give no rows.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cohortqc.functions.arrays import evaluated_once
 from cohortqc.llm.corpus import document_key, keyed
@@ -62,11 +63,14 @@ def line_chunks(docs: DataFrame, chunking: Chunking = STANDARD_CHUNKING) -> Data
 def repeated_chunks(docs: DataFrame, chunking: Chunking = STANDARD_CHUNKING) -> DataFrame:
     """The chunks that equal an earlier one byte for byte.
 
-    Hashes are counted first, so that only the chunks that may be repeats are grouped by content.
+    Chunks overlap, and together hold a text several times. So only their places and hashes are kept
+    and counted, and just those that may be repeats are cut out again to be grouped by content.
     """
     chunks = line_chunks(docs, chunking).withColumn("chunk_hash", F.xxhash64("body"))
-    recurring = stored(chunks.groupBy("chunk_hash").count().filter("count > 1").drop("count"))
-    suspects = stored(attach_measured(chunks, recurring, ["chunk_hash"], "left_semi"))
+    places = stored(chunks.drop("body"))
+    recurring = stored(places.groupBy("chunk_hash").count().filter("count > 1").drop("count"))
+    suspects = attach_measured(places, recurring, ["chunk_hash"], "left_semi")
+    suspects = stored(_with_bodies(suspects, docs).withColumn("chunk_hash", F.xxhash64("body")))
     place = F.struct("key", "first_line")
     originals = suspects.groupBy("chunk_hash", "body").agg(F.min(place).alias("original"))
     compared = attach(suspects, originals, ["chunk_hash", "body"])
@@ -76,7 +80,7 @@ def repeated_chunks(docs: DataFrame, chunking: Chunking = STANDARD_CHUNKING) ->
 def remove_repeated_lines(docs: DataFrame, chunking: Chunking = STANDARD_CHUNKING) -> DataFrame:
     """Every row with its repeats cut out of ``text``, and ``n_lines_removed``.
 
-    A column of that name is replaced, and ``n_chars``, if there is one, follows a changed text.
+    A column of that name is replaced, and a numeric ``n_chars`` follows a changed text.
     """
     cleaned = _cleaned(docs, chunking)
     doc = F.col("doc").withField("n_lines_removed", F.col("n_lines_removed"))
@@ -89,6 +93,14 @@ def drop_repeated_lines(docs: DataFrame, chunking: Chunking = STANDARD_CHUNKING)
     return _cleaned(docs, chunking).filter(has_content).select("doc.*")
 
 
+def _with_bodies(chunks: DataFrame, docs: DataFrame) -> DataFrame:
+    extents = F.collect_set(F.struct("first_line", "n_lines")).alias("extents")
+    texts = docs.select(document_key(), "text")
+    wanted = attach_measured(texts, stored(chunks.groupBy("key").agg(extents)), ["key"])
+    bodies = let(F.split("text", "\n"), lambda lines: _cut_out(lines, F.col("extents")))
+    return wanted.select("key", F.inline(bodies))
+
+
 def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
     numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
     removed = F.array_distinct(F.flatten(F.collect_set(numbers)))
@@ -100,7 +112,7 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
     def with_text(text: Column) -> Column:
         doc = F.col("doc").withField("text", text)
-        if "n_chars" in docs.columns:
+        if "n_chars" in docs.columns and isinstance(docs.schema["n_chars"].dataType, NumericType):
             return doc.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
         return doc
 
@@ -111,17 +123,21 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
     )
 
 
-def _chunks(lines: Column, chunking: Chunking) -> Column:
+def _cut_out(lines: Column, extents: Column) -> Column:
     def with_body(extent: Column) -> Column:
         own_lines = F.slice(lines, extent.first_line + 1, extent.n_lines)
         return extent.withField("body", F.array_join(own_lines, "\n"))
 
+    return F.transform(extents, with_body)
+
+
+def _chunks(lines: Column, chunking: Chunking) -> Column:
     def distinct(extents: Column) -> Column:
         return F.filter(extents, lambda extent, at: ~extent.eqNullSafe(F.get(extents, at - 1)))
 
     # On structs, ``array_union`` would compare every pair.
     extents = F.concat(_extents_by_hash(lines, chunking), _extents_by_size(lines, chunking))
-    return F.transform(let(F.sort_array(extents), distinct), with_body)
+    return _cut_out(lines, let(F.sort_array(extents), distinct))
 
 
 def _extent(first_line: Column, n_lines: Column | int) -> Column:

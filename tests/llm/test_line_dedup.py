@@ -1,15 +1,20 @@
 import re
+from functools import partial
+from itertools import pairwise
 from random import Random
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from cohortqc.llm import line_dedup
 from cohortqc.llm.line_dedup import (
     Chunking,
     drop_repeated_lines,
     line_chunks,
     remove_repeated_lines,
 )
+from cohortqc.operators.joins import attach_measured
 from tests.comparison import assert_rows
 from tests.llm.corpora import by_id, documents, plan_of, prose
 
@@ -116,3 +121,45 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
+
+
+def test_a_column_named_like_the_length_may_hold_anything(spark):
+    text = "\n".join(lines(9, 1))
+    docs = documents(spark, [(1, text), (2, text)]).withColumn("n_chars", F.lit([7]))
+    assert by_id(remove_repeated_lines(docs), "n_chars") == {1: [7], 2: [7]}
+
+
+def plain_extents(own: list[str]) -> set[tuple[int, int]]:
+    """The first line and the length of each chunk under the standard settings."""
+    hashes = [xxhash.xxh64_intdigest(line.encode(), seed=42) for line in own]
+    rolled = [new ^ (last << 1 | last >> 63) % 2**64 for last, new in pairwise([0, *hashes])]
+    is_cut = [(value - (value >> 63 << 64)) % 100 < 75 for value in rolled]
+    pairs = list(pairwise(own))
+    cuts = [at for at in range(len(pairs)) if not at or is_cut[at]]
+    ends = [min((cut for cut in cuts if cut >= first + 2), default=len(own)) for first in cuts]
+    extents = {(first, end - first) for first, end in zip(cuts, ends)}
+    extents |= {(at, 2) for first, n in extents if n > 12 for at in range(first, first + n - 1)}
+    sizes = [len(line.split()) for line in own]
+    for at, (one, other) in enumerate(pairwise(sizes)):
+        if pairs.count(pairs[at]) > 1 or (one and other and one + other > 25):
+            extents.add((at, 2))
+    return extents | {(at, 1) for at, size in enumerate(sizes) if size > 50}
+
+
+def test_without_broadcasts_the_result_is_that_of_plain_python(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(line_dedup, "attach_measured", partial(attach_measured, limit_bytes=0))
+    chance = Random(2)
+    stock = ["", "}", *(prose(size, at) for at, size in enumerate([1, 2, 3, 4, 5, 14, 14, 60]))]
+    texts = {at: chance.choices(stock, k=chance.randint(1, 30)) for at in range(40)}
+    seen, expected = set(), {}
+    for at, own in texts.items():
+        removed = set()
+        for first, n_lines in sorted(plain_extents(own)):
+            body = "\n".join(own[first : first + n_lines])
+            if body in seen and len("".join(body.split())) >= 16:
+                removed.update(range(first, first + n_lines))
+            seen.add(body)
+        expected[at] = "\n".join(line for no, line in enumerate(own) if no not in removed)
+    docs = documents(spark, [(at, "\n".join(own)) for at, own in texts.items()])
+    assert by_id(remove_repeated_lines(docs), "text") == expected
