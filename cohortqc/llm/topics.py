@@ -7,6 +7,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ def with_topic_and_tokens(docs: DataFrame, n_topics: int = 8) -> DataFrame:
     Topics are spherical k-means clusters of the longer words of all texts. What a text shares with
     the mean of its ``lang`` is left out, so that topics cut across languages. A null or empty text
     has no tokens. It has topic 0, as has the only text of a language; a tie goes to the lower one.
+    The centres are those of the step at which they stop moving, or else of the hundredth.
     """
     found = from_texts(_counted, "struct<counts: binary, n_tokens: bigint>")
     rows = docs.select(
@@ -148,11 +150,13 @@ def _centres(rows: DataFrame, n_topics: int) -> np.ndarray:
         sums = blocks.map(partial(_topic_sums, centres=centres, n_topics=n_topics))
         return _unit(sums.treeAggregate(np.zeros((n_topics, _N_FEATURES)), np.add, np.add, depth))
 
+    blocks.persist(StorageLevel.DISK_ONLY)
     centres = step(None)
     for _ in range(_MAX_STEPS - 1):
         centres, before = step(centres), centres
         if np.allclose(centres, before, rtol=0, atol=1e-12):
             break
+    blocks.unpersist()
     return centres
 
 
