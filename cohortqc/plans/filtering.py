@@ -12,7 +12,14 @@ from cohortqc.operators.batches import in_batches
 from cohortqc.operators.funnel import FUNNEL_COUNTERS, count_outcomes, with_outcome
 from cohortqc.operators.joins import for_each_file
 from cohortqc.sources.saved import read_work_list
-from cohortqc.sources.sinks import read_if_present, write_filtered_files, write_log, write_table
+from cohortqc.sources.sinks import (
+    LOG,
+    read_if_present,
+    write_filtered_files,
+    write_log,
+    write_table,
+)
+from cohortqc.sources.storage import exists
 from cohortqc.sources.study import scan_variant_lines
 from cohortqc.workspace import checkpointed, stored
 
@@ -64,7 +71,8 @@ def filter_work_list(
 
     Files filtered earlier stay, and the log is added to, so a work list may be done in parts. The
     files are done in batches, and ``resume`` skips those that the last run finished. An absent or
-    unreadable file is an error. Returns each file's counters.
+    unreadable file is an error, and an empty work list gives an empty log. Returns each file's
+    counters.
     """
     ledger = f"{output_dir}/{FINISHED_FILES}"
     work = read_work_list(spark, work_list)
@@ -76,4 +84,7 @@ def filter_work_list(
         filtered = filter_files(files, scan_variant_lines(files), rule)
         filtered.write(output_dir)
         filtered.funnel.select(*_OUTPUT, *FUNNEL_COUNTERS).write.mode("append").parquet(ledger)
-    return read_if_present(spark, ledger, _FINISHED_SCHEMA).join(work, _OUTPUT, "left_semi")
+    finished = read_if_present(spark, ledger, _FINISHED_SCHEMA).join(work, _OUTPUT, "left_semi")
+    if not exists(spark, f"{output_dir}/{LOG}"):
+        write_log(finished, output_dir, "append")
+    return finished

@@ -106,3 +106,9 @@ def test_the_single_steps_and_the_full_run_agree_on_free_text(spark, tmp_path, m
     assert_rows(run_in_steps(spark, root, f"{tmp_path}/steps", strict_quotes=True), expected)
     counts = run_folder(spark, root, f"{tmp_path}/run", strict_quotes=True)
     assert_rows(with_published_types(counts).select(*PUBLISHED_COLUMNS), expected)
+
+
+def test_the_single_steps_publish_people_who_have_no_files(spark, tmp_path):
+    root = write_tree(tmp_path / "in", {"Cohort_A/metadata.tsv": ["SampleID", "007"]})
+    published = run_in_steps(spark, root, f"{tmp_path}/out")
+    assert_rows(published, [("007", None, None, None, "Cohort_A", None)])
