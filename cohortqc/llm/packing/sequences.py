@@ -35,8 +35,9 @@ def pack_documents(
     Every row is packed, be it repeated or without an id, unless it has no ids. Pieces of equal
     length are placed in the order of the input. Other columns are ignored; no rows give no rows.
     """
-    pieces = stored(_numbered(_pieces(docs, window)))
-    runs = stored(pieces.groupBy(*_RUN).agg(F.count("*").alias("n"), F.min("row").alias("first")))
+    numbers = {"block": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    pieces = stored(_pieces(docs, window).withColumns(numbers))
+    runs = stored(pieces.groupBy(*_RUN).agg(F.count("*").alias("n")))
     histogram = np.zeros(window + 1, np.int64)
     for length, count in runs.groupBy("length").sum("n").collect():
         histogram[length] = count
@@ -85,17 +86,16 @@ def _pieces(docs: DataFrame, window: int) -> DataFrame:
     return pieces.withColumn("length", _n_ids("ids"))
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """Within the ``block`` of one task, the pieces of each length get consecutive ``row``s."""
-    numbers = {"block": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
-    return pieces.sortWithinPartitions("length").withColumns(numbers)
-
-
 def _ranked(pieces: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add each piece's ``rank`` among all of its length. The window holds one row per block."""
+    """Add each piece's ``rank`` among all of its length. Its ids take no part in finding that.
+
+    A run is the pieces of one length in the ``block`` of one task, and is ranked on its own.
+    """
     earlier = F.sum("n").over(Window.partitionBy("length").orderBy("block")) - F.col("n")
-    shifts = runs.select(*_RUN, (earlier - F.col("first")).alias("shift"))
-    return attach_measured(pieces, shifts, _RUN).withColumn("rank", F.col("row") + F.col("shift"))
+    within = F.row_number().over(Window.partitionBy(*_RUN).orderBy("row")) - 1
+    places = pieces.select(*_RUN, "row").join(runs.withColumn("earlier", earlier), _RUN, "left")
+    ranks = stored(places.select("row", (F.col("earlier") + within).alias("rank")))
+    return attach_measured(pieces, ranks, ["row"])
 
 
 def _placed(ranked: DataFrame, slots: DataFrame, window: int) -> DataFrame:
