@@ -1,8 +1,14 @@
-"""Token ids of whole texts, as the little-endian 32-bit numbers that a trainer maps into memory."""
+"""Token ids of whole texts, as the little-endian 32-bit numbers that a trainer maps into memory.
+
+Most of a tokenizer's time goes into normalising and splitting the same words again. Where probes
+show that this changes no id, each word is therefore encoded once, and a plain one by the
+tokenizer's model alone. Any other tokenizer is given the texts as they are.
+"""
 
 import re
 import struct
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +19,15 @@ from tokenizers import Tokenizer
 from cohortqc.llm.words import slices
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 690_000
+REMEMBERED_WORDS = 1_000_000
 
 # About a megabyte of text, up to the end of a word.
 _STRETCH = re.compile(rb".{1,1048576}\S*", re.DOTALL)
 
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,:;!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
+
 
 def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Set ``ids`` to the tokens of ``text``, without added special ones, and then ``end_id``.
@@ -29,11 +39,12 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
     tokenizer.no_truncation()
     tokenizer.no_padding()
     shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
-    by_words, end = _drops_white_space(tokenizer), as_bytes([end_id])
+    by_words, spellings = _drops_white_space(tokenizer), _letter_spellings(tokenizer)
+    end = as_bytes([end_id])
 
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # A Python worker keeps a broadcast value from task to task, and with it the words.
-        ids_of = shared.value.setdefault("words", _WordIds(shared.value["tokenizer"]))
+        ids_of = shared.value.setdefault("words", _WordIds(shared.value["tokenizer"], spellings))
         encode = ids_of.words_of if by_words else ids_of.whole
         for texts in (batch[part] for batch in batches for part in slices(batch)):
             yield pa.array([encode(text or b"") + end for text in texts.to_pylist()], pa.binary())
@@ -50,12 +61,19 @@ def as_bytes(ids: list[int]) -> bytes:
 class _WordIds(dict):
     """The ids of each word, remembered for the first ``REMEMBERED_WORDS`` different ones."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, spellings: dict[int, str] | None):
         super().__init__()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model, self._spellings = tokenizer, tokenizer.model, spellings
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.whole(word)
+        plain = self._spellings and _PLAIN_WORD.fullmatch(word.decode())
+        if not plain:
+            ids = self.whole(word)
+        elif plain[2]:
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            tokens = self._model.tokenize(plain[1].translate(self._spellings))
+            ids = as_bytes([token.id for token in tokens])
         if len(self) < REMEMBERED_WORDS and len(word) <= 32:
             self[word] = ids
         return ids
@@ -64,11 +82,8 @@ class _WordIds(dict):
         return as_bytes(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
     def words_of(self, text: bytes) -> bytes:
-        return b"".join(b"".join(map(self.__getitem__, words)) for words in _stretches(text))
-
-
-def _stretches(text: bytes) -> Iterator[list[bytes]]:
-    return (stretch[0].split() for stretch in _STRETCH.finditer(text))
+        stretches = (stretch[0].split() for stretch in _STRETCH.finditer(text))
+        return b"".join(b"".join(map(self.__getitem__, words)) for words in stretches)
 
 
 def _drops_white_space(tokenizer: Tokenizer) -> bool:
@@ -80,4 +95,26 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
     words = ["It's", "42,", "(déjà", "vu)", "'s", "."]
     one_by_one = [token for word in words for token in ids(word)]
     spaces = (*" \t\n\x0b\x0c\r", "  ", " \r\n")
-    return all(ids(space.join(["", *words, ""])) == one_by_one for space in spaces)
+    return all(added.split() == [added] for added in _added_tokens(tokenizer)) and all(
+        ids(space.join(["", *words, ""])) == one_by_one for space in spaces
+    )
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How each letter reaches the model, if a run of them does so in one part, letter by letter."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    has_plain_token = any(set(added) <= {*_LETTERS, *_MARKS} for added in _added_tokens(tokenizer))
+    if normalizer is None or splitter is None or has_plain_token:
+        return None
+
+    def parts(text: str) -> list[str]:
+        return [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+    spellings = {ord(letter): "".join(parts(letter)) for letter in _LETTERS}
+    run = "".join(map("".join, product(_LETTERS, repeat=2)))
+    holds = all(parts(run + mark) == [run.translate(spellings), *parts(mark)] for mark in _MARKS)
+    return spellings if holds else None
+
+
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]

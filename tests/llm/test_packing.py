@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortqc.llm import queries
+from cohortqc.llm.packing import tokens
 from cohortqc.llm.packing.least_squares import pieces_used, repeat_counts
 from cohortqc.llm.packing.plan import best_fit_patterns, plan_slots, rounded_patterns
 from cohortqc.llm.packing.sequences import assemble_sequences, pack_documents
@@ -109,6 +110,20 @@ def test_ids_are_those_of_the_whole_text(spark, name):
     assert by_id(docs, "ids") == dict(enumerate(map(as_bytes, plain_ids(texts, name))))
 
 
+def test_the_ids_of_single_words_join_to_those_of_any_text():
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    spellings = tokens._letter_spellings(tokenizer)
+    assert tokens._drops_white_space(tokenizer) and spellings
+    ids_of = tokens._WordIds(tokenizer, spellings)
+
+    @settings(max_examples=1000, deadline=None)
+    @given(st.text("aSÉßÿµª.,'1 \n\u0301") | st.text(st.characters(max_codepoint=255)) | st.text())
+    def agrees(text: str) -> None:
+        assert ids_of.words_of(text.encode()) == ids_of.whole(text.encode())
+
+    agrees()
+
+
 def test_documents_come_back_from_their_sequences(spark, many_partitions):
     texts = [*ODD_TEXTS, *(prose(n % 70 + 1, n) for n in range(300))]
     rows = [*enumerate(texts), (None, "No id."), (8, texts[8]), (8, "Another text.")]
