@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortqc.llm.pii.crf import SegmentModel
 from cohortqc.llm.pii.examples import KINDS, invented_examples
 from cohortqc.llm.pii.patterns import pattern_spans
-from cohortqc.llm.pii.segments import Segments, Tokens
+from cohortqc.llm.pii.segments import CONTEXT_TOKENS, Segments, Tokens
 from cohortqc.llm.pii.training import fit_segment_model
 from cohortqc.llm.spans import Span, scanned, with_additions
 
+PIECE_CHARS = 2**20
+
 _TOKENS_SCORED_AT_ONCE = 8192
 
 
@@ -25,6 +27,7 @@ def with_personal_data(docs: DataFrame, model: SegmentModel) -> DataFrame:
 
     Each row is scanned alone and in whole, so repeated rows get the same spans and other columns
     may hold anything. A null or empty text has no spans. Where labellings tie, the earlier wins.
+    No rows give no rows.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -36,7 +39,34 @@ def with_personal_data(docs: DataFrame, model: SegmentModel) -> DataFrame:
 
 
 def model_spans(texts: list[str], model: SegmentModel) -> list[list[Span]]:
-    """The entities of each text's most probable labelling."""
+    """The entities of each text's most probable labelling.
+
+    No entity reaches over a line end, so a long text is labelled in pieces of whole lines, and
+    memory follows the longest lines. A piece sees the tokens around it: the cuts change nothing.
+    """
+    is_long = [len(text) > PIECE_CHARS for text in texts]
+    spans = _best_spans(["" if long else text for text, long in zip(texts, is_long)], model)
+    for at in np.flatnonzero(is_long):
+        spans[at] = list(_spans_by_piece(texts[at], model))
+    return spans
+
+
+def _spans_by_piece(text: str, model: SegmentModel) -> Iterator[Span]:
+    start = 0
+    while start < len(text):
+        end = text.find("\n", start + PIECE_CHARS) + 1 or len(text)
+        first, last = start, end
+        # Every line holds at least one token, its end.
+        for _ in range(CONTEXT_TOKENS):
+            first = text.rfind("\n", 0, max(first - 1, 0)) + 1
+            last = text.find("\n", last) + 1 or len(text)
+        for span in _best_spans([text[first:last]], model)[0]:
+            if start <= first + span.start < end:
+                yield span._replace(start=first + span.start, end=first + span.end)
+        start = end
+
+
+def _best_spans(texts: list[str], model: SegmentModel) -> list[list[Span]]:
     tokens = Tokens.of(texts)
     segments, entities = Segments(tokens), []
     for start in range(0, len(tokens.starts), _TOKENS_SCORED_AT_ONCE):

@@ -6,7 +6,7 @@ sorts of its tokens, is that of a labelled span without a cue.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,9 @@ _MARGIN = 2
 _SORTS = ("edge", "digits", "lower", "title", "upper", "hex", "mixed", "spelled", *"@.:-+(,/[", "?")
 _WORD_SORTS = range(1, _SORTS.index("spelled"))
 
+# No token further from a segment than this has a say in it: a cue, and the bracket before that.
+CONTEXT_TOKENS = _CUE_REACH + 1
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -40,17 +43,34 @@ class Tokens:
 
     @classmethod
     def of(cls, texts: Sequence[str]) -> "Tokens":
-        rows = np.fromiter(_token_rows(texts), np.dtype("i4, i4, i4, O"))
-        return cls(*(rows[name] for name in rows.dtype.names))
-
-
-def _token_rows(texts: Sequence[str]) -> Iterator[tuple[int, int, int, str]]:
-    margin = [(-1, -1, 0, "")] * _MARGIN
-    yield from margin
-    for owner, text in enumerate(texts):
-        for token in _TOKEN.finditer(text):
-            yield owner, token.start(), token.end(), token[0]
-        yield from margin
+        margin = [""] * _MARGIN
+        spellings, counts = list(margin), []
+        for own in map(_TOKEN.findall, texts):
+            spellings += own + margin
+            counts.append(len(own))
+        of_text = np.repeat(np.arange(len(texts)), counts)
+        offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])[of_text]
+        places = np.arange(len(of_text)) + _MARGIN * (of_text + 1)
+        owners, starts, ends = (np.full(len(spellings), blank, np.int32) for blank in (-1, -1, 0))
+        owners[places] = of_text
+        starts[places], ends[places] = (at - offsets for at in _token_borders(" ".join(texts)))
+        return cls(owners, starts, ends, np.array(spellings, object))
+
+
+def _token_borders(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where the matches of ``_TOKEN`` start and end. Only distinct characters are classified."""
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
+    counts = np.bincount(codes)
+    used = np.flatnonzero(counts)
+
+    def marked(test: Callable[[str], bool]) -> np.ndarray:
+        table = np.zeros(len(counts), bool)
+        table[used] = [test(chr(code)) for code in used]
+        return table[codes]
+
+    in_word, in_token = marked(str.isalnum), marked(lambda one: one == "\n" or not one.isspace())
+    is_parted = ~(in_word[:-1] & in_word[1:])
+    return np.flatnonzero(is_parted & in_token[1:]), np.flatnonzero(is_parted & in_token[:-1])
 
 
 class Segments:
@@ -59,7 +79,7 @@ class Segments:
     def __init__(self, tokens: Tokens):
         ids, spellings = pd.factorize(tokens.spellings)
         sorts = [_sort(spelling) for spelling in spellings]
-        digits = [re.sub("[^0-9]", "", spelling) for spelling in spellings]
+        digits = ["" if own.isalpha() else re.sub("[^0-9]", "", own) for own in spellings]
         self._sort = np.array([_SORTS.index(sort) for sort in sorts])[ids]
         self._shape = hash_strings(map(_shape, spellings, sorts))[ids]
         self._word = hash_strings(map(_word, spellings, sorts))[ids]
@@ -75,7 +95,8 @@ class Segments:
         self._n_of_sort = [_running(self._sort == sort) for sort in range(len(_SORTS))]
         self._n_large = _running(np.array([(len(of), of) > (3, "255") for of in digits])[ids])
         self._n_digits = _running(np.array([len(of) for of in digits])[ids])
-        self._luhn_sums = _luhn_sums("".join(np.array(digits, object)[ids]))
+        with_digits = ids[np.diff(self._n_digits) > 0]
+        self._luhn_sums = _luhn_sums("".join(np.array(digits, object)[with_digits]))
 
     def candidates(
         self, start: int, stop: int, outlines: Sequence[tuple[int, int]] = ()
@@ -180,7 +201,7 @@ def _sort(token: str) -> str:
 
 def _shape(token: str, sort: str) -> str:
     """The sort, refined by a number's length or by a leading country code."""
-    if re.match("[A-Z]{2}[0-9]{2}", token):
+    if not token.isalpha() and re.match("[A-Z]{2}[0-9]{2}", token):
         return f"coded {len(token) // 8}"
     return f"digits {len(token)}" if sort == "digits" else token if sort == "?" else sort
 

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from cohortqc.llm import queries
 from cohortqc.llm.corpus import read_corpus_table
+from cohortqc.llm.pii import scan
 from cohortqc.llm.pii.crf import SegmentModel, expectations
 from cohortqc.llm.pii.examples import invented_examples
 from cohortqc.llm.pii.patterns import pattern_spans
 from cohortqc.llm.pii.scan import model_spans, standard_model, with_personal_data
+from cohortqc.llm.pii.segments import Tokens
 from cohortqc.llm.pii.training import fit_segment_model
 from tests.llm.corpora import by_id, documents, prose, table
 
@@ -171,3 +173,22 @@ def test_the_corpus_report_equals_the_plain_patterns(spark, study_dir, model, mo
         assert row.base_sha256 == hashlib.sha256(",".join(labels).encode()).hexdigest()
         assert set(labels) <= set(row.spans.split(","))
         assert row.spans == "" or re.search("[0-9]{3}|@", texts[row.doc_id]) or labels
+
+
+@given(st.lists(st.text("a1_ .\n\t\x1c\x85é²😀") | st.text(), max_size=4))
+def test_tokens_stand_where_the_pattern_finds_them(texts):
+    tokens = Tokens.of(texts)
+    found = zip(tokens.owners, tokens.starts, tokens.ends, tokens.spellings)
+    assert [token for token in found if token[0] >= 0] == [
+        (owner, *token.span(), token[0])
+        for owner, text in enumerate(texts)
+        for token in re.finditer(r"[^\W_]+|\S|\n", text)
+    ]
+
+
+def test_a_long_text_gets_the_same_spans_in_pieces(spark, model, monkeypatch):
+    examples = [row.text for row in invented_examples(spark, 150, seed=5).collect()]
+    texts = ["", "\n".join(examples), "\n\n".join(examples[:30]).replace(" ", "\n")]
+    whole = model_spans(texts, model)
+    monkeypatch.setattr(scan, "PIECE_CHARS", 40)
+    assert len(whole[1]) > 50 and model_spans(texts, model) == whole
