@@ -6,7 +6,7 @@ A store is a folder that holds:
   records by position. It is made of pieces of whole lines, which can be inflated singly.
 - ``index``: Parquet, with a row for each piece and each bin in which it has records. The rows are
   ordered by chromosome and bin, so that a lookup skips most of the index too.
-- ``extents``: how far each chromosome's records reach.
+- ``shelves``: which runs of 512 bins have any record, so that a wide region enumerates only those.
 """
 
 import gzip
@@ -40,6 +40,7 @@ PIECE_TEXT_BYTES = 60_000
 
 # The wanted pieces within this many bytes of a file are fetched by one task.
 _FETCH_BYTES = 8 * 2**20
+_SHELF_BITS = 9
 _LINE_ORDER = [*FILE, "chrom", "pos", "line_no"]
 _PIECE = ["offset", "n_bytes", "checksum"]
 _REQUEST = "request_no int, region string, chrom string, first bigint, last bigint"
@@ -86,8 +87,7 @@ def write_region_store(
     _write_files(pieces, files_of(lines), f"{folder}/files")
     entries = checkpointed(_index_entries(pieces))
     write_table(entries.orderBy("chrom", "bin", *FILE), f"{folder}/index")
-    extents = entries.groupBy("chrom").agg(F.max("last_pos").alias("extent"))
-    write_table(extents, f"{folder}/extents")
+    write_table(entries.select("chrom", _shelf("bin")).distinct(), f"{folder}/shelves")
 
 
 def look_up_regions(spark: SparkSession, folder: str, regions: Sequence[str]) -> DataFrame:
@@ -117,16 +117,14 @@ def look_up_regions(spark: SparkSession, folder: str, regions: Sequence[str]) ->
 
 def wanted_pieces(spark: SparkSession, folder: str, regions: Sequence[str]) -> DataFrame:
     """The pieces that a lookup has to read, each once, with the ``requests`` that it may serve."""
-    index, extents = (
+    index, shelves = (
         spark.read.parquet(literal_path(require(spark, f"{folder}/{name}", "Region index")))
-        for name in ("index", "extents")
+        for name in ("index", "shelves")
     )
     chroms, firsts, lasts = list(zip(*map(Region.parse, regions))) or [()] * 3
     columns = map(list, (range(len(regions)), regions, chroms, firsts, lasts))
     requests = small_table(spark, _REQUEST, list(columns))
-    reached = requests.join(extents, "chrom").filter(F.col("first") <= F.col("extent"))
-    levels = reached.select("*", F.inline(overlapping_bins("first", F.least("last", "extent"))))
-    bins = levels.select(*requests.columns, F.explode(F.sequence("low", "high")).alias("bin"))
+    bins = _bins_to_search(requests, shelves)
     near = index.filter(
         F.col("chrom").isin(*set(chroms))
         & (F.col("first_pos") <= max(lasts, default=0))
@@ -137,6 +135,19 @@ def wanted_pieces(spark: SparkSession, folder: str, regions: Sequence[str]) -> D
     return hits.groupBy(*FILE, *_PIECE).agg(served.alias("requests"))
 
 
+def _bins_to_search(requests: DataFrame, shelves: DataFrame) -> DataFrame:
+    levels = requests.select("*", F.inline(overlapping_bins("first", "last")))
+    reached = levels.withColumn("shelf", F.explode(F.sequence(_shelf("low"), _shelf("high"))))
+    opening = F.shiftleft("shelf", _SHELF_BITS)
+    bins = F.sequence(F.greatest("low", opening), F.least("high", opening + 2**_SHELF_BITS - 1))
+    in_use = reached.join(shelves, ["chrom", "shelf"], "left_semi")
+    return in_use.select(*requests.columns, F.explode(bins).alias("bin"))
+
+
+def _shelf(bin_no: str) -> Column:
+    return F.shiftright(bin_no, _SHELF_BITS).alias("shelf")
+
+
 def _overlaps(first: str, last: str) -> Column:
     return (F.col(first) <= F.col("last")) & (F.col(last) >= F.col("first"))
 
