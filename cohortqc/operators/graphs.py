@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortqc.functions.indexing import ranges
 from cohortqc.operators.joins import attach
-from cohortqc.workspace import stored
+from cohortqc.workspace import Succession, stored
 
 EDGES_PER_RANGE = 1_000_000
 
@@ -30,8 +30,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Roots themselves get no row. This is the alternating star contraction of Kiveris et al. (2014),
     which shortens chains geometrically. Neighbourhoods are reduced to a minimum, never gathered.
     """
+    steps = Succession(edges.sparkSession)
     while not _are_stars(edges):
-        edges = stored(_small_star(_large_star(edges)))
+        edges = steps.store(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -43,6 +44,7 @@ def greedily_dropped(edges: DataFrame, edges_per_range: int = EDGES_PER_RANGE) -
     decides all that needs no other range. The lowest range is always decided in full.
     """
     dropped = edges.select(F.col("high").alias("node")).limit(0)
+    undecided = Succession(edges.sparkSession)
     while n_edges := edges.count():
         rivals = edges.groupBy(F.col("high").alias("low")).agg(F.count("*").alias("low_rivals"))
         ranged = attach(edges, rivals, ["low"], "left").fillna(0)
@@ -51,7 +53,7 @@ def greedily_dropped(edges: DataFrame, edges_per_range: int = EDGES_PER_RANGE) -
         dropped = dropped.union(found)
         for end in ("low", "high"):
             edges = attach(edges, found.withColumnRenamed("node", end), [end], "left_anti")
-        edges = stored(edges)
+        edges = undecided.store(edges)
     return dropped.distinct()
 
 

@@ -21,7 +21,7 @@ from cohortqc.sources.sinks import (
 )
 from cohortqc.sources.storage import exists
 from cohortqc.sources.study import scan_variant_lines
-from cohortqc.workspace import checkpointed, stored
+from cohortqc.workspace import checkpointed, stored, temporary_tables
 
 BYTES_PER_BATCH = 2**40
 FINISHED_FILES = "finished_files"
@@ -81,9 +81,10 @@ def filter_work_list(
         write_table(spark.createDataFrame([], _FINISHED_SCHEMA), ledger)
     pending = work.join(read_if_present(spark, ledger, _FINISHED_SCHEMA), _OUTPUT, "left_anti")
     for files, _ in in_batches(pending, "size_bytes", batch_bytes):
-        filtered = filter_files(files, scan_variant_lines(files), rule)
-        filtered.write(output_dir)
-        filtered.funnel.select(*_OUTPUT, *FUNNEL_COUNTERS).write.mode("append").parquet(ledger)
+        with temporary_tables():
+            filtered = filter_files(files, scan_variant_lines(files), rule)
+            filtered.write(output_dir)
+            filtered.funnel.select(*_OUTPUT, *FUNNEL_COUNTERS).write.mode("append").parquet(ledger)
     finished = read_if_present(spark, ledger, _FINISHED_SCHEMA).join(work, _OUTPUT, "left_semi")
     if not exists(spark, f"{output_dir}/{LOG}"):
         write_log(finished, output_dir, "append")

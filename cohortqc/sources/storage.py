@@ -42,6 +42,21 @@ def draft_folder(spark: SparkSession, beside: str) -> Iterator[str]:
         file_system.delete(located, True)
 
 
+class OwnFolder:
+    """A ``path`` under a new random name, so that removing it can touch nobody else's data."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark, self._path = spark, f"{parent}/{label}-{uuid.uuid4().hex}"
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        file_system, located = _resolve(self._spark, self._path)
+        file_system.delete(located, True)
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, located = _resolve(spark, folder)

@@ -4,8 +4,10 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -14,8 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortqc.sources.storage import OwnFolder
+
 SCRATCH_VARIABLE = "COHORTQC_SCRATCH_DIR"
 
+# The tables of the innermost ``temporary_tables`` block.
+_temporary: ContextVar[list[OwnFolder]] = ContextVar("temporary")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -58,10 +65,43 @@ def stored(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, and estimates multiply at every join
     until planning itself stalls. A table starts again from its real size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(schema or rows.schema).parquet(path)
+    return _written(rows, _table_folder(rows.sparkSession), schema)
+
+
+class Succession:
+    """The state of a loop as ``stored`` tables, of which only the latest takes up space.
+
+    A table is removed once the next is complete, so a lost executor can always redo its part.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = _table_folder(spark)
+        self._latest: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store the rows, which may read the table before them. Nothing else may read it later."""
+        folder = OwnFolder(rows.sparkSession, self._folder.path, "step")
+        table = _written(rows, folder)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return table
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """At its end, remove the tables that this thread has stored inside the block.
+
+    A result outlives the block in a ``Succession`` that was begun outside it, or as an output.
+    """
+    folders: list[OwnFolder] = []
+    outer = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def small_table(spark: SparkSession, schema: str, columns: Sequence[Sequence]) -> DataFrame:
@@ -77,3 +117,14 @@ def together(
     with ThreadPoolExecutor(at_most or len(actions)) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
+
+
+def _table_folder(spark: SparkSession) -> OwnFolder:
+    folder = OwnFolder(spark, shared_folder(spark), "table")
+    _temporary.get([]).append(folder)
+    return folder
+
+
+def _written(rows: DataFrame, folder: OwnFolder, schema: StructType | None = None) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(schema or rows.schema).parquet(folder.path)
