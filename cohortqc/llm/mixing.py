@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortqc.llm.raking import TOLERANCE, rake
+from cohortqc.llm.raking import TOLERANCE, compromise, rake
 from cohortqc.operators.joins import attach_measured
 from cohortqc.workspace import small_table, stored
 
@@ -66,10 +66,14 @@ def tempered_targets(
         rate, n_full = max(rate, found.rate or 0), found.n_full
 
 
-def calibrate(counts: DataFrame, targets: Targets, token_share: float) -> Calibration:
+def calibrate(
+    counts: DataFrame, targets: Targets, token_share: float, reconcile: bool = False
+) -> Calibration:
     """Fit probabilities under which ``token_share`` of the tokens is drawn in the target shares.
 
     Targets that the corpus cannot meet give a warning, and the probabilities of the last sweep.
+    With ``reconcile`` a compromise between the columns is fitted instead, and the result has that
+    as its ``targets``.
     """
     tables = {name: _as_table(counts.sparkSession, of) for name, of in targets.items()}
     totals = [of.agg(F.sum("weight"), F.min("weight")).first() for of in tables.values()]
@@ -82,10 +86,15 @@ def calibrate(counts: DataFrame, targets: Targets, token_share: float) -> Calibr
     cells = _in_cells(counts, tables).groupBy("cell")
     cells = stored(cells.agg(F.sum("doc.n_tokens").cast("double").alias("size")))
     budget = token_share * (cells.agg(F.sum("size")).first()[0] or 0)
-    probabilities, gap = rake(cells.withColumn("size", F.col("size") / (budget or 1)), wanted)
-    if gap > TOLERANCE:
+    cells = cells.withColumn("size", F.col("size") / (budget or 1))
+    fit = rake(cells, wanted)
+    if reconcile and fit.largest_gap > TOLERANCE:
+        wanted = compromise(fit, wanted)
+        tables = {name: of.toDF("value", "weight") for name, of in zip(tables, wanted)}
+        fit = rake(cells, wanted)
+    if (gap := fit.largest_gap) > TOLERANCE:
         warnings.warn(f"The corpus misses a target by {gap:.2%} of the tokens", stacklevel=2)
-    return Calibration(tables, probabilities, gap)
+    return Calibration(tables, fit.probabilities(), gap)
 
 
 def draw_sample(docs: DataFrame, calibration: Calibration, seed: int = 0) -> DataFrame:
@@ -107,10 +116,14 @@ def tempered_mix(
     exponent: float = 0.5,
     seed: int = 0,
 ) -> DataFrame:
-    """Draw ``token_share`` of the tokens, with rare values of each column given more weight."""
+    """Draw ``token_share`` of the tokens, with rare values of each column given more weight.
+
+    Where the columns ask for different things, as when each source has one language, they meet
+    halfway.
+    """
     counts = stored(token_counts(docs, columns))
     targets = {name: tempered_targets(counts, name, token_share, exponent) for name in columns}
-    return draw_sample(docs, calibrate(counts, targets, token_share), seed)
+    return draw_sample(docs, calibrate(counts, targets, token_share, reconcile=True), seed)
 
 
 def _as_table(spark: SparkSession, weights: Weights) -> DataFrame:

@@ -1,25 +1,23 @@
 """Iterative proportional fitting of a table of cells, with factors capped at 1 where they count.
 
 A sweep scales the cells to each column's marginals in turn, by an aggregate and a join per column.
-A table that fits one task goes through the same sweeps there, which saves their Spark jobs.
-One rule ends both, so they give the same probabilities, also where the targets cannot be met.
+Cells and targets stay tables whatever their number, and only two figures a sweep reach the driver.
+
+A *cell* is an array of values with a ``size``. Targets are a table of ``value`` and ``target`` for
+each place of that array.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from itertools import count
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortqc.operators.joins import attach
-from cohortqc.workspace import stored
+from cohortqc.workspace import Succession, stored
 
 TOLERANCE = 1e-7
-CELLS_PER_TASK = 500_000
 
 # The fit has stalled once this many sweeps have closed less than a hundredth of its total miss.
 PATIENCE = 5
@@ -28,98 +26,81 @@ PATIENCE = 5
 _MAX_FACTOR = 1e9
 
 
-def rake(cells: DataFrame, wanted: Sequence[DataFrame]) -> tuple[DataFrame, float]:
-    """The ``probability`` of each ``cell`` of some ``size``, and the largest miss of a target.
+class Fit(NamedTuple):
+    """The cells, each with the product of its values' factors, and the largest miss of a target."""
 
-    A cell is an array of values, and ``wanted`` has a table of ``value`` and ``target`` per place.
-    """
-    sweep = _swept_in_one_task if cells.count() <= CELLS_PER_TASK else _swept_by_joins
-    fitted = sweep(cells, wanted)
-    return fitted.select("cell", _probability().alias("probability")), _misses(fitted, wanted)[0]
+    cells: DataFrame
+    largest_gap: float
+
+    def probabilities(self) -> DataFrame:
+        return self.cells.select("cell", _probability().alias("probability"))
 
 
-def _until_settled(sweep: Callable[[], tuple[float, float]]) -> None:
-    """Repeat a sweep, which returns the largest and the total miss, to the targets or a stall."""
-    totals = []
+def rake(cells: DataFrame, wanted: Sequence[DataFrame]) -> Fit:
+    """Sweep until the targets are met or the fit stalls."""
+    steps, totals = Succession(cells.sparkSession), []
+    cells = cells.withColumn("factor", F.lit(1.0))
     while True:
-        largest, total = sweep()
-        if largest <= TOLERANCE or (len(totals) >= PATIENCE and total > 0.99 * totals[-PATIENCE]):
-            return
+        for place, targets in enumerate(wanted):
+            rows = _with_marginal(cells, place, targets)
+            cells = steps.store(rows.select("cell", "size", _scaled().alias("factor")))
+        largest, mendable, total = _misses(cells, wanted)
+        if mendable <= TOLERANCE or (len(totals) >= PATIENCE and total > 0.99 * totals[-PATIENCE]):
+            return Fit(cells, largest)
         totals.append(total)
 
 
+def compromise(stalled: Fit, wanted: Sequence[DataFrame]) -> list[DataFrame]:
+    """Targets that can be met together, in place of ones that contradict each other.
+
+    A stalled fit is scaled to each column's targets alone, which gives one possible sample per
+    column. Their mean is a possible sample too, so its marginals agree, and no column has its way.
+    """
+    steps = Succession(stalled.cells.sparkSession)
+    cells = stalled.cells.withColumn("mean", F.lit(0.0))
+    mean = (F.col("mean") + F.least(_scaled(), F.lit(1.0)) / len(wanted)).alias("mean")
+    for place, targets in enumerate(wanted):
+        rows = _with_marginal(cells, place, targets)
+        cells = steps.store(rows.select("cell", "size", "factor", mean))
+    shares = _shares(cells.withColumn("factor", F.col("mean")))
+    agreed = stored(shares.groupBy("place", "value").agg(F.sum("reached").alias("target")))
+    return [agreed.filter(F.col("place") == place).drop("place") for place in range(len(wanted))]
+
+
 def _probability() -> Column:
     return F.least("factor", F.lit(1.0))
 
 
-def _marginals(cells: DataFrame, place: int, targets: DataFrame) -> DataFrame:
-    """Each ``value`` of one place, with its ``target`` and the share that it has ``reached``."""
-    drawn = (F.col("size") * _probability()).alias("reached")
-    rows = cells.select(F.col("cell")[place].alias("value"), drawn)
-    sums = (F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("target", "reached"))
-    return rows.unionByName(targets, allowMissingColumns=True).groupBy("value").agg(*sums)
+def _reached() -> Column:
+    return (F.col("size") * _probability()).alias("reached")
 
 
-def _misses(cells: DataFrame, wanted: Sequence[DataFrame]) -> tuple[float, float]:
-    marginals = reduce(DataFrame.unionByName, (_marginals(cells, *of) for of in enumerate(wanted)))
-    miss = F.abs(F.col("reached") - F.col("target"))
-    largest, total = marginals.agg(F.max(miss), F.sum(miss)).first()
-    return largest or 0.0, total or 0.0
+def _scaled() -> Column:
+    ratio = F.coalesce(F.try_divide("target", "reached"), F.lit(0.0))
+    return F.least(F.col("factor") * ratio, F.lit(_MAX_FACTOR))
 
 
-def _swept_by_joins(cells: DataFrame, wanted: Sequence[DataFrame]) -> DataFrame:
-    ratio = F.coalesce(F.try_divide("target", "reached"), F.lit(0.0))
-    factor = F.least(F.col("factor") * ratio, F.lit(_MAX_FACTOR)).alias("factor")
-    cells = cells.withColumn("factor", F.lit(1.0))
-    # No sweep can help a value that has no cell, so its miss must not keep them going.
-    held = (cells.select(F.col("cell")[place].alias("value")).distinct() for place in count())
-    wanted = [stored(attach(*tables, ["value"], "left_semi")) for tables in zip(wanted, held)]
+def _shares(cells: DataFrame) -> DataFrame:
+    return cells.select(F.posexplode("cell").alias("place", "value"), _reached())
 
-    def sweep() -> tuple[float, float]:
-        nonlocal cells
-        for place, targets in enumerate(wanted):
-            rows = cells.withColumn("value", F.col("cell")[place])
-            rows = attach(rows, _marginals(cells, place, targets), ["value"], "left")
-            cells = stored(rows.select("cell", "size", factor))
-        return _misses(cells, wanted)
-
-    _until_settled(sweep)
-    return cells
-
-
-def _swept_in_one_task(cells: DataFrame, wanted: Sequence[DataFrame]) -> DataFrame:
-    names = [f"target_{place}" for place in range(len(wanted))]
-    for place, (name, targets) in enumerate(zip(names, wanted)):
-        rows = cells.withColumn("value", F.col("cell")[place])
-        cells = attach(rows, targets.withColumnRenamed("target", name), ["value"], "left")
-
-    def fit(table: pa.Table) -> pa.Table:
-        places, shares = [], []
-        for place, name in enumerate(names):
-            values = pc.list_element(table["cell"], place).combine_chunks()
-            places.append(values.dictionary_encode(null_encoding="encode").indices.to_numpy())
-            shares.append(table[name].to_numpy()[np.unique(places[-1], return_index=True)[1]])
-        factors = _factors(table["size"].to_numpy(), places, shares)
-        return table.select(["cell", "size"]).append_column("factor", pa.array(factors))
-
-    whole = cells.fillna(0.0).groupBy()
-    return stored(whole.applyInArrow(fit, "cell array<string>, size double, factor double"))
-
-
-def _factors(
-    sizes: np.ndarray, places: Sequence[np.ndarray], wanted: Sequence[np.ndarray]
-) -> np.ndarray:
-    def marginals(column: int) -> np.ndarray:
-        return np.bincount(places[column], sizes * np.minimum(factors, 1))
-
-    def sweep() -> tuple[float, float]:
-        for column, target in enumerate(wanted):
-            reached = marginals(column)
-            ratios = np.divide(target, reached, out=np.zeros(len(target)), where=reached > 0)
-            np.minimum(factors * ratios[places[column]], _MAX_FACTOR, out=factors)
-        misses = np.abs(np.concatenate([marginals(at) - of for at, of in enumerate(wanted)]))
-        return misses.max(), misses.sum()
-
-    factors = np.ones(len(sizes))
-    _until_settled(sweep)
-    return factors
+
+def _marginals(shares: DataFrame, targets: DataFrame, *keys: str) -> DataFrame:
+    """Each key's ``target``, and the share that it has ``reached``: null if it has no cell."""
+    target = F.coalesce(F.sum("target"), F.lit(0.0)).alias("target")
+    rows = shares.unionByName(targets, allowMissingColumns=True)
+    return rows.groupBy(*keys).agg(target, F.sum("reached").alias("reached"))
+
+
+def _with_marginal(cells: DataFrame, place: int, targets: DataFrame) -> DataFrame:
+    rows = cells.withColumn("value", F.col("cell")[place])
+    marginals = _marginals(rows.select("value", _reached()), targets, "value")
+    return attach(rows, marginals, ["value"], "left")
+
+
+def _misses(cells: DataFrame, wanted: Sequence[DataFrame]) -> list[float]:
+    """The largest miss, then the largest and the total of those that a sweep could mend."""
+    placed = (targets.withColumn("place", F.lit(place)) for place, targets in enumerate(wanted))
+    marginals = _marginals(_shares(cells), reduce(DataFrame.unionByName, placed), "place", "value")
+    miss = F.abs(F.col("reached") - F.col("target"))
+    found = marginals.agg(F.max(F.coalesce(miss, "target")), F.max(miss), F.sum(miss)).first()
+    return [figure or 0.0 for figure in found]

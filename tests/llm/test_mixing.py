@@ -7,11 +7,13 @@ from cohortqc.llm import queries, raking
 from cohortqc.llm.corpus import read_corpus_table
 from cohortqc.llm.mixing import calibrate, draw_sample, tempered_mix, tempered_targets, token_counts
 from cohortqc.llm.topics import with_topic_and_tokens
-from cohortqc.workspace import stored
+from cohortqc.workspace import Succession, stored
 from tests.comparison import assert_rows
 from tests.llm.corpora import documents, prose, table, words
 
 COUNTS = "source string, lang string, n_tokens bigint"
+NESTED = [("a", "x", 900), ("b", "x", 400), ("c", "y", 700)]
+LEVEL = {"source": {"a": 1, "b": 1, "c": 1}, "lang": {"x": 1, "y": 1}}
 
 
 def test_probabilities_of_a_table_worked_by_hand(spark):
@@ -62,30 +64,38 @@ def test_each_of_a_thousand_sources_gets_its_own_rate(spark):
     assert all(row.probability == pytest.approx(expected[row.n_tokens]) for row in drawn)
 
 
-def test_cells_beyond_one_task_get_the_same_probabilities(spark, monkeypatch):
+def test_cells_in_many_tasks_get_the_same_probabilities(spark, configure):
     cells = [("a", "x", 800), ("a", None, 700), ("b", "x", 200), ("b", "y", 200), (None, "x", 9)]
     counts = table(spark, cells, COUNTS)
     targets = {"source": {"a": 1, "b": 1}, "lang": {"x": 3, None: 2}}
     in_one_task = calibrate(counts, targets, 0.2).probabilities.orderBy("cell").collect()
-    monkeypatch.setattr(raking, "CELLS_PER_TASK", 0)
-    by_joins = calibrate(counts, targets, 0.2)
-    assert by_joins.largest_gap <= raking.TOLERANCE
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffled = calibrate(counts, targets, 0.2)
+    assert shuffled.largest_gap <= raking.TOLERANCE
     expected = [(cell, pytest.approx(probability, abs=1e-12)) for cell, probability in in_one_task]
-    assert by_joins.probabilities.orderBy("cell").collect() == expected
+    assert shuffled.probabilities.orderBy("cell").collect() == expected
 
 
 def test_targets_that_contradict_each_other_end_the_sweeps_early(spark, monkeypatch):
-    counts = table(spark, [("a", "x", 900), ("b", "x", 400), ("c", "y", 700)], COUNTS)
-    targets = {"source": {"a": 1, "b": 1, "c": 1}, "lang": {"x": 1, "y": 1}}
-    tables, fits = [], []
-    monkeypatch.setattr(raking, "stored", lambda rows: tables.append(rows) or stored(rows))
-    for cells_per_task in (3, 0):
-        monkeypatch.setattr(raking, "CELLS_PER_TASK", cells_per_task)
-        with pytest.warns(UserWarning, match="misses a target by 16.67%"):
-            fitted = calibrate(counts, targets, 0.2)
-        fits.append([row[1] for row in sorted(fitted.probabilities.collect())])
-    assert fits == [pytest.approx([100 / 900, 100 / 400, 200 / 700])] * 2
-    assert len(tables) <= 3 + 2 * (raking.PATIENCE + 1)
+    counts = table(spark, NESTED, COUNTS)
+    tables, store = [], Succession.store
+    monkeypatch.setattr(Succession, "store", lambda *of: tables.append(of) or store(*of))
+    with pytest.warns(UserWarning, match="misses a target by 16.67%"):
+        fitted = calibrate(counts, LEVEL, 0.2)
+    found = [row[1] for row in sorted(fitted.probabilities.collect())]
+    assert found == pytest.approx([100 / 900, 100 / 400, 200 / 700])
+    assert len(tables) <= 2 * (raking.PATIENCE + 1)
+
+
+@pytest.mark.filterwarnings("error:The corpus misses")
+def test_sources_nested_in_languages_meet_halfway(spark):
+    """Source c is all of language y, and gets the mean of a third and a half of 400 tokens."""
+    fitted = calibrate(table(spark, NESTED, COUNTS), LEVEL, 0.2, reconcile=True)
+    assert fitted.largest_gap <= raking.TOLERANCE
+    assert dict(fitted.targets["lang"].collect()) == pytest.approx({"x": 7 / 12, "y": 5 / 12})
+    found = [row[1] / 400 for row in sorted(fitted.probabilities.collect())]
+    assert found == pytest.approx([7 / 24 / 900, 7 / 24 / 400, 5 / 12 / 700])
 
 
 def test_the_corpus_gets_the_probabilities_of_a_plain_raking(spark, study_dir, monkeypatch):
