@@ -24,6 +24,7 @@ from cohortqc.functions.arrays import evaluated_once
 from cohortqc.llm.corpus import document_key, texts_of, without
 from cohortqc.llm.expressions import covered, total
 from cohortqc.llm.sieve import Sieve
+from cohortqc.llm.stock_phrases import telling_seeds, with_classes
 from cohortqc.llm.tiling import Tile, Tiler
 from cohortqc.llm.words import from_texts, plain_words, slices
 from cohortqc.operators.joins import attach, attach_measured
@@ -31,7 +32,6 @@ from cohortqc.operators.tasks import spread
 from cohortqc.workspace import stored
 
 ITEMS_PER_ROW = 256
-STOCK_PHRASE_ITEMS = 8
 
 _TILES = pa.list_(pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields])))
 
@@ -59,15 +59,43 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = STANDARD_
     """One row per ``doc_id`` and leaked ``item_id``, with the ``coverage`` and the ``tiles``.
 
     A tile gives its first token in the item and in the text, counted from 0, and its length.
+    Where a stock phrase is enough to leak many items, ``find_leak_classes`` needs far fewer rows.
     """
-    return _leaks(docs, benchmark, rule).select("key.doc_id", "item_id", "coverage", "tiles")
+    items = _items(benchmark, rule)
+    pairs = _promising_pairs(docs, items, rule)
+    leaks = stored(_leaks(docs, items, pairs, rule))
+    of_classes = leaks.filter(F.isnotnull("phrase_class")).drop("item_id")
+    of_members = attach(of_classes, _members(items), ["phrase_class"])
+    columns = ("key.doc_id", "item_id", "coverage", "tiles")
+    not_tiled_alone = attach(of_members, pairs, ["key", "item"], "left_anti").select(*columns)
+    return leaks.filter(F.isnull("phrase_class")).select(*columns).union(not_tiled_alone)
+
+
+def find_leak_classes(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = STANDARD_RULE
+) -> DataFrame:
+    """As ``find_leaks``, but items that leak by the same stock phrases share one row a document.
+
+    That row has their ``phrase_class``, their least ``item_id`` and their number, ``n_items``;
+    ``phrase_classes`` lists them. An item of which the document has more gets a row of its own too.
+    """
+    items = _items(benchmark, rule)
+    leaks = _leaks(docs, items, _promising_pairs(docs, items, rule), rule)
+    return leaks.select("key.doc_id", "item_id", "coverage", "tiles", "phrase_class", "n_items")
+
+
+def phrase_classes(benchmark: DataFrame, rule: LeakRule = STANDARD_RULE) -> DataFrame:
+    """Each ``phrase_class`` with the ``item_id`` of every member."""
+    return _members(_items(benchmark, rule)).drop("item")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = STANDARD_RULE
 ) -> DataFrame:
     """The rows into which no item has leaked, unchanged."""
-    return without(docs, stored(_leaks(docs, benchmark, rule).select("key").distinct()))
+    items = _items(benchmark, rule)
+    leaks = _leaks(docs, items, _promising_pairs(docs, items, rule), rule)
+    return without(docs, stored(leaks.select("key").distinct()))
 
 
 def unchecked_items(benchmark: DataFrame, rule: LeakRule = STANDARD_RULE) -> DataFrame:
@@ -80,7 +108,8 @@ def _is_too_short(rule: LeakRule) -> Column:
     return F.size("tokens").between(1, rule.min_match - 1)
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """All that is looked for: the benchmark's items and their classes."""
     items = stored(
         benchmark.select("item_id", "text")
         .distinct()
@@ -89,12 +118,22 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     )
     if n_short := items.filter(_is_too_short(rule)).count():
         warnings.warn(f"{n_short} benchmark item(s) are too short to be looked for", stacklevel=3)
-    pairs = stored(_promising_pairs(docs, stored(_telling_seeds(items, rule)), rule))
+    n_needed = rule.tokens_needed(F.size("tokens"))
+    return with_classes(items.withColumn("n_needed", n_needed), rule.min_match)
+
+
+def _members(items: DataFrame) -> DataFrame:
+    is_member = F.isnotnull("phrase_class") & ~F.col("is_class")
+    return items.filter(is_member).select("phrase_class", "item_id", "item")
+
+
+def _leaks(docs: DataFrame, items: DataFrame, pairs: DataFrame, rule: LeakRule) -> DataFrame:
     n_tokens, n_covered = F.size("item.tokens"), total(F.col("tiles.length"))
     return (
         _tiled(docs, items, pairs, rule)
         .filter(n_covered >= rule.tokens_needed(n_tokens))
-        .select("key", "item.item_id", (n_covered / n_tokens).alias("coverage"), "tiles")
+        .select("key", "item.*", (n_covered / n_tokens).alias("coverage"), "tiles")
+        .drop("tokens")
     )
 
 
@@ -119,42 +158,16 @@ def _seeds(rule: LeakRule, sieve: Sieve | None = None) -> Column:
     return from_texts(hashed, "array<bigint>")
 
 
-def _telling_seeds(items: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each ``item``'s ``seed``s with their ``place``, and how many tokens they ``must_cover``.
-
-    A stock phrase would join every text that has it to all the items that have it. Unless such
-    phrases alone make a leak, they are left out of the join and taken as found.
-    """
-    seeds = items.select(
-        "item",
-        rule.tokens_needed(F.size("tokens")).alias("n_needed"),
-        F.posexplode("seeds").alias("place", "seed"),
-    )
-    uses = seeds.groupBy("seed").agg((F.count("*") > STOCK_PHRASE_ITEMS).alias("is_stock"))
-    seeds = attach(seeds, uses, ["seed"])
-    granted = (
-        seeds.filter("is_stock")
-        .groupBy("item", "n_needed")
-        .agg(covered(F.collect_list("place"), rule.min_match).alias("n_granted"))
-        .filter("n_granted < n_needed")
-    )
-    must_cover = F.col("n_needed") - F.coalesce("n_granted", F.lit(0))
-    return (
-        attach(seeds, granted.drop("n_needed"), ["item"], "left")
-        .filter(~F.col("is_stock") | F.isnull("n_granted"))
-        .select("seed", "item", "place", must_cover.alias("must_cover"))
-    )
-
-
-def _promising_pairs(docs: DataFrame, item_seeds: DataFrame, rule: LeakRule) -> DataFrame:
+def _promising_pairs(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """The ``key`` of a document with each ``item`` of which their shared seeds cover enough."""
+    item_seeds = stored(telling_seeds(items))
     sieved = _seeds(rule, Sieve(item_seeds, "seed"))
     doc_seeds = (
         docs.select("doc_id", "text", sieved.alias("seeds"))
         .select(evaluated_once(document_key()).alias("key"), "seeds")
         .select("key", F.explode(F.array_distinct("seeds")).alias("seed"))
     )
-    return (
+    return stored(
         attach_measured(doc_seeds, item_seeds, ["seed"])
         .groupBy("key", "item", "must_cover")
         .agg(covered(F.collect_set("place"), rule.min_match).alias("n_covered"))
@@ -166,11 +179,13 @@ def _promising_pairs(docs: DataFrame, item_seeds: DataFrame, rule: LeakRule) ->
 def _tiled(docs: DataFrame, items: DataFrame, pairs: DataFrame, rule: LeakRule) -> DataFrame:
     """Each pair as ``key``, ``item`` and ``tiles``. A text travels once per pack of its items."""
     pack = F.floor(F.row_number().over(Window.partitionBy("key").orderBy("item")) / ITEMS_PER_ROW)
+    own_class = F.when(F.col("is_class"), F.col("phrase_class")).alias("phrase_class")
+    described = F.struct("item_id", own_class, "n_items", "tokens").alias("described")
     packs = (
-        attach(pairs, items.drop("seeds"), ["item"])
+        attach(pairs, items.select("item", described), ["item"])
         .withColumn("pack", pack)
         .groupBy("key", "pack")
-        .agg(F.collect_list(F.struct("item_id", "tokens")).alias("item"))
+        .agg(F.collect_list("described").alias("item"))
     )
     texts = texts_of(docs, stored(pairs.select("key").distinct()))
     rows = spread(attach(packs, texts, ["key"]), ["key", "pack"])

@@ -11,7 +11,7 @@ from cohortqc.llm.chat.canonical import with_turns
 from cohortqc.llm.chat.template import masked_texts, parsed_turns, with_formatted
 from cohortqc.llm.corpus import read_corpus_table
 from cohortqc.llm.credentials.scan import PATTERNS, standard_formats, with_secrets
-from cohortqc.llm.decontamination import find_leaks
+from cohortqc.llm.decontamination import find_leak_classes
 from cohortqc.llm.licenses.scan import with_licenses
 from cohortqc.llm.line_dedup import remove_repeated_lines
 from cohortqc.llm.mixing import tempered_mix
@@ -69,8 +69,12 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each contaminated document with each benchmark item that it holds, and how much of it."""
-    leaks = find_leaks(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    """Each contaminated document with each benchmark item that it holds, and how much of it.
+
+    Items that it holds only by a stock phrase, such as a question stem, share one row.
+    """
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    leaks = find_leak_classes(_documents(spark, data_dir), benchmark)
     return leaks.withColumn("tiles", F.to_json("tiles"))
 
 

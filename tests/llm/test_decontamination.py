@@ -8,7 +8,13 @@ from hypothesis import strategies as st
 
 from cohortqc.llm import decontamination
 from cohortqc.llm.corpus import read_corpus_table
-from cohortqc.llm.decontamination import drop_contaminated, find_leaks, unchecked_items
+from cohortqc.llm.decontamination import (
+    drop_contaminated,
+    find_leak_classes,
+    find_leaks,
+    phrase_classes,
+    unchecked_items,
+)
 from cohortqc.llm.hashing import hash_together
 from cohortqc.llm.queries import benchmark_leaks
 from cohortqc.llm.tiling import Tiler
@@ -62,6 +68,22 @@ def test_the_seed_join_loses_no_leak_even_among_stock_phrases(spark, many_partit
     assert_rows(leaks.drop("tiles"), expected)
 
 
+def test_a_shared_question_stem_gives_a_row_per_text_and_not_per_pair(spark):
+    stem = " ".join(words(11, 0))
+    items = [(at, f"{stem} item{at} {prose(6, at + 1)}") for at in range(1000)]
+    benchmark = table(spark, [*items, (1000, f"{stem} {prose(30, 5000)}")], ITEMS)
+    texts = [(at, f"{prose(9, 2000 + at)} {stem} text{at}") for at in range(1000)]
+    docs = documents(spark, [*texts, (1000, items[7][1]), (1001, prose(30, 6000))])
+    members = phrase_classes(benchmark).collect()
+    (name,) = {row.phrase_class for row in members}
+    assert sorted(row.item_id for row in members) == list(range(1000))
+    expected = [*((at, 0, 11 / 18, name, 1000) for at in range(1001)), (1000, 7, 1.0, None, 1)]
+    assert_rows(find_leak_classes(docs, benchmark).drop("tiles"), expected)
+    assert_rows(drop_contaminated(docs, benchmark).select("doc_id"), [(1001,)])
+    listed = find_leaks(docs.filter("doc_id = 1000"), benchmark).select("item_id", "coverage")
+    assert_rows(listed, [(at, 1.0 if at == 7 else 11 / 18) for at in range(1000)])
+
+
 def test_reordered_and_disguised_items_are_caught_among_odd_rows(spark):
     first, second, third, fourth = sentences = [prose(10, seed) for seed in range(4)]
     item = " ".join(sentences)
