@@ -82,7 +82,7 @@ def remove_repeated_lines(docs: DataFrame, chunking: Chunking = STANDARD_CHUNKIN
 
     A column of that name is replaced, and a numeric ``n_chars`` follows a changed text.
     """
-    cleaned = _cleaned(docs, chunking)
+    cleaned = cut_out_chunks(docs, repeated_chunks(docs, chunking))
     doc = F.col("doc").withField("n_lines_removed", F.col("n_lines_removed"))
     return cleaned.select(doc.alias("doc")).select("doc.*")
 
@@ -90,21 +90,14 @@ def remove_repeated_lines(docs: DataFrame, chunking: Chunking = STANDARD_CHUNKIN
 def drop_repeated_lines(docs: DataFrame, chunking: Chunking = STANDARD_CHUNKING) -> DataFrame:
     """As ``remove_repeated_lines``, but with no new column and without the texts it empties."""
     has_content = (F.col("n_lines_removed") == 0) | F.col("doc.text").rlike(r"\S")
-    return _cleaned(docs, chunking).filter(has_content).select("doc.*")
+    return cut_out_chunks(docs, repeated_chunks(docs, chunking)).filter(has_content).select("doc.*")
 
 
-def _with_bodies(chunks: DataFrame, docs: DataFrame) -> DataFrame:
-    extents = F.collect_set(F.struct("first_line", "n_lines")).alias("extents")
-    texts = docs.select(document_key(), "text")
-    wanted = attach_measured(texts, stored(chunks.groupBy("key").agg(extents)), ["key"])
-    bodies = let(F.split("text", "\n"), lambda lines: _cut_out(lines, F.col("extents")))
-    return wanted.select("key", F.inline(bodies))
-
-
-def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
+def cut_out_chunks(docs: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Each row as a struct ``doc`` without the lines of its chunks, and ``n_lines_removed``."""
     numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
     removed = F.array_distinct(F.flatten(F.collect_set(numbers)))
-    removals = stored(repeated_chunks(docs, chunking).groupBy("key").agg(removed.alias("removed")))
+    removals = stored(chunks.groupBy("key").agg(removed.alias("removed")))
 
     def remainder(lines: Column) -> Column:
         left = F.array_except(indices(F.size(lines)), "removed")
@@ -123,6 +116,14 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
     )
 
 
+def _with_bodies(chunks: DataFrame, docs: DataFrame) -> DataFrame:
+    extents = F.collect_set(F.struct("first_line", "n_lines")).alias("extents")
+    texts = docs.select(document_key(), "text")
+    wanted = attach_measured(texts, stored(chunks.groupBy("key").agg(extents)), ["key"])
+    bodies = let(F.split("text", "\n"), lambda lines: _cut_out(lines, F.col("extents")))
+    return wanted.select("key", F.inline(bodies))
+
+
 def _cut_out(lines: Column, extents: Column) -> Column:
     def with_body(extent: Column) -> Column:
         own_lines = F.slice(lines, extent.first_line + 1, extent.n_lines)

@@ -120,21 +120,31 @@ def drop_rejected(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame
     return _judged(docs).filter(policy.keeps(F.col("failed_bits"))).select("doc.*")
 
 
+def is_accepted(text: Column, policy: Policy = CURRENT_POLICY) -> Column:
+    """The policy's verdict as an expression, for judging only some rows, such as changed ones."""
+    return let(let(let(text, _measured), _failed_bits), policy.keeps)
+
+
 def _has(failed_bits: Column, rule: str) -> Column:
     return failed_bits.bitwiseAND(mask_of([rule])) != 0
 
 
 def _judged(docs: DataFrame) -> DataFrame:
     """Each row as ``doc``, with its text ``measured`` and its ``failed_bits``."""
-    text = F.coalesce("text", F.lit(""))
+    measured = evaluated_once(_measured(F.col("text"))).alias("measured")
+    rows = docs.select(F.struct("*").alias("doc"), measured)
+    return rows.withColumn("failed_bits", _failed_bits(F.col("measured")))
+
+
+def _failed_bits(measured: Column) -> Column:
+    return sum(fails(measured).cast("long") * mask_of([rule]) for rule, fails in RULES.items())
+
+
+def _measured(text: Column) -> Column:
+    text = F.coalesce(text, F.lit(""))
     words = F.array_remove(F.split(text, r"\s"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    measured = let(words, lambda words: let(lines, lambda lines: _measure(text, words, lines)))
-    bits = sum(
-        fails(F.col("measured")).cast("long") * mask_of([rule]) for rule, fails in RULES.items()
-    )
-    rows = docs.select(F.struct("*").alias("doc"), evaluated_once(measured).alias("measured"))
-    return rows.withColumn("failed_bits", bits)
+    return let(words, lambda words: let(lines, lambda lines: _measure(text, words, lines)))
 
 
 def _measure(text: Column, words: Column, lines: Column) -> Column:

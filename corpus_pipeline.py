@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before has kept and the folder of the corpus
 tables. Its result is written as Parquet to the shared folder and read back for the next, so a lost
-executor costs only part of one stage.
+executor costs only part of one stage. The stage's own tables and its input are then removed from
+that folder, which thus never holds more than one stage's data.
 
 Null and empty texts go in the first stage, and repeated rows in the third. Nulls elsewhere and
 further columns pass through, except that the last stage sets ``topic``, ``n_tokens`` and
@@ -13,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortqc.llm.corpus import read_corpus_table
 from cohortqc.llm.decontamination import drop_contaminated
-from cohortqc.llm.line_dedup import drop_repeated_lines
 from cohortqc.llm.mixing import tempered_mix
 from cohortqc.llm.neardup.classes import drop_near_duplicates
 from cohortqc.llm.quality import drop_rejected
+from cohortqc.llm.remnants import drop_repeats_and_remnants
 from cohortqc.llm.topics import with_topic_and_tokens
-from cohortqc.workspace import stored
+from cohortqc.workspace import Succession, temporary_tables
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +28,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of lines that a lower id has too, and drop the documents that this empties."""
-    return drop_repeated_lines(docs)
+    """Cut out runs of lines that a lower id has too, and drop what this leaves as remnants."""
+    return drop_repeats_and_remnants(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +59,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in order to the ``documents`` table of a folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
+    results = Succession(spark)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        with temporary_tables():
+            docs = results.store(stage(spark, docs, sf_dir))
     return docs

@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cohortqc.workspace import stored
+from cohortqc.llm.quality import drop_rejected
+from cohortqc.workspace import shared_folder, stored
 from tests.comparison import assert_rows
 from tests.llm.corpora import documents, prose, table
 
@@ -59,7 +62,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
 
 
 def test_the_run_ends_in_a_mix_that_favours_the_rare_source(spark, corpus_dir):
+    earlier = set(Path(shared_folder(spark)).rglob("_SUCCESS"))
     mix = corpus_pipeline.run(spark, corpus_dir)
+    assert len(set(Path(shared_folder(spark)).rglob("_SUCCESS")) - earlier) == 1
+    assert drop_rejected(mix).count() == mix.count()
     assert 75 < mix.count() == mix.select("doc_id").distinct().count() < 125
     chances = dict(mix.groupBy("source").avg("probability").collect())
     assert chances["rare"] > 1.3 * chances["hot"]
