@@ -1,16 +1,20 @@
 """Iterative proportional fitting of a table of cells, with factors capped at 1 where they count.
 
 A sweep scales the cells to each column's marginals in turn, by an aggregate and a join per column.
-Cells and targets stay tables whatever their number, and only two figures a sweep reach the driver.
+A table that fits one task goes through the same sweeps there, which saves their Spark jobs.
+One rule ends both, so they give the same probabilities, also where the targets cannot be met.
 
 A *cell* is an array of values with a ``size``. Targets are a table of ``value`` and ``target`` for
 each place of that array.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from cohortqc.operators.joins import attach
 from cohortqc.workspace import Succession, stored
 
 TOLERANCE = 1e-7
+CELLS_PER_TASK = 500_000
 
 # The fit has stalled once this many sweeps have closed less than a hundredth of its total miss.
 PATIENCE = 5
@@ -38,16 +43,9 @@ class Fit(NamedTuple):
 
 def rake(cells: DataFrame, wanted: Sequence[DataFrame]) -> Fit:
     """Sweep until the targets are met or the fit stalls."""
-    steps, totals = Succession(cells.sparkSession), []
-    cells = cells.withColumn("factor", F.lit(1.0))
-    while True:
-        for place, targets in enumerate(wanted):
-            rows = _with_marginal(cells, place, targets)
-            cells = steps.store(rows.select("cell", "size", _scaled().alias("factor")))
-        largest, mendable, total = _misses(cells, wanted)
-        if mendable <= TOLERANCE or (len(totals) >= PATIENCE and total > 0.99 * totals[-PATIENCE]):
-            return Fit(cells, largest)
-        totals.append(total)
+    sweep = _swept_in_one_task if cells.count() <= CELLS_PER_TASK else _swept_by_joins
+    fitted = sweep(cells, wanted)
+    return Fit(fitted, _misses(fitted, wanted)[0])
 
 
 def compromise(stalled: Fit, wanted: Sequence[DataFrame]) -> list[DataFrame]:
@@ -67,6 +65,16 @@ def compromise(stalled: Fit, wanted: Sequence[DataFrame]) -> list[DataFrame]:
     return [agreed.filter(F.col("place") == place).drop("place") for place in range(len(wanted))]
 
 
+def _until_settled(sweep: Callable[[], tuple[float, float]]) -> None:
+    """Repeat a sweep, which returns the largest and the total miss, to the targets or a stall."""
+    totals = []
+    while True:
+        largest, total = sweep()
+        if largest <= TOLERANCE or (len(totals) >= PATIENCE and total > 0.99 * totals[-PATIENCE]):
+            return
+        totals.append(total)
+
+
 def _probability() -> Column:
     return F.least("factor", F.lit(1.0))
 
@@ -97,10 +105,63 @@ def _with_marginal(cells: DataFrame, place: int, targets: DataFrame) -> DataFram
     return attach(rows, marginals, ["value"], "left")
 
 
-def _misses(cells: DataFrame, wanted: Sequence[DataFrame]) -> list[float]:
+def _misses(cells: DataFrame, wanted: Sequence[DataFrame]) -> tuple[float, ...]:
     """The largest miss, then the largest and the total of those that a sweep could mend."""
     placed = (targets.withColumn("place", F.lit(place)) for place, targets in enumerate(wanted))
     marginals = _marginals(_shares(cells), reduce(DataFrame.unionByName, placed), "place", "value")
     miss = F.abs(F.col("reached") - F.col("target"))
     found = marginals.agg(F.max(F.coalesce(miss, "target")), F.max(miss), F.sum(miss)).first()
-    return [figure or 0.0 for figure in found]
+    return tuple(figure or 0.0 for figure in found)
+
+
+def _swept_by_joins(cells: DataFrame, wanted: Sequence[DataFrame]) -> DataFrame:
+    steps = Succession(cells.sparkSession)
+    cells = cells.withColumn("factor", F.lit(1.0))
+
+    def sweep() -> tuple[float, float]:
+        nonlocal cells
+        for place, targets in enumerate(wanted):
+            rows = _with_marginal(cells, place, targets)
+            cells = steps.store(rows.select("cell", "size", _scaled().alias("factor")))
+        return _misses(cells, wanted)[1:]
+
+    _until_settled(sweep)
+    return cells
+
+
+def _swept_in_one_task(cells: DataFrame, wanted: Sequence[DataFrame]) -> DataFrame:
+    names = [f"target_{place}" for place in range(len(wanted))]
+    for place, (name, targets) in enumerate(zip(names, wanted)):
+        rows = cells.withColumn("value", F.col("cell")[place])
+        cells = attach(rows, targets.withColumnRenamed("target", name), ["value"], "left")
+
+    def fit(table: pa.Table) -> pa.Table:
+        places, shares = [], []
+        for place, name in enumerate(names):
+            values = pc.list_element(table["cell"], place).combine_chunks()
+            places.append(values.dictionary_encode(null_encoding="encode").indices.to_numpy())
+            shares.append(table[name].to_numpy()[np.unique(places[-1], return_index=True)[1]])
+        factors = _factors(table["size"].to_numpy(), places, shares)
+        return table.select(["cell", "size"]).append_column("factor", pa.array(factors))
+
+    whole = cells.fillna(0.0).groupBy()
+    return stored(whole.applyInArrow(fit, "cell array<string>, size double, factor double"))
+
+
+def _factors(
+    sizes: np.ndarray, places: Sequence[np.ndarray], wanted: Sequence[np.ndarray]
+) -> np.ndarray:
+    def marginals(column: int) -> np.ndarray:
+        return np.bincount(places[column], sizes * np.minimum(factors, 1))
+
+    def sweep() -> tuple[float, float]:
+        for column, target in enumerate(wanted):
+            reached = marginals(column)
+            ratios = np.divide(target, reached, out=np.zeros(len(target)), where=reached > 0)
+            np.minimum(factors * ratios[places[column]], _MAX_FACTOR, out=factors)
+        misses = np.abs(np.concatenate([marginals(at) - of for at, of in enumerate(wanted)]))
+        return misses.max(), misses.sum()
+
+    factors = np.ones(len(sizes))
+    _until_settled(sweep)
+    return factors

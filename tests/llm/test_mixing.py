@@ -64,25 +64,25 @@ def test_each_of_a_thousand_sources_gets_its_own_rate(spark):
     assert all(row.probability == pytest.approx(expected[row.n_tokens]) for row in drawn)
 
 
-def test_cells_in_many_tasks_get_the_same_probabilities(spark, configure):
+def test_cells_beyond_one_task_get_the_same_probabilities(spark, monkeypatch):
     cells = [("a", "x", 800), ("a", None, 700), ("b", "x", 200), ("b", "y", 200), (None, "x", 9)]
     counts = table(spark, cells, COUNTS)
     targets = {"source": {"a": 1, "b": 1}, "lang": {"x": 3, None: 2}}
     in_one_task = calibrate(counts, targets, 0.2).probabilities.orderBy("cell").collect()
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    shuffled = calibrate(counts, targets, 0.2)
-    assert shuffled.largest_gap <= raking.TOLERANCE
+    monkeypatch.setattr(raking, "CELLS_PER_TASK", 0)
+    by_joins = calibrate(counts, targets, 0.2)
+    assert by_joins.largest_gap <= raking.TOLERANCE
     expected = [(cell, pytest.approx(probability, abs=1e-12)) for cell, probability in in_one_task]
-    assert shuffled.probabilities.orderBy("cell").collect() == expected
+    assert by_joins.probabilities.orderBy("cell").collect() == expected
 
 
-def test_targets_that_contradict_each_other_end_the_sweeps_early(spark, monkeypatch):
-    counts = table(spark, NESTED, COUNTS)
+@pytest.mark.parametrize("cells_per_task", [3, 0])
+def test_targets_that_contradict_each_other_end_the_sweeps(spark, monkeypatch, cells_per_task):
     tables, store = [], Succession.store
     monkeypatch.setattr(Succession, "store", lambda *of: tables.append(of) or store(*of))
+    monkeypatch.setattr(raking, "CELLS_PER_TASK", cells_per_task)
     with pytest.warns(UserWarning, match="misses a target by 16.67%"):
-        fitted = calibrate(counts, LEVEL, 0.2)
+        fitted = calibrate(table(spark, NESTED, COUNTS), LEVEL, 0.2)
     found = [row[1] for row in sorted(fitted.probabilities.collect())]
     assert found == pytest.approx([100 / 900, 100 / 400, 200 / 700])
     assert len(tables) <= 2 * (raking.PATIENCE + 1)
