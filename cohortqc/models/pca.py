@@ -5,6 +5,7 @@ summed per site and then per file again, which multiplies them by the files' sca
 the small matrix of their inner products leaves the cluster.
 """
 
+import warnings
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from cohortqc.columns import FILE, SITE
 from cohortqc.models.genotype_matrix import GenotypeMatrix
 from cohortqc.operators.joins import attach, for_each_file
-from cohortqc.workspace import stored
+from cohortqc.workspace import Succession, stored
 
 # Iterating on more axes than are wanted makes the wanted ones converge sooner.
 SPARE_AXES = 28
 # An axis with less than this share of the first one's variance lies beyond the data's rank.
 NEGLIGIBLE = 1e-10
+# The iteration has stalled once this many steps have taken less than a hundredth off its residuals.
+PATIENCE = 10
 
 
 def principal_components(
@@ -29,21 +32,22 @@ def principal_components(
     """Each file's centred row projected on the leading axes, as ``pc1``, ``pc2`` and so on.
 
     The iteration ends when the residuals, which bound how far the variances are from exact ones,
-    come to at most ``tolerance`` of those variances.
+    come to at most ``tolerance`` of those variances. If they stop falling before that, as they do
+    at the level of rounding errors, it ends with a warning.
     """
     ones = stored(matrix.ones)
     draws = (F.hash(F.lit(axis), *FILE) / 2**31 for axis in range(n_components + SPARE_AXES))
     rows = matrix.files.select(*FILE, F.array(*draws).alias("image"))
     weights, variances = np.eye(n_components + SPARE_AXES), np.ones(n_components + SPARE_AXES)
     mean, _ = _moments(rows, ["image"], len(weights))
-    is_settled = False
-    while not is_settled:
+    steps, errors = Succession(ones.sparkSession), []
+    while not _has_ended(errors, tolerance):
         width = weights.shape[1]
-        rows = stored(_with_image(ones, stored(_mixed(rows, mean, weights)), width))
+        rows = steps.store(_with_image(ones, steps.store(_mixed(rows, mean, weights)), width))
         means, scatter = _moments(rows, ["scores", "image"], width)
         variances, weights, residuals = _ritz_pairs(scatter)
-        mean, errors = means[width:], np.cumsum(residuals) / np.cumsum(variances)
-        is_settled = (errors[:n_components] <= tolerance).all()
+        mean = means[width:]
+        errors.append((np.cumsum(residuals) / np.cumsum(variances))[:n_components].max(initial=0))
 
     scores = _mixed(rows, mean, weights * np.sqrt(variances))
     # Rounding gives equal rows equal scores, in whatever order their sums were taken.
@@ -55,6 +59,15 @@ def principal_components(
     return for_each_file(scores, carried).select(*FILE, "n_carried", *components)
 
 
+def _has_ended(errors: Sequence[float], tolerance: float) -> bool:
+    if errors and errors[-1] <= tolerance:
+        return True
+    if len(errors) <= PATIENCE or min(errors[-PATIENCE:]) < 0.99 * min(errors[:-PATIENCE]):
+        return False
+    warnings.warn(f"The components stalled at a residual of {errors[-1]:.2g}", stacklevel=3)
+    return True
+
+
 def _with_image(ones: DataFrame, scores: DataFrame, width: int) -> DataFrame:
     """Add the ``image`` of the centred ``scores`` under the scatter matrix, as yet uncentred."""
     sums = F.expr(f"array({', '.join(f'sum(scores[{axis}])' for axis in range(width))})")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortqc.columns import FILE, SITE
-from cohortqc.models import queries
+from cohortqc.models import pca, queries
 from cohortqc.models.ancestry import predict_ancestry
 from cohortqc.models.clusters import genotype_clusters
 from cohortqc.models.genotype_matrix import GenotypeMatrix, genotype_matrix
@@ -82,6 +82,15 @@ def test_components_beyond_the_rank_are_zero(spark):
     assert_rows(found.select("file_name", F.abs("pc1"), *COMPONENTS[1:]), expected)
 
 
+def test_a_tolerance_out_of_reach_ends_with_a_warning(spark, monkeypatch):
+    monkeypatch.setattr(pca, "PATIENCE", 1)
+    files = {"a": [call(pos, "0|1") for pos in range(9)], "c": HEADERS}
+    matrix = genotype_matrix(lines_frame(spark, {**files, "b": files["a"]}))
+    with pytest.warns(UserWarning, match="stalled"):
+        found = principal_components(matrix, tolerance=-1)
+    assert_rows(found.select("file_name", F.abs("pc1")), [("a", 1.0), ("b", 1.0), ("c", 2.0)])
+
+
 def k_means_cost(points, seed):
     chance = np.random.default_rng(seed)
 
