@@ -1,8 +1,9 @@
 """Turn chat data into canonical ``turns``: an array of ``role`` and ``text``.
 
-The *fingerprint* of a JSON record is the hash of the paths at which it has a value. A corpus has
-few fingerprints, so a layout is chosen once for each, in a catalog that also shows which shapes
-still lack a mapping. All of it is built from Spark's own functions.
+The *fingerprint* of a JSON record is the hash of the paths at which it has a value, and of those
+at which it has a null that some layout requires. A corpus has few fingerprints, so a layout is
+chosen once for each, in a catalog that also shows which shapes still lack a mapping. All of it is
+built from Spark's own functions.
 """
 
 from collections.abc import Mapping
@@ -23,6 +24,7 @@ _SAFE_RECORD_BYTES = 32 * 2**20
 # JSON escapes can make a text six times as long.
 PART_BYTES = 4 * 2**20
 _TURN_OVERHEAD_BYTES = 64
+_NULL_MARK = "=null"
 
 
 def layout_catalog(
@@ -30,10 +32,12 @@ def layout_catalog(
 ) -> DataFrame:
     """Each ``fingerprint`` of the JSON in ``record``: its ``paths``, ``n_records`` and ``layout``.
 
-    Paths are followed as deep as the deepest that a layout requires.
+    Paths are followed as deep as the deepest that a layout requires. The first layout with a value
+    at all its paths is chosen, or else the first with a value at some and a null at the others.
     """
     fitting = (
-        F.when(F.size(F.array_except(F.lit(_required_paths(layout)), "paths")) == 0, name)
+        F.when(fits(_required_paths(layout)), name)
+        for fits in (_has_values, _has_values_or_nulls)
         for name, layout in layouts.items()
     )
     return (
@@ -115,26 +119,42 @@ def _required_paths(layout: Layout) -> list[str]:
     return [path for part in layout for path in part.required_paths()]
 
 
+def _has_values(required: list[str]) -> Column:
+    return F.size(F.array_except(F.lit(required), "paths")) == 0
+
+
+def _has_values_or_nulls(required: list[str]) -> Column:
+    def is_null(path: Column) -> Column:
+        return F.array_contains("paths", F.concat(path, F.lit(_NULL_MARK)))
+
+    without_value = F.array_except(F.lit(required), "paths")
+    return (F.size(without_value) < len(required)) & F.forall(without_value, is_null)
+
+
 def _fingerprinted(records: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     required = [path for layout in layouts.values() for path in _required_paths(layout)]
     depth = max(path.count(".") + path.count("[]") + 1 for path in required)
     root = F.array(_node(F.lit(None).cast("string"), F.col("parsed")))
     parsed = evaluated_once(_parsed()).alias("parsed")
+    paths = F.array_compact(F.array_distinct(_paths_below(root, depth, required)))
     return (
         records.select(F.struct("*").alias("row"), parsed)
-        .withColumn("paths", F.sort_array(F.array_distinct(_paths_below(root, depth))))
+        .withColumn("paths", F.sort_array(paths))
         .withColumn("fingerprint", F.xxhash64("paths"))
     )
 
 
-def _paths_below(nodes: Column, depth: int) -> Column:
-    children = F.filter(
-        F.flatten(F.transform(nodes, _children)),
-        lambda child: child.value.isNotNull() & ~F.is_variant_null(child.value),
-    )
-    if depth == 1:
-        return children.path
-    return let(children, lambda level: F.concat(level.path, _paths_below(level, depth - 1)))
+def _paths_below(nodes: Column, depth: int, required: list[str]) -> Column:
+    def path_of(node: Column) -> Column:
+        has_value = node.value.isNotNull() & ~F.is_variant_null(node.value)
+        marked = F.concat(node.path, F.lit(_NULL_MARK))
+        return F.when(has_value, node.path).when(node.path.isin(required), marked)
+
+    def paths_from(level: Column) -> Column:
+        return F.concat(F.transform(level, path_of), _paths_below(level, depth - 1, required))
+
+    children = F.flatten(F.transform(nodes, _children))
+    return F.transform(children, path_of) if depth == 1 else let(children, paths_from)
 
 
 def _children(node: Column) -> Column:

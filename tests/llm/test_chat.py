@@ -48,6 +48,11 @@ RECORDS = [
         [("user", "Hi"), ("tool", ""), ("", "")],
     ),
     ({"meta": {"prompt": "Hi", "completion": "Hello"}}, None, None),
+    ({"prompt": "a", "completion": None}, "prompt_completion", [("user", "a"), ("assistant", "")]),
+    ({"prompt": "Hi", "completion": None, "response": "Hello"}, "prompt_response", EXCHANGE),
+    ({"messages": [{"role": "user", "content": None}]}, "messages", [("user", "")]),
+    ({"prompt": None, "completion": None}, None, None),
+    ({"prompt": "Hi"}, None, None),
     ({"messages": []}, None, None),
     ([1, 2], None, None),
 ]
