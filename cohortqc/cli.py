@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from cohortqc.catalog import named_queries, save_query
 from cohortqc.functions.calls import STANDARD_FILTER, CallFilter
+from cohortqc.genetics.targets import MIN_SHARE
 from cohortqc.plans.filtering import BYTES_PER_BATCH, filter_work_list
 from cohortqc.plans.full_run import run_folder
 from cohortqc.plans.ingest import ingest_study
@@ -18,6 +19,7 @@ from cohortqc.plans.publish import publish_folder
 from cohortqc.plans.regions import index_tables, save_region_calls
 from cohortqc.plans.report import report_folder
 from cohortqc.plans.stepwise import run_in_steps
+from cohortqc.plans.targets import save_shared_regions, save_target_counts
 from cohortqc.plans.verify import verify_folder
 from cohortqc.session import build_session
 from cohortqc.sources.clustered import cluster_folder
@@ -35,6 +37,8 @@ COMMANDS = {
     "scan": (save_piece_index, ["input_dir", "output_dir"]),
     "index": (index_tables, ["tables_dir", "store_dir"]),
     "lookup": (save_region_calls, ["store_dir", "output_dir"]),
+    "shared": (save_shared_regions, ["tables_dir", "output_dir"]),
+    "targets": (save_target_counts, ["tables_dir", "bed", "output_dir"]),
     "cluster": (cluster_folder, ["tables_dir", "output_dir"]),
     "query": (save_query, ["name", "tables_dir", "output_dir"]),
 }
@@ -42,6 +46,10 @@ COMMANDS = {
 # The options of the commands whose jobs have a parameter of that name.
 OPTIONS = {
     "strict_quotes": {"action": "store_true", "help": "take no pair of quotes for a slip"},
+    "resolve": {"action": "store_true", "help": "give each id the file that the names force on it"},
+    "clustered": {"action": "store_true", "help": "lay the tables out for lookups by range or id"},
+    "scatter_cells": {"action": "store_true", "help": "count crowded points in quadtree cells"},
+    "min_share": {"type": float, "default": MIN_SHARE, "help": "of the files that have blocks"},
     "resume": {"action": "store_true", "help": "go on with a stopped run"},
     "batch_bytes": {"type": int, "default": BYTES_PER_BATCH},
     "cohorts": {"nargs": "+", "help": "read only these folders"},

@@ -16,6 +16,7 @@ from cohortqc.genetics import (
     relatedness,
     sites,
     sketches,
+    targets,
     thresholds,
 )
 from cohortqc.sources.tables import read_lines, read_owners, read_table
@@ -188,3 +189,13 @@ def normalized_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def variant_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many ways the densely sequenced files spell each variant, and how often off site."""
     return alleles.variant_spellings(read_table(spark, data_dir, "dense_lines"))
+
+
+def shared_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which at least half of the study's files with blocks are well covered."""
+    return targets.shared_regions(read_lines(spark, data_dir))
+
+
+def comparable_het_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's count within the shared regions, in which genomes and panels can be compared."""
+    return targets.target_het_counts(read_lines(spark, data_dir), shared_regions(spark, data_dir))
