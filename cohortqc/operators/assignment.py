@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortqc.columns import FILE, MISSING, PERSON
+from cohortqc.columns import FILE, MISSING, MULTIPLE_MATCH, NORMAL, PERSON
 from cohortqc.functions.names import in_cohort_folder
 from cohortqc.operators.joins import attach
 from cohortqc.operators.matching import candidate_ids
@@ -68,6 +68,20 @@ def assign_files(samples: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def resolve_samples(samples: DataFrame, files: DataFrame) -> DataFrame:
+    """As ``match_samples``, but a row gets the file that the names force on its id, and no other.
+
+    Its note is then ``NORMAL``, however many files match. ``MULTIPLE_MATCH`` is left for an id with
+    a real choice, and one whose file might as well be another id's is ``CONTESTED``.
+    """
+    status = F.col("status")
+    note = F.when(status == FORCED, NORMAL).when(status == CHOICE, MULTIPLE_MATCH).otherwise(status)
+    per_id = assign_files(samples, files).select(
+        *PERSON, "n_matches", F.col("forced_file").alias("file_name"), note.alias("note")
+    )
+    return attach(samples, per_id, PERSON)
+
+
 def _offers(matches: DataFrame) -> DataFrame:
     """The first few files that are left for each id, by ``rank``. It takes that of rank 1."""
     # A file matches at most one id of each length, so this list is no longer than its name.

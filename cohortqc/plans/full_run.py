@@ -15,15 +15,23 @@ from cohortqc.sources.study import Study, study_in_folder
 from cohortqc.workspace import checkpointed, together
 
 
-def run_study(study: Study, output_dir: str, rule: CallFilter = STANDARD_FILTER) -> DataFrame:
+def run_study(
+    study: Study,
+    output_dir: str,
+    rule: CallFilter = STANDARD_FILTER,
+    resolve: bool = False,
+    clustered: bool = False,
+    scatter_cells: bool = False,
+) -> DataFrame:
     """Write every output, and return the counts of all cohorts as written.
 
     Each claimed file is read once, for its line count and its calls together, and before anything
     is written: bad input leaves an earlier run's outputs as they were. Counts reach people by
-    cohort and file name rather than through the log, which knows base names only.
+    cohort and file name rather than through the log, which knows base names only. The options
+    are those of ``verify``, ``publish`` and ``report``.
     """
     spark = study.samples.sparkSession
-    matched, work = match_study(study)
+    matched, work = match_study(study, resolve)
     filtered = filter_files(work, study.lines_of(work), rule)
     manifest, counts = together(
         spark,
@@ -31,6 +39,7 @@ def run_study(study: Study, output_dir: str, rule: CallFilter = STANDARD_FILTER)
         lambda: checkpointed(progressive_counts(matched, filtered.funnel)),
     )
     people = with_published_types(counts)
+    measured = coerce_numeric(people, ["het_count"])
     together(
         spark,
         lambda: filtered.write(output_dir, mode="overwrite"),
@@ -38,8 +47,8 @@ def run_study(study: Study, output_dir: str, rule: CallFilter = STANDARD_FILTER)
         lambda: sinks.write_work_list(manifest, output_dir),
         lambda: sinks.write_all_counts(counts, output_dir),
         lambda: sinks.write_cohort_counts(counts, output_dir),
-        lambda: sinks.write_cohort_tables(people, output_dir),
-        lambda: report(coerce_numeric(people, ["het_count"]), output_dir),
+        lambda: sinks.write_cohort_tables(people, output_dir, clustered=clustered),
+        lambda: report(measured, output_dir, scatter_cells=scatter_cells),
     )
     return read_counts(spark, f"{output_dir}/{sinks.ALL_COUNTS}")
 
@@ -50,9 +59,13 @@ def run_folder(
     output_dir: str,
     rule: CallFilter = STANDARD_FILTER,
     strict_quotes: bool = False,
+    resolve: bool = False,
+    clustered: bool = False,
+    scatter_cells: bool = False,
 ) -> DataFrame:
     """Run all five steps on a tree of cohort folders.
 
     A corrupt claimed file, or a sheet without SampleID, is an error.
     """
-    return run_study(study_in_folder(spark, input_dir, strict_quotes), output_dir, rule)
+    study = study_in_folder(spark, input_dir, strict_quotes)
+    return run_study(study, output_dir, rule, resolve, clustered, scatter_cells)

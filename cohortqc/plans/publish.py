@@ -17,7 +17,7 @@ from cohortqc.workspace import checkpointed, together
 REFUSED = "refused_counts_files"
 
 
-def publish(counts: Documents, output_dir: str) -> DataFrame:
+def publish(counts: Documents, output_dir: str, clustered: bool = False) -> DataFrame:
     """Replace the tables of the accepted files, and list the refused files beside them.
 
     Other tables in the output folder stay as they are. Returns all that is published there.
@@ -26,7 +26,9 @@ def publish(counts: Documents, output_dir: str) -> DataFrame:
     datasets = counts.accepted.select(counts_dataset("file_name").alias("dataset"))
     _, _, without_rows = together(
         people.sparkSession,
-        lambda: write_cohort_tables(people, output_dir, "dataset", keep_others=True),
+        lambda: write_cohort_tables(
+            people, output_dir, "dataset", keep_others=True, clustered=clustered
+        ),
         lambda: write_table(counts.refused, f"{output_dir}/{REFUSED}"),
         lambda: checkpointed(datasets.subtract(people.select("dataset").distinct())),
     )
@@ -35,12 +37,14 @@ def publish(counts: Documents, output_dir: str) -> DataFrame:
     return read_cohort_tables(people.sparkSession, f"{output_dir}/{COHORT_TABLES}")
 
 
-def publish_folder(spark: SparkSession, counts_dir: str, output_dir: str) -> DataFrame:
+def publish_folder(
+    spark: SparkSession, counts_dir: str, output_dir: str, clustered: bool = False
+) -> DataFrame:
     """Publish a folder's per-cohort counts files as Parquet.
 
     Finding none is an error. So is any refused file, once the others have been published.
     """
     counts = read_cohort_counts(read_counts_folder(spark, counts_dir))
-    published = publish(counts, output_dir)
+    published = publish(counts, output_dir, clustered)
     raise_if_refused(counts.refused, "file_name")
     return published

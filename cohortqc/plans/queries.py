@@ -43,6 +43,14 @@ def verify_samples(spark: SparkSession, data_dir: str, output_dir: str | None =
     return verify(study_in_tables(spark, data_dir), output_dir or new_folder(spark, "verify"))
 
 
+def resolved_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The manifest in which each id has the file that the names force on it, and no other."""
+    folder = output_dir or new_folder(spark, "verify")
+    return verify(study_in_tables(spark, data_dir), folder, resolve=True)
+
+
 def filter_gvcfs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every claimed file filtered, and return the survivors of each test per file."""
     study = study_in_tables(spark, data_dir)

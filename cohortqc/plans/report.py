@@ -5,16 +5,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortqc.operators import summary
+from cohortqc.operators.quadtree import density_cells
 from cohortqc.operators.summary import COHORT_MEASURE
 from cohortqc.sources.saved import read_cohort_folder
 from cohortqc.sources.sinks import REPORT, read_written, write_table
 from cohortqc.workspace import checkpointed, together
 
 
-def report(people: DataFrame, output_dir: str, overview: DataFrame | None = None) -> DataFrame:
+def report(
+    people: DataFrame,
+    output_dir: str,
+    overview: DataFrame | None = None,
+    scatter_cells: bool = False,
+) -> DataFrame:
     """Write the overview, summary, box, outlier and scatter tables, and return the summary.
 
     ``overview`` replaces the usual one, for people whose files had other than the usual columns.
+    ``scatter_cells`` writes a quadtree of bounded size in place of the scatter table's every point.
     """
     spark = people.sparkSession
     measured, order = together(
@@ -26,12 +33,13 @@ def report(people: DataFrame, output_dir: str, overview: DataFrame | None = None
     ordered = figures.join(order, "cohort", "left").select(
         *COHORT_MEASURE, "cohort_order", *figures.drop(*COHORT_MEASURE).columns
     )
+    points = summary.scatter_series(people)
     tables = {
         "summary": ordered,
         "overview": summary.dataset_overview(people) if overview is None else overview,
         "box_stats": summary.box_stats(measured, figures),
         "outliers": summary.outliers(people, figures),
-        "scatter": summary.scatter_series(people),
+        **({"scatter_cells": density_cells(points)} if scatter_cells else {"scatter": points}),
     }
     folder = f"{output_dir}/{REPORT}"
     writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items())
@@ -39,7 +47,9 @@ def report(people: DataFrame, output_dir: str, overview: DataFrame | None = None
     return read_written(ordered, f"{folder}/summary")
 
 
-def report_folder(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
+def report_folder(
+    spark: SparkSession, tables_dir: str, output_dir: str, scatter_cells: bool = False
+) -> DataFrame:
     """Write the report's tables for a folder of cohort Parquet files.
 
     A folder without such files, or without a cohort column in any of them, is an error.
@@ -49,5 +59,6 @@ def report_folder(spark: SparkSession, tables_dir: str, output_dir: str) -> Data
         raise ValueError(f"No Cohort column in the Parquet files of {tables_dir}")
     people = checkpointed(stacked)
     overview = summary.dataset_overview(people, len(column_names))
-    has_ids = "sample_id" in column_names
-    return report(people, output_dir, overview if has_ids else overview.drop("n_samples"))
+    if "sample_id" not in column_names:
+        overview = overview.drop("n_samples")
+    return report(people, output_dir, overview, scatter_cells)

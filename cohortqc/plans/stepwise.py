@@ -18,16 +18,18 @@ def run_in_steps(
     output_dir: str,
     rule: CallFilter = STANDARD_FILTER,
     strict_quotes: bool = False,
+    resolve: bool = False,
+    clustered: bool = False,
 ) -> DataFrame:
     """Verify, filter, merge and publish a tree of cohort folders, each step from saved files.
 
     Returns the published rows. Counts pass through the log, so files of one base name all get the
     counts of the last cohort that has it. A study without people publishes nothing.
     """
-    verify_folder(spark, input_dir, output_dir, strict_quotes)
+    verify_folder(spark, input_dir, output_dir, strict_quotes, resolve)
     filter_work_list(spark, f"{output_dir}/{WORK_LIST}", output_dir, rule)
     counts = merge_files(spark, f"{output_dir}/{MANIFEST}", f"{output_dir}/{LOG}", output_dir)
     if counts.isEmpty():
         return with_published_types(counts).select(*PUBLISHED_COLUMNS)
-    published = publish_folder(spark, f"{output_dir}/{COHORT_COUNTS}", output_dir)
+    published = publish_folder(spark, f"{output_dir}/{COHORT_COUNTS}", output_dir, clustered)
     return published.select(*PUBLISHED_COLUMNS)

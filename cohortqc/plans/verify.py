@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortqc.columns import FILE
+from cohortqc.operators.assignment import resolve_samples
 from cohortqc.operators.funnel import line_counts
 from cohortqc.operators.joins import for_each_file
 from cohortqc.operators.matching import claimed_files, match_samples, sample_manifest
@@ -11,22 +12,26 @@ from cohortqc.sources.study import Study, study_in_folder
 from cohortqc.workspace import checkpointed, together
 
 
-def match_study(study: Study) -> tuple[DataFrame, DataFrame]:
-    """The matched sheet rows, and the files to process: those that are some row's only match."""
-    matched = checkpointed(match_samples(study.samples, study.files))
+def match_study(study: Study, resolve: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The matched sheet rows, and the files to process: those that are some row's only match.
+
+    With ``resolve``, they are instead the files that the names force on some id.
+    """
+    match = resolve_samples if resolve else match_samples
+    matched = checkpointed(match(study.samples, study.files))
     files = study.files.select(*FILE, "path", "size_bytes")
     return matched, checkpointed(claimed_files(matched, files))
 
 
-def build_manifest(study: Study) -> DataFrame:
+def build_manifest(study: Study, resolve: bool = False) -> DataFrame:
     """The manifest, for which only the claimed files are read."""
-    matched, work = match_study(study)
+    matched, work = match_study(study, resolve)
     return sample_manifest(matched, for_each_file(work, line_counts(study.lines_of(work))))
 
 
-def verify(study: Study, output_dir: str) -> DataFrame:
+def verify(study: Study, output_dir: str, resolve: bool = False) -> DataFrame:
     """Write the manifest and the work list, and return the manifest."""
-    manifest = checkpointed(build_manifest(study))
+    manifest = checkpointed(build_manifest(study, resolve))
     together(
         manifest.sparkSession,
         lambda: write_manifest(manifest, output_dir),
@@ -36,7 +41,11 @@ def verify(study: Study, output_dir: str) -> DataFrame:
 
 
 def verify_folder(
-    spark: SparkSession, input_dir: str, output_dir: str, strict_quotes: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    strict_quotes: bool = False,
+    resolve: bool = False,
 ) -> DataFrame:
     """Check a tree of cohort folders: write its manifest and its work list."""
-    return verify(study_in_folder(spark, input_dir, strict_quotes), output_dir)
+    return verify(study_in_folder(spark, input_dir, strict_quotes), output_dir, resolve)

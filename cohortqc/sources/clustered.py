@@ -1,9 +1,6 @@
 """The published people as one Parquet table in which lookups skip most of the data.
 
-Folders per cohort serve only questions about a cohort. Here the rows lie in Z-order of the three
-measures, so a row group spans a small box and its statistics rule it out for a range on any of
-them. Ids are scattered by that order, so each row group has a Bloom filter on SampleID. Both are
-plain Parquet, and any reader that pushes filters down gains from them.
+Folders per cohort serve only questions about a cohort. This table has everybody in one Z-order.
 """
 
 from collections.abc import Sequence
@@ -11,32 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortqc.columns import HEADINGS, MEASURES, PUBLISHED_COLUMNS
-from cohortqc.operators.z_order import with_z_value
+from cohortqc.columns import HEADINGS, PUBLISHED_COLUMNS
 from cohortqc.sources.saved import read_cohort_folder
+from cohortqc.sources.skipping import ROWS_PER_GROUP, in_z_order, skipping_options
 from cohortqc.sources.storage import literal_path, require
-from cohortqc.workspace import checkpointed
 
 CLUSTERED_PEOPLE = "people.parquet"
-ROWS_PER_GROUP = 100_000
 
 
 def write_clustered_people(
     people: DataFrame, path: str, rows_per_group: int = ROWS_PER_GROUP
 ) -> None:
     """Replace the table at ``path`` by the six published columns, under their headings."""
-    # The hash lets several tasks share the people who are alike in all measures, or have none.
-    order = ["z_value", F.xxhash64(*PUBLISHED_COLUMNS)]
-    keyed = with_z_value(checkpointed(people.select(*PUBLISHED_COLUMNS)), MEASURES)
-    clustered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("z_value")
-    ids = HEADINGS["sample_id"]
-    options = {
-        "parquet.block.row.count.limit": rows_per_group,
-        f"parquet.enable.dictionary#{ids}": False,
-        f"parquet.bloom.filter.enabled#{ids}": True,
-        f"parquet.bloom.filter.expected.ndv#{ids}": rows_per_group,
-    }
-    clustered.withColumnsRenamed(HEADINGS).write.options(**options).parquet(path, mode="overwrite")
+    in_z_order(people).write.options(**skipping_options(rows_per_group)).parquet(path, "overwrite")
 
 
 def find_people(
@@ -47,7 +31,8 @@ def find_people(
 ) -> DataFrame:
     """The people who have one of the ids, if any are given, and lie within all the ranges.
 
-    A range is named after its measure and includes both ends, as in ``age=(30, 39)``.
+    A range is named after its measure and includes both ends, as in ``age=(30, 39)``. The path is
+    that of one table, or of the folder of all cohort tables.
     """
     table = spark.read.parquet(literal_path(require(spark, path, "Table")))
     people = table.select(*(F.col(HEADINGS[name]).alias(name) for name in PUBLISHED_COLUMNS))

@@ -90,10 +90,10 @@ def cohort_counts_sink(
 def cohort_parquet_sink(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the six published columns as one Parquet table per cohort."""
+    """Write the six published columns as one Parquet table per cohort, clustered for lookups."""
     folder = output_dir or new_folder(spark, "cohort-table")
-    people = checkpointed(counts.cohort_table(*read_study(spark, data_dir)))
-    sinks.write_cohort_tables(people, folder)
+    people = counts.cohort_table(*read_study(spark, data_dir))
+    sinks.write_cohort_tables(people, folder, clustered=True)
     return saved.read_cohort_tables(spark, f"{folder}/{sinks.COHORT_TABLES}")
 
 

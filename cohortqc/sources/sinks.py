@@ -31,6 +31,7 @@ from cohortqc.operators.joins import attach
 from cohortqc.operators.logs import log_lines
 from cohortqc.operators.tasks import shuffle_partitions, spread, with_part
 from cohortqc.sources.files import list_folder, list_inside, rename_files
+from cohortqc.sources.skipping import ROWS_PER_GROUP, in_z_order, skipping_options
 from cohortqc.sources.storage import entry_names, exists, literal_path
 from cohortqc.sources.text_files import write_lines
 
@@ -120,15 +121,24 @@ def write_cohort_counts(counts: DataFrame, output_dir: str, by: Sequence[str] =
 
 
 def write_cohort_tables(
-    people: DataFrame, output_dir: str, dataset: str = "cohort", keep_others: bool = False
+    people: DataFrame,
+    output_dir: str,
+    dataset: str = "cohort",
+    keep_others: bool = False,
+    clustered: bool = False,
+    rows_per_group: int = ROWS_PER_GROUP,
 ) -> None:
     """The six published columns as Parquet, one table per value of the ``dataset`` column.
 
-    With ``keep_others``, only the tables that have rows here are replaced.
+    With ``keep_others``, only the tables that have rows here are replaced. ``clustered`` tables
+    cost a sort, and let a lookup by range or id skip most of their groups of ``rows_per_group``.
     """
-    by = ["dataset"]
-    rows = _headed(people.withColumn("dataset", F.col(dataset)), PUBLISHED_COLUMNS, by)
-    _replacing(_gathered(rows, by), by, keep_others).parquet(f"{output_dir}/{COHORT_TABLES}")
+    by, named = ["dataset"], people.withColumn("dataset", F.col(dataset))
+    if clustered:
+        rows, options = in_z_order(named, by), skipping_options(rows_per_group)
+    else:
+        rows, options = _gathered(_headed(named, PUBLISHED_COLUMNS, by), by), {}
+    _replacing(rows, by, keep_others).options(**options).parquet(f"{output_dir}/{COHORT_TABLES}")
 
 
 def write_empty_cohort_tables(people: DataFrame, datasets: DataFrame, output_dir: str) -> None:

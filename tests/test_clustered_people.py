@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortqc.columns import HEADINGS
 from cohortqc.operators.z_order import with_z_value
 from cohortqc.sources.clustered import find_people, write_clustered_people
+from cohortqc.sources.sinks import COHORT_TABLES, write_cohort_tables
 from tests.builders import frame
 
 N_PEOPLE, ROWS_PER_GROUP = 128_000, 500
@@ -66,6 +67,18 @@ def test_clustering_keeps_every_row(spark, tables):
     assert clustered.count() == N_PEOPLE and plain.exceptAll(clustered).isEmpty()
 
 
+def test_tables_per_cohort_keep_their_rows_and_skip_row_groups_too(spark, tables, tmp_path):
+    people, path = find_people(spark, tables[0]), f"{tmp_path}/{COHORT_TABLES}"
+    write_cohort_tables(people, str(tmp_path), clustered=True, rows_per_group=ROWS_PER_GROUP)
+    assert spark.read.parquet(path).filter("dataset = Cohort").count() == N_PEOPLE
+    assert people.exceptAll(find_people(spark, path)).isEmpty()
+    box = {"age": (31, 39), "iq": (130, 140), "het_count": (100, 300)}
+    for wanted, most_groups in [(box, 32), ({"sample_ids": [people.first().sample_id]}, 6)]:
+        rows, n_groups = rows_and_groups_read(find_people(spark, path, **wanted))
+        assert rows == sorted(find_people(spark, tables[0], **wanted).collect()) != []
+        assert n_groups <= most_groups
+
+
 def test_the_curve_follows_ranks_and_not_values(spark):
     values = [-1e9, 0.1, 0.2, 1e30]
     points = frame(spark, [(x, y) for y in values for x in values], "x double, y double")
