@@ -1,15 +1,24 @@
 """Merge each cohort's per-person files into one position-sorted multi-sample variant file.
 
 A joint file has a cell for every site and person, but only its text is that dense. Sites and people
-are numbered, a reference block becomes a range of site numbers, and each tile, some sites by one
-panel of people, is filled in within one task. The panels' pieces of a line meet as it is written.
+are numbered, and a reference block becomes a range of site numbers. Only those sparse rows are
+shuffled, to the *parts* of the file. A task fills in its part one *tile* of whole lines at a time,
+and compresses that straight into the output, so the dense text is never shuffled or sorted.
 """
 
+import gzip
+import re
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cohortqc.columns import FILE, SITE
 from cohortqc.functions.calls import HOM_REF
@@ -17,14 +26,16 @@ from cohortqc.functions.text import as_integer, matches_whole
 from cohortqc.operators.joins import attach, attach_measured
 from cohortqc.operators.records import decode, located
 from cohortqc.operators.running import position_bucket, with_row_number, with_running
-from cohortqc.operators.tasks import shuffle_partitions, spread_by
-from cohortqc.sources.sinks import write_ordered_text
-from cohortqc.workspace import checkpointed
+from cohortqc.operators.tasks import partitions_for, shuffle_partitions, tasks_needed
+from cohortqc.sources.storage import draft_folder, full_path
+from cohortqc.sources.text_files import Drafts, publish_drafts
+from cohortqc.workspace import checkpointed, stored
 
 JOINT_FOLDER = "joint_vcf"
+JOINT_SUFFIX = ".vcf.gz"
 PEOPLE_PER_PANEL = 10_000
 SITES_PER_TILE = 512
-PANEL = ["cohort", "panel"]
+COMPRESSION_LEVEL = 6
 
 # The ALT entries that stand for "any other allele" or for none.
 PLACEHOLDER_ALLELES = ("<NON_REF>", "<*>", ".", "")
@@ -34,15 +45,19 @@ META_LINES = (
     '##FORMAT=<ID=GT,Number=1,Type=String,Description="Genotype">',
 )
 FIXED_HEADINGS = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT"
-FIXED_FIELDS = "%s\t%d\t.\t%s\t%s\t.\t.\tNS=%d\tGT"
+FIXED_FIELDS = b"%s\t%d\t.\t%s\t%s\t.\t.\tNS=%d\tGT"
 UNKNOWN, FROM_BLOCK = "./.", "0/0"
 
 _RECORD = ["cohort", *SITE, "ref"]
 _SHOWN = ["site_no", *SITE, "ref", "alt"]
-_RENDERED = (
-    "cohort string, panel bigint, site_no bigint, chrom string, pos bigint, ref string, "
-    "alt string, n_people bigint, n_called bigint, n_from_blocks bigint, text string"
+_WRITTEN = (
+    "cohort string, site_no bigint, chrom string, pos bigint, ref string, alt string, "
+    "n_people bigint, n_called bigint, n_from_blocks bigint, own_calls string, "
+    "path string, new_path string"
 )
+_HEADING_TILE = -1
+# The characters that Spark escapes in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
 def write_joint_files(
@@ -63,89 +78,125 @@ def write_joint_files(
 
     Returns a row per written record. ``own_calls`` gives the genotypes that come from records, as
     tab-separated ``id=genotype``, and ``n_from_blocks`` counts those that come from blocks.
+
+    A tile has at most ``people_per_panel`` times ``sites_per_tile`` cells, or else a single line.
     """
-    people = checkpointed(_person_columns(owners, people_per_panel))
-    panels = _panels(people)
-    cells = checkpointed(_cells(people, panels.drop("text"), lines, sites_per_tile))
-    tiles = spread_by(cells, [*PANEL, "tile"])
-    pieces = tiles.applyInArrow(lambda tile: _render_tile(tile, is_dense=True), _RENDERED)
-    _write(pieces.unionByName(panels, allowMissingColumns=True), f"{output_dir}/{JOINT_FOLDER}")
-    sparse = tiles.applyInArrow(lambda tile: _render_tile(tile, is_dense=False), _RENDERED)
-    records = _joined(sparse.withColumn("joint_file", _file_name()), ["cohort", "joint_file"])
-    return records.withColumnRenamed("text", "own_calls")
-
-
-def _file_name() -> Column:
-    return F.concat("cohort", F.lit(".vcf.gz"))
-
-
-def _joined(pieces: DataFrame, keys: list[str]) -> DataFrame:
-    """Each record with its panels' counts added up, and their ``text``s side by side."""
-    counts = (F.sum(name).alias(name) for name in ("n_people", "n_called", "n_from_blocks"))
-    texts = F.sort_array(F.collect_list(F.struct("panel", "text")))["text"]
-    text = F.array_join(F.array_remove(texts, ""), "\t")
-    return pieces.groupBy(*keys, *_SHOWN).agg(*counts, text.alias("text"))
-
-
-def _write(pieces: DataFrame, folder: str) -> None:
-    """The pieces without a ``site_no`` are those of the heading line, and so come first."""
-    named = pieces.withColumn("file", _file_name())
-    ranged = named.repartitionByRange(shuffle_partitions(pieces), "file", "site_no")
-    fields = F.format_string(FIXED_FIELDS, *SITE, "ref", "alt", "n_called")
-    start = F.when(F.isnull("site_no"), "\n".join([*META_LINES, FIXED_HEADINGS])).otherwise(fields)
-    lines = _joined(ranged, ["file"]).withColumn("line", F.concat_ws("\t", start, "text"))
-    lines = lines.withColumnRenamed("site_no", "place")
-    write_ordered_text(lines, folder, ["file"], compression="gzip")
-
-
-def _person_columns(owners: DataFrame, people_per_panel: int) -> DataFrame:
-    """Give each claimed file its ``panel``, its ``place`` there, and its column's heading."""
+    people = checkpointed(_person_columns(owners))
+    calls = stored(_calls(people, lines))
+    cells = _cells(people, calls, people_per_panel * sites_per_tile, sites_per_tile)
+    cells = cells.unionByName(_headings(people, people_per_panel), allowMissingColumns=True)
+    ordered = _in_file_order(cells, partitions_for(calls, calls.count()))
+    root = full_path(lines.sparkSession, f"{output_dir}/{JOINT_FOLDER}")
+    schema = StructType.fromDDL(_WRITTEN)
+    with draft_folder(lines.sparkSession, root) as drafts:
+        write = partial(_draft_parts, folder=drafts, root=root, schema=to_arrow_schema(schema))
+        written = stored(ordered.mapInArrow(write, schema))
+        publish_drafts(written.select("path", "new_path").dropna(), root, "overwrite")
+    joint_file = F.concat("cohort", F.lit(JOINT_SUFFIX)).alias("joint_file")
+    return written.filter(F.isnull("path")).select(
+        "cohort", joint_file, *_SHOWN, "n_people", "n_called", "n_from_blocks", "own_calls"
+    )
+
+
+def _person_columns(owners: DataFrame) -> DataFrame:
+    """Give each claimed file its ``place`` in its cohort, and its column's heading."""
     numbered = with_row_number(
         checkpointed(owners), "no", ["cohort"], ["row_no"], F.shiftright("row_no", 16)
     )
     return numbered.select(
         *FILE,
-        F.floor((F.col("no") - 1) / people_per_panel).alias("panel"),
-        ((F.col("no") - 1) % people_per_panel).alias("place"),
+        (F.col("no") - 1).alias("place"),
         F.coalesce(F.nullif("sample_id", F.lit("")), "file_name").alias("heading"),
     )
 
 
-def _panels(people: DataFrame) -> DataFrame:
-    """Each panel's number of people, and its ``text`` in the heading line."""
+def _headings(people: DataFrame, people_per_panel: int) -> DataFrame:
+    """The heading line, in a piece for each panel of people. It opens the first part."""
     headings = F.sort_array(F.collect_list(F.struct("place", "heading")))["heading"]
-    text = F.array_join(headings, "\t").alias("text")
-    return people.groupBy(*PANEL).agg(F.count("*").alias("n_people"), text)
+    return (
+        people.groupBy("cohort", F.floor(F.col("place") / people_per_panel).alias("panel"))
+        .agg(F.array_join(headings, "\t").alias("heading"))
+        .withColumnRenamed("panel", "place")
+        .withColumns({"part": F.lit(0), "tile": F.lit(_HEADING_TILE)})
+    )
 
 
-def _cells(
-    people: DataFrame, panels: DataFrame, lines: DataFrame, sites_per_tile: int
-) -> DataFrame:
-    """All that each tile needs, stacked: its records, its people's own calls, and their blocks."""
+def _calls(people: DataFrame, lines: DataFrame) -> DataFrame:
     bases = {name: F.translate(name, "acgtn", "ACGTN") for name in ("ref", "alt")}
-    calls = checkpointed(
+    return (
         located(decode(attach_measured(lines, people, FILE)))
         .withColumns({"ref": bases["ref"], "alts": F.split(bases["alt"], ",")})
-        .select(*PANEL, "place", "heading", "line_no", *SITE, "block_end", "ref", "alts", "gt")
+        .select("cohort", "place", "heading", "line_no", *SITE, "block_end", "ref", "alts", "gt")
     )
+
+
+def _cells(
+    people: DataFrame, calls: DataFrame, cells_per_tile: int, sites_per_tile: int
+) -> DataFrame:
+    """All that each ``part`` and ``tile`` needs, stacked: records, own calls, and blocks."""
     is_variant = F.col("block_end").isNull() & (F.size(_real_alleles()) > 0)
     variants = calls.filter(is_variant)
     blocks = calls.filter(~is_variant & F.col("gt").isin(*HOM_REF)).select(
-        *PANEL, "place", *SITE, F.coalesce("block_end", "pos").alias("end")
+        "cohort", "place", *SITE, F.coalesce("block_end", "pos").alias("end")
     )
     sites, borders = _numbered(variants, blocks)
-    distinct_calls = variants.groupBy(*_RECORD, "panel", "place", "heading", "alts", "gt").agg(
-        F.max("line_no").alias("line_no")
+    own_calls = attach(variants, sites, _RECORD).select(
+        "cohort", "place", "heading", "line_no", "site_no", _renumbered_genotype().alias("gt")
     )
-    own_calls = attach(distinct_calls, sites, _RECORD).select(
-        *PANEL, "place", "heading", "line_no", "site_no", _renumbered_genotype().alias("gt")
+    cells = (
+        sites.withColumn("alt", F.array_join("merged", ","))
+        .drop("merged")
+        .unionByName(own_calls, allowMissingColumns=True)
+        .unionByName(_block_ranges(blocks, borders), allowMissingColumns=True)
     )
-    records = attach(sites, panels, ["cohort"]).withColumn("alt", F.array_join("merged", ","))
+    layouts = checkpointed(_layouts(people, calls, sites, cells_per_tile, sites_per_tile))
+    # A block enters each part that it touches once, and is carried on from tile to tile there.
+    first, length = F.col("site_no"), F.col("part_length")
+    last = F.coalesce(F.col("stop") - 1, first)
     return (
-        records.drop("merged")
-        .unionByName(own_calls, allowMissingColumns=True)
-        .withColumn("tile", F.floor(F.col("site_no") / sites_per_tile))
-        .unionByName(_block_ranges(blocks, borders, sites_per_tile), allowMissingColumns=True)
+        attach_measured(cells, layouts, ["cohort"])
+        .withColumn("part", F.explode(F.sequence(F.floor(first / length), F.floor(last / length))))
+        .withColumn("site_no", F.greatest(first, F.col("part") * length))
+        .withColumn("tile", F.floor(first % length / F.col("tile_length")))
+        .drop("part_length", "tile_length")
+    )
+
+
+def _layouts(
+    people: DataFrame, calls: DataFrame, sites: DataFrame, cells_per_tile: int, sites_per_tile: int
+) -> DataFrame:
+    """Each cohort's ``n_people``, and the number of records in one of its parts and tiles."""
+    n_people, n_sites = F.col("n_people"), F.col("n_sites")
+    n_full_tiles = F.ceil(n_people * n_sites / cells_per_tile)
+    n_parts = F.greatest("n_tasks", F.least(n_full_tiles, F.lit(shuffle_partitions(calls))))
+    fitting = F.greatest(F.floor(cells_per_tile / n_people), F.lit(1))
+    return (
+        people.groupBy("cohort")
+        .agg(F.count("*").alias("n_people"))
+        .join(sites.groupBy("cohort").agg(F.count("*").alias("n_sites")), "cohort")
+        .join(calls.groupBy("cohort").agg(tasks_needed().alias("n_tasks")), "cohort")
+        .select(
+            "cohort",
+            "n_people",
+            F.ceil(n_sites / n_parts).alias("part_length"),
+            F.least(fitting, F.lit(sites_per_tile)).alias("tile_length"),
+        )
+    )
+
+
+def _in_file_order(cells: DataFrame, n_partitions: int) -> DataFrame:
+    """Deal the parts out in turn. A cell keeps its last call and the longest block from there."""
+    task = F.pmod(F.hash("cohort") + F.col("part"), F.lit(n_partitions)).cast("int")
+    order = ["task", "cohort", "part", "tile", "site_no", "place", "is_block"]
+    cell = Window.partitionBy(*order).orderBy("line_no", "stop")
+    return (
+        cells.withColumn("task", task)
+        .repartitionById(n_partitions, "task")
+        .withColumn("is_block", F.col("stop").isNotNull())
+        .withColumn("is_superseded", F.lead("task").over(cell).isNotNull())
+        .filter(~F.col("is_superseded"))
+        .sortWithinPartitions(*order)
+        .drop("task", "is_block", "is_superseded", "line_no")
     )
 
 
@@ -168,31 +219,23 @@ def _numbered(variants: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFr
     is_site = F.col("merged").isNotNull()
     # A border has no REF, so it sorts before the records at its own position.
     counted = with_running(
-        checkpointed(sites.unionByName(borders, allowMissingColumns=True)),
+        stored(sites.unionByName(borders, allowMissingColumns=True)),
         keys=["cohort"],
         order=["pos", "ref"],
         bucket=karyotype_order,
         before={"site_no": (F.sum, is_site.cast("int"))},
     )
-    points = checkpointed(counted.fillna(0, ["site_no"]))
+    points = stored(counted.fillna(0, ["site_no"]))
     return points.filter(is_site), points.filter(~is_site).select("cohort", *SITE, "site_no")
 
 
-def _block_ranges(blocks: DataFrame, borders: DataFrame, sites_per_tile: int) -> DataFrame:
-    """Each block as the records from ``site_no`` up to ``stop``, once for each tile they touch."""
+def _block_ranges(blocks: DataFrame, borders: DataFrame) -> DataFrame:
+    """Each block as the records from ``site_no`` up to ``stop``, if it covers any."""
     stops = borders.select(
         "cohort", "chrom", (F.col("pos") - 1).alias("end"), F.col("site_no").alias("stop")
     )
     ranges = attach(attach(blocks, borders, ["cohort", *SITE]), stops, ["cohort", "chrom", "end"])
-    first, last = F.col("site_no"), F.col("stop") - 1
-    tiles = F.sequence(F.floor(first / sites_per_tile), F.floor(last / sites_per_tile))
-    return (
-        ranges.filter(first <= last)
-        .withColumn("tile", F.explode(tiles))
-        .withColumn("site_no", F.greatest(first, F.col("tile") * sites_per_tile))
-        .groupBy(*PANEL, "tile", "place", "site_no")
-        .agg(F.max("stop").alias("stop"))
-    )
+    return ranges.filter("site_no < stop").select("cohort", "place", "site_no", "stop")
 
 
 def _renumbered_genotype() -> Column:
@@ -213,17 +256,56 @@ def _renumbered_genotype() -> Column:
     )
 
 
-def _render_tile(cells: pa.Table, is_dense: bool) -> pa.Table:
-    """One tile's records. Their ``text`` has all genotypes if dense, else the own calls by name.
-
-    The tile is a grid of records by people, each cell holding an index into ``genotypes``.
-    """
-    records = cells.filter(cells["n_people"].is_valid()).sort_by("site_no")
-    first_no, n_people = records["site_no"][0].as_py(), records["n_people"][0].as_py()
-    blocks = cells.filter(cells["stop"].is_valid())
-    grid = _block_coverage(blocks, first_no, len(records), n_people)
-
-    calls = _latest_calls(cells.filter(cells["gt"].is_valid()), n_people)
+def _draft_parts(
+    batches: Iterator[pa.RecordBatch], folder: str, root: str, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Write a task's parts. Yields their records, and a row with the two paths of each part."""
+    drafts = Drafts(folder)
+    for (cohort, part), own in groupby(_cut_at_tiles(batches), partial(_first, ["cohort", "part"])):
+        with drafts.open() as (path, output):
+            for text, records in _render_part(own):
+                output.write(gzip.compress(text, COMPRESSION_LEVEL, mtime=0))
+                for batch in records:
+                    no_path = pa.nulls(len(batch), pa.string())
+                    yield pa.record_batch([*batch.columns, no_path, no_path], schema=schema)
+        name = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", f"{cohort}{JOINT_SUFFIX}")
+        move = {"path": path, "new_path": f"{root}/file={name}/part-{part:06}.txt.gz"}
+        yield pa.RecordBatch.from_pylist([move], schema)
+
+
+def _cut_at_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        ends = [pc.run_end_encode(batch[key]).run_ends for key in ("cohort", "part", "tile")]
+        for start, end in pairwise([0, *np.unique(np.concatenate(ends)).tolist()]):
+            yield batch[start:end]
+
+
+def _first(names: list[str], rows: pa.RecordBatch | pa.Table) -> tuple:
+    return tuple(rows[name][0].as_py() for name in names)
+
+
+def _render_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, list[pa.RecordBatch]]]:
+    """The text and the records of one tile after another."""
+    covered_until = None
+    for (tile,), own in groupby(batches, partial(_first, ["tile"])):
+        cells = pa.Table.from_batches(list(own))
+        if tile == _HEADING_TILE:
+            start = "\n".join([*META_LINES, FIXED_HEADINGS]).encode()
+            yield b"\t".join([start, *_as_bytes(cells["heading"])]) + b"\n", []
+            continue
+        if covered_until is None:
+            covered_until = np.zeros(_first(["n_people"], cells), np.int64)
+        yield _render_tile(cells, covered_until)
+
+
+def _render_tile(cells: pa.Table, covered_until: np.ndarray) -> tuple[bytes, list[pa.RecordBatch]]:
+    """The tile is a grid of records by people, each cell holding an index into ``genotypes``."""
+    records = cells.select(["cohort", *_SHOWN, "n_people"]).filter(cells["alt"].is_valid())
+    first_no = records["site_no"][0].as_py()
+    blocks = cells.select(["site_no", "place", "stop"]).filter(cells["stop"].is_valid())
+    grid = _block_coverage(blocks, first_no, len(records), covered_until)
+
+    calls = cells.select(["site_no", "place", "heading", "gt"]).filter(cells["gt"].is_valid())
     call_rows = calls["site_no"].to_numpy() - first_no
     own = calls["gt"].combine_chunks().dictionary_encode()
     genotypes = [UNKNOWN, FROM_BLOCK, *own.dictionary.to_pylist()]
@@ -232,39 +314,45 @@ def _render_tile(cells: pa.Table, is_dense: bool) -> pa.Table:
     n_from_blocks = np.count_nonzero(grid == 1, axis=1)
     is_called = np.array(pc.match_substring_regex(calls["gt"], "[0-9]"), bool)
     n_called = n_from_blocks + np.bincount(call_rows[is_called], minlength=len(records))
-    text = _all_genotypes(grid, genotypes) if is_dense else _own_calls(calls, call_rows, len(grid))
-    return (
-        records.select([*PANEL, *_SHOWN, "n_people"])
-        .append_column("n_called", pa.array(n_called))
+    records = (
+        records.append_column("n_called", pa.array(n_called))
         .append_column("n_from_blocks", pa.array(n_from_blocks))
-        .append_column("text", text)
+        .append_column("own_calls", _own_calls(calls, call_rows, len(grid)))
     )
+    return _lines(records, grid, genotypes), records.to_batches()
+
 
+def _block_coverage(
+    blocks: pa.Table, first_no: int, n_records: int, covered_until: np.ndarray
+) -> np.ndarray:
+    """A grid with 1 wherever one of a person's blocks covers a record, and 0 elsewhere.
 
-def _block_coverage(blocks: pa.Table, first_no: int, n_records: int, n_people: int) -> np.ndarray:
-    """A grid with 1 wherever one of a person's blocks covers a record, and 0 elsewhere."""
-    starts, stops = (blocks[name].to_numpy() - first_no for name in ("site_no", "stop"))
-    grid = np.zeros((n_records, n_people), np.int32)
-    grid[starts, blocks["place"].to_numpy()] = np.minimum(stops, n_records)
-    covered_until = np.zeros(n_people, np.int32)
+    ``covered_until`` has each person's furthest ``stop`` so far, and is updated for the next tile.
+    """
+    places, stops = blocks["place"].to_numpy(), blocks["stop"].to_numpy()
+    grid = np.zeros((n_records, len(covered_until)), np.int32)
+    grid[blocks["site_no"].to_numpy() - first_no, places] = np.minimum(stops - first_no, n_records)
+    reach = np.clip(covered_until - first_no, 0, n_records).astype(np.int32)
     for number, row in enumerate(grid):
-        covered_until = np.maximum(covered_until, row)
-        row[:] = covered_until > number
+        np.maximum(reach, row, out=reach)
+        row[:] = reach > number
+    np.maximum.at(covered_until, places, stops)
     return grid
 
 
-def _latest_calls(calls: pa.Table, n_people: int) -> pa.Table:
-    """The last call in each cell, in the order of the grid."""
-    calls = calls.sort_by([("line_no", "descending")])
-    cell = calls["site_no"].to_numpy() * n_people + calls["place"].to_numpy()
-    return calls.take(np.unique(cell, return_index=True)[1])
+def _as_bytes(texts: pa.ChunkedArray) -> list[bytes]:
+    return texts.cast(pa.binary()).to_numpy().tolist()
 
 
-def _all_genotypes(grid: np.ndarray, genotypes: list[str]) -> pa.Array:
-    """Each row of the grid as text. NumPy pads the genotypes to one width with zero bytes."""
+def _lines(records: pa.Table, grid: np.ndarray, genotypes: list[str]) -> bytes:
+    """Each record with its row of the grid. NumPy pads genotypes to one width with zero bytes."""
     padded = np.array([f"\t{genotype}".encode() for genotype in genotypes])
-    texts = [padded.take(row).tobytes().translate(None, b"\0")[1:] for row in grid]
-    return pa.array(texts, pa.string())
+    chroms, refs, alts = (_as_bytes(records[name]) for name in ("chrom", "ref", "alt"))
+    positions, n_called = (records[name].to_numpy().tolist() for name in ("pos", "n_called"))
+    return b"".join(
+        FIXED_FIELDS % fields + padded.take(row).tobytes().translate(None, b"\0") + b"\n"
+        for fields, row in zip(zip(chroms, positions, refs, alts, n_called), grid)
+    )
 
 
 def _own_calls(calls: pa.Table, call_rows: np.ndarray, n_records: int) -> pa.Array:

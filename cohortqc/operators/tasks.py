@@ -1,24 +1,37 @@
 """Partitioning for stages whose work is far greater than their input."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortqc.operators.joins import attach
 
+ROWS_PER_TASK = 250_000
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by the keys over all shuffle partitions.
+def partitions_for(rows: DataFrame, n_rows: int) -> int:
+    """All shuffle partitions, or more if those would each get over ``ROWS_PER_TASK``."""
+    return max(shuffle_partitions(rows), math.ceil(n_rows / ROWS_PER_TASK))
+
+
+def tasks_needed() -> Column:
+    """An aggregate: over how many tasks a group's rows should be divided."""
+    return F.ceil(F.count("*") / ROWS_PER_TASK)
+
+
+def spread(rows: DataFrame, keys: Sequence[str], n_rows: int = 0) -> DataFrame:
+    """Partition by the keys over all shuffle partitions, or over as many as ``n_rows`` need.
 
     Adaptive execution merges partitions that hold few bytes. That would serialise groups that are
     small going in but costly to process, so the partition count is stated outright.
     """
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    return rows.repartition(partitions_for(rows, n_rows), *keys)
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> GroupedData:

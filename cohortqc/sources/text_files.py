@@ -104,14 +104,18 @@ def _finish(pieces: DataFrame, names: DataFrame | None, drafts: str, root: str,
         pieces = pieces.unionByName(names, allowMissingColumns=True)
     ordered = spread(pieces, ["name"]).sortWithinPartitions("name", "line_no")
     join = partial(_draft_whole_files, folder=drafts, root=root)
-    written = stored(ordered.mapInArrow(join, "path string, new_path string"))
+    publish_drafts(stored(ordered.mapInArrow(join, "path string, new_path string")), root, mode)
+
+
+def publish_drafts(written: DataFrame, root: str, mode: str) -> None:
+    """Apply the save ``mode`` to ``root``, and move each draft from ``path`` to ``new_path``."""
     if mode != "append":
         _begin_dataset(written, root, mode)
     rename_files(written)
-    mark_complete(pieces.sparkSession, root)
+    mark_complete(written.sparkSession, root)
 
 
-class _Drafts:
+class Drafts:
     """Every attempt of a task has drafts of its own, and only one attempt's rows go on."""
 
     def __init__(self, folder: str):
@@ -119,21 +123,27 @@ class _Drafts:
         self._file_system, self._inside = locate(self._folder)
         self._file_system.create_dir(self._inside)
 
-    def write(self, name: str, contents: Iterable[bytes]) -> str:
-        """Write the draft of a file, and return its path."""
+    @contextmanager
+    def open(self) -> Iterator[tuple[str, pa.NativeFile]]:
+        """The path of a new draft, and the stream that fills it."""
         number = next(self._numbers)
         with self._file_system.open_output_stream(f"{self._inside}/{number}") as output:
+            yield f"{self._folder}/{number}", output
+
+    def write(self, name: str, contents: Iterable[bytes]) -> str:
+        """Write the draft of a file, and return its path."""
+        with self.open() as (path, output):
             output.writelines(contents)
             if not output.tell():
                 output.write(encoded(name, b""))
-        return f"{self._folder}/{number}"
+        return path
 
 
 def _draft_first_stretches(
     batches: Iterator[pa.RecordBatch], folder: str
 ) -> Iterator[pa.RecordBatch]:
     def drafted() -> Iterator[dict]:
-        drafts = _Drafts(folder)
+        drafts = Drafts(folder)
         pieces = (row for batch in _encode_stretches(batches) for row in batch.to_pylist())
         for (name, stretch), own in groupby(pieces, itemgetter("name", "stretch")):
             if stretch == 0:
@@ -150,7 +160,7 @@ def _draft_first_stretches(
 def _draft_whole_files(
     batches: Iterator[pa.RecordBatch], folder: str, root: str
 ) -> Iterator[pa.RecordBatch]:
-    drafts, paths, new_paths = _Drafts(folder), [], []
+    drafts, paths, new_paths = Drafts(folder), [], []
     rows = (row for batch in batches for row in batch.to_pylist())
     for name, own in groupby(rows, itemgetter("name")):
         pieces = (piece for piece in own if piece["content"] or piece["draft"])
