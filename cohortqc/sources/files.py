@@ -61,13 +61,15 @@ def with_sizes(files: DataFrame) -> DataFrame:
     return per_path(files, files.columns, "size_bytes bigint", _size)
 
 
-def read_gzip_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+def read_gzip_lines(
+    files: DataFrame, keep: Sequence[str], by: Sequence[str] = ("path",)
+) -> DataFrame:
     """The ``line_no`` (from 1) and ``line`` of the gzip file at each ``path``.
 
     Bytes that are not UTF-8 are replaced, and LF, CRLF and CR all end a line. A corrupt file is an
-    error.
+    error. Files that agree in the columns ``by`` are read by one task.
     """
-    chunks = per_path(files, keep, "lines_before bigint, lines array<string>", _numbered_chunks)
+    chunks = per_path(files, keep, "lines_before bigint, lines array<string>", _numbered_chunks, by)
     return one_per_line(chunks, keep)
 
 

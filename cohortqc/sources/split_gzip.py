@@ -58,7 +58,10 @@ def read_ordered_lines(
 
 
 def read_numbered_lines(
-    files: DataFrame, keep: Sequence[str], range_bytes: int = RANGE_BYTES
+    files: DataFrame,
+    keep: Sequence[str],
+    range_bytes: int = RANGE_BYTES,
+    by: Sequence[str] = ("path",),
 ) -> DataFrame:
     """The very rows of ``read_gzip_lines``, with large block gzip files read by many tasks.
 
@@ -69,7 +72,7 @@ def read_numbered_lines(
     sniffed = per_path(large, files.columns, "has_blocks boolean", _has_blocks)
     split = checkpointed(sniffed.filter("has_blocks"))
     if split.isEmpty():
-        return read_gzip_lines(files, keep)
+        return read_gzip_lines(files, keep, by)
     pieces = stored(read_pieces(split, list({*keep, "path"}), range_bytes))
     counts = pieces.groupBy("path", "range_no").agg(F.sum("n_lines").alias("n_lines"))
     so_far = F.sum("n_lines").over(Window.partitionBy("path").orderBy("range_no"))
@@ -77,7 +80,7 @@ def read_numbered_lines(
     placed = attach_measured(pieces, starts, ["path", "range_no"])
     placed = placed.withColumn("lines_before", F.col("earlier") + F.col("lines_before"))
     whole = files.join(split.select("path"), "path", "left_anti")
-    return read_gzip_lines(whole, keep).union(one_per_line(placed, keep))
+    return read_gzip_lines(whole, keep, by).union(one_per_line(placed, keep))
 
 
 def _has_blocks(file: dict) -> Iterator[dict]:

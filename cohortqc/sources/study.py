@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from cohortqc.columns import FILE, SHEET_COLUMNS
 from cohortqc.functions.names import SHEET_NAME, in_cohort_folder
-from cohortqc.operators.joins import only_of
+from cohortqc.operators.joins import attach, only_of
 from cohortqc.operators.named_cells import raise_if_refused, read_by_name
+from cohortqc.operators.tasks import shuffle_partitions
 from cohortqc.sources.files import list_folder, list_inside, read_sheet_records
 from cohortqc.sources.split_gzip import read_numbered_lines, read_ordered_lines
 from cohortqc.sources.tables import read_study
 from cohortqc.workspace import checkpointed
 
+BUNDLES_PER_TASK = 4
+MIN_BUNDLE_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class Study:
@@ -76,8 +80,17 @@ def read_sample_sheets(files: DataFrame, strict_quotes: bool = False) -> DataFra
 
 
 def read_variant_lines(files: DataFrame) -> DataFrame:
-    """The lines of the listed files, numbered from 1 without gaps."""
-    return read_numbered_lines(files, FILE)
+    """The lines of the listed files, numbered from 1 without gaps.
+
+    Tasks read bundles of files from one cohort. A table split by cohort thus gets a part for each
+    bundle, and not one for every cohort from every task.
+    """
+    n_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
+    bundle_bytes = max(n_bytes // (BUNDLES_PER_TASK * shuffle_partitions(files)), MIN_BUNDLE_BYTES)
+    n_bundles = (F.floor(F.sum("size_bytes") / bundle_bytes) + 1).alias("n_bundles")
+    sized = attach(files, files.groupBy("cohort").agg(n_bundles), ["cohort"])
+    bundled = sized.withColumn("bundle", F.pmod(F.xxhash64("file_name"), "n_bundles"))
+    return read_numbered_lines(bundled, FILE, by=["cohort", "bundle"])
 
 
 def scan_variant_lines(files: DataFrame) -> DataFrame:
