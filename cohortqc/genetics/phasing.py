@@ -27,11 +27,12 @@ from cohortqc.operators.funnel import het_counts
 from cohortqc.operators.joins import attach, attach_measured, for_each_file, only_of
 from cohortqc.operators.records import decode, files_of
 from cohortqc.operators.running import position_bucket, with_row_number, with_running
-from cohortqc.operators.tasks import spread_by
+from cohortqc.operators.tasks import spread, spread_by
 from cohortqc.workspace import checkpointed
 
 WINDOW_SITES = 12
 WINDOW_STEP = 4
+WINDOWS_PER_STRETCH = 2**14
 MIN_PHASED_CARRIERS = 2
 # The chance that a haplotype differs at a site from the known one that it descends from.
 MISMATCH_RATE = 0.01
@@ -64,7 +65,8 @@ def phase_calls(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -> DataFra
             (_is_unphased() & rule.is_supported()).eqNullSafe(True).alias("is_supported"),
         )
     )
-    chained = _chained(_linked(calls, _scaffold(calls)))
+    n_calls = calls.count()
+    chained = _chained(_linked(calls, _scaffold(calls, n_calls), n_calls))
     placed = attach(calls.filter(_is_unphased()), chained, [*FILE, *SITE], "left")
     placed = placed.withColumn("phase", F.when(F.col("gt").isin(*UNPHASED_HET), F.col("phase")))
     return placed.select(*FILE, "line_no", *SITE, "gt", "phase.*", "is_supported")
@@ -93,11 +95,12 @@ def _is_unphased() -> Column:
     return F.col("gt").contains("/") & alleles_differ()
 
 
-def _scaffold(calls: DataFrame) -> DataFrame:
+def _scaffold(calls: DataFrame, n_calls: int) -> DataFrame:
     """The sites that enough phased files carry, numbered from 1 along each chromosome."""
     phased_files = checkpointed(files_of(calls.filter(F.col("gt").isin(*PHASED_HET))))
+    carried = only_of(calls.filter(F.col("pos").isNotNull()), phased_files).select(*FILE, *SITE)
     sites = (
-        only_of(calls.filter(F.col("pos").isNotNull()), phased_files)
+        spread(carried, [*SITE, *FILE], n_calls)
         .groupBy(*SITE)
         .agg(F.count_distinct(*FILE).alias("n_carriers"))
         .filter(F.col("n_carriers") >= MIN_PHASED_CARRIERS)
@@ -106,9 +109,9 @@ def _scaffold(calls: DataFrame) -> DataFrame:
     return checkpointed(numbered.select(*SITE, "site_no"))
 
 
-def _linked(calls: DataFrame, scaffold: DataFrame) -> DataFrame:
+def _linked(calls: DataFrame, scaffold: DataFrame, n_calls: int) -> DataFrame:
     """The heterozygous sites near an unphased one, with ``p_opposite`` averaged over windows."""
-    windows = checkpointed(_window_masks(attach_measured(calls, scaffold, SITE)))
+    windows = checkpointed(_window_masks(attach_measured(calls, scaffold, SITE), n_calls))
     het, hom, first, place = F.col("het"), F.col("hom"), F.col("first"), F.col("place")
     haplotypes = (
         windows.filter(F.col("unphased") == 0)
@@ -134,8 +137,12 @@ def _linked(calls: DataFrame, scaffold: DataFrame) -> DataFrame:
     return attach(sites, scaffold, ["chrom", "site_no"])
 
 
-def _window_masks(calls: DataFrame) -> DataFrame:
-    """Per file and window, a bit for each site that is ``het``, ``hom``, ``unphased`` or 1|0."""
+def _window_masks(calls: DataFrame, n_calls: int) -> DataFrame:
+    """Per file and window, a bit for each site that is ``het``, ``hom``, ``unphased`` or 1|0.
+
+    Calls are dealt out by file and stretch of windows, a bounded number to each task. Only there
+    are they copied into their windows.
+    """
     last_window = F.floor((F.col("site_no") - 1) / WINDOW_STEP)
     first_window = F.greatest(last_window - WINDOW_SITES // WINDOW_STEP + 1, F.lit(0))
     bit = F.expr(f"shiftleft(1L, int(site_no - 1 - window * {WINDOW_STEP}))")
@@ -143,15 +150,23 @@ def _window_masks(calls: DataFrame) -> DataFrame:
     def mask(*spellings: str) -> Column:
         return F.bit_or(F.when(F.col("gt").isin(*spellings), bit).otherwise(0))
 
+    def stretch(window: Column) -> Column:
+        return F.floor(window / WINDOWS_PER_STRETCH)
+
+    stretches = F.explode(F.sequence(stretch(first_window), stretch(last_window)))
+    placed = calls.select(*FILE_CHROMOSOME, "site_no", "gt", stretches.alias("stretch"))
     return (
-        calls.withColumn("window", F.explode(F.sequence(first_window, last_window)))
-        .groupBy(*FILE, *_WINDOW)
+        spread(placed, [*FILE_CHROMOSOME, "stretch"], n_calls)
+        .withColumn("window", F.explode(F.sequence(first_window, last_window)))
+        .filter(stretch(F.col("window")) == F.col("stretch"))
+        .groupBy(*FILE, *_WINDOW, "stretch")
         .agg(
             mask(*ANY_HET).alias("het"),
             mask(*HOM_ALT).bitwiseAND(F.bitwise_not(mask(*ANY_HET))).alias("hom"),
             mask(*UNPHASED_HET).alias("unphased"),
             mask("1|0").alias("first"),
         )
+        .drop("stretch")
     )
 
 
