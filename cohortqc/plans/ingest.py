@@ -9,7 +9,7 @@ from cohortqc.functions.names import is_gzip_file
 from cohortqc.operators.funnel import line_counts
 from cohortqc.operators.joins import for_each_file
 from cohortqc.operators.records import decode, is_header
-from cohortqc.sources.sinks import read_written, write_table
+from cohortqc.sources.sinks import in_cohort_parts, read_written, write_table
 from cohortqc.sources.study import list_cohort_files, read_variant_lines, study_in_folder
 
 LINES = "gvcf_lines.parquet"
@@ -54,7 +54,7 @@ def store_calls(
     """Store each record as a call with its ``outcome``, and set the short lines aside.
 
     One pass writes both, to ``kind=calls`` and ``kind=short_lines``, each split by cohort.
-    Returns the two stored tables.
+    Returns the two stored tables. The lines are counted first, so they should be a table too.
     """
     is_record = F.col("is_record")
     decoded = decode(lines.filter(~is_header())).select(
@@ -65,7 +65,7 @@ def store_calls(
         F.when(is_record, rule.outcome()).alias("outcome"),
         F.when(~is_record, F.col("line")).alias("line"),
     )
-    write_table(decoded, f"{output_dir}/{DECODED}", by=["kind", "cohort"])
+    write_table(in_cohort_parts(decoded, lines), f"{output_dir}/{DECODED}", by=["kind", "cohort"])
     written = read_written(decoded, f"{output_dir}/{DECODED}")
     calls = written.filter(F.col("kind") == "calls").drop("kind", "line")
     return calls, written.filter(F.col("kind") == "short_lines").select(*FILE, "line_no", "line")

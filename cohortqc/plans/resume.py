@@ -12,7 +12,7 @@ from cohortqc.operators.batches import in_batches
 from cohortqc.operators.funnel import kept_lines, line_counts
 from cohortqc.operators.joins import only_of
 from cohortqc.operators.records import is_header
-from cohortqc.sources.sinks import read_if_present, write_table
+from cohortqc.sources.sinks import in_cohort_parts, read_if_present, write_table
 from cohortqc.sources.tables import SCHEMAS
 
 # About 100 GB of variant text. Lines can be counted without reading it.
@@ -46,7 +46,7 @@ class ResumableFilter:
         """Write the kept lines by cohort, as yet unseen by readers. Returns the batch's name."""
         batch = uuid.uuid4().hex
         folder = f"{self.output_dir}/lines/batch={batch}"
-        write_table(kept_lines(lines, self.rule), folder, by=["cohort"])
+        write_table(in_cohort_parts(kept_lines(lines, self.rule), lines), folder, by=["cohort"])
         return batch
 
     def record(self, files: DataFrame, batch: str, attempt: int) -> None:

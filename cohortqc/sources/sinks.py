@@ -29,11 +29,13 @@ from cohortqc.functions.text import tsv_cell
 from cohortqc.operators.counts import listed_for_work
 from cohortqc.operators.joins import attach
 from cohortqc.operators.logs import log_lines
-from cohortqc.operators.tasks import shuffle_partitions, spread, with_part
+from cohortqc.operators.running import line_bucket
+from cohortqc.operators.tasks import shuffle_partitions, spread, tasks_needed, with_part
 from cohortqc.sources.files import list_folder, list_inside, rename_files
 from cohortqc.sources.skipping import ROWS_PER_GROUP, in_z_order, skipping_options
 from cohortqc.sources.storage import entry_names, exists, literal_path
 from cohortqc.sources.text_files import write_lines
+from cohortqc.workspace import checkpointed
 
 # The names of the outputs within an output folder.
 MANIFEST = "file_check.tsv"
@@ -54,6 +56,19 @@ def write_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     _replacing(rows, by).parquet(path)
 
 
+def in_cohort_parts(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Deal rows made from the ``lines`` into parts of one cohort and of bounded size.
+
+    A writer that splits by cohort sorts all that its task has, and a scan's task has millions.
+    """
+    counts = F.count("*").alias("n_lines"), tasks_needed().alias("n_parts")
+    cohorts = checkpointed(lines.groupBy("cohort").agg(*counts))
+    n_lines = cohorts.agg(F.sum("n_lines")).first()[0] or 0
+    part = F.pmod(F.xxhash64("file_name", line_bucket()), "n_parts").alias("part")
+    parted = attach(rows, F.broadcast(cohorts), ["cohort"], "left").select(*rows.columns, part)
+    return spread(parted, ["cohort", "part"], n_lines).drop("part")
+
+
 def write_ordered_text(lines: DataFrame, path: str, by: Sequence[str], **options: str) -> None:
     """Write each ``line`` in the order of its ``place``. The rows must lie in ranges of that."""
     ordered = lines.sortWithinPartitions(*by, "place").select(*by, "line")
