@@ -4,7 +4,7 @@ A file holds a site if it has a passing call there. Repeats collapse before the
 Figures per site are aggregates that are joined back, so no task gathers all holders of a site.
 """
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cohortqc.columns import FILE, SITE
@@ -30,6 +30,8 @@ def het_density_windows(
     """Each cohort's passing calls, sites and files in sliding windows.
 
     Calls are reduced per step, by site and by file, before they are copied into their windows.
+    A file's step goes only to the windows that its step before does not reach. So each file comes
+    to a window once, and a window needs a counter rather than the names of its files.
     """
     stretch = ["cohort", "chrom", "step"]
     per_step = (
@@ -38,15 +40,17 @@ def het_density_windows(
         .groupingSets([[*stretch, "pos"], [*stretch, "file_name"]], *stretch, "pos", "file_name")
         .count()
     )
-    first_step = F.greatest(F.col("step") - steps_per_window + 1, F.lit(0))
+    previous = F.lag("step").over(Window.partitionBy("file_name", "cohort", *SITE).orderBy("step"))
+    first_step = F.greatest(F.col("step") - steps_per_window + 1, F.col("previous") + 1, F.lit(0))
     starts = F.sequence(first_step * step, F.col("step") * step, F.lit(step))
     windows = (
-        per_step.withColumn("window_start", F.explode(starts))
+        per_step.withColumn("previous", previous)
+        .withColumn("window_start", F.explode(starts))
         .groupBy("cohort", "chrom", "window_start")
         .agg(
             F.sum(F.when(F.col("pos").isNotNull(), F.col("count"))).alias("n_calls"),
             F.count("pos").alias("n_sites"),
-            F.count_distinct("file_name").alias("n_files"),
+            F.count("file_name").alias("n_files"),
         )
     )
     cohorts = files_of(lines).groupBy("cohort").agg(F.count("*").alias("cohort_files"))
