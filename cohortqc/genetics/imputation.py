@@ -3,6 +3,9 @@
 Sites that many files carry serve as markers, and the two on either side of a site are its flanks.
 A file's doses at the flanks make a *pattern*, of which there are 256. So any number of files comes
 down to a count and a total per site and pattern, and nobody is compared with anybody else.
+
+Patterns are not stored per file and site. A file's doses at a *stretch* of markers are packed into
+one integer, from which the pattern of any site in that stretch is cut where it is needed.
 """
 
 import math
@@ -26,6 +29,9 @@ UNKNOWN_WEIGHT = 0.5
 # Sites with the same flanks: a marker, or all sites between two markers.
 _CONTEXT = ["chrom", "markers_before", "is_marker"]
 _UNKNOWN = 3
+_STRETCH = ["chrom", "stretch"]
+# An integer has room for 32 doses: those of a stretch, and of the flanks beyond its two ends.
+_MARKERS_PER_STRETCH = 32 - 2 * FLANKS_PER_SIDE
 
 
 def impute_doses(lines: DataFrame) -> DataFrame:
@@ -37,9 +43,10 @@ def impute_doses(lines: DataFrame) -> DataFrame:
     sparse, n_files = stored(doses(lines)), files_of(lines).count()
     sites = _placed_sites(sparse, n_files)
     gaps = sites.filter(F.col("n_known") < n_files).drop("n_known")
-    patterns = stored(_patterns(sparse, sites, gaps))
-    at_gaps = attach(attach_measured(sparse, gaps, SITE), patterns, [*FILE, *_CONTEXT], "left")
-    at_gaps = stored(at_gaps.fillna(0, ["pattern"]))
+    gaps = gaps.withColumn("stretch", _stretch(F.col("markers_before")))
+    packed = stored(_packed_doses(sparse, sites, gaps))
+    at_gaps = attach(attach_measured(sparse, gaps, SITE), packed, [*FILE, *_STRETCH], "left")
+    at_gaps = stored(at_gaps.fillna(0, ["doses"]).select(*FILE, *SITE, "dose", _pattern()))
     unknown = at_gaps.filter(F.isnull("dose")).withColumnRenamed("pattern", "own")
 
     weight, agrees = _likeness(F.col("own"), F.col("pattern"))
@@ -49,7 +56,7 @@ def impute_doses(lines: DataFrame) -> DataFrame:
     estimates = (
         unknown.select(*SITE, "own")
         .distinct()
-        .join(_evidence(at_gaps, patterns, gaps, n_files), SITE)
+        .join(_evidence(at_gaps, packed, gaps, n_files), SITE)
         .groupBy(*SITE, "own")
         .agg(F.round(dosage, 12).alias("dosage"))
     )
@@ -63,25 +70,42 @@ def _placed_sites(sparse: DataFrame, n_files: int) -> DataFrame:
     return stored(with_running(sites, ["chrom"], ["pos"], position_bucket(), before).fillna(0))
 
 
-def _patterns(sparse: DataFrame, sites: DataFrame, gaps: DataFrame) -> DataFrame:
-    """Each file's ``pattern``, two bits per flank, in the contexts with a gap, unless it is 0."""
-    flank = F.col("flank")
-    skipped = F.when(flank >= FLANKS_PER_SIDE, F.col("is_marker")).otherwise(0)
-    markers = sites.filter("is_marker = 1").select(*SITE, F.col("markers_before").alias("marker"))
-    flanks = (
-        gaps.select(*_CONTEXT)
-        .distinct()
-        .withColumn("flank", F.explode(F.lit(list(range(2 * FLANKS_PER_SIDE)))))
-        .withColumn("marker", F.col("markers_before") - FLANKS_PER_SIDE + flank + skipped)
-        .join(markers, ["chrom", "marker"])
+def _stretch(marker: Column) -> Column:
+    return F.floor(marker / _MARKERS_PER_STRETCH)
+
+
+def _packed_doses(sparse: DataFrame, sites: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Each file's ``doses``, two bits per marker, in the stretches with a gap, unless all are 0."""
+    marker = F.col("markers_before")
+    reached = F.sequence(_stretch(marker - FLANKS_PER_SIDE), _stretch(marker + FLANKS_PER_SIDE))
+    slot = marker - F.col("stretch") * _MARKERS_PER_STRETCH + FLANKS_PER_SIDE
+    slots = (
+        sites.filter("is_marker = 1")
+        .withColumn("stretch", F.explode(reached))
+        .join(gaps.select(*_STRETCH).distinct(), _STRETCH, "left_semi")
+        .select(*SITE, "stretch", slot.cast("int").alias("slot"))
+    )
+    bits = F.expr(f"bigint(coalesce(dose, {_UNKNOWN})) << (2 * slot)")
+    at_markers = attach_measured(sparse, checkpointed(slots), SITE)
+    return at_markers.groupBy(*FILE, *_STRETCH).agg(F.bit_or(bits).alias("doses"))
+
+
+def _pattern() -> Column:
+    """A context's ``pattern``, two bits per flank, from the ``doses`` of its stretch."""
+    first = F.col("markers_before") % _MARKERS_PER_STRETCH
+    before, after = (
+        F.call_function("shiftright", "doses", (2 * slot).cast("int"))
+        for slot in (first, first + FLANKS_PER_SIDE + F.col("is_marker"))
     )
-    bits = F.expr(f"coalesce(dose, {_UNKNOWN}) << (2 * flank)")
-    flanking = attach_measured(sparse, checkpointed(flanks), SITE)
-    return flanking.groupBy(*FILE, *_CONTEXT).agg(F.bit_or(bits).alias("pattern"))
+    n_sides = 4**FLANKS_PER_SIDE
+    pattern = before.bitwiseAND(n_sides - 1) + after.bitwiseAND(n_sides - 1) * n_sides
+    return pattern.cast("int").alias("pattern")
 
 
-def _evidence(at_gaps: DataFrame, patterns: DataFrame, gaps: DataFrame, n_files: int) -> DataFrame:
+def _evidence(at_gaps: DataFrame, packed: DataFrame, gaps: DataFrame, n_files: int) -> DataFrame:
     """Per site with a gap and ``pattern``: how many files know their dose, and those doses' sum."""
+    contexts = gaps.select(*_CONTEXT, "stretch").distinct()
+    patterns = attach(packed.drop(*FILE), contexts, _STRETCH).select(*_CONTEXT, _pattern())
     counted = patterns.groupBy(*_CONTEXT, "pattern").count()
     # Pattern 0 has the files that are not counted under another.
     everybody = gaps.select(*_CONTEXT, F.lit(0), F.lit(n_files)).distinct()
