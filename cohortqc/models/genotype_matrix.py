@@ -18,6 +18,8 @@ from cohortqc.operators.records import decode, files_of, located
 from cohortqc.operators.running import position_bucket, with_row_number
 from cohortqc.workspace import checkpointed, stored, together
 
+SITES_PER_PIECE = 2**16
+
 
 @dataclass(frozen=True)
 class GenotypeMatrix:
@@ -30,8 +32,7 @@ class GenotypeMatrix:
 
     def vectors(self) -> DataFrame:
         """A stored table of every file with its exact row as a sparse vector of ``features``."""
-        bucket = F.struct("chrom", position_bucket())
-        numbered = checkpointed(with_row_number(self.sites, "number", [], ["pos"], bucket))
+        numbered = self._numbered_sites()
         width = max(numbered.count(), 1)
         slots = F.sort_array(F.collect_list(F.col("number") - 1)).alias("slots")
         rows = attach_measured(self.ones, numbered, SITE).groupBy(*FILE).agg(slots)
@@ -46,6 +47,17 @@ class GenotypeMatrix:
         vectors = self.files.join(rows, FILE, "left").select(*FILE, features.alias("features"))
         return stored(vectors, StructType(list(self.files.schema)).add("features", VectorUDT()))
 
+    def pieces(self) -> DataFrame:
+        """A stored table of the ``numbers`` of each file's sites, in lists of bounded length."""
+        ones = attach_measured(self.ones, self._numbered_sites(), SITE)
+        pieces = ones.groupBy(*FILE, F.floor(F.col("number") / SITES_PER_PIECE).alias("piece"))
+        numbers = F.sort_array(F.collect_list(F.col("number").cast("int")))
+        return stored(pieces.agg(numbers.alias("numbers")).drop("piece"))
+
+    def _numbered_sites(self) -> DataFrame:
+        bucket = F.struct("chrom", position_bucket())
+        return checkpointed(with_row_number(self.sites, "number", [], ["pos"], bucket))
+
 
 def genotype_matrix(lines: DataFrame) -> GenotypeMatrix:
     """The matrix over the sites that at least one file in twenty carries.

@@ -2,7 +2,8 @@
 
 Subspace iteration on the sparse rows, whatever their width. A few trial ``scores`` per file are
 summed per site and then per file again, which multiplies them by the files' scatter matrix. Only
-the small matrix of their inner products leaves the cluster.
+the small matrix of their inner products leaves the cluster. A file's sites travel as packed lists,
+which are unpacked only in the tasks that take the sums.
 """
 
 import warnings
@@ -13,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortqc.columns import FILE, SITE
+from cohortqc.columns import FILE
 from cohortqc.models.genotype_matrix import GenotypeMatrix
-from cohortqc.operators.joins import attach, for_each_file
+from cohortqc.operators.joins import BROADCAST_LIMIT_BYTES, attach, for_each_file
 from cohortqc.workspace import Succession, stored
 
 # Iterating on more axes than are wanted makes the wanted ones converge sooner.
@@ -25,6 +26,8 @@ NEGLIGIBLE = 1e-10
 # The iteration has stalled once this many steps have taken less than a hundredth off its residuals.
 PATIENCE = 10
 
+_LOADING_OVERHEAD_BYTES = 64
+
 
 def principal_components(
     matrix: GenotypeMatrix, n_components: int = 4, tolerance: float = 0.01
@@ -35,15 +38,16 @@ def principal_components(
     come to at most ``tolerance`` of those variances. If they stop falling before that, as they do
     at the level of rounding errors, it ends with a warning.
     """
-    ones = stored(matrix.ones)
+    pieces, n_sites = matrix.pieces(), matrix.sites.count()
     draws = (F.hash(F.lit(axis), *FILE) / 2**31 for axis in range(n_components + SPARE_AXES))
     rows = matrix.files.select(*FILE, F.array(*draws).alias("image"))
     weights, variances = np.eye(n_components + SPARE_AXES), np.ones(n_components + SPARE_AXES)
     mean, _ = _moments(rows, ["image"], len(weights))
-    steps, errors = Succession(ones.sparkSession), []
+    steps, errors = Succession(pieces.sparkSession), []
     while not _has_ended(errors, tolerance):
         width = weights.shape[1]
-        rows = steps.store(_with_image(ones, steps.store(_mixed(rows, mean, weights)), width))
+        scores = steps.store(_mixed(rows, mean, weights))
+        rows = steps.store(_with_image(pieces, scores, width, n_sites))
         means, scatter = _moments(rows, ["scores", "image"], width)
         variances, weights, residuals = _ritz_pairs(scatter)
         mean = means[width:]
@@ -55,7 +59,7 @@ def principal_components(
         F.round(F.coalesce(F.get("scores", axis), F.lit(0.0)), 10).alias(f"pc{axis + 1}")
         for axis in range(n_components)
     )
-    carried = ones.groupBy(*FILE).agg(F.count("*").alias("n_carried"))
+    carried = pieces.groupBy(*FILE).agg(F.sum(F.size("numbers")).alias("n_carried"))
     return for_each_file(scores, carried).select(*FILE, "n_carried", *components)
 
 
@@ -68,11 +72,17 @@ def _has_ended(errors: Sequence[float], tolerance: float) -> bool:
     return True
 
 
-def _with_image(ones: DataFrame, scores: DataFrame, width: int) -> DataFrame:
+def _with_image(pieces: DataFrame, scores: DataFrame, width: int, n_sites: int) -> DataFrame:
     """Add the ``image`` of the centred ``scores`` under the scatter matrix, as yet uncentred."""
     sums = F.expr(f"array({', '.join(f'sum(scores[{axis}])' for axis in range(width))})")
-    loadings = attach(ones, scores, FILE, "left").groupBy(*SITE).agg(sums.alias("scores"))
-    images = attach(ones, loadings, SITE, "left").groupBy(*FILE).agg(sums.alias("image"))
+    site = F.explode("numbers").alias("site")
+    scored = attach(pieces, scores, FILE, "left").select(site, "scores")
+    loadings = scored.groupBy("site").agg(sums.alias("scores"))
+    # Adaptive execution would learn their size only after shuffling a row for every 1.
+    if n_sites * (8 * width + _LOADING_OVERHEAD_BYTES) <= BROADCAST_LIMIT_BYTES:
+        loadings = F.broadcast(loadings)
+    loaded = attach(pieces.select(*FILE, site), loadings, ["site"], "left")
+    images = loaded.groupBy(*FILE).agg(sums.alias("image"))
     nothing = F.array_repeat(F.lit(0.0), width)
     return scores.join(images, FILE, "left").withColumn("image", F.coalesce("image", nothing))
 
