@@ -5,11 +5,14 @@ groups fit one block. A *crowded* one is first cut into overlapping blocks, whic
 of a family of copies in linear time. The pairs that this leaves open are then covered by tiles.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortqc.llm.expressions import indices
-from cohortqc.llm.neardup.shingles import shingle_hashes
+from cohortqc.llm.neardup.shingles import shingle_holders
 from cohortqc.llm.neardup.similarity import Similarity
 from cohortqc.operators.joins import attach
 from cohortqc.operators.tasks import spread
@@ -67,7 +70,7 @@ def remaining_tiles(crowd: DataFrame, texts: DataFrame, similarity: Similarity)
     A text visits the hosts of the sizes that it could link with. If it is inside the group's
     largest component, it visits only those outside.
     """
-    hopeful, size = stored(_hopeful(crowd, texts, similarity)), F.col("n_shingles")
+    hopeful, size = stored(_hopeful(_divided(crowd), texts, similarity)), F.col("n_shingles")
     sizes = hopeful.groupBy("group", "component").count()
     largest = sizes.groupBy("group").agg(F.max(F.struct("count", "component")).alias("largest"))
     is_inside = F.col("component") == F.col("largest.component")
@@ -107,6 +110,13 @@ def _bucket_leaders(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return attach(entries, shared, ["bucket"]).drop("bucket").distinct()
 
 
+def _divided(crowd: DataFrame) -> DataFrame:
+    """The groups that still have several components. In the others no link is left to find."""
+    is_divided = (F.min("component") != F.max("component")).alias("is_divided")
+    groups = crowd.groupBy("group").agg(is_divided).filter("is_divided").select("group")
+    return stored(attach(crowd, groups, ["group"], "left_semi"))
+
+
 def _hopeful(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The crowd without the texts that provably link with no other component.
 
@@ -115,17 +125,22 @@ def _hopeful(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     merely share a passage or a template, in linear time however many they are.
     """
     nodes = crowd.select("node", "component").distinct().join(texts, "node")
-    hashes = F.explode(shingle_hashes(similarity.shingle_words)).alias("shingle")
-    shingles = spread(nodes, ["node"]).select("node", "component", hashes)
+    gathered = spread(nodes, ["node"]).sortWithinPartitions("component")
+    shingles = shingle_holders(gathered, similarity.shingle_words)
     owners = shingles.groupBy("shingle").agg(
         (F.min("component") == F.max("component")).alias("is_private"),
-        (F.count("*") == 1).alias("is_unique"),
-        F.min("node").alias("node"),
+        (F.sum(F.size("nodes")) == 1).alias("is_unique"),
+        F.min(F.get("nodes", 0)).alias("node"),
     )
     private = stored(owners.filter("is_private"))
     held_by_several = private.filter(~F.col("is_unique")).select("shingle")
-    holders = attach(shingles, held_by_several, ["shingle"], "left_semi").select("node")
-    counts = holders.union(private.filter("is_unique").select("node")).groupBy("node").count()
+    holders = attach(shingles, held_by_several, ["shingle"], "left_semi").select("nodes")
+    counts = (
+        holders.mapInArrow(_count_nodes, "node bigint, count bigint")
+        .union(private.filter("is_unique").select("node", F.lit(1)))
+        .groupBy("node")
+        .agg(F.sum("count").alias("count"))
+    )
 
     size = F.col("n_shingles")
     n_open = size - F.coalesce("count", F.lit(0))
@@ -138,6 +153,12 @@ def _hopeful(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     )
 
 
+def _count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counted = batch["nodes"].flatten().value_counts()
+        yield pa.record_batch(counted.flatten(), names=["node", "count"])
+
+
 def _size_class(size: Column) -> Column:
     return F.floor(F.log(SIZE_CLASS_RATIO, size))
 

@@ -1,16 +1,18 @@
 """The set of word shingles of a text: as a sketch, as hashes, or numbered exactly."""
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cohortqc.llm.hashing import minhash
 from cohortqc.llm.neardup.similarity import Similarity
-from cohortqc.llm.words import from_texts, spaced_words
+from cohortqc.llm.words import from_texts, slices, spaced_words
 
 
 def sketch(similarity: Similarity) -> Column:
@@ -19,14 +21,18 @@ def sketch(similarity: Similarity) -> Column:
     return from_texts(partial(_sketches, similarity=similarity), fields)
 
 
-def shingle_hashes(width: int) -> Column:
-    """The distinct shingles of ``text`` as an array of hashes."""
+def shingle_holders(texts: DataFrame, width: int) -> DataFrame:
+    """The hash of each ``shingle``, with a ``component`` and those of its ``nodes`` that have it.
 
-    def as_lists(texts: pa.Array) -> pa.Array:
-        hashes, offsets = _hashed_sets(texts, width)
-        return pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
+    Texts of one component that lie together share their rows, so near copies add few of their own.
+    """
 
-    return from_texts(as_lists, "array<bigint>")
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_holders(batch[part], width) for part in slices(batch["text"]))
+
+    valid = texts.select("node", "component", F.make_valid_utf8("text").alias("text"))
+    return valid.mapInArrow(holders, "shingle bigint, component bigint, nodes array<bigint>")
 
 
 def numbered_sets(texts: pa.Array, width: int) -> tuple[list[np.ndarray], int]:
@@ -54,6 +60,18 @@ def _hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_new], words.offsets(starts[is_new])
 
 
+def _holders(texts: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    hashes, offsets = _hashed_sets(texts["text"].fill_null(""), width)
+    owners = (np.repeat(texts[name].to_numpy(), np.diff(offsets)) for name in ("component", "node"))
+    held = np.stack([hashes.view(np.int64), *owners])
+    shingles, components, nodes = held.take(np.lexsort(held[:2]), axis=1)
+    is_first = np.ones(len(nodes), bool)
+    is_first[1:] = (shingles[1:] != shingles[:-1]) | (components[1:] != components[:-1])
+    borders = np.append(np.flatnonzero(is_first), len(nodes)).astype(np.int32)
+    columns = [shingles[is_first], components[is_first], pa.ListArray.from_arrays(borders, nodes)]
+    return pa.record_batch(columns, names=["shingle", "component", "nodes"])
+
+
 def _sketches(texts: pa.Array, similarity: Similarity) -> pa.Array:
     hashes, offsets = _hashed_sets(texts, similarity.shingle_words)
     digests = [xxhash.xxh3_128_digest(own) for own in np.split(hashes, offsets[1:-1])]
