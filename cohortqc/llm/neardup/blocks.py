@@ -5,22 +5,20 @@ groups fit one block. A *crowded* one is first cut into overlapping blocks, whic
 of a family of copies in linear time. The pairs that this leaves open are then covered by tiles.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortqc.llm.expressions import indices
-from cohortqc.llm.neardup.shingles import shingle_holders
+from cohortqc.llm.neardup.shingles import open_shingle_counts
 from cohortqc.llm.neardup.similarity import Similarity
 from cohortqc.operators.joins import attach
-from cohortqc.operators.tasks import spread
 from cohortqc.workspace import stored
 
 BLOCK_TEXTS = 64
 BLOCK_BYTES = 2**20
 BLOCKS_PER_TILE_SIDE = 4
+BLOCKS_PER_BUNDLE = 8
+SHINGLES_PER_SHARE = 2**20
 BRIDGE_ONE_IN = 4
 SIZE_CLASS_RATIO = 1.04
 
@@ -124,41 +122,24 @@ def _hopeful(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     text's ``reach``, the size of the largest set that it could link with. It settles texts that
     merely share a passage or a template, in linear time however many they are.
     """
-    nodes = crowd.select("node", "component").distinct().join(texts, "node")
-    gathered = spread(nodes, ["node"]).sortWithinPartitions("component")
-    shingles = shingle_holders(gathered, similarity.shingle_words)
-    owners = shingles.groupBy("shingle").agg(
-        (F.min("component") == F.max("component")).alias("is_private"),
-        (F.sum(F.size("nodes")) == 1).alias("is_unique"),
-        F.min(F.get("nodes", 0)).alias("node"),
-    )
-    private = stored(owners.filter("is_private"))
-    held_by_several = private.filter(~F.col("is_unique")).select("shingle")
-    holders = attach(shingles, held_by_several, ["shingle"], "left_semi").select("nodes")
-    counts = (
-        holders.mapInArrow(_count_nodes, "node bigint, count bigint")
-        .union(private.filter("is_unique").select("node", F.lit(1)))
-        .groupBy("node")
-        .agg(F.sum("count").alias("count"))
-    )
-
-    size = F.col("n_shingles")
-    n_open = size - F.coalesce("count", F.lit(0))
+    nodes = crowd.select("node", "component", "n_shingles", "load").distinct()
+    n_bundles, n_shares = nodes.agg(
+        F.ceil(F.sum("load") / BLOCKS_PER_BUNDLE), F.ceil(F.sum("n_shingles") / SHINGLES_PER_SHARE)
+    ).first()
+    bundle = F.pmod(F.xxhash64("node"), F.lit(n_bundles or 1))
+    bundled = nodes.join(texts, "node").withColumn("bundle", bundle)
+    counts = open_shingle_counts(bundled, similarity.shingle_words, n_shares or 1)
+
+    size, n_open = F.col("n_shingles"), F.col("n_open")
     reach = F.floor(n_open * (100 + similarity.percent) / similarity.percent) - size
     return (
-        attach(crowd, counts, ["node"], "left")
+        attach(crowd, counts, ["node"])
         .filter(100 * n_open >= similarity.percent * size)
         .withColumn("reach", reach)
-        .drop("count")
+        .drop("n_open")
     )
 
 
-def _count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counted = batch["nodes"].flatten().value_counts()
-        yield pa.record_batch(counted.flatten(), names=["node", "count"])
-
-
 def _size_class(size: Column) -> Column:
     return F.floor(F.log(SIZE_CLASS_RATIO, size))
 

@@ -1,18 +1,22 @@
 """The set of word shingles of a text: as a sketch, as hashes, or numbered exactly."""
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortqc.llm.hashing import minhash
 from cohortqc.llm.neardup.similarity import Similarity
 from cohortqc.llm.words import from_texts, slices, spaced_words
+from cohortqc.operators.tasks import spread_by
+
+# Stands for the component of a shingle that several have. No real one is negative.
+SEVERAL = -1
 
 
 def sketch(similarity: Similarity) -> Column:
@@ -21,18 +25,28 @@ def sketch(similarity: Similarity) -> Column:
     return from_texts(partial(_sketches, similarity=similarity), fields)
 
 
-def shingle_holders(texts: DataFrame, width: int) -> DataFrame:
-    """The hash of each ``shingle``, with a ``component`` and those of its ``nodes`` that have it.
+def open_shingle_counts(texts: DataFrame, width: int, n_shares: int) -> DataFrame:
+    """Each ``node`` with ``n_open``: how many of its shingles another ``component`` has too.
 
-    Texts of one component that lie together share their rows, so near copies add few of their own.
+    Each ``bundle`` of texts, which must fit a task, reports its distinct shingles and is told which
+    of them are open. The texts are counted inside their bundle, so nothing is shuffled per text and
+    shingle, and a shingle that all texts have costs one entry per bundle.
     """
+    reports = spread_by(shingle_holders(texts, width, n_shares), ["share"])
+    answers = reports.applyInArrow(_open_shingles, "bundle bigint, shingles array<bigint>")
+    answered = _bundles(texts).cogroup(spread_by(answers, ["bundle"]))
+    return answered.applyInArrow(
+        lambda bundle, found: _open_counts(bundle, found, width), "node bigint, n_open bigint"
+    )
 
-    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_holders(batch[part], width) for part in slices(batch["text"]))
 
-    valid = texts.select("node", "component", F.make_valid_utf8("text").alias("text"))
-    return valid.mapInArrow(holders, "shingle bigint, component bigint, nodes array<bigint>")
+def shingle_holders(texts: DataFrame, width: int, n_shares: int) -> DataFrame:
+    """Per ``bundle`` and ``share`` of all hashes: distinct ``shingles`` and their ``holders``.
+
+    A holder is the one ``component`` of the bundle that has the shingle, or else ``SEVERAL``.
+    """
+    schema = "bundle bigint, share bigint, shingles array<bigint>, holders array<bigint>"
+    return _bundles(texts).applyInArrow(lambda bundle: _holders(bundle, width, n_shares), schema)
 
 
 def numbered_sets(texts: pa.Array, width: int) -> tuple[list[np.ndarray], int]:
@@ -60,16 +74,59 @@ def _hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_new], words.offsets(starts[is_new])
 
 
-def _holders(texts: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    hashes, offsets = _hashed_sets(texts["text"].fill_null(""), width)
-    owners = (np.repeat(texts[name].to_numpy(), np.diff(offsets)) for name in ("component", "node"))
-    held = np.stack([hashes.view(np.int64), *owners])
-    shingles, components, nodes = held.take(np.lexsort(held[:2]), axis=1)
-    is_first = np.ones(len(nodes), bool)
-    is_first[1:] = (shingles[1:] != shingles[:-1]) | (components[1:] != components[:-1])
-    borders = np.append(np.flatnonzero(is_first), len(nodes)).astype(np.int32)
-    columns = [shingles[is_first], components[is_first], pa.ListArray.from_arrays(borders, nodes)]
-    return pa.record_batch(columns, names=["shingle", "component", "nodes"])
+def _bundles(texts: DataFrame) -> GroupedData:
+    valid = texts.select("bundle", "node", "component", F.make_valid_utf8("text").alias("text"))
+    return spread_by(valid, ["bundle"])
+
+
+def _bundle_hashes(bundle: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingle hashes of one text after another, and the row that each is from."""
+    texts = bundle["text"].fill_null("").combine_chunks()
+    hashes, offsets = zip(*(_hashed_sets(texts[part], width) for part in slices(texts)))
+    sizes = np.concatenate([np.diff(own) for own in offsets])
+    return np.concatenate(hashes).view(np.int64), np.repeat(np.arange(len(texts)), sizes)
+
+
+def _sole_holders(hashes: np.ndarray, components: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes, each with the one component that has it or with ``SEVERAL``."""
+    shingles, firsts, places = np.unique(hashes, return_index=True, return_inverse=True)
+    holders = components[firsts]
+    holders[places[components != holders[places]]] = SEVERAL
+    return shingles, holders
+
+
+def _holders(bundle: pa.Table, width: int, n_shares: int) -> pa.Table:
+    hashes, rows = _bundle_hashes(bundle, width)
+    shingles, holders = _sole_holders(hashes, bundle["component"].to_numpy()[rows])
+    order = np.argsort(shingles % n_shares)
+    shares, starts = np.unique(shingles[order] % n_shares, return_index=True)
+    borders = np.append(starts, len(order))
+    return pa.table(
+        {
+            "bundle": pa.repeat(bundle["bundle"][0], len(shares)),
+            "share": shares,
+            "shingles": pa.ListArray.from_arrays(borders, shingles[order]),
+            "holders": pa.ListArray.from_arrays(borders, holders[order]),
+        }
+    )
+
+
+def _open_shingles(share: pa.Table) -> pa.Table:
+    """Each bundle's report, without the shingles that one component has to itself."""
+    hashes, components = (pc.list_flatten(share[name]) for name in ("shingles", "holders"))
+    shingles, holders = _sole_holders(hashes.to_numpy(), components.to_numpy())
+    kept = np.flatnonzero(np.isin(hashes.to_numpy(), shingles[holders == SEVERAL]))
+    lengths = pc.list_value_length(share["shingles"]).to_numpy()
+    borders = np.searchsorted(kept, np.cumulative_sum(lengths, include_initial=True))
+    found = pa.ListArray.from_arrays(borders, hashes.to_numpy()[kept])
+    return pa.table({"bundle": share["bundle"], "shingles": found})
+
+
+def _open_counts(bundle: pa.Table, found: pa.Table, width: int) -> pa.Table:
+    hashes, rows = _bundle_hashes(bundle, width)
+    is_open = np.isin(hashes, pc.list_flatten(found["shingles"]).to_numpy())
+    n_open = np.bincount(rows[is_open], minlength=len(bundle))
+    return pa.table({"node": bundle["node"], "n_open": n_open})
 
 
 def _sketches(texts: pa.Array, similarity: Similarity) -> pa.Array:

@@ -1,9 +1,16 @@
 """A family of near copies that is already connected costs few rows, however large it is."""
 
+from random import Random
+
+from pyspark.sql import functions as F
+
 from cohortqc.llm.neardup import blocks, shingles
 from cohortqc.llm.neardup.similarity import STANDARD_SIMILARITY
 from tests.builders import frame
+from tests.comparison import assert_rows
 from tests.llm.corpora import words
+from tests.llm.test_near_duplicates import edited
+from tests.llm.test_near_duplicates import shingles as plain_shingles
 from tests.task_log import logged_tasks
 
 TEXTS = "node bigint, component bigint, text string"
@@ -29,6 +36,31 @@ def test_a_connected_group_is_not_cut_into_shingles(spark):
 
 def test_near_copies_share_the_rows_of_their_common_shingles(spark):
     rows = [*near_copies(200, 1), (200, 200, " ".join(words(100, 1))), (201, 201, None)]
-    held = shingles.shingle_holders(frame(spark, rows, TEXTS).coalesce(1), 5).collect()
-    common, own = [(0, [*range(200)]), (200, [200])] * 96, [(0, [node]) for node in range(200)]
-    assert sorted((row.component, sorted(row.nodes)) for row in held) == sorted(common + own)
+    texts = frame(spark, rows, TEXTS).withColumn("bundle", F.lit(0).cast("bigint"))
+    [held] = shingles.shingle_holders(texts, 5, 1).collect()
+    assert len(set(held.shingles)) == len(held.shingles) == 296
+    assert sorted(held.holders) == [shingles.SEVERAL] * 96 + [0] * 200
+    expected = [(node, 96) for node in range(201)] + [(201, 0)]
+    assert_rows(shingles.open_shingle_counts(texts, 5, 1), expected)
+
+
+def test_a_divided_group_shuffles_no_row_per_shingle(spark):
+    texts = frame(spark, near_copies(200, 40), TEXTS).drop("component")
+    crowd = frame(spark, [(1, node, node, 136, 1 / 64) for node in range(200)], CROWD)
+    with logged_tasks(spark) as log:
+        assert blocks.remaining_tiles(crowd, texts, STANDARD_SIMILARITY).count() == 0
+    assert 0 < max(log.shuffled_rows.values()) <= 200
+
+
+def test_open_shingles_are_counted_across_bundles_and_shares(spark):
+    chance = Random(5)
+    copies = [edited(words(40, node // 3), chance.randint(0, 3), chance) for node in range(90)]
+    rows = [(node, node // 4, " ".join(copy)) for node, copy in enumerate(copies)]
+    rows += [(90, 90, "few words"), (91, 91, "Few  words"), (92, 92, " ".join(words(300_000, 1)))]
+    sets = [(component, plain_shingles(text)) for _, component, text in rows]
+    expected = [
+        (node, len(set().union(*(own & other for holder, other in sets if holder != component))))
+        for node, (component, own) in enumerate(sets)
+    ]
+    texts = frame(spark, rows, TEXTS).withColumn("bundle", F.col("node") % 7)
+    assert_rows(shingles.open_shingle_counts(texts, 5, 5), expected)
