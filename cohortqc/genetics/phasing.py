@@ -28,7 +28,7 @@ from cohortqc.operators.joins import attach, attach_measured, for_each_file, onl
 from cohortqc.operators.records import decode, files_of
 from cohortqc.operators.running import position_bucket, with_row_number, with_running
 from cohortqc.operators.tasks import spread, spread_by
-from cohortqc.workspace import checkpointed
+from cohortqc.workspace import checkpointed, stored
 
 WINDOW_SITES = 12
 WINDOW_STEP = 4
@@ -77,9 +77,10 @@ def counts_after_phasing(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -
 
     ``n_left_unphased`` are the supported calls that could not.
     """
+    # Each step is stored, or one task would hold the hash tables and sort buffers of several.
+    supported = phase_calls(lines, rule).filter("is_supported")
     gained = (
-        phase_calls(lines, rule)
-        .filter("is_supported")
+        stored(supported.select(*FILE, "phased_gt", "confidence"))
         .groupBy(*FILE)
         .agg(
             F.count("phased_gt").alias("n_gained"),
@@ -87,7 +88,9 @@ def counts_after_phasing(lines: DataFrame, rule: CallFilter = STANDARD_FILTER) -
             F.count_if(F.isnull("phased_gt")).alias("n_left_unphased"),
         )
     )
-    files = for_each_file(for_each_file(files_of(lines), het_counts(lines, rule)), gained)
+    files = files_of(lines)
+    for counts in (het_counts(lines, rule), gained):
+        files = for_each_file(stored(files), stored(counts))
     return files.withColumn("phased_het_count", F.col("het_count") + F.col("n_gained"))
 
 

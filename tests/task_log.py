@@ -13,15 +13,17 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class TaskLog:
-    """The rows that each stage shuffled, and the rows that each task wrote."""
+    """The rows that each stage shuffled, the rows that each task wrote, and its peak memory."""
 
     shuffled_rows: Counter = field(default_factory=Counter)
     written_rows: list[int] = field(default_factory=list)
+    peak_bytes: list[int] = field(default_factory=list)
 
     def add(self, stage: int, metrics: dict) -> None:
         shuffle = metrics["Shuffle Write Metrics"]
         self.shuffled_rows[stage] += shuffle["Shuffle Records Written"]
         self.written_rows.append(metrics["Output Metrics"]["Records Written"])
+        self.peak_bytes.append(metrics["Peak Execution Memory"])
 
 
 @contextmanager

@@ -1,9 +1,9 @@
 """The counts after phasing cost no more than a shuffled row per call."""
 
-from cohortqc.genetics.phasing import counts_after_phasing
+from cohortqc.genetics.phasing import counts_after_phasing, phase_calls
 from tests.comparison import assert_rows
 from tests.task_log import logged_tasks
-from tests.test_phasing_stretches import rare_phased_calls
+from tests.test_phasing_stretches import rare_phased_calls, sparse_carriers
 
 
 def test_counting_does_not_shuffle_phased_calls_once_per_window(spark):
@@ -12,3 +12,14 @@ def test_counting_does_not_shuffle_phased_calls_once_per_window(spark):
         counts = counts_after_phasing(lines).select("phased_het_count", "n_gained")
         assert_rows(counts, [(4, 0)] * 800)
     assert 0 < max(log.shuffled_rows.values()) <= lines.count()
+
+
+def test_counting_needs_no_larger_task_than_phasing_when_no_join_is_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    lines = sparse_carriers(spark)
+    with logged_tasks(spark) as phasing:
+        assert len(phase_calls(lines).collect()) == 1280
+    with logged_tasks(spark) as counting:
+        counts = counts_after_phasing(lines).select("het_count", "n_gained", "phased_het_count")
+        assert_rows(counts, [(64, 0, 64)] * 2 + [(0, 8, 8)] * 160)
+    assert 0 < max(counting.peak_bytes) <= 1.1 * max(phasing.peak_bytes)
